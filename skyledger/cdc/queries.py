@@ -6,19 +6,11 @@ from skyledger.airline import AIRLINE, EXPORT_TIME
 from skyledger.cdc import decode, monitor, replica, snapshot
 from skyledger.cdc.records import MESSAGE_KEY
 from skyledger.cdc.route import store_change_tables
-from skyledger.model import Model
+from skyledger.inputs import changes_in, feed_in
 from skyledger.operators.frames import stack
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
-from skyledger.sources.tables import Export, feed_path, read_feed
-
-
-def feed_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, feed_path(data_dir))
-
-
-def changes_in(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    return decode.read_changes(feed_in(spark, data_dir), model)
+from skyledger.sources.tables import Export
 
 
 def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:

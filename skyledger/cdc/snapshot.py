@@ -8,9 +8,7 @@ from skyledger.cdc.records import as_changes, build_record
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Model
 from skyledger.operators.frames import stack
-from skyledger.sources.tables import Export
-
-TOPIC_PREFIX = "postgres.public."
+from skyledger.sources.tables import TOPIC_PREFIX, Export
 
 _JSON_OPTIONS = """map(
     'ignoreNullFields', 'false',
@@ -59,8 +57,9 @@ def _insert_header(entity: Entity, time: datetime) -> list[str]:
 
 def _record(model: Model, own: Entity) -> str:
     def row(entity: Entity) -> str:
-        value = f"struct({', '.join(own.column_names)})" if entity is own else "NULL"
-        return f"CAST({value} AS struct<{entity.schema}>)"
+        value = f"struct({', '.join(own.kept_names)})" if entity is own else "NULL"
+        types = ", ".join(f"{c.name} {c.spark_type}" for c in entity.pick(entity.kept_names))
+        return f"CAST({value} AS struct<{types}>)"
 
     return build_record(model, row)
 

@@ -18,3 +18,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         table.selectExpr("*", spread), ["_key_hash", *on], how
     )
     return joined.drop("_key_hash")
+
+
+def with_match(rows: DataFrame, columns: Sequence[str], known: DataFrame, flag: str) -> DataFrame:
+    """Add a flag that says whether the columns equal one of the distinct rows of ``known``."""
+    matches = known.toDF(*columns).selectExpr("*", "TRUE AS _matched")
+    matched = lookup(rows, matches, columns, "left")
+    return matched.selectExpr(*rows.columns, f"_matched IS NOT NULL AS {flag}")

@@ -7,6 +7,7 @@ from skyledger.airline import AIRLINE
 from skyledger.model import Model
 
 FEED_SCHEMA = "seq bigint, topic string, received_at timestamp, message_key string, message string"
+TOPIC_PREFIX = "postgres.public."
 
 # The table that holds the lines offered to each source table.
 UPLOAD_TABLES = {
@@ -40,6 +41,9 @@ class Export:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self.model[name].schema)
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        return [self[name] for name in names]
+
     def uploads(self) -> dict[str, DataFrame]:
         """The numbered, unchecked lines that wait beside the export, by target table."""
         return {

@@ -1,6 +1,5 @@
 """Checks and audit trails on the vault's history."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.cdc.decode import DIGEST
 from skyledger.cdc.latest import current_rows
-from skyledger.cdc.records import (
-    CHANGE_ORDER,
-    ENTITY_KEY,
-    as_changes,
-    by_entity,
-    field_prefix,
-)
+from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, as_changes, by_entity, field_prefix
 from skyledger.cdc.snapshot import export_changes
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Link, Model
@@ -24,33 +17,27 @@ from skyledger.operators.ordered import with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 from skyledger.sources.tables import Export
 from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, transitions
-from skyledger.vault.tables import link_table
+from skyledger.vault.tables import link_rows, per_link
 
 _CONTINUES_VERSION = f"{STARTS_VERSION} AND old_record IS NOT NULL"
 
 
 def orphan_links(timeline: DataFrame, model: Model) -> DataFrame:
     """Link rows whose parent was never loaded, and open ones whose parent is deleted."""
-    links = _per_link(
-        timeline,
-        model,
-        ["hash_key AS owner_hash_key", "load_date", "load_end_date IS NULL AS is_open"],
-        lambda owner, link: f"""
-            {keys.link_key(owner, link, field_prefix(owner))} AS link_key,
-            '{link.parent}' AS source_table,
-            {keys.parent_hash_key(owner, link, field_prefix(owner))} AS hash_key""",
+    names = literals.texts(sorted({link.parent for owner in model for link in owner.links}))
+    parents = timeline.where(f"load_end_date IS NULL AND source_table IN ({names})").selectExpr(
+        "hash_key AS other_hash_key", "source_table AS other_table", "operation"
     )
-    parent_names = literals.texts(sorted({link.parent for owner in model for link in owner.links}))
-    parents = timeline.where(f"load_end_date IS NULL AND source_table IN ({parent_names})")
+    links = link_rows(timeline, model, "load_date", "load_end_date")
     return (
-        lookup(links, parents.select(*ENTITY_KEY, "operation"), ENTITY_KEY, "left")
-        .where("operation IS NULL OR (is_open AND operation = 'delete')")
+        lookup(links, parents, ["other_hash_key", "other_table"], "left")
+        .where("operation IS NULL OR (load_end_date IS NULL AND operation = 'delete')")
         .selectExpr(
             "link_table",
             "link_key",
             "load_date",
             "owner_hash_key",
-            "hash_key AS other_hash_key",
+            "other_hash_key",
             "IF(operation IS NULL, 'no_hub_row', 'parent_deleted') AS problem",
         )
     )
@@ -66,7 +53,7 @@ def link_reassignments(changes: DataFrame, model: Model) -> DataFrame:
 
     updates = transitions(changes).where(_CONTINUES_VERSION)
     return (
-        _per_link(updates, model, ["key_text", "load_date"], parent_keys)
+        per_link(updates, model, ["key_text", "load_date"], parent_keys)
         .where("old_key <> new_key")
         .selectExpr(
             "link_table", "key_text AS owner_key", "load_date AS changed_at", "old_key", "new_key"
@@ -74,20 +61,6 @@ def link_reassignments(changes: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _per_link(
-    versions: DataFrame, model: Model, keep: list[str], columns: Callable[[Entity, Link], str]
-) -> DataFrame:
-    """One row per version and link that it has, with ``link_table`` and the given columns."""
-
-    def link_row(owner: Entity, link: Link) -> str:
-        is_set = link_table(owner, link).has_row
-        return f"struct('{link.name}' AS link_table, {is_set} AS is_set, {columns(owner, link)})"
-
-    owners = Model(tuple(entity for entity in model if entity.links))
-    rows = by_entity(owners, lambda e: f"array({', '.join(link_row(e, k) for k in e.links)})")
-    return versions.selectExpr(*keep, f"inline({rows})").where("is_set").drop("is_set")
-
-
 def attribute_changes(changes: DataFrame, entity: Entity) -> DataFrame:
     """One row per attribute that an update altered, with its old and new value as text."""
     new, old = field_prefix(entity), field_prefix(entity, "old_record")

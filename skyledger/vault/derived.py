@@ -34,9 +34,7 @@ BRIDGE_TABLES = (
 def current_tickets(vault: Vault) -> DataFrame:
     """The current wide ticket rows, each with its booking if that is current too."""
     tickets = vault.current("tickets").join(vault.hub("tickets"), "hash_key")
-    bookings = vault.current("bookings").selectExpr(
-        "hash_key AS booking_hash_key", "book_date", "total_amount"
-    )
+    bookings = vault.current_as("booking", "bookings")
     return lookup(tickets, bookings, ["booking_hash_key"], "left").selectExpr(
         *vault.model["tickets"].column_names, "load_date AS valid_since", "book_date", "total_amount"
     )
@@ -45,24 +43,19 @@ def current_tickets(vault: Vault) -> DataFrame:
 def journey_bridge(vault: Vault) -> DataFrame:
     """For each current segment, the hash keys of the current rows from booking to boarding pass."""
 
-    def current(entity: str, part: str, role: str, *more: str) -> DataFrame:
-        rows = vault.current(entity, part, *more)
-        parents = [name for name in rows.columns if name.endswith("_hash_key")]
-        return rows.selectExpr(f"hash_key AS {role}_hash_key", *parents)
-
     def follow(rows: DataFrame, role: str, targets: DataFrame) -> DataFrame:
         """Add the columns of the row that a key points to, or clear the key if there is none."""
         key = f"{role}_hash_key"
         found = lookup(rows, targets.selectExpr("*", f"{key} AS found"), [key], "left")
         return found.drop(key).withColumnRenamed("found", key)
 
-    tickets = current("tickets", "booking", "ticket")
-    tickets = follow(tickets, "booking", current("bookings", "book_date", "booking"))
-    flights = current("flights", "departure", "flight", "arrival")
+    bookings = vault.current_as("booking", "bookings", "book_date")
+    tickets = follow(vault.current_as("ticket", "tickets", "booking"), "booking", bookings)
+    flights = vault.current_as("flight", "flights", "departure", "arrival")
     for role in ("departure", "arrival"):
-        flights = follow(flights, role, current("airports", "city", role))
-    passes = current("boarding_passes", "segment", "boarding")
-    segments = current("ticket_flights", "ticket", "segment", "flight")
+        flights = follow(flights, role, vault.current_as(role, "airports", "city").drop("city"))
+    passes = vault.current_as("boarding", "boarding_passes", "segment")
+    segments = vault.current_as("segment", "ticket_flights", "ticket", "flight")
     segments = segments.join(passes, "segment_hash_key", "left")
     roles = ("segment", "ticket", "booking", "flight", "departure", "arrival", "boarding")
     bridge = follow(follow(segments, "ticket", tickets), "flight", flights)

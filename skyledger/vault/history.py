@@ -40,3 +40,12 @@ def transitions(changes: DataFrame, precision: str = "second") -> DataFrame:
     """The timeline with ``old_record``: that of the version which each change ends, if any."""
     old_record = {"old_record": f"IF({STARTS_VERSION}, record, NULL)"}
     return end_date(counted_changes(changes), precision, old_record)
+
+
+def ended_versions(changes: DataFrame, precision: str = "second") -> DataFrame:
+    """The closed versions, each with the operation that it was ``ended_by``."""
+    began = {"began": f"IF({STARTS_VERSION}, load_date, NULL)"}
+    ends = end_date(counted_changes(changes), precision, began).where("began IS NOT NULL")
+    return ends.selectExpr(
+        *ENTITY_KEY, "began AS load_date", "load_date AS load_end_date", "operation AS ended_by"
+    )

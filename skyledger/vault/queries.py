@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.airline import AIRLINE, EXPORT_TIME, RUN_TIME
 from skyledger.cdc import decode
-from skyledger.cdc.queries import changes_in, feed_in
 from skyledger.cdc.records import rows_of
 from skyledger.functions import literals
+from skyledger.inputs import changes_in, exported_vault_in, feed_in, vault_in, versions_in
 from skyledger.model import Model
 from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
@@ -48,18 +48,6 @@ SALES_DECLARATION = {
 }
 
 
-def vault_in(spark: SparkSession, data_dir: str, *names: str) -> Vault:
-    """Load the named entities or vault tables from the folder's feed into a new vault."""
-    vault = Vault(spark, Scratch(spark).path("vault"), AIRLINE.only(*names))
-    load.rebuild(vault, changes_in(spark, data_dir, vault.model))
-    return vault
-
-
-def versions_in(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The versions behind the named entities or vault tables, straight from the folder's feed."""
-    return history.versions(changes_in(spark, data_dir, AIRLINE.only(*names)))
-
-
 def vault_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all 43 tables from the feed, and list their rows."""
     return load.load_feed(spark, feed_path(data_dir), Scratch(spark).path("vault")).rows()
@@ -67,7 +55,7 @@ def vault_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all 43 tables from the export, and list their rows."""
-    return load.load_export(spark, data_dir, Scratch(spark).path("vault"), EXPORT_TIME).rows()
+    return exported_vault_in(spark, data_dir, *AIRLINE.names).rows()
 
 
 def vault_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

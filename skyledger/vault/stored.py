@@ -54,6 +54,11 @@ class Vault:
         values = (other.drop("load_date", "load_end_date") for other in others)
         return reduce(lambda wide, part: wide.join(part, "hash_key", "left"), values, first)
 
+    def current_as(self, role: str, entity_name: str, *parts: str) -> DataFrame:
+        """``current`` rows under the key ``<role>_hash_key``, ready to be joined to a link."""
+        others = "* EXCEPT (hash_key, load_date, load_end_date)"
+        return self.current(entity_name, *parts).selectExpr(f"hash_key AS {role}_hash_key", others)
+
     def history(self, entity_name: str) -> DataFrame:
         """All versions of an entity as wide rows, rebuilt from its hub, satellites and links."""
         entity = self.model[entity_name]

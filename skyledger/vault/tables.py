@@ -1,10 +1,13 @@
 """The vault's tables, each a projection of its entity's history."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from skyledger.cdc.records import field_prefix
+from pyspark.sql import DataFrame
+
+from skyledger.cdc.records import by_entity, field_prefix
 from skyledger.functions import keys
-from skyledger.model import Entity, Link
+from skyledger.model import Entity, Link, Model
 from skyledger.vault.history import STARTS_VERSION
 
 _VALIDITY = {
@@ -85,3 +88,29 @@ def tables_of(entity: Entity) -> list[VaultTable]:
         *(satellite_table(entity, attribute) for attribute in entity.attributes),
         *(link_table(entity, link) for link in entity.links),
     ]
+
+
+def per_link(
+    versions: DataFrame, model: Model, keep: list[str], columns: Callable[[Entity, Link], str]
+) -> DataFrame:
+    """One row per version and link that it has, with ``link_table`` and the given columns."""
+
+    def link_row(owner: Entity, link: Link) -> str:
+        is_set = link_table(owner, link).has_row
+        return f"struct('{link.name}' AS link_table, {is_set} AS is_set, {columns(owner, link)})"
+
+    owners = Model(tuple(entity for entity in model if entity.links))
+    rows = by_entity(owners, lambda e: f"array({', '.join(link_row(e, k) for k in e.links)})")
+    return versions.selectExpr(*keep, f"inline({rows})").where("is_set").drop("is_set")
+
+
+def link_rows(versions: DataFrame, model: Model, *keep: str) -> DataFrame:
+    """The rows of all links in one table, under common column names."""
+
+    def columns(owner: Entity, link: Link) -> str:
+        return f"""
+            {keys.link_key(owner, link, field_prefix(owner))} AS link_key,
+            '{link.parent}' AS other_table,
+            {keys.parent_hash_key(owner, link, field_prefix(owner))} AS other_hash_key"""
+
+    return per_link(versions, model, ["hash_key AS owner_hash_key", *keep], columns)
