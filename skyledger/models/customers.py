@@ -19,12 +19,15 @@ def clusters(segments: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
             F.expr("count_if(fare_conditions = 'Business') / count(*) AS business_share"),
         )
     )
+    all_alike = profiles.selectExpr("*", "0 AS cluster_id")
     if profiles.isEmpty():
-        return profiles.selectExpr("*", "0 AS cluster_id")
+        return all_alike
     raw = F.expr("array(log1p(segments), log1p(greatest(spend, 0)), business_share)")
     points = profiles.withColumn("raw", array_to_vector(raw))
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
+    if not scaler.std.numNonzeros():
+        return all_alike
+    points = scaler.transform(points)
     model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).select(*profiles.columns, "cluster_id")
 

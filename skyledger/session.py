@@ -21,6 +21,7 @@ REQUIRED_SETTINGS = {
 _OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
