@@ -1,15 +1,17 @@
 """Turn raw feed messages into typed changes, and say what is wrong with the others."""
 
-from itertools import batched
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.cdc.records import MESSAGE_KEY, as_changes, build_row, by_entity, field_prefix
+from skyledger.cdc.records import MESSAGE_KEY, as_changes, by_entity, field
 from skyledger.functions import json_values, literals
 from skyledger.model import Column, Entity, Model
 from skyledger.operators.frames import select_once, spread
-from skyledger.sources.scratch import Scratch
+from skyledger.sources.scratch import cached
+from skyledger.sources.tables import TOPIC_PREFIX
 
 QUARANTINE = "quarantine"
 
@@ -20,91 +22,93 @@ REPAIRABLE_FAULTS = ("malformed", "bad_time", "bad_row")
 # Stands in for a message's text wherever texts are compared, so that they needn't be shuffled.
 DIGEST = "unhex(sha2(message, 256))"
 
-ENVELOPE_SCHEMA = """struct<payload: struct<
-    before: struct<>, after: struct<>, source: struct<table: string>, ts_ms: variant>>"""
+_DELIVERY = (*MESSAGE_KEY, "received_at", "message")
 
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 _IS_TIME = f"ts_ms >= 0 AND ts_ms <= {_LAST_MILLISECOND_OF_9999}"
 
-# Typing all tables in one step would generate a method too large for the JVM to compile.
-_ENTITIES_PER_STEP = 4
+_PAYLOAD = f"{json_values.object_of('parsed')}.payload"
+_BEFORE, _AFTER = f"{_PAYLOAD}.before", f"{_PAYLOAD}.after"
+_OPERATION = f"""CASE
+    WHEN {_AFTER} IS NOT NULL THEN IF({_BEFORE} IS NULL, 'insert', 'update')
+    WHEN {_BEFORE} IS NOT NULL THEN 'delete' END"""
 
-_OPERATION = """CASE
-    WHEN envelope.payload.after IS NULL THEN IF(envelope.payload.before IS NULL, NULL, 'delete')
-    WHEN envelope.payload.before IS NULL THEN 'insert'
-    ELSE 'update' END"""
 
+def _image_fields(model: Model) -> dict[str, str]:
+    """The type to parse each field as. An image may have the columns of any of the tables."""
+    types: dict[str, str] = {}
+    for column in model.columns:
+        wanted = json_values.field_type(column)
+        types[column.name] = wanted if types.get(column.name, wanted) == wanted else "variant"
+    return types
+
+
+def message_schema(model: Model) -> str:
+    """The fields of a message that matter."""
+    image = f"struct<{', '.join(f'{n}: {type_}' for n, type_ in _image_fields(model).items())}>"
+    images = f"before: {image}, after: {image}"
+    return f"payload: struct<{images}, source: struct<table: string>, ts_ms: bigint>"
 
-def decode(feed: DataFrame, model: Model) -> DataFrame:
+
+def decode(feed: DataFrame, model: Model, with_old_image: bool = False) -> DataFrame:
     """Parse and judge every feed row, in one pass. Works on streams too.
 
     Adds ``fault`` (null for a change), ``source_table``, ``operation``, ``ts_ms``, the typed
-    ``record``, and ``parsed``, from which ``image`` takes other views of the message.
+    ``record`` and, on request, the untyped ``old_image``.
     """
-    delivery = ("topic", "seq", "received_at", "message")
-    envelope = json_values.part("parsed", "", ENVELOPE_SCHEMA)
-    ts_ms = json_values.typed_value("envelope.payload.ts_ms", Column("time", "bigint"))
+    extra = ["old_image"] if with_old_image else []
+    parse = json_values.parse_object("message", message_schema(model))
+    payloads = (
+        spread(feed)
+        .selectExpr(*_DELIVERY, f"{parse} AS parsed")
+        .selectExpr(
+            *_DELIVERY,
+            f"{json_values.is_object('parsed', 'message')} AS is_object",
+            f"{_PAYLOAD} IS NOT NULL AS has_payload",
+            f"{_PAYLOAD}.source.table AS source_table",
+            f"{_OPERATION} AS operation",
+            f"{_PAYLOAD}.ts_ms AS ts_ms",
+            f"coalesce({_AFTER}, {_BEFORE}) AS image",
+            *(f"{_BEFORE} AS {name}" for name in extra),
+        )
+    )
     fault = f"""CASE
         WHEN message IS NULL THEN 'tombstone'
-        WHEN envelope IS NULL OR NOT {json_values.is_single_value("parsed")} THEN 'malformed'
-        WHEN envelope.payload IS NULL THEN 'no_payload'
+        WHEN NOT is_object THEN 'malformed'
+        WHEN NOT has_payload THEN 'no_payload'
         WHEN (source_table IN ({literals.texts(model.names)})) IS NOT TRUE THEN 'other_table'
         WHEN operation IS NULL THEN 'no_image'
         WHEN ({_IS_TIME}) IS NOT TRUE THEN 'bad_time'
-        WHEN NOT {by_entity(model, _row_fits)} THEN 'bad_row' END"""
-    json = json_values.parse_enclosed("message")
-    parsed = spread(feed).selectExpr(*delivery, f"{json} AS parsed")
-    rows = select_once(
-        parsed.selectExpr("*", f"{envelope} AS envelope"),
-        "*",
-        "envelope.payload.source.table AS source_table",
-        f"{_OPERATION} AS operation",
-        f"{ts_ms} AS ts_ms",
-        f"{image(row_schema(model))} AS fields",
-    )
-    for entities in batched(model, _ENTITIES_PER_STEP):
-        rows = select_once(rows, "*", *(f"{typed_row(e, 'fields')} AS _{e.name}" for e in entities))
-    record = f"struct({', '.join(f'_{name} AS {name}' for name in model.names)})"
+        WHEN ({by_entity(model, _row_fits)}) IS NOT TRUE THEN 'bad_row' END"""
     return select_once(
-        rows.selectExpr("*", f"{record} AS record"),
-        *delivery,
+        select_once(payloads, "*", f"{typed_record(model, 'image')} AS record"),
+        *_DELIVERY,
         f"{fault} AS fault",
         "source_table",
         "operation",
         f"IF({_IS_TIME}, ts_ms, NULL) AS ts_ms",
         "record",
-        "parsed",
+        *extra,
     )
 
 
-def row_schema(model: Model) -> str:
-    """The fields that an image of any of the model's tables may have."""
-    types: dict[str, str] = {}
-    for column in (column for entity in model for column in entity.columns):
-        wanted = json_values.field_type(column)
-        types[column.name] = wanted if types.get(column.name, wanted) == wanted else "variant"
-    return f"struct<{', '.join(f'{name}: {type_}' for name, type_ in types.items())}>"
-
-
-def image(spark_type: str, sides: tuple[str, ...] = ("after", "before")) -> str:
-    """The first of a decoded message's images that is an object, as a struct or map."""
-    images = (json_values.part("parsed", f".payload.{side}", spark_type) for side in sides)
-    return f"coalesce({', '.join(images)})"
-
-
-def typed_row(entity: Entity, fields: str) -> str:
-    """An image, read with ``row_schema``, in the entity's types; null where absent or unfit."""
-    values = {c.name: json_values.typed_value(f"{fields}.{c.name}", c) for c in entity.columns}
-    return build_row(entity, values)
+def typed_record(model: Model, image: str, only_fitting: bool = False) -> str:
+    """An image as a record. Text that doesn't fit its column is kept, unless ``only_fitting``."""
+    parsed_as = _image_fields(model)
+    fields = []
+    for column in model.columns:
+        value = json_values.value(f"{image}.{column.name}", parsed_as[column.name], column)
+        if (only_fitting or column.lenient) and column.spark_type == "string":
+            value = f"IF({json_values.fits(value, column)}, {value}, NULL)"
+        fields.append(f"{value} AS {column.slot}")
+    return f"struct({', '.join(fields)})"
 
 
 def _row_fits(entity: Entity) -> str:
     def fits(column: Column) -> str:
-        has_value = f"{field_prefix(entity)}{column.name} IS NOT NULL"
-        if not column.nullable:
-            return has_value
-        field = json_values.part("parsed", f".payload.after.{column.name}", "variant")
-        return f"({has_value} OR {json_values.is_absent(field)})"
+        has_value = json_values.fits(field(column), column)
+        is_absent = json_values.is_absent(f"image.{column.name}")
+        return f"({has_value} OR {is_absent})" if column.nullable else has_value
 
     others = [c for c in entity.columns if c.name not in entity.key and not c.lenient]
     key_fits = " AND ".join(map(fits, entity.key_columns))
@@ -115,11 +119,13 @@ def _row_fits(entity: Entity) -> str:
 def mentioning(feed: DataFrame, model: Model) -> DataFrame:
     """Skip, before parsing, messages that can't belong to a table of the model.
 
-    The payload decides a message's table, not its topic. JSON can only write a table's name out
-    in full or spell some of it in ``\\u00..`` escapes, so this loses no change.
+    The payload decides a message's table, so other topics are searched too. JSON can only write
+    a table's name out in full or spell some of it in ``\\u00..`` escapes, so no change is lost.
     """
+    topics = literals.texts(TOPIC_PREFIX + name for name in model.names)
     needles = [f'"{name}"' for name in model.names] + ["\\u00"]
-    return feed.where(" OR ".join(f"contains(message, {literals.text(n)})" for n in needles))
+    mentions = " OR ".join(f"contains(message, {literals.text(needle)})" for needle in needles)
+    return feed.where(f"topic IN ({topics}) OR {mentions}")
 
 
 def read_changes(feed: DataFrame, model: Model, precision: str = "second") -> DataFrame:
@@ -132,18 +138,19 @@ def changes_of(decoded: DataFrame, model: Model, precision: str = "second") -> D
     return as_changes(decoded.where("fault IS NULL"), model, precision)
 
 
+@contextmanager
 def split_feed(
-    feed: DataFrame, model: Model, scratch: Scratch, precision: str = "second"
-) -> tuple[DataFrame, DataFrame]:
-    """Parse the feed once; return its changes, and its messages that need repair."""
+    feed: DataFrame, model: Model, precision: str = "second"
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse the feed once, and lend out its changes and its messages that need repair."""
     wanted = f"fault IS NULL OR fault IN ({literals.texts(REPAIRABLE_FAULTS)})"
     evidence = ("fault", "IF(fault IS NULL, NULL, message) AS message")
-    staged = scratch.keep(as_changes(decode(feed, model).where(wanted), model, precision, *evidence))
-    rejected = staged.where("fault IS NOT NULL")
-    return (
-        staged.where("fault IS NULL").drop("fault", "message"),
-        rejected.select(*MESSAGE_KEY, "received_at", "fault", "message").distinct(),
-    )
+    with cached(as_changes(decode(feed, model).where(wanted), model, precision, *evidence)) as rows:
+        rejected = rows.where("fault IS NOT NULL")
+        yield (
+            rows.where("fault IS NULL").drop("fault", "message"),
+            rejected.select(*MESSAGE_KEY, "received_at", "fault", "message").distinct(),
+        )
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Track the last change of every key, for jobs that need the present state but no history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY
-from skyledger.operators.ordered import last_per_key
+from skyledger.operators.ordered import first_per_key, last_per_key
 from skyledger.sources.store import Store
 
 LATEST_CHANGES = "latest_changes"
@@ -24,11 +25,27 @@ def advance(store: Store, changes: DataFrame) -> DataFrame:
 
     Deletes are kept too, so that an older change can't bring a deleted key back.
     """
-    newer = latest_changes(changes.drop("received_at", "key_text"))
-    if LATEST_CHANGES in store:
-        known, offered = (", ".join(f"{side}.{c}" for c in CHANGE_ORDER) for side in ("old", "new"))
-        same_key = " AND ".join(f"old.{column} = new.{column}" for column in ENTITY_KEY)
-        superseded = F.expr(f"{same_key} AND ({known}) >= ({offered})")
-        newer = newer.alias("new").join(store[LATEST_CHANGES].alias("old"), superseded, "left_anti")
-    store.upsert(LATEST_CHANGES, newer, ENTITY_KEY, partition_by="source_table")
-    return store.last_written(LATEST_CHANGES)
+    newest_first = [f"{column} DESC" for column in CHANGE_ORDER]
+    offered = changes.drop("received_at", "key_text")
+    return keep_first(store, LATEST_CHANGES, offered, ENTITY_KEY, newest_first, "source_table")
+
+
+def keep_first(
+    store: Store,
+    name: str,
+    offered: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Keep a table at the first row of each key in some order; return the offered rows that won.
+
+    ``offered`` is read several times. A stored row wins a tie, so offering it again does nothing.
+    """
+    candidates = offered.selectExpr("*", "TRUE AS _is_new")
+    if name in store:
+        stored = store.matching(name, offered, key)
+        candidates = candidates.unionByName(stored.selectExpr("*", "FALSE AS _is_new"))
+    winners = first_per_key(candidates, key, [*order, "_is_new"])
+    store.upsert(name, winners.where("_is_new").drop("_is_new"), key, partition_by)
+    return store.last_written(name)

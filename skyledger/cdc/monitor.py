@@ -7,10 +7,11 @@ from skyledger.cdc import decode
 from skyledger.cdc.records import (
     CHANGE_ORDER,
     ENTITY_KEY,
+    LOAD_DATES,
     MESSAGE_KEY,
     as_changes,
-    build_record,
     by_entity,
+    kept_fields,
 )
 from skyledger.functions import literals
 from skyledger.model import Model
@@ -20,15 +21,16 @@ from skyledger.operators.ordered import first_per_key, with_neighbours, with_pre
 from skyledger.sources.scratch import materialize
 
 
-def schema_drift(decoded: DataFrame, model: Model) -> DataFrame:
+def schema_drift(feed: DataFrame, model: Model) -> DataFrame:
     """Fields that rows carry without being a column, and columns that rows lack."""
     columns = by_entity(model, lambda entity: f"array({literals.texts(entity.column_names)})")
+    image = "IF(operation = 'delete', '$.payload.before', '$.payload.after')"
     compared = select_once(
-        decoded.where("fault IS NULL OR fault = 'bad_row'"),
+        decode.decode(feed, model).where("fault IS NULL OR fault = 'bad_row'"),
         *MESSAGE_KEY,
         "source_table",
-        "timestamp_seconds(ts_ms DIV 1000) AS load_date",
-        f"map_keys({decode.image('map<string, variant>')}) AS sent",
+        f"{LOAD_DATES['second']} AS load_date",
+        f"map_keys(variant_get(parse_json(message), {image}, 'map<string, variant>')) AS sent",
         f"{columns} AS declared",
     )
     findings = compared.selectExpr(
@@ -47,20 +49,17 @@ def schema_drift(decoded: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def chain_breaks(decoded: DataFrame, model: Model) -> DataFrame:
+def chain_breaks(feed: DataFrame, model: Model) -> DataFrame:
     """Changes that don't follow from their key's previous change, which betrays a lost message.
 
     Only meaningful for tables whose updates and deletes carry the whole old row. A message that
     was sent again under another seq is a replay, not a break.
     """
-    old_fields = decode.image(decode.row_schema(model), sides=("before",))
-    old_record = build_record(model, lambda entity: decode.typed_row(entity, "old_fields"))
-    with_old_rows = select_once(
-        select_once(decoded.where("fault IS NULL"), "*", f"{old_fields} AS old_fields"),
-        "*",
-        f"IF(operation = 'insert', NULL, {old_record}) AS claimed",
-    )
-    changes = as_changes(with_old_rows, model, "second", "claimed", f"{decode.DIGEST} AS digest")
+    decoded = decode.decode(feed, model, with_old_image=True).where("fault IS NULL")
+    old_record = decode.typed_record(model, "old_image", only_fitting=True)
+    with_old_rows = select_once(decoded, "* EXCEPT (old_image)", f"{old_record} AS claimed")
+    evidence = (f"{kept_fields(model, 'claimed')} AS claimed", f"{decode.DIGEST} AS digest")
+    changes = as_changes(with_old_rows, model, "second", *evidence)
     chained = with_neighbours(
         first_per_key(changes, ["digest"], CHANGE_ORDER),
         ENTITY_KEY,

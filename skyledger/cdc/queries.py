@@ -7,7 +7,6 @@ from skyledger.cdc import decode, monitor, replica, snapshot
 from skyledger.cdc.records import MESSAGE_KEY
 from skyledger.cdc.route import store_change_tables
 from skyledger.inputs import changes_in, feed_in
-from skyledger.operators.frames import stack
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
@@ -17,8 +16,8 @@ def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed into eight typed change tables, and list the changes stored in them."""
     path = Scratch(spark).path("changes")
     tables = store_change_tables(feed_in(spark, data_dir), AIRLINE, path)
-    columns = (*MESSAGE_KEY, "source_table", "operation", "key_text", "hash_key", "ts_ms", "load_date")
-    return stack(tables[name].selectExpr(*columns) for name in tables.names)
+    columns = ("source_table", "operation", "key_text", "hash_key", "ts_ms", "load_date")
+    return tables.stacked(tables.names, (*MESSAGE_KEY, *columns), MESSAGE_KEY)
 
 
 def cdc_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +47,13 @@ def source_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that the source has added or stopped sending."""
-    return monitor.schema_drift(decode.decode(feed_in(spark, data_dir), AIRLINE), AIRLINE)
+    return monitor.schema_drift(feed_in(spark, data_dir), AIRLINE)
 
 
 def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost messages. Seats are left out, since their changes lack the old row."""
     model = AIRLINE.only(*(name for name in AIRLINE.names if name != "seats"))
-    return monitor.chain_breaks(decode.decode(feed_in(spark, data_dir), model), model)
+    return monitor.chain_breaks(feed_in(spark, data_dir), model)
 
 
 def cdc_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:

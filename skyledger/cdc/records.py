@@ -1,31 +1,32 @@
 """The layout of a table of changes.
 
-Changes of all source tables share one DataFrame, so that the feed is parsed and shuffled once.
-A change's typed row is in ``record.<source table>``; the other fields of ``record`` are null.
+Changes of all source tables share one DataFrame, so that the feed is parsed and shuffled once. A
+change's typed row is in the struct ``record``, with one field per ``Column.slot`` of the model.
+Fields that its table doesn't have are null.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions import keys
-from skyledger.model import Entity, Model
+from skyledger.model import Column, Entity, Model
 from skyledger.operators.frames import select_once
 
 # The hash key comes first, since Spark sorts fastest on a leading column with varied prefixes.
 ENTITY_KEY = ("hash_key", "source_table")
 MESSAGE_KEY = ("topic", "seq")
 CHANGE_ORDER = ("ts_ms", "seq", "topic")
+OPERATIONS = ("insert", "update", "delete")
 
-_LOAD_DATES = {
+LOAD_DATES = {
     "second": "timestamp_seconds(ts_ms DIV 1000)",
     "millisecond": "timestamp_millis(ts_ms)",
 }
-PRECISIONS = tuple(_LOAD_DATES)
 
 
-def field_prefix(entity: Entity, record: str = "record") -> str:
-    return f"{record}.{entity.name}."
+def field(column: Column, record: str = "record") -> str:
+    return f"{record}.{column.slot}"
 
 
 def by_entity(model: Model, expression: Callable[[Entity], str]) -> str:
@@ -34,43 +35,38 @@ def by_entity(model: Model, expression: Callable[[Entity], str]) -> str:
     return f"CASE source_table {branches} END"
 
 
-def build_row(entity: Entity, values: Mapping[str, str]) -> str:
-    """An entity's field of a record, from an expression for each of its columns."""
-    fields = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return f"IF(source_table = '{entity.name}', named_struct({fields}), NULL)"
-
-
-def build_record(model: Model, row: Callable[[Entity], str]) -> str:
-    return f"struct({', '.join(f'{row(entity)} AS {entity.name}' for entity in model)})"
-
-
-def _kept_row(entity: Entity) -> str:
-    if entity.kept_names == entity.column_names:
-        return f"record.{entity.name}"
-    return build_row(entity, {name: field_prefix(entity) + name for name in entity.kept_names})
+def kept_fields(model: Model, record: str = "record") -> str:
+    """A record with only the values that the model keeps of the row's own table."""
+    fields = []
+    for column in model.kept_columns:
+        tables = (e.name for e in model if column.slot in (kept.slot for kept in e.kept_columns))
+        is_own = " OR ".join(f"source_table = '{table}'" for table in tables)
+        fields.append(f"IF({is_own}, {field(column, record)}, NULL) AS {column.slot}")
+    return f"struct({', '.join(fields)})"
 
 
 def as_changes(rows: DataFrame, model: Model, precision: str, *extra: str) -> DataFrame:
-    """Give typed rows their keys and load date, and drop the fields that ``model`` doesn't keep."""
-    if precision not in PRECISIONS:
-        raise ValueError(f"precision must be one of {PRECISIONS}, not {precision!r}")
-    key_text = by_entity(model, lambda e: keys.key_text(e.key_columns, field_prefix(e)))
+    """Give rows with a record their keys and load date."""
+    if precision not in LOAD_DATES:
+        raise ValueError(f"precision must be one of {list(LOAD_DATES)}, not {precision!r}")
+    key_text = by_entity(model, lambda entity: keys.key_text(entity.key_columns, field))
     return select_once(
         rows,
-        "topic",
-        "seq",
+        *MESSAGE_KEY,
         "received_at",
         "source_table",
         "operation",
         "ts_ms",
-        f"{_LOAD_DATES[precision]} AS load_date",
+        f"{LOAD_DATES[precision]} AS load_date",
         f"{key_text} AS key_text",
-        f"{build_record(model, _kept_row)} AS record",
+        f"{kept_fields(model)} AS record",
         *extra,
     ).selectExpr("*", "md5(key_text) AS hash_key")
 
 
-def rows_of(changes: DataFrame, source_table: str) -> DataFrame:
-    """One source table's changes or versions, with the row's fields as columns."""
-    own = changes.where(f"source_table = '{source_table}'")
-    return own.selectExpr("* EXCEPT (record)", f"record.{source_table}.*")
+def rows_of(changes: DataFrame, entity: Entity) -> DataFrame:
+    """One source table's changes or versions, with its fields of the record as columns."""
+    slots = changes.schema["record"].dataType.names
+    columns = (f"{field(c)} AS {c.name}" for c in entity.columns if c.slot in slots)
+    own = changes.where(f"source_table = '{entity.name}'")
+    return own.selectExpr("* EXCEPT (record)", *columns)

@@ -11,7 +11,6 @@ from skyledger.cdc.records import MESSAGE_KEY, rows_of
 from skyledger.functions import literals
 from skyledger.model import Entity, Model
 from skyledger.session import concurrently
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import DELETED, Store
 from skyledger.sources.tables import Export
 
@@ -32,13 +31,12 @@ def apply_feed(replica: Store, feed: DataFrame, model: Model, export_time: datet
     """Upsert and delete in all tables at once. Slices of the feed may come again or out of order."""
 
     def apply(deciding: DataFrame, entity: Entity) -> None:
-        edits = rows_of(deciding, entity.name).selectExpr(
+        edits = rows_of(deciding, entity).selectExpr(
             *entity.column_names, "load_date AS changed_at", f"operation = 'delete' AS {DELETED}"
         )
         replica.upsert(entity.name, edits, entity.key)
 
-    with Scratch(replica.spark) as scratch, replica.transaction():
-        changes, rejected = split_feed(feed, model, scratch)
+    with split_feed(feed, model) as (changes, rejected), replica.transaction():
         deciding = advance(replica, changes.where(f"ts_ms > {literals.epoch_millis(export_time)}"))
         changed = replica.last_written_bytes(LATEST_CHANGES)
         jobs = [partial(apply, deciding, model[name]) for name in changed]

@@ -3,24 +3,37 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.cdc.decode import read_changes
 from skyledger.cdc.records import rows_of
-from skyledger.model import Model
+from skyledger.functions import json_values
+from skyledger.model import Entity, Model
 from skyledger.session import concurrently
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
 
 
+def change_table(changes: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's changes, one row per message.
+
+    A delete is only judged on its key, so any of its other values that don't fit are cleared.
+    """
+    cleared = {
+        c.name: F.expr(f"IF(operation <> 'delete' OR {json_values.fits(c.name, c)}, {c.name}, NULL)")
+        for c in entity.pick(entity.attributes)
+    }
+    return rows_of(changes, entity).withColumns(cleared).distinct()
+
+
 def store_change_tables(feed: DataFrame, model: Model, path: str) -> Store:
-    """Replace the tables ``<source table>_changes``, with one row per message."""
-    spark = feed.sparkSession
-    tables = Store(spark, path)
+    """Replace the table ``<source table>_changes`` of every entity."""
+    tables = Store(feed.sparkSession, path)
 
-    def store(changes: DataFrame, name: str) -> None:
-        tables.replace(f"{name}_changes", rows_of(changes, name).distinct())
+    def store(changes: DataFrame, entity: Entity) -> None:
+        tables.replace(f"{entity.name}_changes", change_table(changes, entity))
 
-    with Scratch(spark) as scratch, tables.transaction():
+    with Scratch(tables.spark) as scratch, tables.transaction():
         deliveries = scratch.keep(read_changes(feed, model))
-        concurrently(spark, [partial(store, deliveries, name) for name in model.names])
+        concurrently(tables.spark, [partial(store, deliveries, entity) for entity in model])
     return tables

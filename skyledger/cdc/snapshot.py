@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.cdc.records import as_changes, build_record
+from skyledger.cdc.records import as_changes
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Model
 from skyledger.operators.frames import stack
@@ -55,13 +55,10 @@ def _insert_header(entity: Entity, time: datetime) -> list[str]:
     ]
 
 
-def _record(model: Model, own: Entity) -> str:
-    def row(entity: Entity) -> str:
-        value = f"struct({', '.join(own.kept_names)})" if entity is own else "NULL"
-        types = ", ".join(f"{c.name} {c.spark_type}" for c in entity.pick(entity.kept_names))
-        return f"CAST({value} AS struct<{types}>)"
-
-    return build_record(model, row)
+def _record(model: Model, entity: Entity) -> str:
+    own = {column.slot: column.name for column in entity.kept_columns}
+    fields = (f"{own.get(c.slot, 'NULL')}::{c.spark_type} AS {c.slot}" for c in model.kept_columns)
+    return f"struct({', '.join(fields)})"
 
 
 def _image(entity: Entity, names: tuple[str, ...] | list[str]) -> str:

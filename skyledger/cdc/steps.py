@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.airline import AIRLINE, EXPORT_TIME
 from skyledger.cdc import decode
 from skyledger.cdc.records import MESSAGE_KEY, rows_of
+from skyledger.cdc.route import change_table
 from skyledger.cdc.snapshot import export_changes
 from skyledger.inputs import changes_in, feed_in
 from skyledger.sources.tables import Export
@@ -17,8 +18,8 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_changes(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = rows_of(changes_in(spark, data_dir, AIRLINE.only(name)), name)
-    return rows.select(*MESSAGE_KEY, "operation", *AIRLINE[name].column_names).distinct()
+    rows = change_table(changes_in(spark, data_dir, AIRLINE.only(name)), AIRLINE[name])
+    return rows.select(*MESSAGE_KEY, "operation", *AIRLINE[name].column_names)
 
 
 def cdc_drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +64,4 @@ def stage_hub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported segment's two key columns, and the one business key made of them."""
     inserts = export_changes(Export(spark, data_dir, AIRLINE.only("hub_ticket_flights")), EXPORT_TIME)
-    return rows_of(inserts, "ticket_flights").select("ticket_no", "flight_id", "key_text")
+    return rows_of(inserts, AIRLINE["ticket_flights"]).select("ticket_no", "flight_id", "key_text")

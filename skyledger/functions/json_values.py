@@ -1,69 +1,90 @@
 """Read JSON strictly, inside the JVM.
 
-``from_json`` takes ``"12"`` for a number and ``12`` for a string, and returns the readable start
-of a broken text. A VARIANT keeps each value's JSON type, so these expressions are built on it.
+Left to itself, Spark takes ``"12"`` for a number and ``12`` for a string, accepts single quotes,
+and ignores whatever follows the first value. Here values are read as VARIANT, which keeps their
+JSON type, and a text is parsed as the first item of an array: an end mark comes second only if
+the text was exactly one value.
 """
 
 from skyledger.functions.keys import unpadded
 from skyledger.model import Column
 
-_END_MARK = "end of the JSON text"
+_END_MARK = "end_of_json_text"
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unread')"""
 _ISO_8601 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 
 
-def parse_enclosed(text: str) -> str:
-    """Parse ``[text, mark]``, for ``is_single_value`` and ``part``.
+def _with_end_mark(text: str) -> str:
+    return f"""'[' || {text} || ',{{"{_END_MARK}":true}}]'"""
 
-    Spark's parser ignores whatever follows the first value. Inside an array it has to read on,
-    and the mark comes second only if the text was exactly one value.
-    """
-    return f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')"""
 
+def is_json(text: str) -> str:
+    """Whether the text is exactly one standard JSON value."""
+    items = f"try_parse_json({_with_end_mark(text)})"
+    return f"(try_variant_get({items}, '$[1].{_END_MARK}', 'variant') IS NOT NULL)"
 
-def is_single_value(enclosed: str) -> str:
-    return f"(try_variant_get({enclosed}, '$[1]', 'string') <=> '{_END_MARK}')"
 
+def parse_object(text: str, fields: str) -> str:
+    """Parse the declared fields of a JSON object, for ``object_of`` and ``is_object``."""
+    schema = f"items array<struct<{fields}, {_END_MARK}: boolean>>, unread string"
+    document = f"""'{{"items":' || {_with_end_mark(text)} || '}}'"""
+    return f"from_json({document}, '{schema}', {_STANDARD_JSON})"
 
-def part(enclosed: str, path: str, spark_type: str) -> str:
-    """The value at a path like ``.a.b``. It, or any field of it, is null if of another shape."""
-    return f"try_variant_get({enclosed}, '$[0]{path}', '{spark_type}')"
 
+def object_of(parsed: str) -> str:
+    """The parsed fields. One that doesn't have its declared shape is null."""
+    return f"get({parsed}.items, 0)"
 
-def is_json(text: str) -> str:
-    """Whether the text is exactly one standard JSON value."""
-    return is_single_value(parse_enclosed(text))
 
+def is_object(parsed: str, text: str) -> str:
+    """Whether the text is one complete object. Only a text with some flaw is parsed again."""
+    is_flawless = f"{parsed}.unread IS NULL AND get({parsed}.items, 1).{_END_MARK} <=> TRUE"
+    return f"({object_of(parsed)} IS NOT NULL AND ({is_flawless} OR {is_json(text)}))"
 
-def is_absent(variant: str) -> str:
+
+def is_absent(field: str) -> str:
     """Whether a field is left out or holds JSON null."""
-    return f"({variant} IS NULL OR is_variant_null({variant}))"
+    return f"try_cast({field} AS STRING) IS NULL"
+
+
+def as_text(field: str) -> str:
+    """A field's text if it is a JSON string, the only JSON type that converts to BINARY."""
+    return f"string(try_cast({field} AS BINARY))"
 
 
 def field_type(column: Column) -> str:
-    """The type to extract a column's field as. Only a JSON string converts to BINARY."""
-    return "binary" if column.spark_type in ("string", "timestamp") else "variant"
+    """The cheapest type to parse a column's field as that still reveals a value in a wrong form."""
+    if column.kind == "timestamp":
+        return "string"
+    is_strict = column.kind in ("int", "bigint", "double", "boolean")
+    return column.spark_type if is_strict and not column.nullable else "variant"
 
 
-def typed_value(field: str, column: Column) -> str:
-    """A field in its column's type, or null if it has another JSON type or doesn't fit."""
-    text = unpadded(column, f"string(try_cast({field} AS BINARY))")
-    value = f"try_cast({field} AS {column.spark_type})"
+def value(field: str, parsed_as: str, column: Column) -> str:
+    """A field in its column's type, or null if it is in a wrong form or would be altered."""
+    converted = f"try_cast({field} AS {column.spark_type})"
     json_type = f"schema_of_variant({field})"
     is_number = f"{json_type} NOT IN ('STRING', 'BOOLEAN')"
-    match column.kind:
-        case "char" | "varchar":
-            return f"IF(length({text}) <= {column.width}, {text}, NULL)"
-        case "json":
-            return f"IF({is_json(text)}, {text}, NULL)"
-        case "timestamp":
-            return f"IF({text} RLIKE r'{_ISO_8601}', try_cast({text} AS TIMESTAMP), NULL)"
-        case "int" | "bigint":
-            return f"IF({json_type} = 'BIGINT', {value}, NULL)"
-        case "boolean":
-            return f"IF({json_type} = 'BOOLEAN', {value}, NULL)"
-        case "double":
-            return f"IF({is_number} AND abs({value}) < double('inf'), {value}, NULL)"
-        case "decimal":
-            is_unrounded = f"{value} = try_cast({field} AS DECIMAL(38,18))"
-            return f"IF({is_number} AND {is_unrounded}, {value}, NULL)"
-    return text
+    if column.spark_type == "string":
+        return unpadded(column, as_text(field))
+    if column.spark_type == parsed_as:
+        return field
+    is_proper = {
+        "timestamp": f"try_cast({field} AS STRING) RLIKE r'{_ISO_8601}'",
+        "decimal": f"{is_number} AND {converted} = try_cast({field} AS DECIMAL(38,18))",
+        "double": is_number,
+        "int": f"{json_type} = 'BIGINT'",
+        "bigint": f"{json_type} = 'BIGINT'",
+        "boolean": f"{json_type} = 'BOOLEAN'",
+    }
+    return f"IF({is_proper[column.kind]}, {converted}, NULL)"
+
+
+def fits(typed: str, column: Column) -> str:
+    """True if a ``value`` is set, within its column's width, and valid if it has to be JSON."""
+    if column.width:
+        return f"length({typed}) <= {column.width}"
+    return is_json(typed) if column.kind == "json" else f"{typed} IS NOT NULL"

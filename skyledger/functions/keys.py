@@ -1,15 +1,14 @@
 """Business keys as text, and the hash keys and link keys made from them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import attrgetter
 
 from skyledger.model import Column, Entity, Link
 
+# Gives the expression for a column's value.
+Source = Callable[[Column], str]
 
-def key_text(columns: Iterable[Column], prefix: str = "") -> str:
-    """The columns as text joined by commas, ``char(n)`` padded to n. Null if any of them is."""
-    return " || ',' || ".join(
-        f"CAST({padded(column, prefix + column.name)} AS STRING)" for column in columns
-    )
+_BY_NAME: Source = attrgetter("name")
 
 
 def padded(column: Column, value: str) -> str:
@@ -22,17 +21,17 @@ def unpadded(column: Column, value: str) -> str:
     return f"rtrim({value})" if column.kind == "char" else value
 
 
-def hash_key(columns: Iterable[Column], prefix: str = "") -> str:
-    """The hub key of a business key: the MD5 of its key text."""
-    return f"md5({key_text(columns, prefix)})"
+def key_text(columns: Iterable[Column], source: Source = _BY_NAME) -> str:
+    """The padded columns as text, joined by commas. Null if any of them is."""
+    return " || ',' || ".join(f"string({padded(column, source(column))})" for column in columns)
 
 
-def parent_hash_key(owner: Entity, link: Link, prefix: str = "") -> str:
-    """The hub key of the row that a link points to."""
-    return hash_key(owner.pick(link.columns), prefix)
+def parent_hash_key(owner: Entity, link: Link, source: Source = _BY_NAME) -> str:
+    """The hub key of the row that a link points to: the MD5 of its key text."""
+    return f"md5({key_text(owner.pick(link.columns), source)})"
 
 
-def link_key(owner: Entity, link: Link, prefix: str = "") -> str:
+def link_key(owner: Entity, link: Link, source: Source = _BY_NAME) -> str:
     """The MD5 of a link's inputs, each written as key text, joined by vertical bars."""
-    inputs = " || '|' || ".join(key_text(owner.pick(group), prefix) for group in link.key_inputs)
+    inputs = " || '|' || ".join(key_text(owner.pick(group), source) for group in link.key_inputs)
     return f"md5({inputs})"

@@ -1,7 +1,7 @@
 """Python values as SQL literals."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -32,3 +32,8 @@ def text(value: str) -> str:
 def texts(values: Iterable[str]) -> str:
     """Comma-separated literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(text, values))
+
+
+def is_among_dates(column: str, days: Iterable[date]) -> str:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return f"{column} IN ({listed})" if listed else "FALSE"

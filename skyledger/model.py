@@ -72,6 +72,11 @@ class Column:
     def spark_type(self) -> str:
         return "string" if self.kind in _TEXT_KINDS else self.type
 
+    @property
+    def slot(self) -> str:
+        """The column's field in a record. Columns of one name and type share it across tables."""
+        return "_".join([self.name, *re.findall(r"\w+", self.type)])
+
 
 @dataclass(frozen=True)
 class Link:
@@ -121,9 +126,11 @@ class Entity:
         groups = [group for link in self.links for group in (link.columns, *link.key_inputs)]
         return [*self.key, *self.attributes, *(name for group in groups for name in group)]
 
+    def __getitem__(self, name: str) -> Column:
+        return self.columns[self.column_names.index(name)]
+
     def pick(self, names: Iterable[str]) -> list[Column]:
-        by_name = {column.name: column for column in self.columns}
-        return [by_name[name] for name in names]
+        return [self[name] for name in names]
 
     @property
     def column_names(self) -> list[str]:
@@ -134,10 +141,10 @@ class Entity:
         return self.pick(self.key)
 
     @property
-    def kept_names(self) -> list[str]:
+    def kept_columns(self) -> list[Column]:
         """The columns that some vault table needs. The others are only validated."""
         used = self._used_names()
-        return [name for name in self.column_names if name in used]
+        return [column for column in self.columns if column.name in used]
 
     @property
     def schema(self) -> str:
@@ -173,6 +180,15 @@ class Model:
     def table_names(self) -> list[str]:
         return [name for entity in self for name in entity.table_names]
 
+    @property
+    def columns(self) -> list[Column]:
+        """One column for each slot, in a fixed order."""
+        return _one_per_slot(column for entity in self for column in entity.columns)
+
+    @property
+    def kept_columns(self) -> list[Column]:
+        return _one_per_slot(column for entity in self for column in entity.kept_columns)
+
     @classmethod
     def from_dict(cls, declaration: Mapping) -> Model:
         """Build and validate a model from ``{"entities": [...]}``.
@@ -227,6 +243,11 @@ class Model:
         return Model(tuple(new if entity is old else entity for entity in self))
 
 
+def _one_per_slot(columns: Iterable[Column]) -> list[Column]:
+    by_slot = {column.slot: column for column in columns}
+    return [by_slot[slot] for slot in sorted(by_slot)]
+
+
 def _entity_from_dict(declaration: Mapping, hubs: Mapping[str, str]) -> Entity:
     name = declaration.get("name")
     key = tuple(declaration.get("key") or ())

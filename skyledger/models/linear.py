@@ -2,7 +2,8 @@
 
 Rows have a numeric ``label`` and text ``features``. Features are hashed, so no pass is spent on
 vocabularies, and a null or unseen value simply has no effect. The penalty pulls values with few
-examples towards the average.
+examples towards the average. Rows with equal features are folded into one weighted row first, so
+the optimiser's many passes run over the distinct combinations instead of all the data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from skyledger.sources.scratch import materialize
 
 _HASH_BUCKETS = 2**13
-_SETTINGS = {"featuresCol": "vector", "standardization": False, "maxIter": 30, "tol": 1e-4}
+_SETTINGS = {
+    "featuresCol": "vector",
+    "weightCol": "weight",
+    "standardization": False,
+    "maxIter": 30,
+    "tol": 1e-4,
+}
 
 # Each feature value is held back as if by this many examples at the average.
 _PRIOR_WEIGHT = 3.0
@@ -49,11 +56,17 @@ def expected_values(rows: DataFrame) -> DataFrame:
 def _fit_and_score(rows: DataFrame, estimator: type, estimate: Column) -> DataFrame:
     kept = [name for name in rows.columns if name not in ("label", "is_training", "features")]
     hasher = HashingTF(inputCol="features", outputCol="vector", numFeatures=_HASH_BUCKETS)
-    hashed = hasher.transform(materialize(rows))
-    training = hashed.where("is_training AND label IS NOT NULL")
-    unseen = hashed.where("NOT is_training")
-    size, least, greatest = training.selectExpr("count(*)", "min(label)", "max(label)").first()
+    rows = materialize(rows)
+    unseen = rows.where("NOT is_training")
+    training = rows.where("is_training AND label IS NOT NULL")
+    classes = F.col("label") if estimator is LogisticRegression else F.lit(True)
+    summary = materialize(
+        training.groupBy("features", classes.alias("class")).agg(
+            F.expr("avg(label) AS label"), F.expr("count(*) AS weight")
+        )
+    )
+    size, least, greatest = summary.selectExpr("sum(weight)", "min(label)", "max(label)").first()
     if least == greatest:
         return unseen.select(*kept, F.lit(least or 0.0).alias("estimate"))
-    model = estimator(regParam=_PRIOR_WEIGHT / size, **_SETTINGS).fit(training)
-    return model.transform(unseen).select(*kept, estimate.alias("estimate"))
+    model = estimator(regParam=_PRIOR_WEIGHT / size, **_SETTINGS).fit(hasher.transform(summary))
+    return model.transform(hasher.transform(unseen)).select(*kept, estimate.alias("estimate"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.airline import PLACEHOLDER_PASSENGER
+from skyledger.functions.json_values import as_text
 from skyledger.operators.components import connected_components
 from skyledger.operators.frames import select_once, unnest
 from skyledger.operators.joins import lookup
@@ -23,13 +24,12 @@ def identified(tickets: DataFrame) -> DataFrame:
 
 def contacts(tickets: DataFrame) -> DataFrame:
     """Each passenger id's distinct contacts, trimmed, in ASCII lower case and tagged by field."""
-    # Only a JSON string converts to BINARY, so numbers and objects are no contact.
-    fields = ", ".join(f"{field}: binary" for field in CONTACT_FIELDS)
+    fields = ", ".join(f"{field}: variant" for field in CONTACT_FIELDS)
     details = f"try_cast(try_parse_json(contact_data) AS struct<{fields}>) AS details"
     values = unnest(
         select_once(tickets, "passenger_id", details),
         ["passenger_id"],
-        (f"'{f}' AS field, trim(string(details.{f})) AS value" for f in CONTACT_FIELDS),
+        (f"'{f}' AS field, trim({as_text(f'details.{f}')}) AS value" for f in CONTACT_FIELDS),
     )
     lowered = f"translate(value, '{ascii_uppercase}', '{ascii_lowercase}')"
     tagged = values.where("value <> ''").selectExpr("passenger_id", f"field || {lowered} AS contact")

@@ -3,6 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At under 100 bytes for a key and a few flags, this many rows are safe to broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.drop("_key_hash")
 
 
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows if their counted upper bound allows, and else leave the join to Spark.
+
+    By the time Spark has measured a small side itself, it has begun to shuffle the large one.
+    """
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
 def with_match(rows: DataFrame, columns: Sequence[str], known: DataFrame, flag: str) -> DataFrame:
     """Add a flag that says whether the columns equal one of the distinct rows of ``known``."""
     matches = known.toDF(*columns).selectExpr("*", "TRUE AS _matched")

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.airline import AIRLINE
+from skyledger.cdc.records import field
 from skyledger.functions import literals
 from skyledger.marts import flyers
 from skyledger.operators.frames import unnest
@@ -46,10 +48,11 @@ def bookings_as_of(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def revenue_ledger(segment_changes: DataFrame) -> DataFrame:
     """Sales, price changes and cancellations per day, and the running balance."""
+    amount = AIRLINE["ticket_flights"]["amount"]
     steps = transitions(segment_changes).selectExpr(
         "to_date(load_date) AS movement_date",
-        "old_record.ticket_flights.amount AS old",
-        f"IF({STARTS_VERSION}, record.ticket_flights.amount, NULL) AS new",
+        f"{field(amount, 'old_record')} AS old",
+        f"IF({STARTS_VERSION}, {field(amount)}, NULL) AS new",
     )
     movements = {
         "sold": "IF(old IS NULL, new, 0)",

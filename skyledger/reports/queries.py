@@ -24,7 +24,7 @@ def _histories(spark: SparkSession, data_dir: str, **attributes: list[str]) -> l
     satellites = (AIRLINE[name].satellite(a) for name, own in attributes.items() for a in own)
     versions = versions_in(spark, data_dir, *satellites)
     kept = materialize(versions.select("source_table", "load_date", "load_end_date", "record"))
-    return [rows_of(kept, name) for name in attributes]
+    return [rows_of(kept, AIRLINE[name]) for name in attributes]
 
 
 def passenger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +135,5 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each flight spent in each status."""
-    flights = rows_of(versions_in(spark, data_dir, "sat_flights_status"), "flights")
+    flights = rows_of(versions_in(spark, data_dir, "sat_flights_status"), AIRLINE["flights"])
     return over_time.status_durations(flights, RUN_TIME)

@@ -11,6 +11,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object may repeat a field, and its last value counts, as in the source database.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A message with one misshapen part still yields its other parts.
+    "spark.sql.json.enablePartialResults": "true",
     # Joins on a hot key are split among tasks at run time, even if that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,8 +22,16 @@ REQUIRED_SETTINGS = {
 # Only for sessions that the library starts itself.
 _OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Unlike the default type, this one has statistics that let filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state grows with the number of keys, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A vault load generates hundreds of classes, and every later batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +58,14 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once that a plan is going to read several times."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors for one block. This is for rows that come straight from a scan,
+    where a lost partition costs no more than reading its files again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from itertools import count
@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
-from skyledger.operators.frames import stack
+from skyledger.operators.joins import broadcast_if_few
 from skyledger.operators.ordered import last_per_key
 from skyledger.sources.files import Files
 
@@ -61,35 +61,60 @@ class Store:
         self._tables: dict[str, _Table] = {}
         self._writing = False
         self._writes = count()
+        self.properties: dict[str, str] = {}
         self.version = self._last_version()
         if self.version:
-            listed = json.loads(self._files.read_text(self._commit_path(self.version)))
-            self._tables = {name: _Table(**table) for name, table in listed.items()}
+            commit = json.loads(self._files.read_text(self._commit_path(self.version)))
+            self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
+            self.properties = commit["properties"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._table(name)
-        rows = self._scan(name, table.rows).selectExpr(*table.types)
-        return _apply_edits(rows, self._edits(name), table.key) if table.edits else rows
+        return self.read(name)
 
     @property
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def stacked(self, columns: Mapping[str, Sequence[str]], key: Sequence[str]) -> DataFrame:
-        """The union of the given expressions over several tables, applying all edits in one join.
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """A table's rows. ``narrow`` may pick some by their key before any edits are applied."""
+        table = self._table(name)
+        narrow = narrow or (lambda rows: rows)
+        rows = narrow(self._scan(name, table.rows).selectExpr(*table.types))
+        return _apply_edits(rows, narrow(self._edits(name)), table.key) if table.edits else rows
+
+    def matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """A table's rows with the keys of the given ones, which must be cheap to read again.
+
+        Unless there are very many keys, the table is scanned but not shuffled.
+        """
+        keys = broadcast_if_few(rows.select(*on).distinct(), rows.count())
+        return self.read(name, lambda stored: stored.join(keys, list(on), "left_semi"))
+
+    def stacked(self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """Expressions over the rows of several tables, with one scan and one join for them all.
 
-        ``key`` names the result columns that identify a row together with its table.
+        The expressions can use ``table_name``, and any column: it is null in the tables that lack
+        it. ``key`` names those of the expressions that together identify a row.
         """
-        rows = [self._scan(n, self._table(n).rows).selectExpr(*c) for n, c in columns.items()]
-        edits = [
-            self._edits(name).selectExpr(*expressions, DELETED, _LAYER)
-            for name, expressions in columns.items()
-            if self._tables[name].edits
-        ]
-        return _apply_edits(stack(rows), stack(edits), key) if edits else stack(rows)
+
+        def scan(folders: list[str], *more: str) -> DataFrame:
+            reader = self.spark.read.schema(_ddl(types)).option("recursiveFileLookup", True)
+            in_layer = f"substring_index(_metadata.file_path, '/{_LAYER}=', -1)"
+            table_path = f"substring_index(_metadata.file_path, '/{_LAYER}=', 1)"
+            table_name = f"substring_index({table_path}, '/', -1) AS table_name"
+            rows = reader.parquet(*folders).selectExpr("*", table_name, f"{in_layer} AS {_LAYER}")
+            return rows.selectExpr(*columns, *more)
+
+        tables = {name: self._table(name) for name in names}
+        types = {DELETED: "boolean"}
+        for table in tables.values():
+            types |= table.types
+        rows = scan([self._path(name, f) for name, table in tables.items() for f in table.rows])
+        edits = [self._path(name, f) for name, table in tables.items() for f in table.edits]
+        return _apply_edits(rows, scan(edits, DELETED, _LAYER), key) if edits else rows
 
     def publish(self, names: Iterable[str] | None = None) -> None:
         """Make tables queryable by name in SQL."""
@@ -169,9 +194,11 @@ class Store:
         self._tables[name] = replace(table, types=_types(edits), key=key, edits=[*table.edits, layer])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table with its edits applied, so that reading it needs no join."""
-        if self._table(name).edits:
-            self.replace(name, self[name].hint("rebalance"), self._tables[name].partition_by)
+        """Rewrite a table of several layers as one, in even files and with its edits applied."""
+        table = self._table(name)
+        if len(table.rows) + len(table.edits) > 1:
+            together = [table.partition_by] if table.partition_by else []
+            self.replace(name, self[name].hint("rebalance", *together), table.partition_by)
 
     def last_written(self, name: str) -> DataFrame:
         """The rows or edits of the latest write to a table, read back from their files."""
@@ -210,8 +237,7 @@ class Store:
 
     def _scan(self, name: str, folders: Sequence[str], **more_types: str) -> DataFrame:
         types = {**self._tables[name].types, **more_types, _LAYER: "string"}
-        schema = ", ".join(f"{column} {type_}" for column, type_ in types.items())
-        reader = self.spark.read.schema(schema).option("basePath", self._path(name))
+        reader = self.spark.read.schema(_ddl(types)).option("basePath", self._path(name))
         return reader.parquet(*(self._path(name, folder) for folder in folders))
 
     def _edits(self, name: str) -> DataFrame:
@@ -239,8 +265,8 @@ class Store:
 
     def _commit(self) -> None:
         draft = self._path(_COMMITS, f"draft-{uuid.uuid4().hex}")
-        listed = {name: asdict(table) for name, table in sorted(self._tables.items())}
-        self._files.create_text(draft, json.dumps(listed, indent=1))
+        tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
+        self._files.create_text(draft, json.dumps({"properties": self.properties, "tables": tables}))
         self._files.rename(draft, self._commit_path(self.version + 1))
         self.version += 1
 
@@ -257,6 +283,10 @@ def _types(rows: DataFrame) -> dict[str, str]:
     return {name: type_ for name, type_ in rows.dtypes if name != DELETED}
 
 
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{column} {type_}" for column, type_ in types.items())
+
+
 def _latest_edits(edits: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(edits, key, [_LAYER]).drop(_LAYER)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.cdc.records import MESSAGE_KEY
+from skyledger.functions import literals
 from skyledger.sources.files import Files
 from skyledger.sources.tables import FEED_SCHEMA
 from skyledger.streaming import runner
@@ -34,15 +35,18 @@ def archive_batch(path: str, batch: DataFrame) -> None:
     new.hint("rebalance", *_LAYOUT).write.parquet(path, mode="append", partitionBy=_LAYOUT)
 
 
-def unseen(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
     """One delivery of each message that isn't in ``seen``.
 
     A message keeps its ``received_date`` when it is delivered again, so only those days of
     ``seen`` are read, however far apart the deliveries are.
     """
+    messages = deliveries.dropDuplicates(list(MESSAGE_KEY))
+    if seen is None:
+        return messages
     days = [row.received_date for row in deliveries.select("received_date").distinct().collect()]
-    same_days = seen.where(F.col("received_date").isin(days))
-    return deliveries.distinct().join(same_days, list(MESSAGE_KEY), "left_anti")
+    same_days = seen.where(literals.is_among_dates("received_date", days))
+    return messages.join(same_days, list(MESSAGE_KEY), "left_anti")
 
 
 def contents(archive: DataFrame) -> DataFrame:

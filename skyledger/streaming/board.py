@@ -43,6 +43,6 @@ def start_flight_board(
             store.upsert(FLIGHT_BOARD, edits, ["flight_id"])
 
     change = ", ".join((*CHANGE_ORDER, "operation", "load_date", *_SHOWN))
-    flights = rows_of(read_changes(feed, AIRLINE.only("flights")), "flights")
+    flights = rows_of(read_changes(feed, AIRLINE.only("flights")), AIRLINE["flights"])
     latest = flights.groupBy("flight_id").agg(F.expr(f"max(struct({change})) AS latest"))
     return runner.start(latest, apply, progress_path, every, output_mode="update")

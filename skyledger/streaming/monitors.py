@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import read_changes
-from skyledger.cdc.records import MESSAGE_KEY, rows_of
+from skyledger.cdc.latest import keep_first
+from skyledger.cdc.records import MESSAGE_KEY, OPERATIONS, rows_of
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
-from skyledger.sources.scratch import Scratch
+from skyledger.sources.scratch import cached
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
 from skyledger.streaming.archive import RECEIVED_DATE, unseen
@@ -52,15 +53,15 @@ def start_change_rates(
 def count_changes(store: Store, batch: DataFrame, model: Model = AIRLINE) -> None:
     """Add a batch to the inserts, updates and deletes per source table and hour of capture."""
     hour = "date_trunc('HOUR', load_date) AS window_start"
-    with Scratch(store.spark) as scratch, store.transaction():
-        changes = read_changes(batch, model.keys_only())
-        changes = scratch.keep(
-            changes.selectExpr(*MESSAGE_KEY, RECEIVED_DATE, "source_table", hour, "operation")
-        )
-        counted = store[_COUNTED_MESSAGES] if _COUNTED_MESSAGES in store else changes.limit(0)
-        store.append(_COUNTED_MESSAGES, unseen(changes, counted).sortWithinPartitions("received_date"))
-        key = ("source_table", "window_start")
-        counts = (F.expr(f"count_if(operation = '{o}') AS {o}s") for o in ("insert", "update", "delete"))
+    key = ("source_table", "window_start")
+    counts = (F.expr(f"count_if(operation = '{name}') AS {name}s") for name in OPERATIONS)
+    deliveries = read_changes(batch, model.keys_only()).selectExpr(
+        *MESSAGE_KEY, RECEIVED_DATE, "source_table", hour, "operation"
+    )
+    with cached(deliveries), store.transaction():
+        counted = store[_COUNTED_MESSAGES] if _COUNTED_MESSAGES in store else None
+        new = unseen(deliveries, counted).sortWithinPartitions("received_date")
+        store.append(_COUNTED_MESSAGES, new)
         deltas = store.last_written(_COUNTED_MESSAGES).groupBy(*key).agg(*counts)
         add_to_totals(store, CHANGE_RATES, deltas, key)
 
@@ -80,30 +81,17 @@ def match_early_segments(store: Store, batch: DataFrame) -> None:
     """
     model = AIRLINE.only("hub_tickets", "hub_ticket_flights")
     columns = (*MESSAGE_KEY, "ticket_no", "flight_id", "received_at")
-    with Scratch(store.spark) as scratch, store.transaction():
-        changes = scratch.keep(read_changes(batch, model))
-        moved = _record_first_arrivals(store, rows_of(changes, "tickets"))
-        inserts = rows_of(changes, "ticket_flights").where("operation = 'insert'")
-        candidates = inserts.selectExpr(*columns, "FALSE AS is_listed")
-        if EARLY_SEGMENTS in store:
-            listed = lookup(store[EARLY_SEGMENTS], moved, ["ticket_no"], "left_semi")
-            candidates = candidates.union(listed.selectExpr(*columns, "TRUE"))
-        candidates = candidates.groupBy(*columns).agg(F.expr("bool_or(is_listed) AS is_listed"))
-        is_timely = "(ticket_received_at <= received_at) IS TRUE"
-        edits = (
-            lookup(candidates, store[_TICKET_ARRIVALS], ["ticket_no"], "left")
-            .where(f"is_listed OR NOT ({is_timely})")
-            .selectExpr(*columns, "ticket_received_at", f"{is_timely} AS {DELETED}")
+    with cached(read_changes(batch, model)) as changes, store.transaction():
+        arrivals = rows_of(changes, model["tickets"]).selectExpr(
+            "ticket_no", "received_at AS ticket_received_at"
         )
-        store.upsert(EARLY_SEGMENTS, edits, MESSAGE_KEY)
-
-
-def _record_first_arrivals(store: Store, tickets: DataFrame) -> DataFrame:
-    """Store, and return, the tickets whose earliest arrival is new or earlier than before."""
-    first = tickets.groupBy("ticket_no").agg(F.expr("min(received_at) AS ticket_received_at"))
-    if _TICKET_ARRIVALS in store:
-        known = store[_TICKET_ARRIVALS].toDF("known_no", "known_at")
-        is_known = F.expr("ticket_no = known_no AND known_at <= ticket_received_at")
-        first = first.join(known, is_known, "left_anti")
-    store.upsert(_TICKET_ARRIVALS, first, ["ticket_no"])
-    return store.last_written(_TICKET_ARRIVALS)
+        moved = keep_first(store, _TICKET_ARRIVALS, arrivals, ["ticket_no"], ["ticket_received_at"])
+        inserts = rows_of(changes, model["ticket_flights"]).where("operation = 'insert'")
+        tickets = store.matching(_TICKET_ARRIVALS, inserts, ["ticket_no"])
+        is_timely = "(ticket_received_at <= received_at) IS TRUE"
+        judged = lookup(inserts.select(*columns), tickets, ["ticket_no"], "left")
+        edits = judged.where(f"NOT ({is_timely})")
+        if EARLY_SEGMENTS in store:
+            edits = edits.union(lookup(store[EARLY_SEGMENTS].select(*columns), moved, ["ticket_no"]))
+        edits = edits.selectExpr(*columns, "ticket_received_at", f"{is_timely} AS {DELETED}")
+        store.upsert(EARLY_SEGMENTS, edits.distinct(), MESSAGE_KEY)

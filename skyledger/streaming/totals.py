@@ -15,18 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import read_changes
 from skyledger.cdc.latest import LATEST_CHANGES, advance
-from skyledger.cdc.records import rows_of
+from skyledger.cdc.records import field, rows_of
 from skyledger.marts import flyers, pairs
 from skyledger.model import Model
 from skyledger.operators.frames import stack, unnest
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import broadcast_if_few, lookup, with_match
+from skyledger.sources.scratch import Scratch, cached
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
 
 PASSENGER_TOTALS = "passenger_totals"
 
 _PASSENGER_MODEL = AIRLINE.only(
-    "hub_flights", "sat_ticket_flights_amount", "sat_tickets_passenger_id", "sat_tickets_passenger_name"
+    "hub_flights",
+    "sat_ticket_flights_amount",
+    "sat_tickets_passenger_id",
+    "sat_tickets_passenger_name",
 )
 _PAIR_MODEL = AIRLINE.only(*pairs.VAULT_TABLES)
 
@@ -37,37 +41,39 @@ class _Step:
     def __init__(self, store: Store, batch: DataFrame, model: Model):
         self._model = model
         self._before = store[LATEST_CHANGES] if LATEST_CHANGES in store else None
-        self._newer = advance(store, read_changes(batch, model))
+        with cached(read_changes(batch, model)) as changes:
+            self._newer = advance(store, changes)
+        self._size = 0 if self.is_first else self._newer.count()
 
     @property
     def is_first(self) -> bool:
         return self._before is None
 
     def changed(self, entity_name: str, *columns: str) -> DataFrame:
-        """The key columns of the rows that the batch changed or deleted."""
-        return rows_of(self._newer, entity_name).select(*columns)
+        """Key columns of the rows that the batch changed or deleted, ready to be joined to."""
+        keys = rows_of(self._newer, self._model[entity_name]).selectExpr(*columns)
+        return broadcast_if_few(keys, self._size)
 
     def hub(self, entity_name: str) -> DataFrame:
-        """Every key seen so far, deleted or not, and whether it was known before the batch."""
-        key = self._model[entity_name].key
-        seen = rows_of(self._newer, entity_name).selectExpr(*key, "FALSE AS was")
+        """Every key seen so far, deleted or not, and whether it ``was`` known before the batch."""
+        entity = self._model[entity_name]
+        seen = rows_of(self._newer, entity).selectExpr(*entity.key, "FALSE AS was")
         if not self.is_first:
-            seen = seen.union(rows_of(self._before, entity_name).selectExpr(*key, "TRUE"))
-        return seen.groupBy(*key).agg(F.expr("bool_or(was) AS was"))
+            seen = seen.union(rows_of(self._before, entity).selectExpr(*entity.key, "TRUE"))
+        return seen.groupBy(*entity.key).agg(F.expr("bool_or(was) AS was"))
 
     def rows(self, entity_name: str, flag: str) -> DataFrame:
         """The rows that were or are current, marked by ``<flag>_was`` and ``<flag>_is``."""
+        columns = [f"{field(c)} AS {c.name}" for c in self._model[entity_name].kept_columns]
 
         def live(changes: DataFrame, was: str, is_: str) -> DataFrame:
-            return changes.where(f"{own} AND operation <> 'delete'").selectExpr(
-                f"record.{entity_name}.*", f"{was} AS {flag}_was", f"{is_} AS {flag}_is"
-            )
+            own = changes.where(f"source_table = '{entity_name}' AND operation <> 'delete'")
+            return own.selectExpr(*columns, f"{was} AS {flag}_was", f"{is_} AS {flag}_is")
 
-        own = f"source_table = '{entity_name}'"
         new = live(self._newer, was="FALSE", is_="TRUE")
         if self.is_first:
             return new
-        replaced = self._newer.where(own).selectExpr("hash_key", "TRUE AS replaced")
+        replaced = self.changed(entity_name, "hash_key", "TRUE AS replaced")
         old = self._before.join(replaced, "hash_key", "left")
         return new.union(live(old, was="TRUE", is_="replaced IS NULL"))
 
@@ -81,14 +87,15 @@ def start_passenger_totals(
 
 def update_passenger_totals(store: Store, batch: DataFrame) -> None:
     """Apply a batch to each passenger's number of current segments and spend."""
-    with store.transaction():
+    with Scratch(store.spark) as scratch, store.transaction():
         step = _Step(store, batch, _PASSENGER_MODEL)
         segments = step.rows("ticket_flights", "segment")
         if not step.is_first:
-            for entity_name, key in (("tickets", "ticket_no"), ("flights", "flight_id")):
-                changed = step.changed(entity_name, key).selectExpr(key, f"TRUE AS new_{entity_name}")
-                segments = lookup(segments, changed, [key], "left")
-            segments = segments.where("segment_was <> segment_is OR new_tickets OR new_flights")
+            for parent, key in (("tickets", "ticket_no"), ("flights", "flight_id")):
+                changed = step.changed(parent, key, f"TRUE AS new_{parent}")
+                segments = segments.join(changed, key, "left")
+            is_affected = "segment_was <> segment_is OR new_tickets OR new_flights"
+            segments = scratch.keep(segments.where(is_affected))
         joined = lookup(segments, step.rows("flights", "flight"), ["flight_id"])
         joined = lookup(joined, step.rows("tickets", "ticket"), ["ticket_no"])
         sign = """int(segment_is AND ticket_is AND flight_is)
@@ -109,21 +116,15 @@ def start_pair_traffic(
 
 def update_pair_traffic(store: Store, batch: DataFrame) -> None:
     """Apply a batch to the airport pair mart."""
-    with store.transaction():
+    with Scratch(store.spark) as scratch, store.transaction():
         step = _Step(store, batch, _PAIR_MODEL)
-        flights = step.rows("flights", "flight")
-        for end in pairs.ROUTE:
-            known = step.hub("airports").toDF(end, f"{end}_was")
-            flights = lookup(flights, known, [end])
-        known_before = " AND ".join(f"{end}_was" for end in pairs.ROUTE)
-        flights = flights.withColumn("flight_was", F.expr(f"flight_was AND {known_before}"))
-        passes = step.rows("boarding_passes", "pass")
-        if not step.is_first:
-            affected = [step.changed(n, "flight_id") for n in ("ticket_flights", "boarding_passes")]
-            affected.append(flights.where("flight_was <> flight_is").select("flight_id"))
-            passes = lookup(passes, stack(affected).distinct(), ["flight_id"], "left_semi")
+        flights = scratch.keep(_affected_flights(step))
+        passes, segments = (
+            step.rows(entity_name, flag).join(flights, "flight_id", "left_semi")
+            for entity_name, flag in (("boarding_passes", "pass"), ("ticket_flights", "segment"))
+        )
         boarded = (
-            passes.join(step.rows("ticket_flights", "segment"), ["ticket_no", "flight_id"])
+            passes.join(segments, ["ticket_no", "flight_id"])
             .groupBy("flight_id", "boarding_no")
             .agg(*(F.expr(f"bool_or(pass_{t} AND segment_{t}) AS on_{t}") for t in ("was", "is")))
             .groupBy("flight_id")
@@ -136,17 +137,34 @@ def update_pair_traffic(store: Store, batch: DataFrame) -> None:
                 "-1 AS flights_count, IF(flight_was, -before, 0) AS passengers_count",
                 "1 AS flights_count, IF(flight_is, after, 0) AS passengers_count",
             ],
-        ).where("passengers_count <> 0 AND departure_airport <> arrival_airport")
+        ).where("passengers_count <> 0")
         add_to_totals(store, pairs.MART, pairs.fold_directions(signed), pairs.KEY)
 
 
+def _affected_flights(step: _Step) -> DataFrame:
+    """The old and new rows of countable flights whose share of the mart may have changed."""
+    flights = step.rows("flights", "flight").where(
+        "actual_arrival IS NOT NULL AND departure_airport <> arrival_airport"
+    )
+    airports = step.hub("airports")
+    for end in pairs.ROUTE:
+        flights = lookup(flights, airports.toDF(end, f"{end}_was"), [end])
+    counted_before = " AND ".join(f"{part}_was" for part in ("flight", *pairs.ROUTE))
+    rebooked = stack(step.changed(n, "flight_id") for n in ("ticket_flights", "boarding_passes"))
+    flights = with_match(flights, ["flight_id"], rebooked.distinct(), "is_rebooked")
+    return flights.withColumn("flight_was", F.expr(counted_before)).where(
+        "flight_was <> flight_is OR is_rebooked"
+    )
+
+
 def add_to_totals(store: Store, name: str, deltas: DataFrame, key: Sequence[str]) -> None:
     """Add one row of deltas per key to a stored table. A row whose totals are all 0 is removed."""
     measures = {column: type_ for column, type_ in deltas.dtypes if column not in key}
     all_zero = " AND ".join(f"{measure} = 0" for measure in measures)
     totals = deltas.where(f"NOT ({all_zero})")
-    if name in store:
-        stored = store[name].selectExpr(*key, f"struct({', '.join(measures)}) AS stored")
-        sums = (f"CAST({m} + coalesce(stored.{m}, 0) AS {t}) AS {m}" for m, t in measures.items())
-        totals = totals.join(stored, list(key), "left").selectExpr(*key, *sums)
-    store.upsert(name, totals.selectExpr("*", f"{all_zero} AS {DELETED}"), key)
+    with Scratch(store.spark) as scratch:
+        if name in store:
+            totals = scratch.keep(totals)
+            sums = (F.expr(f"sum({m})::{type_} AS {m}") for m, type_ in measures.items())
+            totals = totals.unionByName(store.matching(name, totals, key)).groupBy(*key).agg(*sums)
+        store.upsert(name, totals.selectExpr("*", f"{all_zero} AS {DELETED}"), key)

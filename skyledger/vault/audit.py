@@ -1,13 +1,14 @@
 """Checks and audit trails on the vault's history."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cdc.decode import DIGEST
 from skyledger.cdc.latest import current_rows
-from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, as_changes, by_entity, field_prefix
+from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, as_changes, field
 from skyledger.cdc.snapshot import export_changes
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Link, Model
@@ -48,8 +49,8 @@ def link_reassignments(changes: DataFrame, model: Model) -> DataFrame:
 
     def parent_keys(owner: Entity, link: Link) -> str:
         columns = owner.pick(link.columns)
-        old = keys.key_text(columns, field_prefix(owner, "old_record"))
-        return f"{old} AS old_key, {keys.key_text(columns, field_prefix(owner))} AS new_key"
+        old = keys.key_text(columns, partial(field, record="old_record"))
+        return f"{old} AS old_key, {keys.key_text(columns, field)} AS new_key"
 
     updates = transitions(changes).where(_CONTINUES_VERSION)
     return (
@@ -63,14 +64,15 @@ def link_reassignments(changes: DataFrame, model: Model) -> DataFrame:
 
 def attribute_changes(changes: DataFrame, entity: Entity) -> DataFrame:
     """One row per attribute that an update altered, with its old and new value as text."""
-    new, old = field_prefix(entity), field_prefix(entity, "old_record")
-    updates = transitions(changes.where(f"source_table = '{entity.name}'")).where(_CONTINUES_VERSION)
+    own = changes.where(f"source_table = '{entity.name}'")
     return unnest(
-        updates,
-        [*(f"{new}{name} AS {name}" for name in entity.key), "load_date AS changed_at"],
+        transitions(own).where(_CONTINUES_VERSION),
+        [*(f"{field(c)} AS {c.name}" for c in entity.key_columns), "load_date AS changed_at"],
         (
-            f"'{a}' AS column_name, string({old}{a}) AS old_value, string({new}{a}) AS new_value"
-            for a in entity.attributes
+            f"""'{column.name}' AS column_name,
+                string({field(column, "old_record")}) AS old_value,
+                string({field(column)}) AS new_value"""
+            for column in entity.pick(entity.attributes)
         ),
     ).where("NOT old_value <=> new_value")
 
@@ -140,12 +142,11 @@ def interval_problems(stored: DataFrame) -> DataFrame:
 
 def reconcile(export: Export, changes: DataFrame, export_time: datetime) -> DataFrame:
     """Keys on which an export disagrees with the history as of the time that it was taken."""
-
-    def differing(entity: Entity) -> str:
-        exported, loaded = field_prefix(entity, "exported"), field_prefix(entity, "loaded")
-        names = (f"IF({exported}{a} <=> {loaded}{a}, NULL, '{a}')" for a in sorted(entity.attributes))
-        return f"concat_ws(',', array({', '.join(names)}))"
-
+    names = (
+        f"IF({field(column, 'exported')} <=> {field(column, 'loaded')}, NULL, '{column.name}')"
+        for column in export.model.kept_columns
+    )
+    differing = f"concat_ws(',', sort_array(array({', '.join(names)})))"
     key = ["key_text", "source_table"]
     source = export_changes(export, export_time).selectExpr(*key, "record AS exported")
     then = current_rows(changes.where(f"load_date <= {literals.timestamp(export_time)}"))
@@ -160,6 +161,6 @@ def reconcile(export: Export, changes: DataFrame, export_time: datetime) -> Data
             "source_table",
             "key_text",
             f"{problem} AS problem",
-            f"IF(exported <> loaded, {by_entity(export.model, differing)}, NULL) AS differing_columns",
+            f"IF(exported <> loaded, {differing}, NULL) AS differing_columns",
         )
     )

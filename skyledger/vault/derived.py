@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.cdc.records import by_entity, field_prefix
+from skyledger.cdc.records import by_entity, field
 from skyledger.functions import literals
 from skyledger.model import Column, Entity, Model
 from skyledger.operators.joins import lookup
@@ -91,7 +91,7 @@ def store_compact_satellites(versions: DataFrame, model: Model, path: str) -> St
 
     def satellite_row(entity: Entity, column: Column) -> str:
         values = dict.fromkeys(slots.values(), "NULL")
-        values[slots[column.spark_type]] = field_prefix(entity) + column.name
+        values[slots[column.spark_type]] = field(column)
         fields = ", ".join(f"{value} AS {slot}" for slot, value in values.items())
         return f"struct('{entity.satellite(column.name)}' AS satellite, {fields})"
 

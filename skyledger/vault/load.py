@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import QUARANTINE, read_changes, split_feed
-from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, MESSAGE_KEY
+from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, MESSAGE_KEY, field
 from skyledger.cdc.snapshot import export_changes
 from skyledger.model import Model
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import broadcast_if_few, lookup
 from skyledger.session import concurrently
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import DELETED
 from skyledger.sources.tables import Export, read_feed
 from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, counted_changes, end_date
@@ -43,15 +42,15 @@ def load_feed(
 ) -> Vault:
     """Build the vault from a whole feed, replacing any earlier one. Bad messages are quarantined."""
     vault = Vault(spark, vault_path, model, precision)
-    with Scratch(spark) as scratch:
-        rebuild(vault, *split_feed(read_feed(spark, feed_path), model, scratch, precision))
+    with split_feed(read_feed(spark, feed_path), model, precision) as (changes, rejected):
+        rebuild(vault, changes, rejected)
     return vault
 
 
 def merge_feed(vault: Vault, feed: DataFrame) -> DataFrame:
     """``merge`` a slice of the raw feed. Bad messages are quarantined."""
-    with Scratch(vault.spark) as scratch:
-        return merge(vault, *split_feed(feed, vault.model, scratch, vault.precision))
+    with split_feed(feed, vault.model, vault.precision) as (changes, rejected):
+        return merge(vault, changes, rejected)
 
 
 def load_export(
@@ -82,13 +81,15 @@ def rebuild(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None)
 def merge(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Add changes, however late, so that the vault equals one built from all changes at once.
 
-    Only the versions that the changes can affect are shuffled, and only those that differ are
+    Only the versions that the changes can affect are dated anew, and only those that differ are
     written. Returns these, as 'added', 'changed' or 'removed'. ``changes`` is read twice.
     """
     if not vault.is_loaded:
         return rebuild(vault, changes, rejected)
+    vault.check_fit()
     touched = changes.groupBy(*ENTITY_KEY).agg(F.expr("min(load_date) AS since"))
-    affected = lookup(vault[CHANGE_LOG], touched, ENTITY_KEY).where(
+    touched = broadcast_if_few(touched, changes.count())
+    affected = vault.store.read(CHANGE_LOG, lambda log: lookup(log, touched, ENTITY_KEY)).where(
         "load_end_date IS NULL OR load_end_date > since"
     )
     change = f"struct({', '.join(_CHANGE)})"
@@ -126,19 +127,22 @@ def add_satellite(vault: Vault, feed: DataFrame, entity_name: str, name: str, ty
 
     No existing hub, link or satellite is written. Returns the vault under the extended model.
     """
+    vault.check_fit()
     model = vault.model.with_attribute(entity_name, name, type_)
     satellite = satellite_table(model[entity_name], name)
+    column = model[entity_name][name]
     values = (
         read_changes(feed, model.only(satellite.name))
-        .selectExpr(*MESSAGE_KEY, "source_table", f"record.{entity_name}.{name} AS value")
+        .selectExpr(*MESSAGE_KEY, "source_table", f"{field(column)} AS value")
         .where("value IS NOT NULL")
         .distinct()
     )
+    fields = (f"{'value' if c.slot == column.slot else field(c)} AS {c.slot}" for c in model.kept_columns)
     filled = (
         vault[CHANGE_LOG]
         .where(f"source_table = '{entity_name}'")
         .join(values, [*MESSAGE_KEY, "source_table"])
-        .withColumn("record", F.col("record").withField(f"{entity_name}.{name}", F.col("value")))
+        .withColumn("record", F.expr(f"struct({', '.join(fields)})"))
     )
     with vault.store.transaction():
         vault.store.upsert(CHANGE_LOG, filled.drop("value"), VERSION_KEY)
@@ -174,6 +178,7 @@ def _store(
             store.upsert(table.name, edits, table.key)
 
     with store.transaction(from_scratch):
+        store.properties["precision"] = vault.precision
         store.upsert(CHANGE_LOG, entries, VERSION_KEY, partition_by="source_table")
         written, sizes = store.last_written(CHANGE_LOG), store.last_written_bytes(CHANGE_LOG)
         jobs = []

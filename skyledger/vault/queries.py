@@ -10,7 +10,6 @@ from skyledger.cdc.records import rows_of
 from skyledger.functions import literals
 from skyledger.inputs import changes_in, exported_vault_in, feed_in, vault_in, versions_in
 from skyledger.model import Model
-from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import write_table
@@ -189,7 +188,7 @@ def entity_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking as it was last known before ``LOOK_BACK_TIME``."""
-    bookings = rows_of(versions_in(spark, data_dir, "bookings"), "bookings")
+    bookings = rows_of(versions_in(spark, data_dir, "bookings"), AIRLINE["bookings"])
     return derived.latest_before(bookings, LOOK_BACK_TIME).select(
         "book_ref", "load_date", "load_end_date", "book_date", "total_amount", "still_valid"
     )
@@ -198,7 +197,7 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for every midnight, the version of each flight that was valid then."""
     versions = versions_in(spark, data_dir, "sat_flights_status", "sat_flights_scheduled_departure")
-    flights = rows_of(versions, "flights").select(
+    flights = rows_of(versions, AIRLINE["flights"]).select(
         "flight_id", "hash_key", "load_date", "load_end_date", "status", "scheduled_departure"
     )
     days = derived.daily_snapshots(flights, FIRST_SNAPSHOT_DAY, RUN_TIME.date())
@@ -216,14 +215,6 @@ def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all satellites with one row per run of an unchanged value, and list the runs."""
     versions = versions_in(spark, data_dir, *AIRLINE.names)
     compact = derived.store_compact_satellites(versions, AIRLINE, Scratch(spark).path("compact"))
-    return stack(
-        compact[entity.satellite(attribute)].selectExpr(
-            f"'{entity.satellite(attribute)}' AS vault_table",
-            f"{key_column(entity.hub)} AS hash_key",
-            "load_date",
-            "load_end_date",
-            "version_count",
-        )
-        for entity in AIRLINE
-        for attribute in entity.attributes
-    )
+    owner = f"coalesce({', '.join(key_column(entity.hub) for entity in AIRLINE)}) AS hash_key"
+    columns = ("table_name AS vault_table", owner, "load_date", "load_end_date", "version_count")
+    return compact.stacked(compact.names, columns, key=("hash_key", "load_date", "vault_table"))

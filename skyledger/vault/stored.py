@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.airline import AIRLINE
+from skyledger.cdc.decode import QUARANTINE
 from skyledger.functions import literals
-from skyledger.model import Entity, Model
+from skyledger.model import Entity, Model, ModelError
 from skyledger.operators.joins import lookup
 from skyledger.operators.temporal import open_versions
 from skyledger.sources.store import Store
-from skyledger.vault.tables import key_column, parent_column, tables_of
+from skyledger.vault.tables import key_column, parent_column
 
 # Every change that counts, deletes included. Merges consult it to place late changes.
 CHANGE_LOG = "change_log"
@@ -36,6 +37,14 @@ class Vault:
     def is_loaded(self) -> bool:
         return CHANGE_LOG in self.store
 
+    def check_fit(self) -> None:
+        """Refuse to alter a stored vault under another model or precision than it was built with."""
+        differing = (set(self.store.names) - {CHANGE_LOG, QUARANTINE}) ^ set(self.model.table_names)
+        if differing:
+            raise ModelError(f"model and stored vault differ in {', '.join(sorted(differing))}")
+        if (stored := self.store.properties["precision"]) != self.precision:
+            raise ModelError(f"the stored vault has load dates to the {stored}")
+
     def timeline(self) -> DataFrame:
         """The stored changes with their end dates, for the jobs that take changes or versions."""
         return self[CHANGE_LOG].drop("starts_hub_row", "action", "old_end_date")
@@ -79,21 +88,21 @@ class Vault:
 
     def rows(self) -> DataFrame:
         """The table, key, validity and source of every stored row."""
-        tables = [table for entity in self.model for table in tables_of(entity)]
-        columns = {
-            table.name: [
-                f"'{table.name}' AS vault_table",
-                f"{table.own_key} AS hash_key",
-                "load_date",
-                f"{'timestamp(NULL)' if table.is_hub else 'load_end_date'} AS load_end_date",
-                "record_source",
-                f"{table.key[0]} AS owner",
-                f"{'timestamp_seconds(0)' if table.is_hub else 'load_date'} AS version",
-            ]
-            for table in tables
-        }
-        stacked = self.store.stacked(columns, key=("owner", "version", "vault_table"))
-        return stacked.drop("owner", "version")
+        versioned = [entity for entity in self.model if entity.attributes or entity.links]
+        link_keys = [key_column(link.name) for entity in versioned for link in entity.links]
+        owner_keys = [f"IF(record_source = '{e.name}', {key_column(e.hub)}, NULL)" for e in versioned]
+        columns = (
+            "table_name AS vault_table",
+            f"coalesce({', '.join(['hash_key', *owner_keys])}) AS _owner",
+            f"coalesce({', '.join([*link_keys, '_owner'])}) AS own_key",
+            "load_date",
+            f"{'load_end_date' if versioned else 'timestamp(NULL)'} AS load_end_date",
+            "record_source",
+            "IF(hash_key IS NULL, unix_micros(load_date), 0) AS _version",
+        )
+        identity = ("_owner", "_version", "vault_table")
+        stacked = self.store.stacked(self.model.table_names, columns, identity)
+        return stacked.drop("_owner", "_version").withColumnRenamed("own_key", "hash_key")
 
     def summary(self) -> DataFrame:
         """Row and key counts and the span of load dates of every table, empty ones included."""

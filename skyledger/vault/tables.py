@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.cdc.records import by_entity, field_prefix
+from skyledger.cdc.records import by_entity, field
 from skyledger.functions import keys
 from skyledger.model import Entity, Link, Model
 from skyledger.vault.history import STARTS_VERSION
@@ -58,14 +58,14 @@ def hub_table(entity: Entity) -> VaultTable:
     columns = {"hash_key": "hash_key", "record_source": "source_table", "load_date": "load_date"}
     if len(entity.key) > 1:
         columns["_".join(entity.key)] = "key_text"
-    columns |= {name: field_prefix(entity) + name for name in entity.key}
+    columns |= {name: field(entity[name]) for name in entity.key}
     return VaultTable(entity.hub, columns, ("hash_key",))
 
 
 def satellite_table(entity: Entity, attribute: str) -> VaultTable:
     """One row per version, with the value of one attribute."""
     owner = key_column(entity.hub)
-    columns = {owner: "hash_key", **_VALIDITY, attribute: field_prefix(entity) + attribute}
+    columns = {owner: "hash_key", **_VALIDITY, attribute: field(entity[attribute])}
     return VaultTable(entity.satellite(attribute), columns, (owner, "load_date"), STARTS_VERSION)
 
 
@@ -73,12 +73,12 @@ def link_table(entity: Entity, link: Link) -> VaultTable:
     """One row per version of the owner, so pointing it elsewhere ends the old relationship."""
     owner = key_column(entity.hub)
     columns = {
-        key_column(link.name): keys.link_key(entity, link, field_prefix(entity)),
+        key_column(link.name): keys.link_key(entity, link, field),
         **_VALIDITY,
         owner: "hash_key",
-        parent_column(entity, link): keys.parent_hash_key(entity, link, field_prefix(entity)),
+        parent_column(entity, link): keys.parent_hash_key(entity, link, field),
     }
-    is_set = " AND ".join(f"{field_prefix(entity)}{name} IS NOT NULL" for name in link.columns)
+    is_set = " AND ".join(f"{field(entity[name])} IS NOT NULL" for name in link.columns)
     return VaultTable(link.name, columns, (owner, "load_date"), f"{STARTS_VERSION} AND {is_set}")
 
 
@@ -109,8 +109,8 @@ def link_rows(versions: DataFrame, model: Model, *keep: str) -> DataFrame:
 
     def columns(owner: Entity, link: Link) -> str:
         return f"""
-            {keys.link_key(owner, link, field_prefix(owner))} AS link_key,
+            {keys.link_key(owner, link, field)} AS link_key,
             '{link.parent}' AS other_table,
-            {keys.parent_hash_key(owner, link, field_prefix(owner))} AS other_hash_key"""
+            {keys.parent_hash_key(owner, link, field)} AS other_hash_key"""
 
     return per_link(versions, model, ["hash_key AS owner_hash_key", *keep], columns)

@@ -97,7 +97,7 @@ def test_the_images_decide_the_operation_and_the_row(spark):
         message("ticket_flights", 2000, old, new),
         message("ticket_flights", 3000, before=new),
     ]
-    changes = rows_of(read_changes(feed(spark, messages), AIRLINE), "ticket_flights")
+    changes = rows_of(read_changes(feed(spark, messages), AIRLINE), AIRLINE["ticket_flights"])
     key = "T1           ,1"
     assert rows(changes, "load_date", "operation", "key_text", "hash_key", "amount") == [
         (at(1), "insert", key, md5(key), 1),

@@ -3,7 +3,7 @@ from collections import Counter
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc import monitor
-from skyledger.cdc.decode import decode, read_changes
+from skyledger.cdc.decode import read_changes
 from skyledger.cdc.queries import approx_delivery_lag, approx_hot_keys
 from skyledger.sources.tables import FEED_SCHEMA
 from tests.support import at, delete, feed, frame, image, message, put, rows, write_rows
@@ -24,7 +24,7 @@ def test_chain_breaks_point_at_lost_messages(spark):
         delete("bookings", 600, total_amount=5),
         update(700, 5, 6),
     ]
-    breaks = monitor.chain_breaks(decode(feed(spark, messages), AIRLINE), AIRLINE)
+    breaks = monitor.chain_breaks(feed(spark, messages), AIRLINE)
     assert rows(breaks, "seq", "problem") == [
         (3, "before_differs"),
         (4, "before_differs"),

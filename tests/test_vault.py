@@ -5,7 +5,7 @@ import pytest
 from skyledger.airline import AIRLINE
 from skyledger.cdc import replica
 from skyledger.cdc.decode import read_changes
-from skyledger.model import Model
+from skyledger.model import Model, ModelError
 from skyledger.sources.store import Store
 from skyledger.sources.tables import FEED_SCHEMA, Export
 from skyledger.vault import audit, load
@@ -120,6 +120,14 @@ def test_a_merge_that_fails_halfway_leaves_no_trace_and_can_be_run_again(
     assert rows(new_vault("bookings").history("bookings"), *SPAN) == [(10, 20), (20, None)]
 
 
+def test_a_merge_under_another_model_or_precision_is_refused(new_vault):
+    new_vault("bookings", [put("bookings", 10)])
+    with pytest.raises(ModelError, match="sat_bookings_book_date"):
+        new_vault("sat_bookings_total_amount", [put("bookings", 20)])
+    with pytest.raises(ModelError, match="second"):
+        new_vault("bookings", [put("bookings", 20)], precision="millisecond")
+
+
 def test_a_rebuild_replaces_the_vault_and_writes_empty_tables_with_their_types(spark, new_vault):
     vault = new_vault("bookings", [put("bookings", 10)])
     load.rebuild(vault, read_changes(feed(spark, [None]), vault.model))
