@@ -92,15 +92,13 @@ def decode(feed: DataFrame, model: Model, with_old_image: bool = False) -> DataF
     )
 
 
-def typed_record(model: Model, image: str, only_fitting: bool = False) -> str:
-    """An image as a record. Text that doesn't fit its column is kept, unless ``only_fitting``."""
+def typed_record(model: Model, image: str) -> str:
+    """An image as a record of all of the model's columns. Text is kept even if it doesn't fit."""
     parsed_as = _image_fields(model)
-    fields = []
-    for column in model.columns:
-        value = json_values.value(f"{image}.{column.name}", parsed_as[column.name], column)
-        if (only_fitting or column.lenient) and column.spark_type == "string":
-            value = f"IF({json_values.fits(value, column)}, {value}, NULL)"
-        fields.append(f"{value} AS {column.slot}")
+    fields = (
+        f"{json_values.value(f'{image}.{c.name}', parsed_as[c.name], c)} AS {c.slot}"
+        for c in model.columns
+    )
     return f"struct({', '.join(fields)})"
 
 

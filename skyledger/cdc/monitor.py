@@ -20,6 +20,9 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import first_per_key, with_neighbours, with_preceding
 from skyledger.sources.scratch import materialize
 
+# A key's messages are put in order ten minutes at a time.
+_SLICE_MS = 600_000
+
 
 def schema_drift(feed: DataFrame, model: Model) -> DataFrame:
     """Fields that rows carry without being a column, and columns that rows lack."""
@@ -56,15 +59,16 @@ def chain_breaks(feed: DataFrame, model: Model) -> DataFrame:
     was sent again under another seq is a replay, not a break.
     """
     decoded = decode.decode(feed, model, with_old_image=True).where("fault IS NULL")
-    old_record = decode.typed_record(model, "old_image", only_fitting=True)
-    with_old_rows = select_once(decoded, "* EXCEPT (old_image)", f"{old_record} AS claimed")
-    evidence = (f"{kept_fields(model, 'claimed')} AS claimed", f"{decode.DIGEST} AS digest")
-    changes = as_changes(with_old_rows, model, "second", *evidence)
+    old_record = decode.typed_record(model, "old_image")
+    claimed = kept_fields(model, "old_record", is_checked=False)
+    decoded = select_once(decoded, "* EXCEPT (old_image)", f"{old_record} AS old_record")
+    decoded = select_once(decoded, "* EXCEPT (old_record)", f"{claimed} AS claimed")
+    changes = as_changes(decoded, model, "second", "claimed", f"{decode.DIGEST} AS digest")
     chained = with_neighbours(
         first_per_key(changes, ["digest"], CHANGE_ORDER),
         ENTITY_KEY,
         CHANGE_ORDER,
-        slice_by="shiftright(ts_ms, 16)",
+        slice_by=f"ts_ms DIV {_SLICE_MS}",
         previous={"actual": "IF(operation = 'delete', NULL, record)"},
     )
     problem = """CASE
@@ -79,21 +83,15 @@ def late_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after a newer one of their key, and by how much it was newer."""
     key = ["key_text", "source_table"]
     arrival = [*key, "received_at"]
-    messages = materialize(changes.select(*MESSAGE_KEY, *arrival, "ts_ms"))
+    messages = materialize(changes.select(*MESSAGE_KEY, *arrival, "ts_ms").distinct())
     arrivals = messages.groupBy(*arrival).agg(
         F.expr("min(ts_ms) AS oldest"), F.expr("max(ts_ms) AS newest")
     )
-    minute = "unix_seconds(received_at) DIV 60"
-    overtaken = with_preceding(arrivals, key, ["received_at"], minute, "max", "newest").where(
-        "preceding > oldest"
-    )
-    return (
-        lookup(messages, overtaken, arrival)
-        .where("preceding > ts_ms")
-        .selectExpr(
-            *MESSAGE_KEY, "source_table", "key_text", "received_at", "preceding - ts_ms AS behind_ms"
-        )
-        .distinct()
+    slice_by = f"unix_millis(received_at) DIV {_SLICE_MS}"
+    running = with_preceding(arrivals, key, ["received_at"], slice_by, "max", "newest")
+    late = lookup(messages, running.where("preceding > oldest"), arrival).where("preceding > ts_ms")
+    return late.selectExpr(
+        *MESSAGE_KEY, "source_table", "key_text", "received_at", "preceding - ts_ms AS behind_ms"
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions import keys
+from skyledger.functions import json_values, keys
 from skyledger.model import Column, Entity, Model
 from skyledger.operators.frames import select_once
 
@@ -35,13 +35,16 @@ def by_entity(model: Model, expression: Callable[[Entity], str]) -> str:
     return f"CASE source_table {branches} END"
 
 
-def kept_fields(model: Model, record: str = "record") -> str:
-    """A record with only the values that the model keeps of the row's own table."""
+def kept_fields(model: Model, record: str = "record", is_checked: bool = True) -> str:
+    """A record with only the values that the model keeps of the row's own table, if they fit."""
     fields = []
     for column in model.kept_columns:
+        value = field(column, record)
         tables = (e.name for e in model if column.slot in (kept.slot for kept in e.kept_columns))
-        is_own = " OR ".join(f"source_table = '{table}'" for table in tables)
-        fields.append(f"IF({is_own}, {field(column, record)}, NULL) AS {column.slot}")
+        is_kept = " OR ".join(f"source_table = '{table}'" for table in tables)
+        if column.spark_type == "string" and (column.lenient or not is_checked):
+            is_kept = f"({is_kept}) AND {json_values.fits(value, column)}"
+        fields.append(f"IF({is_kept}, {value}, NULL) AS {column.slot}")
     return f"struct({', '.join(fields)})"
 
 

@@ -37,8 +37,8 @@ def apply_feed(replica: Store, feed: DataFrame, model: Model, export_time: datet
         replica.upsert(entity.name, edits, entity.key)
 
     with split_feed(feed, model) as (changes, rejected), replica.transaction():
-        deciding = advance(replica, changes.where(f"ts_ms > {literals.epoch_millis(export_time)}"))
-        changed = replica.last_written_bytes(LATEST_CHANGES)
-        jobs = [partial(apply, deciding, model[name]) for name in changed]
+        advance(replica, changes.where(f"ts_ms > {literals.epoch_millis(export_time)}"))
+        newer = replica.last_written_partitions(LATEST_CHANGES)
+        jobs = [partial(apply, deciding, model[name]) for name, deciding in newer.items()]
         jobs.append(partial(replica.upsert, QUARANTINE, rejected, MESSAGE_KEY))
         concurrently(replica.spark, jobs)

@@ -34,6 +34,6 @@ def store_change_tables(feed: DataFrame, model: Model, path: str) -> Store:
         tables.replace(f"{entity.name}_changes", change_table(changes, entity))
 
     with Scratch(tables.spark) as scratch, tables.transaction():
-        deliveries = scratch.keep(read_changes(feed, model))
+        deliveries = scratch.keep(read_changes(feed, model), "source_table")
         concurrently(tables.spark, [partial(store, deliveries, entity) for entity in model])
     return tables

@@ -14,10 +14,10 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import over
 
 # Slices of a key's history for the operators in ``ordered``. A key has at most one version per
-# load date, so a slice holds at most 65,536 rows however large the data is.
+# load date, so a slice holds at most 2^16 or 2^19 rows however large the data is.
 HISTORY_SLICES = {
     "second": "shiftright(unix_seconds(load_date), 16)",
-    "millisecond": "shiftright(unix_millis(load_date), 16)",
+    "millisecond": "shiftright(unix_millis(load_date), 19)",
 }
 
 # The history of a key with more versions than this is cut into cells of about this many.

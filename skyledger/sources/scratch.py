@@ -48,10 +48,10 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and read them back, which also cuts their lineage."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ A store has one writer at a time. It never overwrites or deletes: see ``Store.un
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
+from skyledger.functions import literals
 from skyledger.operators.joins import broadcast_if_few
 from skyledger.operators.ordered import last_per_key
 from skyledger.sources.files import Files
@@ -29,6 +31,7 @@ DELETED = "_deleted"
 
 _LAYER = "_layer"
 _COMMITS = "_commits"
+_MIN_TASK_BYTES = 4 * 2**20
 
 # A table with this many layers of edits has them folded into one, or into the table's own rows
 # if they have grown to this share of them.
@@ -204,10 +207,16 @@ class Store:
         """The rows or edits of the latest write to a table, read back from their files."""
         return self._scan(name, [self._table(name).last_layer]).drop(_LAYER)
 
-    def last_written_bytes(self, name: str) -> dict[str, int]:
-        """The bytes that the latest write to a partitioned table put in each partition."""
-        partitions = self._partitions(name, self._table(name).last_layer)
-        return {p.rpartition("=")[2]: self._files.size(self._path(name, p)) for p in partitions}
+    def last_written_partitions(self, name: str) -> dict[str, DataFrame]:
+        """``last_written`` by partition value, each with few enough tasks to spare tiny files."""
+        table, written = self._table(name), self.last_written(name)
+        partitions = {}
+        for folder in self._partitions(name, table.last_layer):
+            value = unquote(folder.rpartition("=")[2])
+            tasks = math.ceil(self._files.size(self._path(name, folder)) / _MIN_TASK_BYTES)
+            rows = written.where(f"{table.partition_by} = {literals.text(value)}")
+            partitions[value] = rows.coalesce(tasks)
+        return partitions
 
     def _fold_edits(self, name: str) -> None:
         table = self._tables[name]

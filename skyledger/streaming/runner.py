@@ -51,13 +51,14 @@ class Replay:
         stretch = " + ".join(["0", *(f"int(unix_millis(received_at) >= {b})" for b in bounds)])
         numbered = feed.selectExpr("*", f"lpad({stretch}, 6, '0') AS stretch")
         numbered.write.parquet(self._waiting, partitionBy="stretch")
+        if not self._stretches():
+            feed.write.parquet(f"{self._waiting}/stretch=empty")
         self._files.make_folder(self._inbox)
         self.stream = file_feed(spark, self._inbox)
 
     def deliveries(self) -> Iterator[str]:
         """Hand the stream one more stretch on each step, and yield the folder that holds it."""
-        stretches = [name for name in self._files.names(self._waiting) if "=" in name]
-        for name in sorted(stretches, reverse=self._newest_first):
+        for name in sorted(self._stretches(), reverse=self._newest_first):
             self._files.rename(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
             yield f"{self._inbox}/{name}"
 
@@ -66,6 +67,9 @@ class Replay:
         for _ in self.deliveries():
             start_job(self.stream).awaitTermination()
 
+    def _stretches(self) -> list[str]:
+        return [name for name in self._files.names(self._waiting) if name.startswith("stretch=")]
+
 
 def _even_cuts(feed: DataFrame, batches: int) -> list[int]:
     arrivals = feed.selectExpr("unix_millis(received_at) AS arrival")

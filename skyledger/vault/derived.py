@@ -1,21 +1,18 @@
 """Tables derived from the vault to make it cheaper to query or to keep."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.cdc.records import by_entity, field
 from skyledger.functions import literals
-from skyledger.model import Column, Entity, Model
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import last_per_key
 from skyledger.operators.temporal import merge_runs
 from skyledger.session import concurrently
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
 from skyledger.vault.stored import Vault
-from skyledger.vault.tables import key_column
 
 CURRENT_TICKET_TABLES = ("tickets", "bookings")
 
@@ -78,49 +75,20 @@ def daily_snapshots(versions: DataFrame, first_day: date, last_day: date) -> Dat
     return versions.selectExpr(f"explode({days}) AS snapshot_date", "*")
 
 
-def store_compact_satellites(versions: DataFrame, model: Model, path: str) -> Store:
-    """Store every satellite with one row, and a ``version_count``, per run of an unchanged value.
-
-    All satellites go through the same two shuffles, with one value column per Spark type.
-    """
-    spark = versions.sparkSession
-    tracked = Model(tuple(entity for entity in model if entity.attributes))
-    attributes = [(e, column) for e in tracked for column in e.pick(e.attributes)]
-    types = sorted({column.spark_type for _, column in attributes})
-    slots = {type_: f"value_{number}" for number, type_ in enumerate(types)}
-
-    def satellite_row(entity: Entity, column: Column) -> str:
-        values = dict.fromkeys(slots.values(), "NULL")
-        values[slots[column.spark_type]] = field(column)
-        fields = ", ".join(f"{value} AS {slot}" for slot, value in values.items())
-        return f"struct('{entity.satellite(column.name)}' AS satellite, {fields})"
-
-    def satellite_rows(entity: Entity) -> str:
-        rows = (satellite_row(entity, column) for column in entity.pick(entity.attributes))
-        return f"array({', '.join(rows)})"
-
-    def store(runs: DataFrame, entity: Entity, column: Column) -> None:
-        name = entity.satellite(column.name)
-        rows = runs.where(f"satellite = '{name}'").selectExpr(
-            f"hash_key AS {key_column(entity.hub)}",
-            "load_date",
-            "load_end_date",
-            f"'{entity.name}' AS record_source",
-            f"{slots[column.spark_type]} AS {column.name}",
-            "version_count",
-        )
-        compact.replace(name, rows)
-
-    stacked = versions.selectExpr(
-        "hash_key",
-        "load_date",
-        "load_end_date",
-        "1L AS version_count",
-        f"inline({by_entity(tracked, satellite_rows)})",
-    )
-    compact = Store(spark, path)
-    with Scratch(spark) as scratch, compact.transaction(from_scratch=True):
-        merged = merge_runs(stacked, ["hash_key", "satellite"], list(slots.values()))
-        kept = scratch.keep(merged.sortWithinPartitions("satellite"))
-        concurrently(spark, [partial(store, kept, *attribute) for attribute in attributes])
-    return compact
+def compact_satellite(satellite: DataFrame) -> DataFrame:
+    """A satellite with one row, and a ``version_count``, per run of an unchanged value."""
+    if "version_count" not in satellite.columns:
+        satellite = satellite.selectExpr("*", "1L AS version_count")
+    owner, *others = satellite.columns
+    values = [name for name in others if name not in ("load_date", "load_end_date", "version_count")]
+    return merge_runs(satellite, [owner], values).selectExpr(*satellite.columns)
+
+
+def store_compact_satellites(satellites: Mapping[str, DataFrame], target: Store) -> None:
+    """Write compacted copies of satellites under their names, in one commit."""
+
+    def store(name: str) -> None:
+        target.replace(name, compact_satellite(satellites[name]))
+
+    with target.transaction():
+        concurrently(target.spark, [partial(store, name) for name in satellites])

@@ -5,7 +5,6 @@ log. Hubs, satellites and links are projections of what was just stored, so they
 of their own. Everything is committed together, and repeating a load changes nothing.
 """
 
-import math
 from datetime import datetime
 from functools import partial
 
@@ -29,9 +28,6 @@ from skyledger.vault.tables import VaultTable, satellite_table, tables_of
 _CHANGE = (*CHANGE_ORDER, "operation", "key_text", "record")
 _PREVIOUS = {"previous_load_date": "load_date"}
 
-# How much of the change log one task projects, so that small loads don't leave tiny files.
-_LOG_BYTES_PER_TASK = 32 * 2**20
-
 
 def load_feed(
     spark: SparkSession,
@@ -180,13 +176,15 @@ def _store(
     with store.transaction(from_scratch):
         store.properties["precision"] = vault.precision
         store.upsert(CHANGE_LOG, entries, VERSION_KEY, partition_by="source_table")
-        written, sizes = store.last_written(CHANGE_LOG), store.last_written_bytes(CHANGE_LOG)
-        jobs = []
-        for entity in vault.model:
-            if from_scratch or entity.name in sizes:
-                tasks = math.ceil(sizes.get(entity.name, 1) / _LOG_BYTES_PER_TASK)
-                own = written.where(f"source_table = '{entity.name}'").coalesce(tasks)
-                jobs += [partial(project, own, table) for table in tables_of(entity)]
+        written = store.last_written(CHANGE_LOG)
+        logged = store.last_written_partitions(CHANGE_LOG)
+        if from_scratch:
+            logged = dict.fromkeys(vault.model.names, written.limit(0)) | logged
+        jobs = [
+            partial(project, own, table)
+            for name, own in logged.items()
+            for table in tables_of(vault.model[name])
+        ]
         if rejected is not None:
             jobs.append(partial(store.upsert, QUARANTINE, rejected, MESSAGE_KEY))
         concurrently(vault.spark, jobs)

@@ -12,11 +12,11 @@ from skyledger.inputs import changes_in, exported_vault_in, feed_in, vault_in, v
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import Scratch, materialize
-from skyledger.sources.store import write_table
+from skyledger.sources.store import Store, write_table
 from skyledger.sources.tables import Export, feed_path
 from skyledger.vault import audit, derived, history, load
 from skyledger.vault.stored import Vault
-from skyledger.vault.tables import key_column
+from skyledger.vault.tables import key_column, satellites_of
 
 LOOK_BACK_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 FIRST_SNAPSHOT_DAY = date(2025, 3, 1)
@@ -213,8 +213,10 @@ def journey_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all satellites with one row per run of an unchanged value, and list the runs."""
-    versions = versions_in(spark, data_dir, *AIRLINE.names)
-    compact = derived.store_compact_satellites(versions, AIRLINE, Scratch(spark).path("compact"))
+    scratch = Scratch(spark)
+    versions = scratch.keep(versions_in(spark, data_dir, *AIRLINE.names), "source_table")
+    compact = Store(spark, scratch.path("compact"))
+    derived.store_compact_satellites(satellites_of(versions, AIRLINE), compact)
     owner = f"coalesce({', '.join(key_column(entity.hub) for entity in AIRLINE)}) AS hash_key"
     columns = ("table_name AS vault_table", owner, "load_date", "load_end_date", "version_count")
     return compact.stacked(compact.names, columns, key=("hash_key", "load_date", "vault_table"))

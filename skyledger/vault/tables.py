@@ -114,3 +114,13 @@ def link_rows(versions: DataFrame, model: Model, *keep: str) -> DataFrame:
             {keys.parent_hash_key(owner, link, field)} AS other_hash_key"""
 
     return per_link(versions, model, ["hash_key AS owner_hash_key", *keep], columns)
+
+
+def satellites_of(versions: DataFrame, model: Model) -> dict[str, DataFrame]:
+    """Every satellite as a view of versions that aren't stored in a vault."""
+    satellites = {}
+    for entity in model:
+        own = versions.where(f"source_table = '{entity.name}'")
+        tables = (satellite_table(entity, attribute) for attribute in entity.attributes)
+        satellites |= {table.name: own.selectExpr(*table.projection) for table in tables}
+    return satellites

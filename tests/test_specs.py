@@ -1,14 +1,35 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger import catalog, specs
+from tests.odd_airline import write_odd_airline
 from tests.support import assert_equals_sql
 
 QUERIES = catalog.queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """Run the selected comparisons a few at a time, since each mostly waits for small jobs."""
+    folders = {
+        "sf0.01": data_root / "sf0.01",
+        "odd": write_odd_airline(tmp_path_factory.mktemp("odd")),
+    }
+
+    def compare(name, tables):
+        result = QUERIES[name](spark.newSession(), str(folders[tables]))
+        assert_equals_sql(result, folders[tables], specs.spec(name))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in specs.names()])
-def test_query_returns_the_rows_of_its_sql(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_equals_sql(QUERIES[name](spark, str(folder)), folder, specs.spec(name))
+def test_query_returns_the_rows_of_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
