@@ -28,7 +28,7 @@ def create_replica(export: Export, replica_path: str) -> Store:
 
 
 def apply_feed(replica: Store, feed: DataFrame, model: Model, export_time: datetime) -> None:
-    """Upsert and delete in all tables at once. Slices of the feed may come again or out of order."""
+    """Upsert and delete in all tables at once. Feed slices may come again or out of order."""
 
     def apply(deciding: DataFrame, entity: Entity) -> None:
         edits = rows_of(deciding, entity).selectExpr(

@@ -20,8 +20,8 @@ def change_table(changes: DataFrame, entity: Entity) -> DataFrame:
     A delete is only judged on its key, so any of its other values that don't fit are cleared.
     """
     cleared = {
-        c.name: F.expr(f"IF(operation <> 'delete' OR {json_values.fits(c.name, c)}, {c.name}, NULL)")
-        for c in entity.pick(entity.attributes)
+        column.name: F.expr(f"IF({json_values.fits(column.name, column)}, {column.name}, NULL)")
+        for column in entity.pick(entity.attributes)
     }
     return rows_of(changes, entity).withColumns(cleared).distinct()
 

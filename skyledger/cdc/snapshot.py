@@ -1,5 +1,6 @@
 """Present exported rows as inserts, to start a vault or to repair a feed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -61,8 +62,8 @@ def _record(model: Model, entity: Entity) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def _image(entity: Entity, names: tuple[str, ...] | list[str]) -> str:
-    fields = (f"{keys.padded(column, column.name)} AS {column.name}" for column in entity.pick(names))
+def _image(entity: Entity, names: Sequence[str]) -> str:
+    fields = (f"{keys.padded(c, c.name)} AS {c.name}" for c in entity.pick(names))
     return f"struct({', '.join(fields)})"
 
 

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT source_table, to_timestamp(ts_ms // 1000) AS load_date, json_keys(image) AS sent, declared
+    SELECT source_table, to_timestamp(ts_ms // 1000) AS load_date,
+           json_keys(image) AS sent, declared
     FROM envelopes
     JOIN (SELECT source_table, list(column_name) AS declared FROM source_columns GROUP BY ALL)
         USING (source_table)

@@ -63,5 +63,6 @@ def stage_hub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported segment's two key columns, and the one business key made of them."""
-    inserts = export_changes(Export(spark, data_dir, AIRLINE.only("hub_ticket_flights")), EXPORT_TIME)
+    export = Export(spark, data_dir, AIRLINE.only("hub_ticket_flights"))
+    inserts = export_changes(export, EXPORT_TIME)
     return rows_of(inserts, AIRLINE["ticket_flights"]).select("ticket_no", "flight_id", "key_text")

@@ -22,7 +22,7 @@ from skyledger.sources.streams import broker_feed, file_feed
 from skyledger.sources.tables import Export, read_feed
 from skyledger.streaming.archive import start_archive
 from skyledger.streaming.loader import start_loader
-from skyledger.vault import load
+from skyledger.vault import audit, load
 from skyledger.vault.stored import Vault
 
 _BROKER_SCHEME = "kafka://"
@@ -42,6 +42,9 @@ _OPTIONS = {
     "progress": {"help": "folder for the stream's checkpoints"},
     "target": {"help": "folder to write to"},
     "name": {"help": "a name that the subcommand 'list' shows"},
+    "entity": {"help": "a source table"},
+    "attribute": {"help": "a field of that table's messages"},
+    "type": {"default": "string", "help": "the field's column type"},
     "jdbc_url": {"help": "the database to deliver to"},
     "time": {"type": datetime.fromisoformat, "help": "logical time, ISO 8601, by default in UTC"},
     "before": {"type": date.fromisoformat, "help": "the first day that isn't published yet"},
@@ -75,7 +78,8 @@ def load_export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a slice of the feed into the vault, and count the versions affected."""
-    load.merge_feed(_vault(spark, args), read_feed(spark, args.feed)).groupBy("action").count().show()
+    report = load.merge_feed(_vault(spark, args), read_feed(spark, args.feed))
+    report.groupBy("action").count().show()
 
 
 def stream_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,6 +88,21 @@ def stream_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     start_loader(feed, vault, args.progress, args.every).awaitTermination()
 
 
+def add_satellite(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Track one more attribute and backfill it. Afterwards, declare it in the model as lenient."""
+    feed = read_feed(spark, args.feed)
+    load.add_satellite(_vault(spark, args), feed, args.entity, args.attribute, args.type)
+
+
+def audit_vault(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored vault's intervals and links, and store the findings."""
+    findings = Store(spark, args.target)
+    with findings.transaction():
+        for name, rows in audit.findings(_vault(spark, args)).items():
+            findings.replace(name, rows)
+            print(f"{name}: {findings[name].count()}")
+
+
 def archive_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the streamed feed by topic and day."""
     start_archive(_stream(spark, args), args.target, args.progress, args.every).awaitTermination()
@@ -131,7 +150,8 @@ def replicate(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the uploads into copies of their tables, and count the outcomes."""
     export = Export(spark, args.data)
-    bulk_load(export, export.uploads(), args.target).groupBy("target_table", "outcome").count().show()
+    outcomes = bulk_load(export, export.uploads(), args.target)
+    outcomes.groupBy("target_table", "outcome").count().show()
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +173,8 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     load_export: "export vault time model precision",
     merge_feed: "feed vault model precision",
     stream_feed: "feed vault progress every model precision",
+    add_satellite: "feed vault entity attribute type model precision",
+    audit_vault: "vault target model",
     archive_feed: "feed target progress every model",
     frequent_flyers: "vault marts time",
     pair_traffic: "vault marts time",

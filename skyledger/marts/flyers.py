@@ -75,12 +75,12 @@ def favourites(segments: DataFrame) -> DataFrame:
 def with_spend_rank(spends: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the exact ``spend_rank``, ``gmv_percentile`` and ``customer_group``. Reads twice."""
     # Comparing whole numbers keeps a passenger exactly on a boundary in the better tier.
-    tiers = " ".join(f"WHEN 100 * ahead <= {p} * (population - 1) THEN '{p}'" for p in TIER_PERCENTS)
+    tiers = (f"WHEN 100 * ahead <= {p} * (population - 1) THEN '{p}'" for p in TIER_PERCENTS)
     return with_rank(spends, "spend", _SPEND_SLICE, within).selectExpr(
         *spends.columns,
         "ahead + 1 AS spend_rank",
         "ahead / greatest(population - 1, 1) AS gmv_percentile",
-        f"CASE {tiers} ELSE '{LAST_TIER}' END AS customer_group",
+        f"CASE {' '.join(tiers)} ELSE '{LAST_TIER}' END AS customer_group",
     )
 
 

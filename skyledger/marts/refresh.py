@@ -77,7 +77,7 @@ def restate_pair_traffic(
     )
     days = [row.flight_date for row in deltas.select("flight_date").distinct().collect()]
     if days:
-        rows = stamped(new.where(literals.is_among_dates("flight_date", days)), run_time)
+        rows = new.where(literals.is_among_dates("flight_date", days)).repartition("flight_date")
         with marts.transaction():
-            marts.replace_partitions(pairs.MART, rows.repartition("flight_date"), "flight_date", days)
+            marts.replace_partitions(pairs.MART, stamped(rows, run_time), "flight_date", days)
     return deltas

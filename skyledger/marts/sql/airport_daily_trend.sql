@@ -13,7 +13,7 @@ WITH ends AS (
     GROUP BY ALL
 )
 SELECT *,
-       (sum(passengers) OVER (PARTITION BY airport_code ORDER BY flight_date ROWS 6 PRECEDING))::BIGINT
-           AS passengers_7d,
+       (sum(passengers) OVER (PARTITION BY airport_code
+                              ORDER BY flight_date ROWS 6 PRECEDING))::BIGINT AS passengers_7d,
        (rank() OVER (PARTITION BY flight_date ORDER BY passengers DESC))::INTEGER AS day_rank
 FROM filled

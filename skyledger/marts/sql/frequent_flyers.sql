@@ -1,6 +1,7 @@
 WITH favourites AS (
     SELECT passenger_id,
-           first(departure_airport ORDER BY departures DESC, departure_airport) AS popular_departure,
+           first(departure_airport ORDER BY departures DESC, departure_airport)
+               AS popular_departure,
            first(arrival_airport ORDER BY arrivals DESC, arrival_airport) AS popular_arrival
     FROM (
         SELECT *, count(*) OVER (PARTITION BY passenger_id, departure_airport) AS departures,

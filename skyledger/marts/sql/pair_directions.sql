@@ -1,6 +1,8 @@
 SELECT a.airport_code, b.airport_code AS linked_airport_code,
-       o.flight_date AS date_out, o.flights_count AS flights_out, o.passengers_count AS passengers_out,
-       i.flight_date AS date_in, i.flights_count AS flights_in, i.passengers_count AS passengers_in
+       o.flight_date AS date_out, o.flights_count AS flights_out,
+       o.passengers_count AS passengers_out,
+       i.flight_date AS date_in, i.flights_count AS flights_in,
+       i.passengers_count AS passengers_in
 FROM airports AS a
 JOIN airports AS b ON a.airport_code < b.airport_code
 LEFT JOIN route_day_totals AS o

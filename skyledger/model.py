@@ -194,10 +194,12 @@ class Model:
         """Build and validate a model from ``{"entities": [...]}``.
 
         An entity needs ``name``, ``key`` and ``columns`` (name to type; a trailing ``?`` makes a
-        column nullable). ``attributes`` defaults to all other columns, ``hub`` to ``hub_<name>``
-        and ``satellite_prefix`` to ``sat_<name>``. Each of its ``links`` needs ``name``,
-        ``parent`` and ``columns``; ``key_inputs`` defaults to the owner's key followed by
-        ``columns``, and ``role``, which prefixes the link's columns in wide rows, to ``parent``.
+        column nullable). ``attributes`` defaults to all other columns, ``hub`` to ``hub_<name>``,
+        ``satellite_prefix`` to ``sat_<name>`` and the list of ``lenient`` columns to none.
+
+        Each of its ``links`` needs ``name``, ``parent`` and ``columns``. ``key_inputs`` defaults
+        to the owner's key followed by ``columns``, and ``role``, which prefixes the link's columns
+        in wide rows, to ``parent``.
         """
         declared = declaration.get("entities", ())
         hubs = {e.get("name"): e.get("hub", f"hub_{e.get('name')}") for e in declared}
@@ -252,9 +254,13 @@ def _entity_from_dict(declaration: Mapping, hubs: Mapping[str, str]) -> Entity:
     name = declaration.get("name")
     key = tuple(declaration.get("key") or ())
     types = declaration.get("columns") or {}
+    lenient = declaration.get("lenient", ())
     return Entity(
         name=name,
-        columns=tuple(Column(n, t.removesuffix("?"), t.endswith("?")) for n, t in types.items()),
+        columns=tuple(
+            Column(column, type_.removesuffix("?"), type_.endswith("?"), column in lenient)
+            for column, type_ in types.items()
+        ),
         key=key,
         attributes=tuple(declaration.get("attributes", (n for n in types if n not in key))),
         links=tuple(_link_from_dict(link, key, hubs) for link in declaration.get("links", ())),

@@ -13,6 +13,7 @@ from skyledger.reports.sales import sold_segments, with_flights
 
 _SEGMENT = ("ticket_no", "flight_id")
 _ROUTE = "departure_airport || '>' || arrival_airport"
+_WEEKDAY = "dayofweek(scheduled_departure)"
 
 
 def _span_band(start: str, end: str, unit_seconds: int, bands_per_doubling: int) -> str:
@@ -70,7 +71,7 @@ def expected_fares(
             "duration": _DURATION,
             "class": "fare_conditions",
             "lead": _LEAD_TIME,
-            "weekday": "dayofweek(scheduled_departure)",
+            "weekday": _WEEKDAY,
         },
     )
     return linear.expected_values(examples).selectExpr(
@@ -107,7 +108,7 @@ def demand_forecast(
         keep=("airport_code", "flight_date", "passengers"),
         label="passengers",
         is_training=f"flight_date < DATE '{first_day}'",
-        features={"aircraft": "aircraft_code", "route": _ROUTE, "weekday": "dayofweek(flight_date)"},
+        features={"aircraft": "aircraft_code", "route": _ROUTE, "weekday": _WEEKDAY},
     )
     totals = (
         linear.expected_values(examples)

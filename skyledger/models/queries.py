@@ -51,5 +51,5 @@ def destination_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     segments, tickets, bookings, flights = Export(spark, data_dir).tables(*_SALE_TABLES)
     early = bookings.where(f"book_date < {literals.timestamp(TRAINING_CUT_OFF)}")
     tickets = lookup(identified(tickets), early, ["book_ref"], "left_semi")
-    visits = sold_segments(segments, tickets, flights)
-    return customers.suggest_destinations(visits.withColumnRenamed("arrival_airport", "airport_code"))
+    sold = sold_segments(segments, tickets, flights)
+    return customers.suggest_destinations(sold.withColumnRenamed("arrival_airport", "airport_code"))

@@ -31,9 +31,8 @@ def contacts(tickets: DataFrame) -> DataFrame:
         ["passenger_id"],
         (f"'{f}' AS field, trim({as_text(f'details.{f}')}) AS value" for f in CONTACT_FIELDS),
     )
-    lowered = f"translate(value, '{ascii_uppercase}', '{ascii_lowercase}')"
-    tagged = values.where("value <> ''").selectExpr("passenger_id", f"field || {lowered} AS contact")
-    return tagged.distinct()
+    contact = f"field || translate(value, '{ascii_uppercase}', '{ascii_lowercase}') AS contact"
+    return values.where("value <> ''").selectExpr("passenger_id", contact).distinct()
 
 
 def identity_groups(tickets: DataFrame, household_size: int = HOUSEHOLD_SIZE) -> DataFrame:

@@ -20,7 +20,7 @@ def pagerank(
     tolerance: float = 1e-12,
     max_nodes_to_square: int = MAX_NODES_TO_SQUARE,
 ) -> DataFrame:
-    """The ``score`` of each ``node``, given edges of ``source``, ``target`` and positive ``weight``.
+    """The ``score`` of each ``node``, from edges of ``source``, ``target`` and ``weight`` > 0.
 
     A node without edges spreads its score evenly, just as a random jump does. The scores are
     therefore proportional to 1 + 1A + 1A² + ..., where A holds the damped transitions, and the

@@ -15,13 +15,14 @@ from skyledger.operators.joins import with_match
 
 
 def without_padding(lines: DataFrame, entity: Entity) -> DataFrame:
-    columns = (f"{keys.unpadded(column, column.name)} AS {column.name}" for column in entity.columns)
+    columns = (f"{keys.unpadded(c, c.name)} AS {c.name}" for c in entity.columns)
     return lines.selectExpr("line_no", *columns)
 
 
 def violation(column: Column) -> str:
     """What is wrong with an unpadded value: 'null', 'too_long', 'bad_json', or nothing."""
-    cases = [f"WHEN {column.name} IS NULL THEN {'string(NULL)' if column.nullable else "'null'"}"]
+    if_null = "string(NULL)" if column.nullable else "'null'"
+    cases = [f"WHEN {column.name} IS NULL THEN {if_null}"]
     if column.width:
         cases.append(f"WHEN length({column.name}) > {column.width} THEN 'too_long'")
     if column.kind == "json":

@@ -6,7 +6,8 @@ WITH flight_lines AS (
                   OR rtrim(arrival_airport, ' ') NOT IN (SELECT airport_code FROM airports)
                   OR rtrim(aircraft_code, ' ') NOT IN (SELECT aircraft_code FROM aircrafts)
                     THEN 'orphan'
-                WHEN flight_id IN (SELECT flight_id FROM flights) THEN 'duplicate_key' END AS refusal
+                WHEN flight_id IN (SELECT flight_id FROM flights) THEN 'duplicate_key' END
+                    AS refusal
     FROM flight_uploads
 ), ticket_lines AS (
     SELECT line_no, rtrim(ticket_no, ' ') AS key,
@@ -31,7 +32,8 @@ WITH flight_lines AS (
 )
 SELECT target_table, line_no,
        CASE WHEN refusal IS NOT NULL THEN refusal
-            WHEN line_no = min(line_no) OVER (PARTITION BY target_table, key, refusal) THEN 'accepted'
+            WHEN line_no = min(line_no) OVER (PARTITION BY target_table, key, refusal)
+                THEN 'accepted'
             ELSE 'duplicate_key' END AS outcome
 FROM (
     SELECT 'flights' AS target_table, line_no, key::VARCHAR AS key, refusal FROM flight_lines

@@ -7,6 +7,7 @@ WITH as_json AS (
     SELECT 'ticket_flights', line_no, to_json(u) FROM segment_uploads AS u
 )
 SELECT source_table AS target_table, line_no, column_name, key_position, kind, width, is_nullable,
-       json_extract_string(line, column_name) AS raw, if(kind = 'char', rtrim(raw, ' '), raw) AS value
+       json_extract_string(line, column_name) AS raw,
+       if(kind = 'char', rtrim(raw, ' '), raw) AS value
 FROM as_json
 JOIN source_columns USING (source_table)

@@ -38,12 +38,11 @@ def combined_timeline(segments: DataFrame, tickets: DataFrame, flights: DataFram
 
 def bookings_as_of(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each ticket version with its booking as it stood when that version began."""
-    return as_of_join(
-        tickets.select("ticket_no", "load_date", "book_ref"),
-        "load_date",
-        bookings.selectExpr("book_ref", "load_date AS booking_load_date", "total_amount", *_VALIDITY),
-        ["book_ref"],
+    tickets = tickets.select("ticket_no", "load_date", "book_ref")
+    bookings = bookings.selectExpr(
+        "book_ref", "load_date AS booking_load_date", "total_amount", *_VALIDITY
     )
+    return as_of_join(tickets, "load_date", bookings, ["book_ref"])
 
 
 def revenue_ledger(segment_changes: DataFrame) -> DataFrame:
@@ -59,11 +58,8 @@ def revenue_ledger(segment_changes: DataFrame) -> DataFrame:
         "repriced": "coalesce(new - old, 0)",
         "cancelled": "IF(new IS NULL, old, 0)",
     }
-    days = (
-        steps.where("old IS NOT NULL OR new IS NOT NULL")
-        .groupBy("movement_date")
-        .agg(*(F.expr(f"sum({value})::DECIMAL(20,2) AS {name}") for name, value in movements.items()))
-    )
+    sums = (F.expr(f"sum({value})::DECIMAL(20,2) AS {name}") for name, value in movements.items())
+    days = steps.where("old IS NOT NULL OR new IS NOT NULL").groupBy("movement_date").agg(*sums)
     # This window has one row per calendar day.
     balance = "sum(sold + repriced - cancelled) OVER (ORDER BY movement_date)"
     return days.selectExpr("*", f"CAST({balance} AS DECIMAL(20,2)) AS balance")

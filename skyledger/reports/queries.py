@@ -20,7 +20,7 @@ def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _histories(spark: SparkSession, data_dir: str, **attributes: list[str]) -> list[DataFrame]:
-    """The versions of several source tables, with the named attributes, from one read of the feed."""
+    """Several source tables' versions, with the named attributes, from one read of the feed."""
     satellites = (AIRLINE[name].satellite(a) for name, own in attributes.items() for a in own)
     versions = versions_in(spark, data_dir, *satellites)
     kept = materialize(versions.select("source_table", "load_date", "load_end_date", "record"))

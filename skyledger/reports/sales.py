@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.marts.flyers import TIER_PERCENTS
+from skyledger.marts.pairs import ROUTE
 from skyledger.operators.frames import unnest
 from skyledger.operators.joins import lookup
 
@@ -28,14 +29,14 @@ def sold_segments(segments: DataFrame, tickets: DataFrame, flights: DataFrame) -
 
 def revenue_rollup(sold: DataFrame) -> DataFrame:
     """Segments, revenue and exact distinct passengers, overall and by month, route and class."""
-    route = ["flight_month", "departure_airport", "arrival_airport"]
+    route = ["flight_month", *ROUTE]
     levels = [[], ["flight_month"], route, [*route, "fare_conditions"]]
-    level = "int(3 - grouping(flight_month) - grouping(arrival_airport) - grouping(fare_conditions))"
+    level = "3 - grouping(flight_month) - grouping(arrival_airport) - grouping(fare_conditions)"
     return (
         sold.selectExpr("*", FLIGHT_MONTH)
         .groupingSets(levels, *levels[-1])
         .agg(
-            F.expr(f"{level} AS detail_level"),
+            F.expr(f"int({level}) AS detail_level"),
             F.expr("count(*) AS segments"),
             F.expr("sum(amount) AS revenue"),
             F.expr("count(DISTINCT passenger_id) AS passengers"),
@@ -49,7 +50,7 @@ def itineraries(segments: DataFrame, flights: DataFrame) -> DataFrame:
 
     A ticket's legs are gathered in one row because its itinerary, one text, lists them all.
     """
-    leg = "struct(scheduled_departure, flight_id, scheduled_arrival, departure_airport, arrival_airport)"
+    leg = f"struct(scheduled_departure, flight_id, scheduled_arrival, {', '.join(ROUTE)})"
     tickets = (
         with_flights(segments, flights)
         .groupBy("ticket_no")
@@ -76,7 +77,9 @@ def daily_passenger_sketches(sold: DataFrame) -> DataFrame:
     # The sketch ignores empty text, which is a passenger id like any other; its hash counts.
     sketch = f"hll_sketch_agg(xxhash64(passenger_id), {_SKETCH_BITS}) AS passenger_sketch"
     day = F.expr("to_date(scheduled_departure) AS flight_date")
-    return sold.groupBy("departure_airport", day).agg(F.expr("count(*) AS segments"), F.expr(sketch))
+    return sold.groupBy("departure_airport", day).agg(
+        F.expr("count(*) AS segments"), F.expr(sketch)
+    )
 
 
 def distinct_passengers(sketches: DataFrame, period: str = "month") -> DataFrame:

@@ -9,6 +9,7 @@ WITH movements AS (
 )
 SELECT movement_date, sum(sold)::DECIMAL(20, 2) AS sold, sum(repriced)::DECIMAL(20, 2) AS repriced,
        sum(cancelled)::DECIMAL(20, 2) AS cancelled,
-       (sum(sum(sold + repriced - cancelled)) OVER (ORDER BY movement_date))::DECIMAL(20, 2) AS balance
+       (sum(sum(sold + repriced - cancelled)) OVER (ORDER BY movement_date))::DECIMAL(20, 2)
+           AS balance
 FROM movements
 GROUP BY movement_date

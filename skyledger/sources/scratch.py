@@ -18,8 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="skyledger-")
     spark.conf.set(SHARED_FOLDER_SETTING, folder)
@@ -62,8 +61,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows on the executors for one block. This is for rows that come straight from a scan,
-    where a lost partition costs no more than reading its files again.
+    """Hold rows on the executors for one block.
+
+    This is for rows that come straight from a scan, where a lost partition costs no more than
+    reading its files again.
     """
     try:
         yield rows.persist()

@@ -96,7 +96,9 @@ class Store:
         keys = broadcast_if_few(rows.select(*on).distinct(), rows.count())
         return self.read(name, lambda stored: stored.join(keys, list(on), "left_semi"))
 
-    def stacked(self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    def stacked(
+        self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]
+    ) -> DataFrame:
         """Expressions over the rows of several tables, with one scan and one join for them all.
 
         The expressions can use ``table_name``, and any column: it is null in the tables that lack
@@ -193,8 +195,8 @@ class Store:
         if len(self._tables[name].edits) >= MAX_EDIT_LAYERS:
             self._fold_edits(name)
         table = self._tables[name]
-        layer = self._write(name, edits, table.partition_by)
-        self._tables[name] = replace(table, types=_types(edits), key=key, edits=[*table.edits, layer])
+        layers = [*table.edits, self._write(name, edits, table.partition_by)]
+        self._tables[name] = replace(table, types=_types(edits), key=key, edits=layers)
 
     def compact(self, name: str) -> None:
         """Rewrite a table of several layers as one, in even files and with its edits applied."""
@@ -275,12 +277,15 @@ class Store:
     def _commit(self) -> None:
         draft = self._path(_COMMITS, f"draft-{uuid.uuid4().hex}")
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
-        self._files.create_text(draft, json.dumps({"properties": self.properties, "tables": tables}))
+        commit = {"properties": self.properties, "tables": tables}
+        self._files.create_text(draft, json.dumps(commit, indent=1))
         self._files.rename(draft, self._commit_path(self.version + 1))
         self.version += 1
 
 
-def write_table(rows: DataFrame, root: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, root: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Replace one table of the store at ``root``, creating either if need be, and read it back."""
     store = Store(rows.sparkSession, root)
     with store.transaction():

@@ -92,6 +92,7 @@ def match_early_segments(store: Store, batch: DataFrame) -> None:
         judged = lookup(inserts.select(*columns), tickets, ["ticket_no"], "left")
         edits = judged.where(f"NOT ({is_timely})")
         if EARLY_SEGMENTS in store:
-            edits = edits.union(lookup(store[EARLY_SEGMENTS].select(*columns), moved, ["ticket_no"]))
+            listed = store[EARLY_SEGMENTS].select(*columns)
+            edits = edits.union(lookup(listed, moved, ["ticket_no"]))
         edits = edits.selectExpr(*columns, "ticket_received_at", f"{is_timely} AS {DELETED}")
         store.upsert(EARLY_SEGMENTS, edits.distinct(), MESSAGE_KEY)

@@ -44,7 +44,8 @@ def _streamed_store(
 
 def cdc_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every topic as a stream from its start, and report how far each was read."""
-    return _streamed_store(spark, data_dir, monitors.start_topic_positions)[monitors.TOPIC_POSITIONS]
+    store = _streamed_store(spark, data_dir, monitors.start_topic_positions)
+    return store[monitors.TOPIC_POSITIONS]
 
 
 def vault_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

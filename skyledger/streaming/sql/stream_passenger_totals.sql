@@ -1,3 +1,4 @@
-SELECT passenger_id, passenger_name, count(*) AS flights_number, sum(amount)::DECIMAL(20, 2) AS spend
+SELECT passenger_id, passenger_name, count(*) AS flights_number,
+       sum(amount)::DECIMAL(20, 2) AS spend
 FROM passenger_segments
 GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.cdc.decode import DIGEST
 from skyledger.cdc.latest import current_rows
-from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, as_changes, field
+from skyledger.cdc.records import CHANGE_ORDER, as_changes, field
 from skyledger.cdc.snapshot import export_changes
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Link, Model
@@ -18,11 +18,22 @@ from skyledger.operators.ordered import with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 from skyledger.sources.tables import Export
 from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, transitions
+from skyledger.vault.stored import Vault
 from skyledger.vault.tables import link_rows, per_link
 
 _CONTINUES_VERSION = f"{STARTS_VERSION} AND old_record IS NOT NULL"
 
 
+def findings(vault: Vault) -> dict[str, DataFrame]:
+    """What is wrong with a stored vault, by kind of problem."""
+    satellites = [entity.satellite(name) for entity in vault.model for name in entity.attributes]
+    versions = vault.rows().where(F.col("vault_table").isin(satellites))
+    found = {"interval_problems": interval_problems(versions, table="vault_table")}
+    if any(entity.links for entity in vault.model):
+        found["orphan_links"] = orphan_links(vault.timeline(), vault.model)
+    return found
+
+
 def orphan_links(timeline: DataFrame, model: Model) -> DataFrame:
     """Link rows whose parent was never loaded, and open ones whose parent is deleted."""
     names = literals.texts(sorted({link.parent for owner in model for link in owner.links}))
@@ -117,21 +128,21 @@ def key_collisions(decoded: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def interval_problems(stored: DataFrame) -> DataFrame:
+def interval_problems(stored: DataFrame, table: str = "source_table") -> DataFrame:
     """Stored versions that end before they start, or that reach into their key's next version."""
     chained = with_neighbours(
         stored,
-        ENTITY_KEY,
+        ["hash_key", table],
         ["load_date"],
         HISTORY_SLICES["second"],
         following={"next_load_date": "load_date"},
     )
     problem = """CASE
         WHEN load_end_date < load_date THEN 'reversed'
-        WHEN next_load_date IS NOT NULL AND (load_end_date IS NULL OR load_end_date > next_load_date)
-            THEN 'overlap' END"""
+        WHEN next_load_date IS NULL THEN NULL
+        WHEN load_end_date IS NULL OR load_end_date > next_load_date THEN 'overlap' END"""
     return chained.selectExpr(
-        "source_table",
+        table,
         "hash_key",
         "load_date",
         "load_end_date AS stored_end_date",

@@ -33,7 +33,9 @@ def current_tickets(vault: Vault) -> DataFrame:
     tickets = vault.current("tickets").join(vault.hub("tickets"), "hash_key")
     bookings = vault.current_as("booking", "bookings")
     return lookup(tickets, bookings, ["booking_hash_key"], "left").selectExpr(
-        *vault.model["tickets"].column_names, "load_date AS valid_since", "book_date", "total_amount"
+        *vault.model["tickets"].column_names,
+        "load_date AS valid_since",
+        *vault.model["bookings"].attributes,
     )
 
 
@@ -80,7 +82,7 @@ def compact_satellite(satellite: DataFrame) -> DataFrame:
     if "version_count" not in satellite.columns:
         satellite = satellite.selectExpr("*", "1L AS version_count")
     owner, *others = satellite.columns
-    values = [name for name in others if name not in ("load_date", "load_end_date", "version_count")]
+    values = [c for c in others if c not in ("load_date", "load_end_date", "version_count")]
     return merge_runs(satellite, [owner], values).selectExpr(*satellite.columns)
 
 

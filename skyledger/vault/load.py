@@ -36,7 +36,7 @@ def load_feed(
     model: Model = AIRLINE,
     precision: str = "second",
 ) -> Vault:
-    """Build the vault from a whole feed, replacing any earlier one. Bad messages are quarantined."""
+    """Build or replace the vault from a whole feed. Bad messages are quarantined."""
     vault = Vault(spark, vault_path, model, precision)
     with split_feed(read_feed(spark, feed_path), model, precision) as (changes, rejected):
         rebuild(vault, changes, rejected)
@@ -78,43 +78,12 @@ def merge(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -
     """Add changes, however late, so that the vault equals one built from all changes at once.
 
     Only the versions that the changes can affect are dated anew, and only those that differ are
-    written. Returns these, as 'added', 'changed' or 'removed'. ``changes`` is read twice.
+    written. Returns these, as 'added', 'changed' or 'removed'. ``changes`` is read repeatedly.
     """
     if not vault.is_loaded:
         return rebuild(vault, changes, rejected)
     vault.check_fit()
-    touched = changes.groupBy(*ENTITY_KEY).agg(F.expr("min(load_date) AS since"))
-    touched = broadcast_if_few(touched, changes.count())
-    affected = vault.store.read(CHANGE_LOG, lambda log: lookup(log, touched, ENTITY_KEY)).where(
-        "load_end_date IS NULL OR load_end_date > since"
-    )
-    change = f"struct({', '.join(_CHANGE)})"
-    stored = affected.selectExpr(
-        *VERSION_KEY, f"{change} AS new", f"{change} AS old", "load_end_date AS old_end"
-    )
-    offered = changes.selectExpr(*VERSION_KEY, f"{change} AS new", "NULL AS old", "NULL AS old_end")
-    counted = (
-        stored.unionByName(offered)
-        .groupBy(*VERSION_KEY)
-        .agg(*(F.expr(f"max({column}) AS {column}") for column in ("new", "old", "old_end")))
-    )
-    was_version, is_version = f"old.{STARTS_VERSION}", f"new.{STARTS_VERSION}"
-    action = f"""CASE
-        WHEN ({was_version}) IS NOT TRUE THEN IF({is_version}, 'added', NULL)
-        WHEN NOT {is_version} THEN 'removed'
-        WHEN NOT (new.record = old.record AND load_end_date <=> old_end) THEN 'changed' END"""
-    entries = (
-        end_date(counted, vault.precision, _PREVIOUS)
-        .where("NOT (new <=> old AND load_end_date <=> old_end)")
-        .selectExpr(
-            *VERSION_KEY,
-            "load_end_date",
-            "new.*",
-            "previous_load_date IS NULL AND old IS NULL AS starts_hub_row",
-            f"{action} AS action",
-            f"IF({was_version}, old_end, NULL) AS old_end_date",
-        )
-    )
+    entries = _differing_entries(_affected_entries(vault, changes), changes, vault.precision)
     return _store(vault, entries, rejected, from_scratch=False)
 
 
@@ -133,7 +102,10 @@ def add_satellite(vault: Vault, feed: DataFrame, entity_name: str, name: str, ty
         .where("value IS NOT NULL")
         .distinct()
     )
-    fields = (f"{'value' if c.slot == column.slot else field(c)} AS {c.slot}" for c in model.kept_columns)
+    fields = (
+        f"{'value' if kept.slot == column.slot else field(kept)} AS {kept.slot}"
+        for kept in model.kept_columns
+    )
     filled = (
         vault[CHANGE_LOG]
         .where(f"source_table = '{entity_name}'")
@@ -158,6 +130,48 @@ def _first_entries(dated: DataFrame) -> DataFrame:
     )
 
 
+def _affected_entries(vault: Vault, changes: DataFrame) -> DataFrame:
+    """The logged changes that still hold at, or come after, their key's earliest new change."""
+    size, earliest = changes.selectExpr("count(*)", "min(unix_micros(load_date))").first()
+    touched = changes.groupBy(*ENTITY_KEY).agg(F.expr("min(load_date) AS since"))
+    touched = broadcast_if_few(touched, size)
+    logged = vault.store.read(CHANGE_LOG, lambda log: lookup(log, touched, ENTITY_KEY))
+    # The second bound follows from the first, but as a constant it reaches the scan.
+    ends_later = f"load_end_date > since AND load_end_date > timestamp_micros({earliest or 0})"
+    return logged.where(f"load_end_date IS NULL OR ({ends_later})")
+
+
+def _differing_entries(affected: DataFrame, changes: DataFrame, precision: str) -> DataFrame:
+    """Date logged and new changes together, and keep the entries that are new or have changed."""
+    change = f"struct({', '.join(_CHANGE)})"
+    stored = affected.selectExpr(
+        *VERSION_KEY, f"{change} AS new", f"{change} AS old", "load_end_date AS old_end"
+    )
+    offered = changes.selectExpr(*VERSION_KEY, f"{change} AS new", "NULL AS old", "NULL AS old_end")
+    counted = (
+        stored.unionByName(offered)
+        .groupBy(*VERSION_KEY)
+        .agg(*(F.expr(f"max({column}) AS {column}") for column in ("new", "old", "old_end")))
+    )
+    was_version, is_version = f"old.{STARTS_VERSION}", f"new.{STARTS_VERSION}"
+    action = f"""CASE
+        WHEN ({was_version}) IS NOT TRUE THEN IF({is_version}, 'added', NULL)
+        WHEN NOT {is_version} THEN 'removed'
+        WHEN NOT (new.record = old.record AND load_end_date <=> old_end) THEN 'changed' END"""
+    return (
+        end_date(counted, precision, _PREVIOUS)
+        .where("NOT (new <=> old AND load_end_date <=> old_end)")
+        .selectExpr(
+            *VERSION_KEY,
+            "load_end_date",
+            "new.*",
+            "previous_load_date IS NULL AND old IS NULL AS starts_hub_row",
+            f"{action} AS action",
+            f"IF({was_version}, old_end, NULL) AS old_end_date",
+        )
+    )
+
+
 def _store(
     vault: Vault, entries: DataFrame, rejected: DataFrame | None, from_scratch: bool
 ) -> DataFrame:
@@ -175,11 +189,13 @@ def _store(
 
     with store.transaction(from_scratch):
         store.properties["precision"] = vault.precision
-        store.upsert(CHANGE_LOG, entries, VERSION_KEY, partition_by="source_table")
+        # In this order, reads of open or recently closed versions skip the pages of all others.
+        in_order = entries.sortWithinPartitions("source_table", "load_end_date")
+        store.upsert(CHANGE_LOG, in_order, VERSION_KEY, partition_by="source_table")
         written = store.last_written(CHANGE_LOG)
         logged = store.last_written_partitions(CHANGE_LOG)
         if from_scratch:
-            logged = dict.fromkeys(vault.model.names, written.limit(0)) | logged
+            logged = dict.fromkeys(vault.model.names, written.where("FALSE")) | logged
         jobs = [
             partial(project, own, table)
             for name, own in logged.items()

@@ -1,3 +1,4 @@
-SELECT hash_key AS hub_flights_hash_key, load_date, load_end_date, 'flights' AS record_source, status
+SELECT hash_key AS hub_flights_hash_key, load_date, load_end_date, 'flights' AS record_source,
+       status
 FROM vault_flights
 WHERE load_end_date IS NULL

@@ -1,4 +1,5 @@
-SELECT s.hash_key AS segment_hash_key, t.hash_key AS ticket_hash_key, b.hash_key AS booking_hash_key,
+SELECT s.hash_key AS segment_hash_key, t.hash_key AS ticket_hash_key,
+       b.hash_key AS booking_hash_key,
        f.hash_key AS flight_hash_key, d.hash_key AS departure_hash_key,
        a.hash_key AS arrival_hash_key, p.hash_key AS boarding_hash_key
 FROM vault_ticket_flights AS s

@@ -6,7 +6,8 @@ WITH marked AS (
     WHERE column_name IS NOT NULL
     WINDOW w AS (PARTITION BY vault_table, hash_key ORDER BY load_date)
 ), numbered AS (
-    SELECT *, count_if(starts_run) OVER (PARTITION BY vault_table, hash_key ORDER BY load_date) AS run
+    SELECT *,
+           count_if(starts_run) OVER (PARTITION BY vault_table, hash_key ORDER BY load_date) AS run
     FROM marked
 )
 SELECT vault_table, hash_key, min(load_date) AS load_date,

@@ -38,7 +38,7 @@ class Vault:
         return CHANGE_LOG in self.store
 
     def check_fit(self) -> None:
-        """Refuse to alter a stored vault under another model or precision than it was built with."""
+        """Refuse to alter a vault that was built under another model or precision."""
         differing = (set(self.store.names) - {CHANGE_LOG, QUARANTINE}) ^ set(self.model.table_names)
         if differing:
             raise ModelError(f"model and stored vault differ in {', '.join(sorted(differing))}")
@@ -90,7 +90,10 @@ class Vault:
         """The table, key, validity and source of every stored row."""
         versioned = [entity for entity in self.model if entity.attributes or entity.links]
         link_keys = [key_column(link.name) for entity in versioned for link in entity.links]
-        owner_keys = [f"IF(record_source = '{e.name}', {key_column(e.hub)}, NULL)" for e in versioned]
+        owner_keys = [
+            f"IF(record_source = '{entity.name}', {key_column(entity.hub)}, NULL)"
+            for entity in versioned
+        ]
         columns = (
             "table_name AS vault_table",
             f"coalesce({', '.join(['hash_key', *owner_keys])}) AS _owner",

@@ -18,7 +18,7 @@ from tests.support import EPOCH, write_rows
 
 _DAYS = [(2, 27), (3, 1), (3, 31), (4, 1), (4, 10), (4, 21), (4, 22), (4, 24), (4, 29), (5, 1)]
 _SECONDS = [-1800, -0.001, 0, 0, 0.5, 1, 900, 1800, 3600, 86_400]
-_TIMES = [datetime(2025, *day, tzinfo=UTC) + timedelta(seconds=s) for day in _DAYS for s in _SECONDS]
+_TIMES = [datetime(2025, *d, tzinfo=UTC) + timedelta(seconds=s) for d in _DAYS for s in _SECONDS]
 _AIRPORTS = ["", " A", "A", "AB", "a", "É", "Ｚ", "😀😀😀"]
 _MONEY = [Decimal(text) for text in ("0", "0.5", "-0.5", "10.49", "10.5", "-7", "99999999.99")]
 
@@ -113,7 +113,7 @@ def write_odd_airline(folder: Path, seed: int = 1) -> Path:
             lines.append((line_no, *row.values()))
         write_rows(folder / f"{upload}.parquet", lines, f"line_no bigint, {AIRLINE[name].schema}")
     write_rows(folder / "change_feed.parquet", _feed(draw), FEED_SCHEMA)
-    write_rows(folder / "customer.parquet", [(1, "Ann"), (2, None)], "c_custkey long, c_name string")
+    write_rows(folder / "customer.parquet", [(1, "A"), (2, None)], "c_custkey long, c_name string")
     write_rows(
         folder / "orders.parquet",
         [(1, 1, "O", 0.5), (2, 2, None, None), (3, None, "F", 1.0), (-4, 9, "", -1.0)],

@@ -80,8 +80,8 @@ CASES = [(text, fault) for fault, texts in FAULTS.items() for text in texts]
 
 
 def test_each_message_gets_the_first_fault_that_applies(spark):
-    judged = rows(decode(feed(spark, (text for text, _ in CASES)), AIRLINE), "seq", "message", "fault")
-    assert [row[1:] for row in judged] == CASES
+    judged = decode(feed(spark, (text for text, _ in CASES)), AIRLINE)
+    assert [row[1:] for row in rows(judged, "seq", "message", "fault")] == CASES
 
 
 def test_skipping_other_tables_before_parsing_loses_no_change(spark):
@@ -133,10 +133,12 @@ def test_an_export_survives_the_round_trip_through_messages(spark, tmp_path):
     assert len(expected) == 9
 
     export_messages(export, EXPORT_TIME).write.parquet(str(tmp_path / "feed"))
-    assert rows(read_changes(read_feed(spark, str(tmp_path / "feed")), AIRLINE), *columns) == expected
+    written = read_feed(spark, str(tmp_path / "feed"))
+    assert rows(read_changes(written, AIRLINE), *columns) == expected
 
     listed = rows(snapshot_to_changes(spark, folder))
     assert [row[:4] for row in listed] == [row[:4] for row in expected]
-    assert rows(read_changes(feed(spark, (row[4] for row in listed)), AIRLINE), *columns) == expected
+    returned = feed(spark, (row[4] for row in listed))
+    assert rows(read_changes(returned, AIRLINE), *columns) == expected
     assert sum('"book_ref":"B1    "' in row[4] for row in listed) == 3
     assert sum('"contact_data":null' in row[4] for row in listed) == 1

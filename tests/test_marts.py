@@ -5,12 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from skyledger import cli
 from skyledger.airline import AIRLINE
 from skyledger.cdc.snapshot import export_messages
 from skyledger.marts import dashboards, flyers, pairs, queries, refresh
 from skyledger.plans.queries import dashboard_datasets
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.warehouse import daily_run
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export, feed_path
 from skyledger.vault import load
@@ -54,7 +53,9 @@ def airline(spark, tmp_path_factory):
         flights=[flight(n, *route, ARRIVAL) for n, route in enumerate(ROUTES, start=1)],
         tickets=[{"ticket_no": t, "passenger_id": f"pas_{p}"} for t, _, p, _, _ in sold],
         ticket_flights=[{"ticket_no": t, "flight_id": f, "amount": a} for t, _, _, f, a in sold],
-        boarding_passes=[{"ticket_no": t, "flight_id": f, "boarding_no": n} for t, n, _, f, _ in sold],
+        boarding_passes=[
+            {"ticket_no": t, "flight_id": f, "boarding_no": n} for t, n, _, f, _ in sold
+        ],
     )
     export_messages(Export(spark, folder), ARRIVAL).write.parquet(feed_path(folder))
     return folder
@@ -63,8 +64,7 @@ def airline(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def warehouse(spark, airline, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("warehouse"))
-    cli.main(["daily-run", "--feed", feed_path(airline), "--warehouse", path, "--time", "2024-06-24"])
-    return Warehouse(spark, path)
+    return daily_run(spark, feed_path(airline), path, datetime(2024, 6, 24))
 
 
 def test_airport_traffic(spark, airline):

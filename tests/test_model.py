@@ -41,7 +41,7 @@ def test_an_incomplete_or_contradictory_model_is_refused(spoil):
 
 def test_a_narrowed_model_keeps_fewer_columns_but_still_declares_all():
     flights = AIRLINE.only("sat_flights_status", "link_flights_aircrafts_data")["flights"]
-    assert flights.kept_names == ["flight_id", "status", "aircraft_code"]
+    assert flights.kept_columns == flights.pick(["flight_id", "status", "aircraft_code"])
     assert flights.columns == AIRLINE["flights"].columns
     with pytest.raises(ModelError):
         AIRLINE.only("sat_flights_gate")

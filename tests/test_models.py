@@ -45,17 +45,21 @@ def test_no_shows(spark, folder):
 
 def test_delays(spark, folder):
     scored = queries.flight_delay_model(spark, str(folder))
-    expected = """SELECT flight_id, epoch(actual_departure) - epoch(scheduled_departure) > 900 AS delayed
+    expected = """SELECT flight_id,
+            epoch(actual_departure) - epoch(scheduled_departure) > 900 AS delayed
         FROM flights WHERE scheduled_departure >= '2025-04-10'"""
     assert_equals_sql(scored.drop("probability"), folder, expected)
     assert area_under_roc(scored, "delayed") >= 0.66
 
 
-def test_fares(spark, folder, ask):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_fares(spark, data_root, scale):
+    folder = data_root / scale
     scored = queries.fare_model(spark, str(folder))
     expected = f"SELECT ticket_no, flight_id, amount FROM {SALES} WHERE book_date >= '2025-04-10'"
     assert_equals_sql(scored.drop("predicted_amount"), folder, expected)
-    [(median,)] = ask(f"SELECT median(amount)::DOUBLE FROM {SALES} WHERE book_date < '2025-04-10'")
+    usual = f"SELECT median(amount)::DOUBLE FROM {SALES} WHERE book_date < '2025-04-10'"
+    [(median,)] = sql_engine(folder).sql(usual).fetchall()
     amounts, predicted = np.array(rows(scored, "double(amount)", "predicted_amount")).T
     assert predicted.min() >= 0
     assert np.abs(amounts - predicted).mean() <= 0.5 * np.abs(amounts - median).mean()
@@ -85,7 +89,8 @@ def test_clusters_are_tight(spark, data_root, scale):
         FROM ticket_flights JOIN tickets USING (ticket_no)
         WHERE passenger_id <> 'UNKNOWN' GROUP BY ALL"""
     assert_equals_sql(found.drop("cluster_id"), data_root / scale, expected)
-    table = np.array(rows(found, "cluster_id", "ln(1 + segments)", "ln(1 + spend)", "business_share"))
+    features = ("ln(1 + segments)", "ln(1 + spend)", "business_share")
+    table = np.array(rows(found, "cluster_id", *features))
     labels, points = table[:, 0].astype(int), table[:, 1:]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])

@@ -63,9 +63,10 @@ def test_identity_groups_follow_chains_of_real_contacts_only(spark, tmp_path):
         ("j", None),
         *((f"client{n}", {"phone": "3"}) for n in range(11)),
     ]
+    everyone = [*chain, *household, *apart, ("UNKNOWN", {"phone": "2"})]
     tickets = [
         {"ticket_no": str(n), "passenger_id": passenger, "contact_data": data and json.dumps(data)}
-        for n, (passenger, data) in enumerate([*chain, *household, *apart, ("UNKNOWN", {"phone": "2"})])
+        for n, (passenger, data) in enumerate(everyone)
     ]
     expected = {(passenger, "a", 3) for passenger, _ in chain}
     expected |= {(passenger, "home0", 10) for passenger, _ in household}
@@ -75,7 +76,8 @@ def test_identity_groups_follow_chains_of_real_contacts_only(spark, tmp_path):
 
 
 def test_fewest_legs_have_no_limit(spark):
-    ring = [{"departure_airport": f"{n:02}", "arrival_airport": f"{(n + 1) % 14:02}"} for n in range(14)]
+    stops = [f"{number % 14:02}" for number in range(15)]
+    ring = [{"departure_airport": a, "arrival_airport": b} for a, b in pairwise(stops)]
     shortcut = {"departure_airport": "00", "arrival_airport": "07", "status": "Cancelled"}
     found = routes.fewest_legs(table(spark, "flights", [*ring, *ring, shortcut]))
     assert rows(found) == [
@@ -96,12 +98,13 @@ def test_a_connection_needs_half_an_hour_and_may_wait_for_days(spark):
     names = ("departure_airport", "arrival_airport", "scheduled_departure", "scheduled_arrival")
     flights = [dict(zip(names, (a, b, at(60 * out), at(60 * on)))) for a, b, out, on in timetable]
     found = routes.soonest_arrivals(table(spark, "flights", flights), at(0))
-    minutes = {(a, b): (time - at(0)) / timedelta(minutes=1) for a, b, time in rows(found)}
-    assert minutes == {("A", "B"): 60, ("A", "C"): 3100, ("A", "D"): 120, ("B", "C"): 100, ("B", "D"): 120}
+    minutes = {a + b: (time - at(0)) / timedelta(minutes=1) for a, b, time in rows(found)}
+    assert minutes == {"AB": 60, "AC": 3100, "AD": 120, "BC": 100, "BD": 120}
 
 
 def test_airport_pagerank_solves_its_equation(spark, tmp_path):
-    counted = [("A", "B", 3), ("A", "B", 1), ("A", "C", 1), ("B", "A", 2), ("D", "E", 1), ("E", "D", 5)]
+    island = [("D", "E", 1), ("E", "D", 5)]
+    counted = [("A", "B", 3), ("A", "B", 1), ("A", "C", 1), ("B", "A", 2), *island]
     flown = [*counted, ("A", "A", 9), ("A", "?", 9), ("C", "F", 0)]
     folder = write_export(
         tmp_path,

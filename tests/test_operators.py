@@ -40,7 +40,8 @@ def random_versions(seed, sizes=SIZES):
 
 
 def version_frame(spark, versions, value="value"):
-    return frame(spark, versions, f"key string, load_date timestamp, load_end_date timestamp, {value} int")
+    schema = f"key string, load_date timestamp, load_end_date timestamp, {value} int"
+    return frame(spark, versions, schema)
 
 
 @pytest.mark.parametrize("width", [1, 7, 10_000])
@@ -90,7 +91,8 @@ def test_as_of_join_finds_the_version_valid_at_each_time(spark):
         found = (s for k, s, e, _ in versions if k == key and s <= time and (e is None or time < e))
         return next(found, None)
 
-    joined = temporal.as_of_join(frame(spark, probes, "key string, t timestamp"), "t", started, ["key"])
+    asked = frame(spark, probes, "key string, time timestamp")
+    joined = temporal.as_of_join(asked, "time", started, ["key"])
     assert rows(joined) == in_order((key, time, valid(key, time)) for key, time in probes)
 
 
@@ -107,7 +109,8 @@ def test_overlap_join_finds_each_overlap_once(spark):
 
 
 def test_runs_are_merged_across_slices_and_only_once(spark):
-    versions = random_versions(5) + [("flat", at(n * 9000), at(n * 9000 + 9000), 1) for n in range(50)]
+    versions = random_versions(5)
+    versions += [("flat", at(n * 9000), at(n * 9000 + 9000), 1) for n in range(50)]
     expected = []
     for key, own in groupby(versions, lambda version: version[0]):
         runs = []
@@ -128,6 +131,6 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
     tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     tight.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     tight.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = tight.range(0, 30_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
+    facts = tight.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
     sizes = facts.groupBy("key").agg(F.count("*"))
     assert "skew=true" in final_plan(lookup(facts, sizes, ["key"]))

@@ -26,7 +26,8 @@ def test_column_violations(spark):
 
 
 def test_a_bulk_load_takes_parents_first_and_adds_nothing_twice(spark, tmp_path):
-    export = Export(spark, write_export(tmp_path / "export", bookings=[{}], tickets=[{}], flights=[{}]))
+    folder = write_export(tmp_path / "export", bookings=[{}], tickets=[{}], flights=[{}])
+    export = Export(spark, folder)
     tickets = [
         ({"ticket_no": "T1  "}, "duplicate_key"),
         ({"ticket_no": "T2", "passenger_id": None, "book_ref": "none"}, "bad_column"),

@@ -96,12 +96,13 @@ def test_only_the_time_of_receipt_makes_a_segment_early(run_in_batches, open_sto
         ]
     )
     batches = [segments, [ticket_a, ticket_b], segments]
-    early = run_in_batches(monitors.start_early_segments, open_store, batches)[monitors.EARLY_SEGMENTS]
+    store = run_in_batches(monitors.start_early_segments, open_store, batches)
+    early = store[monitors.EARLY_SEGMENTS]
     assert rows(early, "ticket_no", "ticket_received_at") == [("B", at(4)), ("C", None)]
 
 
 def churn(seed):
-    """Random changes to a tiny airline as shuffled batches with repeats, and the rows they leave."""
+    """Random changes as shuffled batches with repeats, and the rows that they leave."""
     draw = random.Random(seed)
     times = [None, "2025-01-01T10:00:00Z", "2025-01-02T10:00:00Z"]
     segment = {"ticket_no": "STUVWXYZ", "flight_id": range(12)}

@@ -30,7 +30,8 @@ def new_vault(spark, tmp_path):
 def test_a_delete_ends_a_version_and_keeps_the_hub_row(new_vault):
     amounts = {10: 3, 20: 5, 30: 5, 50: 7}
     saves = [put("bookings", second, total_amount=amount) for second, amount in amounts.items()]
-    vault = new_vault("bookings", [*saves, delete("bookings", 40), delete("bookings", 5, book_ref="B2")])
+    deletes = [delete("bookings", 40), delete("bookings", 5, book_ref="B2")]
+    vault = new_vault("bookings", saves + deletes)
     assert rows(vault["hub_bookings"], "book_ref", "hash_key", "load_date") == [
         ("B1", md5("B1    "), at(10)),
         ("B2", md5("B2    "), at(5)),
@@ -55,7 +56,8 @@ def test_of_the_changes_in_one_load_date_the_last_counts(new_vault, precision, e
 
 
 def test_moving_a_ticket_ends_its_old_link(new_vault):
-    vault = new_vault("link_tickets_bookings", [put("tickets", 10), put("tickets", 20, book_ref="B2")])
+    saves = [put("tickets", 10), put("tickets", 20, book_ref="B2")]
+    vault = new_vault("link_tickets_bookings", saves)
     assert rows(vault.history("tickets"), *SPAN, "booking_link_key", "booking_hash_key") == [
         (10, 20, md5("T1           |B1    "), md5("B1    ")),
         (20, None, md5("T1           |B2    "), md5("B2    ")),
@@ -137,15 +139,20 @@ def test_a_rebuild_replaces_the_vault_and_writes_empty_tables_with_their_types(s
 
 def test_an_export_loads_once_and_the_feed_continues_its_keys(spark, tmp_path):
     export = write_export(tmp_path / "export", bookings=[{}])
+    model = AIRLINE.only("bookings")
     for _ in range(2):
-        vault = load.load_export(spark, export, str(tmp_path / "v"), at(10), AIRLINE.only("bookings"))
+        vault = load.load_export(spark, export, str(tmp_path / "vault"), at(10), model)
         assert rows(vault.history("bookings"), *SPAN) == [(10, None)]
     load.merge_feed(vault, feed(spark, [put("bookings", 20, book_ref="B1    ")]))
     assert rows(vault.history("bookings"), *SPAN) == [(10, 20), (20, None)]
 
 
 def test_a_new_satellite_is_backfilled_alone_and_maintained_afterwards(spark, new_vault):
-    saves = [put("tickets", 10, edited_by=7), put("tickets", 20), put("tickets", 30, edited_by="desk")]
+    saves = [
+        put("tickets", 10, edited_by=7),
+        put("tickets", 20),
+        put("tickets", 30, edited_by="desk"),
+    ]
     old = new_vault("tickets", saves)
     files = {name: old[name].inputFiles() for name in old.model.table_names}
     vault = load.add_satellite(old, feed(spark, saves), "tickets", "edited_by", "string")
