@@ -18,7 +18,6 @@ MEASURES = ("flights_in", "flights_out", "passengers_in", "passengers_out")
 VAULT_TABLES = (
     "hub_airports_data",
     "link_flights_ticket_flights",
-    "link_ticket_flights_boarding_passes",
     "sat_boarding_passes_boarding_no",
     "sat_flights_departure_airport",
     "sat_flights_arrival_airport",
@@ -38,11 +37,14 @@ def current_flights(vault: Vault) -> DataFrame:
 
 
 def current_boardings(vault: Vault, of_flights: DataFrame | None = None) -> DataFrame:
-    """The flight and boarding number of each current pass whose segment is current."""
+    """The flight and boarding number of each current pass whose segment is current.
+
+    A pass has the hash key of its segment, so the link between the two needn't be read.
+    """
     segments = vault.current_as("segment", "ticket_flights", "flight")
     if of_flights is not None:
         segments = lookup(segments, of_flights, ["flight_hash_key"], "left_semi")
-    passes = vault.current("boarding_passes", "segment", "boarding_no")
+    passes = vault.current_as("segment", "boarding_passes", "boarding_no")
     return passes.join(segments, "segment_hash_key").select("flight_hash_key", "boarding_no")
 
 

@@ -24,6 +24,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.drop("_key_hash")
 
 
+def lookup_where(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], condition: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` with a further condition. Apart from ``on``, the sides share no column name."""
+    keys = [f"xxhash64({', '.join(on)})", *on]
+    renamed = {f"_key_{number}": key for number, key in enumerate(keys)}
+    others = table.selectExpr(
+        f"* EXCEPT ({', '.join(on)})", *(f"{key} AS {name}" for name, key in renamed.items())
+    )
+    same_key = " AND ".join(f"{key} = {name}" for name, key in renamed.items())
+    return rows.join(others, F.expr(f"{same_key} AND {condition}"), how).drop(*renamed)
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows if their counted upper bound allows, and else leave the join to Spark.
 

@@ -4,13 +4,11 @@ A null end means that the version is open. The versions of one key don't overlap
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import literals
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, lookup_where
 from skyledger.operators.ordered import over
 
 # Slices of a key's history for the operators in ``ordered``. A key has at most one version per
@@ -23,6 +21,10 @@ HISTORY_SLICES = {
 # The history of a key with more versions than this is cut into cells of about this many.
 VERSIONS_PER_CELL = 32
 
+# Where rows meet in a join on time. All rows of a key that isn't busy meet in one place.
+_PLACE = ("_slice", "_cell")
+_SLICE = "IF(_grid IS NULL, 0, _slice) AS _slice"
+
 
 def open_versions(versions: DataFrame) -> DataFrame:
     return versions.where("load_end_date IS NULL")
@@ -32,20 +34,18 @@ def is_valid_at(time: str) -> str:
     return f"(load_date <= {time} AND (load_end_date IS NULL OR load_end_date > {time}))"
 
 
-def valid_at(versions: DataFrame, time: datetime) -> DataFrame:
-    """Each key as it stood at the given time."""
-    return versions.where(is_valid_at(literals.timestamp(time)))
-
-
 def as_of_join(rows: DataFrame, time: str, versions: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give each row the other columns of its key's version at the row's ``time``, or nulls.
 
     ``versions`` is read twice.
     """
-    grid = _grid(versions, on)
-    probes = lookup(rows, grid, on, "left").selectExpr(*rows.columns, f"{_cell(time)} AS _cell")
+    grids = _grids(versions, on)
     is_valid = f"_start <= {time} AND (_end IS NULL OR _end > {time})"
-    return _join_cells(probes, versions, grid, on, is_valid, "left").drop("_start", "_end")
+    probes = lookup_where(rows, grids, on, is_valid, "left").selectExpr(
+        *rows.columns, _SLICE, f"{_cell(time)} AS _cell"
+    )
+    joined = lookup_where(probes, _in_cells(versions, grids, on), [*on, *_PLACE], is_valid, "left")
+    return joined.drop(*_PLACE, "_start", "_end")
 
 
 def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -53,57 +53,56 @@ def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
 
     ``on`` is the key of ``right``, which is read twice.
     """
-    grid = _grid(right, on)
-    probes = lookup(left, grid, on, "left").selectExpr("*", f"{_covered_cells()} AS _cell")
+    grids = _grids(right, on)
     start, end = "greatest(load_date, _start)", "least(load_end_date, _end)"
+    overlaps = f"({end} IS NULL OR {start} < {end})"
+    probes = lookup_where(left, grids, on, overlaps, "left").selectExpr(
+        *left.columns, "_grid", _SLICE, _covered_cells()
+    )
     # A pair meets in every cell that both cover, and counts in the one where its overlap starts.
-    overlaps = f"({end} IS NULL OR {start} < {end}) AND _cell = {_cell(start)}"
-    joined = _join_cells(probes, right, grid, on, overlaps, "inner")
+    counts_here = f"{overlaps} AND _cell = {_cell(start)}"
+    joined = lookup_where(probes, _in_cells(right, grids, on), [*on, *_PLACE], counts_here)
     narrowed = joined.withColumns({"load_date": F.expr(start), "load_end_date": F.expr(end)})
-    return narrowed.drop("_grid", "_start", "_end")
+    return narrowed.drop(*_PLACE, "_grid", "_start", "_end")
+
 
+def _grids(versions: DataFrame, on: Sequence[str]) -> DataFrame:
+    """For each slice of a busy key's history, the time that it covers and a grid of cells.
 
-def _grid(versions: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Cells of time for each busy key, so that a join needn't try all of the key's versions."""
-    spans = versions.groupBy(*on).agg(
+    A join thus tries a busy key's slices and then one cell's versions, not all of its versions.
+    """
+    slices = versions.groupBy(*on, F.expr(f"{HISTORY_SLICES['second']} AS _slice")).agg(
+        F.expr("min(load_date) AS _start"),
+        F.expr("max_by(load_end_date, load_date) AS _end"),
         F.expr("unix_micros(min(load_date)) AS first"),
         F.expr("unix_micros(max(load_date)) AS last"),
-        F.expr(f"ceil(count(*) / {VERSIONS_PER_CELL}) AS cells"),
+        F.expr("count(*) AS size"),
+    )
+    width = f"(last - first) DIV ceil(size / {VERSIONS_PER_CELL}) + 1 AS width"
+    return (
+        slices.selectExpr("*", f"sum(size) {over(on)} > {VERSIONS_PER_CELL} AS is_busy")
+        .where("is_busy")
+        .selectExpr(*on, "_slice", "_start", "_end", f"struct(first, last, {width}) AS _grid")
     )
-    return spans.where("cells > 1").selectExpr(
-        *on, "struct(first, last, (last - first) DIV cells + 1 AS width) AS _grid"
+
+
+def _in_cells(versions: DataFrame, grids: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each version once for every cell of its own slice that it covers."""
+    values = [c for c in versions.columns if c not in ("load_date", "load_end_date")]
+    sliced = versions.selectExpr("*", f"{HISTORY_SLICES['second']} AS _slice")
+    return lookup(sliced, grids, [*on, "_slice"], "left").selectExpr(
+        *values, _SLICE, _covered_cells(), "load_date AS _start", "load_end_date AS _end"
     )
 
 
 def _cell(time: str) -> str:
-    """The cell of a time: the last one for null, and 0 for a key without a grid."""
+    """The cell nearest to a time: the last one for null, and 0 for a key without a grid."""
     clamped = f"greatest(least(unix_micros({time}), _grid.last), _grid.first)"
     return f"coalesce(({clamped} - _grid.first) DIV _grid.width, 0)"
 
 
 def _covered_cells() -> str:
-    return f"explode(sequence({_cell('load_date')}, {_cell('load_end_date')}))"
-
-
-def _join_cells(
-    probes: DataFrame,
-    versions: DataFrame,
-    grid: DataFrame,
-    on: Sequence[str],
-    condition: str,
-    how: str,
-) -> DataFrame:
-    values = [c for c in versions.columns if c not in (*on, "load_date", "load_end_date")]
-    cells = lookup(versions, grid, on, "left").selectExpr(
-        *(f"{column} AS _other_{column}" for column in on),
-        f"{_covered_cells()} AS _other_cell",
-        "load_date AS _start",
-        "load_end_date AS _end",
-        *values,
-    )
-    same_cell = " AND ".join([*(f"{c} = _other_{c}" for c in on), "_cell = _other_cell"])
-    joined = probes.join(cells, F.expr(f"{same_cell} AND {condition}"), how)
-    return joined.drop("_cell", "_other_cell", *(f"_other_{column}" for column in on))
+    return f"explode(sequence({_cell('load_date')}, {_cell('load_end_date')})) AS _cell"
 
 
 def merge_runs(versions: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

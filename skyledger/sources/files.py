@@ -22,6 +22,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def glob(self, pattern: str) -> list[str]:
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
+
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 

@@ -5,7 +5,7 @@ to a new folder, ``<root>/<table>/_layer=<id>``, and only counts once a small JS
 ``<root>/_commits`` lists it. A failed job leaves the last commit in force, a reader keeps the
 state that it opened, and an upsert writes the rows that it changes instead of the whole table.
 
-A store has one writer at a time. It never overwrites or deletes: see ``Store.unused_folders``.
+A table has one writer at a time. Nothing is overwritten or deleted: see ``Store.unused_folders``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from urllib.parse import unquote
 
@@ -39,15 +39,19 @@ MAX_EDIT_LAYERS = 16
 _REWRITE_SHARE = 0.25
 
 
+class WriteConflict(RuntimeError):
+    """A table was changed by another job during the transaction, which has to be run again."""
+
+
 @dataclass(frozen=True)
 class _Table:
     """What a commit records of a table: the folders with its rows and with edits of them."""
 
     types: Mapping[str, str]
-    key: Sequence[str] = ()
+    key: list[str] = field(default_factory=list)
     partition_by: str | None = None
-    rows: Sequence[str] = ()
-    edits: Sequence[str] = ()
+    rows: list[str] = field(default_factory=list)
+    edits: list[str] = field(default_factory=list)
 
     @property
     def last_layer(self) -> str:
@@ -139,15 +143,15 @@ class Store:
     @contextmanager
     def transaction(self, from_scratch: bool = False) -> Iterator[None]:
         """Commit all writes of the block at its end, or none. The block sees its own writes."""
-        committed = self._tables
+        committed, version = self._tables, self.version
         self._tables = {} if from_scratch else dict(committed)
         self._writing, self._writes = True, count()
         try:
             yield
             if self._tables != committed:
-                self._commit()
+                self._commit(committed)
         except BaseException:
-            self._tables = committed
+            self._tables, self.version = committed, version
             raise
         finally:
             self._writing = False
@@ -196,7 +200,7 @@ class Store:
             self._fold_edits(name)
         table = self._tables[name]
         layers = [*table.edits, self._write(name, edits, table.partition_by)]
-        self._tables[name] = replace(table, types=_types(edits), key=key, edits=layers)
+        self._tables[name] = replace(table, types=_types(edits), key=list(key), edits=layers)
 
     def compact(self, name: str) -> None:
         """Rewrite a table of several layers as one, in even files and with its edits applied."""
@@ -274,7 +278,9 @@ class Store:
                 step //= 2
         return version
 
-    def _commit(self) -> None:
+    def _commit(self, before: Mapping[str, _Table]) -> None:
+        if self._files.exists(self._commit_path(self.version + 1)):
+            self._catch_up(before)
         draft = self._path(_COMMITS, f"draft-{uuid.uuid4().hex}")
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
         commit = {"properties": self.properties, "tables": tables}
@@ -282,6 +288,19 @@ class Store:
         self._files.rename(draft, self._commit_path(self.version + 1))
         self.version += 1
 
+    def _catch_up(self, before: Mapping[str, _Table]) -> None:
+        """Take over what others have committed meanwhile, unless they wrote the same tables."""
+        latest = Store(self.spark, self.root)
+        ours, theirs = (
+            {name for name in {*before, *after} if before.get(name) != after.get(name)}
+            for after in (self._tables, latest._tables)
+        )
+        if ours & theirs:
+            raise WriteConflict(f"another job has changed {', '.join(sorted(ours & theirs))}")
+        untouched = {name: table for name, table in latest._tables.items() if name not in ours}
+        self._tables = untouched | {name: self._tables[name] for name in ours if name in self}
+        self.version = latest.version
+
 
 def write_table(
     rows: DataFrame, root: str, name: str, partition_by: str | None = None

@@ -1,5 +1,6 @@
 """Archive every raw message once, by topic and day, before the broker's retention drops it."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.cdc.records import MESSAGE_KEY
-from skyledger.functions import literals
 from skyledger.sources.files import Files
 from skyledger.sources.tables import FEED_SCHEMA
 from skyledger.streaming import runner
 
 RECEIVED_DATE = "to_date(received_at) AS received_date"
+_SCHEMA = f"{FEED_SCHEMA}, received_date date"
 _LAYOUT = ("topic", "received_date")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive is plain Parquet, so the batch loader can rebuild a vault from it."""
-    return spark.read.schema(f"{FEED_SCHEMA}, received_date date").parquet(path)
+    return spark.read.schema(_SCHEMA).parquet(path)
 
 
 def start_archive(
@@ -30,23 +31,24 @@ def start_archive(
 
 def archive_batch(path: str, batch: DataFrame) -> None:
     """Append the messages that the archive lacks, which also completes an interrupted append."""
-    Files(batch.sparkSession, path).make_folder(path)
-    new = unseen(batch.selectExpr("*", RECEIVED_DATE), read_archive(batch.sparkSession, path))
+    spark = batch.sparkSession
+    deliveries = batch.selectExpr("*", RECEIVED_DATE)
+    days = ",".join(map(str, received_dates(deliveries)))
+    folders = Files(spark, path).glob(f"{path}/topic=*/received_date={{{days}}}")
+    reader = spark.read.schema(_SCHEMA).option("basePath", path)
+    new = unseen(deliveries, reader.parquet(*folders) if folders else None)
     new.hint("rebalance", *_LAYOUT).write.parquet(path, mode="append", partitionBy=_LAYOUT)
 
 
-def unseen(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """One delivery of each message that isn't in ``seen``.
+def received_dates(deliveries: DataFrame) -> list[date]:
+    """The only days that can hold earlier deliveries, as a message keeps its time of receipt."""
+    return [row.received_date for row in deliveries.select("received_date").distinct().collect()]
+
 
-    A message keeps its ``received_date`` when it is delivered again, so only those days of
-    ``seen`` are read, however far apart the deliveries are.
-    """
+def unseen(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """One delivery of each message that isn't in ``seen``."""
     messages = deliveries.dropDuplicates(list(MESSAGE_KEY))
-    if seen is None:
-        return messages
-    days = [row.received_date for row in deliveries.select("received_date").distinct().collect()]
-    same_days = seen.where(literals.is_among_dates("received_date", days))
-    return messages.join(same_days, list(MESSAGE_KEY), "left_anti")
+    return messages if seen is None else messages.join(seen, list(MESSAGE_KEY), "left_anti")
 
 
 def contents(archive: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import read_changes
 from skyledger.cdc.latest import keep_first
 from skyledger.cdc.records import MESSAGE_KEY, OPERATIONS, rows_of
+from skyledger.functions import literals
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import cached
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
-from skyledger.streaming.archive import RECEIVED_DATE, unseen
+from skyledger.streaming.archive import RECEIVED_DATE, received_dates, unseen
 from skyledger.streaming.totals import add_to_totals
 
 TOPIC_POSITIONS = "topic_positions"
@@ -59,7 +60,10 @@ def count_changes(store: Store, batch: DataFrame, model: Model = AIRLINE) -> Non
         *MESSAGE_KEY, RECEIVED_DATE, "source_table", hour, "operation"
     )
     with cached(deliveries), store.transaction():
-        counted = store[_COUNTED_MESSAGES] if _COUNTED_MESSAGES in store else None
+        counted = None
+        if _COUNTED_MESSAGES in store:
+            is_same_day = literals.is_among_dates("received_date", received_dates(deliveries))
+            counted = store[_COUNTED_MESSAGES].where(is_same_day)
         new = unseen(deliveries, counted).sortWithinPartitions("received_date")
         store.append(_COUNTED_MESSAGES, new)
         deltas = store.last_written(_COUNTED_MESSAGES).groupBy(*key).agg(*counts)

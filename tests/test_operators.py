@@ -13,7 +13,8 @@ from skyledger.operators.ordered import with_neighbours, with_preceding
 from skyledger.operators.ranking import exact_median, with_rank
 from tests.support import at, final_plan, frame, in_order, rows
 
-SIZES = {"hot": 400, "pair": 2, "lone": 1}
+SIZES = {"hot": 900, "pair": 2, "lone": 1}
+BURSTS = [*range(0, 200_000, 9000), 65_530, 10**6, 10**11]
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def random_versions(seed, sizes=SIZES):
     draw = random.Random(seed)
     versions = []
     for key, size in sizes.items():
-        times = sorted({draw.randrange(40) * 30_000 + draw.randrange(12) for _ in range(size)})
+        times = sorted({draw.choice(BURSTS) + draw.randrange(40) for _ in range(size)})
         for start, end in pairwise([*times, None]):
             if draw.random() < 0.9:
                 versions.append((key, at(start), at(end), draw.choice([None, 1, 1, 1, 1, 1, 1])))

@@ -8,7 +8,7 @@ import pytest
 from skyledger.sources import store as store_module
 from skyledger.sources.files import Files
 from skyledger.sources.scratch import Scratch, shared_folder
-from skyledger.sources.store import DELETED, Store, write_table
+from skyledger.sources.store import DELETED, Store, WriteConflict, write_table
 from tests.support import frame, rows
 
 SCHEMA = "id int, value int"
@@ -32,12 +32,16 @@ def test_a_failed_transaction_changes_no_table(spark, tmp_path):
         assert (view.names, rows(view["a"])) == (["a"], [(1, 1)])
 
 
-def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
+def test_a_writer_that_was_overtaken_can_only_commit_other_tables(spark, tmp_path):
+    write_table(frame(spark, [], SCHEMA), str(tmp_path), "other")
     slow = Store(spark, str(tmp_path))
     write_table(frame(spark, [(1, 1)], SCHEMA), str(tmp_path), "t")
-    with pytest.raises(FileExistsError), slow.transaction():
+    with pytest.raises(WriteConflict), slow.transaction():
         slow.replace("t", frame(spark, [], SCHEMA))
-    assert rows(Store(spark, str(tmp_path))["t"]) == [(1, 1)]
+    with slow.transaction():
+        slow.replace("other", frame(spark, [(2, 2)], SCHEMA))
+    store = Store(spark, str(tmp_path))
+    assert (rows(store["t"]), rows(store["other"])) == ([(1, 1)], [(2, 2)])
 
 
 @pytest.mark.parametrize("stored_rows", [5, 30_000])
