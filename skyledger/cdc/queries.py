@@ -9,7 +9,7 @@ from skyledger.cdc.route import store_change_tables
 from skyledger.inputs import changes_in, feed_in
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
-from skyledger.sources.tables import Export
+from skyledger.sources.tables import Export, write_feed
 
 
 def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def snapshot_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export as feed files of insert messages, and list them."""
     messages = snapshot.export_messages(Export(spark, data_dir), EXPORT_TIME)
     path = Scratch(spark).path("feed")
-    messages.write.parquet(path)
+    write_feed(messages, path)
     written = spark.read.schema(messages.schema).parquet(path)
     return written.select("source_table", "key_text", "operation", "ts_ms", "message")
 

@@ -90,7 +90,12 @@ class Store:
         table = self._table(name)
         narrow = narrow or (lambda rows: rows)
         rows = narrow(self._scan(name, table.rows).selectExpr(*table.types))
-        return _apply_edits(rows, narrow(self._edits(name)), table.key) if table.edits else rows
+        if not table.edits:
+            return rows
+        edits = narrow(self._edits(name))
+        untouched = rows.join(edits, table.key, "left_anti").selectExpr(*rows.columns)
+        latest = _latest(edits, table.key) if len(table.edits) > 1 else edits
+        return untouched.union(latest.where(f"NOT {DELETED}").selectExpr(*rows.columns))
 
     def matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """A table's rows with the keys of the given ones, which must be cheap to read again.
@@ -103,27 +108,31 @@ class Store:
     def stacked(
         self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
-        """Expressions over the rows of several tables, with one scan and one join for them all.
+        """Expressions over the rows of several tables, with one scan for them all.
 
         The expressions can use ``table_name``, and any column: it is null in the tables that lack
         it. ``key`` names those of the expressions that together identify a row.
         """
-
-        def scan(folders: list[str], *more: str) -> DataFrame:
-            reader = self.spark.read.schema(_ddl(types)).option("recursiveFileLookup", True)
-            in_layer = f"substring_index(_metadata.file_path, '/{_LAYER}=', -1)"
-            table_path = f"substring_index(_metadata.file_path, '/{_LAYER}=', 1)"
-            table_name = f"substring_index({table_path}, '/', -1) AS table_name"
-            rows = reader.parquet(*folders).selectExpr("*", table_name, f"{in_layer} AS {_LAYER}")
-            return rows.selectExpr(*columns, *more)
-
         tables = {name: self._table(name) for name in names}
         types = {DELETED: "boolean"}
-        for table in tables.values():
+        folders = []
+        for name, table in tables.items():
             types |= table.types
-        rows = scan([self._path(name, f) for name, table in tables.items() for f in table.rows])
-        edits = [self._path(name, f) for name, table in tables.items() for f in table.edits]
-        return _apply_edits(rows, scan(edits, DELETED, _LAYER), key) if edits else rows
+            folders += [self._path(name, folder) for folder in table.rows + table.edits]
+        table_path, layer = (
+            f"substring_index(_metadata.file_path, '/{_LAYER}=', {side})" for side in (1, -1)
+        )
+        rows = (
+            self.spark.read.schema(_ddl(types))
+            .parquet(*folders, recursiveFileLookup=True)
+            .selectExpr(
+                "*", f"substring_index({table_path}, '/', -1) AS table_name", f"{layer} AS {_LAYER}"
+            )
+        )
+        if not any(table.edits for table in tables.values()):
+            return rows.selectExpr(*columns)
+        latest = _latest(rows.selectExpr(*columns, DELETED, _LAYER), key)
+        return latest.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def publish(self, names: Iterable[str] | None = None) -> None:
         """Make tables queryable by name in SQL."""
@@ -233,7 +242,7 @@ class Store:
         if edit_bytes >= _REWRITE_SHARE * row_bytes:
             self.compact(name)
         else:
-            folded = _latest_edits(self._edits(name), table.key)
+            folded = _latest(self._edits(name), table.key)
             layer = self._write(name, folded, table.partition_by)
             self._tables[name] = replace(table, edits=[layer])
 
@@ -320,11 +329,5 @@ def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{column} {type_}" for column, type_ in types.items())
 
 
-def _latest_edits(edits: DataFrame, key: Sequence[str]) -> DataFrame:
-    return last_per_key(edits, key, [_LAYER]).drop(_LAYER)
-
-
-def _apply_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
-    untouched = rows.join(edits, list(key), "left_anti")
-    edited = _latest_edits(edits, key).where(f"NOT {DELETED}")
-    return untouched.selectExpr(*rows.columns).union(edited.selectExpr(*rows.columns))
+def _latest(layered: DataFrame, key: Sequence[str]) -> DataFrame:
+    return last_per_key(layered, key, [_LAYER]).drop(_LAYER)

@@ -1,5 +1,7 @@
 """Read the export, the uploads and the change feed, each with its declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
@@ -8,6 +10,7 @@ from skyledger.model import Model
 
 FEED_SCHEMA = "seq bigint, topic string, received_at timestamp, message_key string, message string"
 TOPIC_PREFIX = "postgres.public."
+_MESSAGES_PER_ROW_GROUP = 20_000
 
 # The table that holds the lines offered to each source table.
 UPLOAD_TABLES = {
@@ -30,6 +33,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return session.configure(spark).read.schema(FEED_SCHEMA).parquet(path)
 
 
+def write_feed(
+    messages: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error"
+) -> None:
+    """Write feed files. A task reads whole row groups and parsing is slow, so they are small."""
+    writer = messages.write.option("parquet.block.row.count.limit", _MESSAGES_PER_ROW_GROUP)
+    writer.parquet(path, mode, partitionBy=list(partition_by))
+
+
 class Export:
     """A folder with one Parquet table per entity; ``export["flights"]`` reads one of them."""
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.cdc.records import MESSAGE_KEY
 from skyledger.sources.files import Files
-from skyledger.sources.tables import FEED_SCHEMA
+from skyledger.sources.tables import FEED_SCHEMA, write_feed
 from skyledger.streaming import runner
 
 RECEIVED_DATE = "to_date(received_at) AS received_date"
@@ -37,7 +37,7 @@ def archive_batch(path: str, batch: DataFrame) -> None:
     folders = Files(spark, path).glob(f"{path}/topic=*/received_date={{{days}}}")
     reader = spark.read.schema(_SCHEMA).option("basePath", path)
     new = unseen(deliveries, reader.parquet(*folders) if folders else None)
-    new.hint("rebalance", *_LAYOUT).write.parquet(path, mode="append", partitionBy=_LAYOUT)
+    write_feed(new.hint("rebalance", *_LAYOUT), path, _LAYOUT, mode="append")
 
 
 def received_dates(deliveries: DataFrame) -> list[date]:

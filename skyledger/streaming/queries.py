@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.airline import AIRLINE
+from skyledger.cdc.decode import mentioning
 from skyledger.inputs import feed_in
 from skyledger.marts import pairs
 from skyledger.model import Model
@@ -28,10 +29,15 @@ def _streamed_vault(replay: Replay, model: Model) -> Vault:
     spark = replay.stream.sparkSession
     scratch = Scratch(spark)
     vault = Vault(spark, scratch.path("vault"), model)
-    replay.run(lambda feed: start_loader(feed, vault, scratch.path("progress")))
+    replay.run(lambda feed: start_loader(_subscribe(feed, model), vault, scratch.path("progress")))
     return vault
 
 
+def _subscribe(feed: DataFrame, model: Model) -> DataFrame:
+    """A loader of some tables leaves the other tables' messages, broken or not, to theirs."""
+    return feed if model == AIRLINE else mentioning(feed, model)
+
+
 def _streamed_store(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, Store, str], StreamingQuery]
 ) -> Store:
@@ -66,11 +72,13 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scratch = Scratch(spark)
     replay = Replay(feed_in(spark, data_dir), cuts=[STOP_TIME])
-    open_vault = partial(Vault, spark, scratch.path("vault"), AIRLINE.only("bookings"))
+    model = AIRLINE.only("bookings")
+    stream = _subscribe(replay.stream, model)
+    open_vault = partial(Vault, spark, scratch.path("vault"), model)
     for number, delivered in enumerate(replay.deliveries()):
-        start_loader(replay.stream, open_vault(), scratch.path("progress")).awaitTermination()
+        start_loader(stream, open_vault(), scratch.path("progress")).awaitTermination()
         if number == 0:
-            merge_feed(open_vault(), read_feed(spark, delivered))
+            merge_feed(open_vault(), _subscribe(read_feed(spark, delivered), model))
     amounts = open_vault()["sat_bookings_total_amount"]
     return amounts.withColumnRenamed("hub_bookings_hash_key", "hash_key")
 

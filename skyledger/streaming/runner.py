@@ -10,6 +10,7 @@ from skyledger.functions import literals
 from skyledger.sources.files import Files
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.streams import file_feed
+from skyledger.sources.tables import write_feed
 
 
 def start(
@@ -50,9 +51,9 @@ class Replay:
         bounds = [literals.epoch_millis(cut) for cut in cuts] or _even_cuts(feed, batches)
         stretch = " + ".join(["0", *(f"int(unix_millis(received_at) >= {b})" for b in bounds)])
         numbered = feed.selectExpr("*", f"lpad({stretch}, 6, '0') AS stretch")
-        numbered.write.parquet(self._waiting, partitionBy="stretch")
+        write_feed(numbered, self._waiting, ["stretch"])
         if not self._stretches():
-            feed.write.parquet(f"{self._waiting}/stretch=empty")
+            write_feed(feed, f"{self._waiting}/stretch=empty")
         self._files.make_folder(self._inbox)
         self.stream = file_feed(spark, self._inbox)
 

@@ -4,12 +4,14 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc.snapshot import export_messages
 from skyledger.marts import dashboards, flyers, pairs, queries, refresh
 from skyledger.plans.queries import dashboard_datasets
 from skyledger.plans.warehouse import daily_run
+from skyledger.sources.jdbc import jdbc_sink
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export, feed_path
 from skyledger.vault import load
@@ -130,11 +132,17 @@ def test_vault_and_marts_can_be_queried_together(spark, warehouse):
     ]
 
 
-def test_delivery_hands_over_every_table(warehouse):
-    vault_tables, marts = {}, {}
-    warehouse.deliver(vault_tables.__setitem__, marts.__setitem__)
-    assert sorted(vault_tables) == sorted(AIRLINE.table_names)
-    assert {name: mart.count() for name, mart in marts.items()} == {flyers.MART: 10, pairs.MART: 5}
+def test_delivery_replaces_every_table_in_its_schema(warehouse, monkeypatch):
+    sent = {}
+
+    def record(_writer, url, table, mode, properties):
+        sent[table] = (url, mode, properties["truncate"])
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    warehouse.deliver(jdbc_sink("jdbc:none", "vault"), jdbc_sink("jdbc:none", "marts"))
+    tables = [f"vault.{name}" for name in AIRLINE.table_names]
+    tables += ["marts.frequent_flyers", "marts.pair_traffic"]
+    assert sent == dict.fromkeys(tables, ("jdbc:none", "overwrite", "true"))
 
 
 def test_every_chart_adds_up_to_its_mart(spark, airline):

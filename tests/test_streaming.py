@@ -9,6 +9,7 @@ from skyledger.sources.streams import broker_options, file_feed, from_broker_rec
 from skyledger.sources.tables import FEED_SCHEMA, read_feed
 from skyledger.streaming import archive, board, monitors, totals
 from skyledger.streaming.loader import start_loader
+from skyledger.streaming.runner import Replay
 from skyledger.vault.stored import Vault
 from tests.support import at, delete, feed_rows, frame, put, rows, write_rows
 
@@ -175,3 +176,11 @@ def test_broker_records_become_feed_rows_with_a_seq_unique_in_their_topic(spark)
     options = broker_options("broker.invalid:9092", AIRLINE)
     assert options["startingOffsets"] == "earliest"
     assert options["subscribe"].split(",") == [f"postgres.public.{name}" for name in AIRLINE.names]
+
+
+def test_a_replay_delivers_every_row_in_stretches_from_either_end(spark):
+    recorded = frame(spark, feed_rows([None] * 30), FEED_SCHEMA)
+    replay = Replay(recorded, newest_first=True)
+    stretches = [rows(read_feed(spark, folder), "seq") for folder in replay.deliveries()]
+    assert len(stretches) == 3 and min(map(len, stretches)) >= 9
+    assert [row for stretch in reversed(stretches) for row in stretch] == rows(recorded, "seq")
