@@ -42,7 +42,7 @@ def kept_fields(model: Model, record: str = "record", is_checked: bool = True) -
         value = field(column, record)
         tables = (e.name for e in model if column.slot in (kept.slot for kept in e.kept_columns))
         is_kept = " OR ".join(f"source_table = '{table}'" for table in tables)
-        if column.spark_type == "string" and (column.lenient or not is_checked):
+        if (column.lenient or not is_checked) and column.spark_type in ("string", "double"):
             is_kept = f"({is_kept}) AND {json_values.fits(value, column)}"
         fields.append(f"IF({is_kept}, {value}, NULL) AS {column.slot}")
     return f"struct({', '.join(fields)})"

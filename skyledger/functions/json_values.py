@@ -84,7 +84,9 @@ def value(field: str, parsed_as: str, column: Column) -> str:
 
 
 def fits(typed: str, column: Column) -> str:
-    """True if a ``value`` is set, within its column's width, and valid if it has to be JSON."""
+    """True if a ``value`` is set and meets what its column demands beyond the Spark type."""
     if column.width:
         return f"length({typed}) <= {column.width}"
+    if column.kind == "double":
+        return f"abs({typed}) < double('inf')"
     return is_json(typed) if column.kind == "json" else f"{typed} IS NOT NULL"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import unnest
@@ -44,9 +44,11 @@ def current_segments(vault: Vault) -> DataFrame:
 
 def totals(segments: DataFrame, by: Sequence[str] = PASSENGER) -> DataFrame:
     """Each passenger's number of segments and exact spend."""
-    return segments.groupBy(*by).agg(
-        F.expr("count(*) AS flights_number"), F.expr("sum(amount) AS spend")
-    )
+    return segments.groupBy(*by).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.expr("count(*) AS flights_number"), F.expr("sum(amount) AS spend")]
 
 
 def airport_counts(segments: DataFrame) -> DataFrame:
@@ -65,11 +67,11 @@ def airport_ranks(segments: DataFrame) -> DataFrame:
     return airport_counts(segments).selectExpr("*", f"row_number() {window} AS airport_rank")
 
 
-def favourites(segments: DataFrame) -> DataFrame:
-    """Each passenger id's most used airport in each direction; ties take the smallest code."""
+def favourites(counts: DataFrame) -> DataFrame:
+    """Each id's top airport per direction in ``airport_counts``; ties take the smallest code."""
     best = "min(IF(direction = '{0}', struct(-segment_count, airport_code), NULL)).airport_code"
     picks = (F.expr(f"{best.format(side)} AS popular_{side}") for side in DIRECTIONS)
-    return airport_counts(segments).groupBy("passenger_id").agg(*picks)
+    return counts.groupBy("passenger_id").agg(*picks)
 
 
 def with_spend_rank(spends: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -90,12 +92,22 @@ def with_purchase_sum(spends: DataFrame) -> DataFrame:
 
 
 def frequent_flyers(segments: DataFrame) -> DataFrame:
-    """One row per passenger id and name. Favourites belong to the id, under any of its names."""
-    segments = materialize(
-        segments.select(*PASSENGER, "amount", "departure_airport", "arrival_airport")
+    """One row per passenger id and name. Favourites belong to the id, under any of its names.
+
+    The segments are read once: one aggregation totals them by name and by either airport.
+    """
+    details = ("passenger_name", "departure_airport", "arrival_airport")
+    sets = [("passenger_id", detail) for detail in details]
+    usage = materialize(segments.groupingSets(sets, "passenger_id", *details).agg(*_totals()))
+    spends = usage.where("passenger_name IS NOT NULL").drop(*details[1:])
+    counts = usage.where("passenger_name IS NULL").selectExpr(
+        "passenger_id",
+        "IF(arrival_airport IS NULL, 'departure', 'arrival') AS direction",
+        "coalesce(departure_airport, arrival_airport) AS airport_code",
+        "flights_number AS segment_count",
     )
-    ranked = with_purchase_sum(with_spend_rank(totals(segments)))
-    return lookup(ranked, favourites(segments), ["passenger_id"]).select(
+    ranked = with_purchase_sum(with_spend_rank(spends))
+    return lookup(ranked, favourites(counts), ["passenger_id"]).select(
         *PASSENGER,
         "flights_number",
         "purchase_sum",

@@ -43,7 +43,7 @@ def refresh_frequent_flyers(vault: Vault, mart_path: str, run_time: datetime) ->
 def refresh_pair_traffic(
     vault: Vault, mart_path: str, run_time: datetime, by_day: bool = False
 ) -> DataFrame:
-    """Replace the pair mart, and read it back. Stored ``by_day``, it can be restated later."""
+    """Replace the pair mart, and read it back. Stored ``by_day``, it is cheap to restate."""
     rows = stamped(pairs.pair_traffic(vault), run_time)
     if by_day:
         rows = rows.repartition("flight_date")

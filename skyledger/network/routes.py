@@ -10,7 +10,7 @@ from skyledger.marts.airports import ticket_counts
 from skyledger.marts.pairs import ROUTE, between
 from skyledger.operators.frames import stack
 from skyledger.operators.pagerank import pagerank
-from skyledger.operators.paths import cheapest_paths
+from skyledger.operators.paths import cheapest_paths, fewest_hops
 from skyledger.sources.scratch import materialize
 
 MIN_CONNECTION = timedelta(minutes=30)
@@ -20,14 +20,7 @@ _OPERATES = "status <> 'Cancelled' AND departure_airport <> arrival_airport"
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The least number of flights from each airport to every other that it can reach."""
-    routes = materialize(flights.where(_OPERATES).select(*ROUTE).distinct())
-
-    def extend(paths: DataFrame) -> DataFrame:
-        onward = paths.join(routes, F.expr("destination = departure_airport"))
-        return onward.selectExpr("origin", "arrival_airport AS destination", "cost + 1 AS cost")
-
-    paths = cheapest_paths(_stay(routes, "0"), extend)
-    return paths.where("origin <> destination").withColumnRenamed("cost", "legs")
+    return fewest_hops(flights.where(_OPERATES).select(*ROUTE)).withColumnRenamed("hops", "legs")
 
 
 def soonest_arrivals(
@@ -46,18 +39,14 @@ def soonest_arrivals(
             "origin", "arrival_airport AS destination", f"arrives + {connection} AS cost"
         )
 
-    paths = cheapest_paths(_stay(timetable, literals.timestamp(start)), extend)
+    origins = timetable.selectExpr("departure_airport AS origin").distinct()
+    ready = f"{literals.timestamp(start)} AS cost"
+    paths = cheapest_paths(origins.selectExpr("origin", "origin AS destination", ready), extend)
     return paths.where("origin <> destination").selectExpr(
         "origin", "destination", f"cost - {connection} AS earliest_arrival"
     )
 
 
-def _stay(routes: DataFrame, cost: str) -> DataFrame:
-    """The path of no flights at each airport that has departures."""
-    origins = routes.selectExpr("departure_airport AS origin").distinct()
-    return origins.selectExpr("origin", "origin AS destination", f"{cost} AS cost")
-
-
 def _timetable_by_day(flights: DataFrame, start: datetime) -> DataFrame:
     """What a traveller can take on each route and day: its departures, and the best of later days.
 

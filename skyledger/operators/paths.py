@@ -1,4 +1,4 @@
-"""Cheapest paths from many origins at once."""
+"""Shortest and cheapest paths from many origins at once."""
 
 from collections.abc import Callable
 
@@ -6,12 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import stack
+from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import Scratch
 
 _ENDS = ("origin", "destination")
 _HOPS_PER_WRITE = 3
 
 
+def fewest_hops(edges: DataFrame) -> DataFrame:
+    """The least ``hops`` from each ``origin`` to each other ``destination`` that it can reach.
+
+    Once all paths up to some length are known, the longest of them continued by any of them give
+    all paths up to twice that length. So the passes grow with the logarithm of the diameter.
+    """
+    scratch = Scratch(edges.sparkSession)
+    is_proper = "origin <> destination"
+    direct = edges.toDF(*_ENDS).where(is_proper).distinct()
+    known, reach = scratch.keep(direct.selectExpr("*", "1 AS hops")), 1
+    while not (longest := known.where(f"hops = {reach}")).isEmpty():
+        onward = known.selectExpr("origin AS via", "destination", f"hops + {reach} AS hops")
+        longer = lookup(longest.selectExpr("origin", "destination AS via"), onward, ["via"])
+        paths = stack([known, longer.drop("via").where(is_proper)])
+        known = scratch.keep(paths.groupBy(*_ENDS).agg(F.expr("min(hops) AS hops")))
+        reach *= 2
+    return known
+
+
 def cheapest_paths(starts: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The least ``cost`` from each ``origin`` to each ``destination`` that it can reach.
 

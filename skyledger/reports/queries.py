@@ -57,7 +57,7 @@ def passenger_airport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favourite_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's most used departure and arrival airport."""
-    return flyers.favourites(_sold(spark, data_dir))
+    return flyers.favourites(passenger_airport_counts(spark, data_dir))
 
 
 def passenger_airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:

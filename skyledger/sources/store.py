@@ -181,11 +181,14 @@ class Store:
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[object]
     ) -> None:
-        """Replace the partitions of the given values, also those for which there are no rows."""
+        """Replace the partitions of the given values, also those for which there are no rows.
+
+        A table that is stored in another way is rewritten in such partitions first.
+        """
         if name in self:
+            if self._tables[name].partition_by != partition_by or self._tables[name].edits:
+                self.replace(name, self[name].hint("rebalance", partition_by), partition_by)
             table = self._tables[name]
-            if table.partition_by != partition_by:
-                raise ValueError(f"{name} is not partitioned by {partition_by}")
             replaced = {f"{partition_by}={value}" for value in values}
             partitions = [p for folder in table.rows for p in self._partitions(name, folder)]
             kept = [p for p in partitions if unquote(p.partition("/")[2]) not in replaced]

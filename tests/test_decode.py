@@ -73,6 +73,7 @@ FAULTS = {
         *(put("tickets", 1, contact_data=value) for value in ("", "{} {}", "{'a': 1}", {})),
         put("seats", 1, seat_no="1A   "),
         put("airports", 1, coordinates_lat="1.5"),
+        put("airports", 1).replace("1.5", "1e999"),
         put("flights", 1, actual_arrival="unknown"),
     ],
 }

@@ -226,11 +226,12 @@ def test_the_legacy_pair_mart_does_not_match_directions_on_date(spark, shuttle):
     ]
 
 
-def test_a_restatement_rewrites_only_the_days_that_changed(spark, shuttle, tmp_path):
+@pytest.mark.parametrize("by_day", [True, False])
+def test_a_restatement_replaces_only_the_days_that_changed(spark, shuttle, tmp_path, by_day):
     model, marts = AIRLINE.only(*pairs.VAULT_TABLES), str(tmp_path / "marts")
     vault = load.load_export(spark, shuttle, str(tmp_path / "vault"), at(0), model)
     shown = ("day(flight_date)", "passengers_in", "passengers_out", "day(created_at)")
-    mart = refresh.refresh_pair_traffic(vault, marts, datetime(2025, 1, 5), by_day=True)
+    mart = refresh.refresh_pair_traffic(vault, marts, datetime(2025, 1, 5), by_day)
     assert rows(mart, *shown) == [(1, 1, 2, 5), (2, 0, 3, 5), (3, 4, 0, 5)]
 
     corrected = put("flights", 10, **flight(4, "B", "A", "2025-01-02T23:59:59Z"))

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from skyledger.models import queries
-from tests.support import assert_equals_sql, rows, sql_engine, write_export
+from skyledger.models.customers import suggest_destinations
+from tests.support import assert_equals_sql, frame, rows, sql_engine, write_export
 
 SALES = """ticket_flights JOIN flights USING (flight_id)
     JOIN tickets USING (ticket_no) JOIN bookings USING (book_ref)"""
@@ -121,6 +122,61 @@ def test_recommendations_beat_the_most_popular_airports(spark, folder, ask):
     assert np.mean(gains) > 0.05
 
 
+@pytest.fixture(scope="module")
+def two_classes(tmp_path_factory):
+    """Business costs 400 and boards, Economy costs 100 and doesn't. Flight 2 is the later one."""
+    sold = [
+        {"ticket_no": f"{flight}{fare[0]}{n}", "flight_id": flight, "fare_conditions": fare}
+        for flight in (1, 2)
+        for fare in ("Business", "Economy")
+        for n in range(60)
+    ]
+    odd = [{"ticket_no": "1 free", "flight_id": 1, "amount": 0}]
+    odd.append({"ticket_no": "2 new class", "flight_id": 2, "fare_conditions": "", "amount": -1})
+    business = [sale for sale in sold if sale["fare_conditions"] == "Business"]
+    return write_export(
+        tmp_path_factory.mktemp("two_classes"),
+        airports=[{"airport_code": "AAA"}, {"airport_code": "IDL"}],
+        flights=[
+            {"flight_id": 1, "scheduled_departure": EARLY, "status": "Arrived"},
+            {"flight_id": 2, "scheduled_departure": LATE, "status": "Arrived"},
+        ],
+        bookings=[{"book_ref": "1", "book_date": EARLY}, {"book_ref": "2", "book_date": LATE}],
+        tickets=[
+            {"ticket_no": number, "passenger_id": number, "book_ref": number[0]}
+            for number in (sale["ticket_no"] for sale in sold + odd)
+        ],
+        ticket_flights=[{**s, "amount": 400 if s in business else 100} for s in sold] + odd,
+        boarding_passes=[{key: s[key] for key in ("ticket_no", "flight_id")} for s in business],
+    )
+
+
+def test_planted_patterns_are_learned_and_an_unseen_class_falls_between(spark, two_classes):
+    risks = dict(rows(queries.no_show_model(spark, two_classes), "ticket_no", "probability"))
+    assert risks["2B0"] < 0.2 < risks["2 new class"] < 0.8 < risks["2E0"]
+    fares = dict(rows(queries.fare_model(spark, two_classes), "ticket_no", "predicted_amount"))
+    expected = {"2E0": 100, "2 new class": 200, "2B0": 400}
+    assert {ticket: fares[ticket] for ticket in expected} == pytest.approx(expected, rel=0.1)
+    busy = queries.airport_demand_forecast(spark, two_classes).where("forecast <> 0")
+    assert rows(busy) == [("AAA", LATE.date(), 60, 60)]
+
+
+def test_equal_passengers_share_a_cluster_and_unlike_ones_do_not(spark, two_classes):
+    found = queries.passenger_clusters(spark, two_classes)
+    kinds = set(rows(found, "greatest(spend, 0)", "cluster_id"))
+    assert len(kinds) == len({cluster for _, cluster in kinds}) == 3
+
+
+def test_suggestions_prefer_the_own_base_and_may_be_fewer_than_three(spark):
+    visited = {"ann": "AAB", "bob": "AA", "cat": "CD", "dan": "CCD", "eve": "CCD", "": "ABCCD"}
+    visits = [(passenger, airport) for passenger, own in visited.items() for airport in own]
+    found = suggest_destinations(frame(spark, visits, "passenger_id string, airport_code string"))
+    suggested = defaultdict(str)
+    for passenger, _, airport in rows(found):
+        suggested[passenger] += airport
+    assert suggested == {"ann": "CD", "bob": "BCD", "cat": "AB", "dan": "AB", "eve": "AB"}
+
+
 def test_the_outcome_of_a_scored_flight_does_not_move_its_risk(spark, tmp_path):
     def risks(name, outcome):
         history = [("AAA", EARLY), ("AAA", LATE), ("BBB", EARLY), ("BBB", None)]
