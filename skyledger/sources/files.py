@@ -26,6 +26,10 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [entry.getPath().toString() for entry in found]
 
+    def uri(self, path: str) -> str:
+        """The path with its file system's scheme and authority."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
@@ -40,10 +44,13 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new file. Fails if there is one already."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
