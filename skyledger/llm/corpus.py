@@ -6,7 +6,10 @@ and rows that share only an id are different documents. A null text is an empty
 id comes after all others.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import session
@@ -53,17 +56,23 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return with_findings(packed, keys, keys.count(), "left_anti").select("row.*")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as the query has ended."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 class Workspace(Scratch):
     """A scratch folder whose jobs give up their shuffle files once their table is written."""
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with releasing_shuffles(rows.sparkSession):
             return super().keep(rows, partition_by)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.llm import bpe, language, line_dedup, quality, secrets
+from skyledger.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    line_dedup,
+    maxent,
+    quality,
+    repeats,
+    secrets,
+)
 from skyledger.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -42,11 +52,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(read_table(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the items of ``benchmark`` that it quotes or paraphrases."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of both results."""
     return tokenized(read_table(spark, data_dir)).drop("token_ids")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if they share 90% of their word triples."""
+    return jaccard.similarity_groups(read_table(spark, data_dir), shingle_words=3, percent=90)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics and whether it is kept, calibrated on ``labels``."""
     judged = quality.judge_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
@@ -54,6 +75,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, by a model that has never seen a seventh of them."""
+    docs = read_table(spark, data_dir)
+    scores = maxent.score_texts(docs, maxent.train(docs.where(~held_out(7))))
+    return scores.select("doc_id", held_out(7), *scores.columns[1:])
+
+
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur twice anywhere."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir))
+    return cleaned.selectExpr("* EXCEPT (kept)", "sha2(kept, 256) AS kept_sha256")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``. A source owns each document as a repository."""
 
