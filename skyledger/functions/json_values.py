@@ -3,18 +3,30 @@
 Left to itself, Spark takes ``"12"`` for a number and ``12`` for a string, accepts single quotes,
 and ignores whatever follows the first value. Here values are read as VARIANT, which keeps their
 JSON type, and a text is parsed as the first item of an array: an end mark comes second only if
-the text was exactly one value.
+the text was exactly one value. The mark is drawn anew in every run, so no text can imitate it.
 """
 
+import secrets
+
 from skyledger.functions.keys import unpadded
 from skyledger.model import Column
 
-_END_MARK = "end_of_json_text"
+_END_MARK = f"end_{secrets.token_hex(8)}"
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unread')"""
-_ISO_8601 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+
+# An ISO 8601 time, in the extended or the basic format, to the hour or finer. Spark reads the
+# usual form as it is.
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_ANY_TIME = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
+_DATE = r"\A\d{4}-\d\d-\d\d\z"
+# The years 1 to 9999, in days since 1970.
+_EPOCH_DAYS = "BETWEEN -719162 AND 2932896"
 
 
 def _with_end_mark(text: str) -> str:
@@ -72,8 +84,11 @@ def value(field: str, parsed_as: str, column: Column) -> str:
         return unpadded(column, as_text(field))
     if column.spark_type == parsed_as:
         return field
+    if column.kind == "timestamp":
+        return _timestamp(f"try_cast({field} AS STRING)")
+    if column.kind == "date":
+        return _date(field)
     is_proper = {
-        "timestamp": f"try_cast({field} AS STRING) RLIKE r'{_ISO_8601}'",
         "decimal": f"{is_number} AND {converted} = try_cast({field} AS DECIMAL(38,18))",
         "double": is_number,
         "int": f"{json_type} = 'BIGINT'",
@@ -83,6 +98,24 @@ def value(field: str, parsed_as: str, column: Column) -> str:
     return f"IF({is_proper[column.kind]}, {converted}, NULL)"
 
 
+def _timestamp(text: str) -> str:
+    spelled = f"regexp_replace({text}, r'{_ANY_TIME}', '$1-$2-$3T$4:$5:$6.$70$8')"
+    completed = f"regexp_replace({spelled}, ':(?=[:.])', ':00')"
+    usual = f"""CASE
+        WHEN {text} RLIKE r'{_USUAL_TIME}' THEN {text}
+        WHEN {text} RLIKE r'{_ANY_TIME}' THEN {completed} END"""
+    return f"try_cast({usual} AS TIMESTAMP)"
+
+
+def _date(field: str) -> str:
+    """A date from ISO 8601 text, or from days since 1970, as capture tools send it."""
+    days = f"try_cast({field} AS INT)"
+    return f"""CASE
+        WHEN {as_text(field)} RLIKE r'{_DATE}' THEN try_cast({field} AS DATE)
+        WHEN schema_of_variant({field}) = 'BIGINT' AND {days} {_EPOCH_DAYS}
+            THEN date_from_unix_date({days}) END"""
+
+
 def fits(typed: str, column: Column) -> str:
     """True if a ``value`` is set and meets what its column demands beyond the Spark type."""
     if column.width:

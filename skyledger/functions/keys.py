@@ -12,8 +12,10 @@ _BY_NAME: Source = attrgetter("name")
 
 
 def padded(column: Column, value: str) -> str:
-    """The value as the source database holds it: ``char(n)`` filled up with spaces."""
-    return f"rpad({value}, {column.width}, ' ')" if column.kind == "char" else value
+    """The value as the source database holds it: ``char(n)`` filled up with spaces, never cut."""
+    if column.kind != "char":
+        return value
+    return f"rpad({value}, greatest({column.width}, length({value})), ' ')"
 
 
 def unpadded(column: Column, value: str) -> str:

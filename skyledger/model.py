@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _TYPE = re.compile(
     r"(char|varchar)\((?P<width>\d+)\)|decimal\(\d+,\d+\)"
-    r"|string|json|int|bigint|double|boolean|timestamp"
+    r"|string|json|int|bigint|double|boolean|date|timestamp"
 )
 _TEXT_KINDS = ("char", "varchar", "string", "json")
 

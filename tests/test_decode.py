@@ -1,6 +1,6 @@
 """Decoding and encoding of messages. The broken messages here are made up for the tests."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from skyledger.airline import AIRLINE, EXPORT_TIME
@@ -8,6 +8,7 @@ from skyledger.cdc.decode import dead_letters, decode, read_changes
 from skyledger.cdc.queries import snapshot_to_changes
 from skyledger.cdc.records import rows_of
 from skyledger.cdc.snapshot import export_changes, export_messages
+from skyledger.model import Model
 from skyledger.sources.tables import Export, read_feed
 from tests.support import at, delete, feed, image, md5, message, put, rows, write_export
 
@@ -41,6 +42,7 @@ FAULTS = {
         f"{GOOD} and more",
         f"{GOOD}]",
         f"{GOOD},{GOOD}",
+        GOOD + ',{"end_of_json_text":true}',
         GOOD.replace('"', "'"),
         GOOD.replace("null", "NaN"),
         GOOD.replace(": 10}", ": 010}"),
@@ -107,6 +109,31 @@ def test_the_images_decide_the_operation_and_the_row(spark):
     ]
 
 
+def test_every_iso_8601_form_of_a_time_gives_its_instant(spark):
+    valid = [
+        "2025-03-01T10:00Z",
+        "20250301T100000Z",
+        "2025-03-01T10:00:00,5Z",
+        "2025-03-01T10+02",
+        "20250301T1015-0330",
+        "2025-03-01T10:15:30,123456789+01:00",
+    ]
+    invalid = ["2025-03-01T", "2025-03-01T10:Z", "2025-03-01T25:00Z", "20250230T1000Z"]
+    messages = feed(spark, (put("bookings", 1, book_date=text) for text in valid + invalid))
+    changes = rows_of(read_changes(messages, AIRLINE), AIRLINE["bookings"])
+    assert rows(changes, "seq", "book_date") == list(enumerate(map(datetime.fromisoformat, valid)))
+
+
+def test_a_date_column_takes_iso_text_or_days_since_1970(spark):
+    model = Model.from_dict({"entities": [{"name": "t", "key": ["day"], "columns": {"day": "date"}}]})
+    sent = ["2024-02-29", 1, "2025-02-29", "2025", "2025-03-01T10:00Z", 1.5, 10**9, True]
+    changes = read_changes(feed(spark, (message("t", 1, after={"day": day}) for day in sent)), model)
+    assert rows(rows_of(changes, model["t"]), "day", "key_text") == [
+        (date(1970, 1, 2), "1970-01-02"),
+        (date(2024, 2, 29), "2024-02-29"),
+    ]
+
+
 def test_dead_letters_count_their_deliveries(spark):
     once = feed(spark, [GOOD, None, "{"])
     letters = dead_letters(decode(once.union(once), AIRLINE))
