@@ -9,6 +9,7 @@ from skyledger.functions import literals
 from skyledger.marts.airports import ticket_counts
 from skyledger.marts.pairs import ROUTE, between
 from skyledger.operators.frames import stack
+from skyledger.operators.ordered import over
 from skyledger.operators.pagerank import pagerank
 from skyledger.operators.paths import cheapest_paths, fewest_hops
 from skyledger.sources.scratch import materialize
@@ -31,7 +32,7 @@ def soonest_arrivals(
     A path's cost is the time from which its traveller can take the next flight.
     """
     connection = f"INTERVAL {min_connection // timedelta(microseconds=1)} MICROSECONDS"
-    timetable = materialize(_timetable_by_day(flights, start))
+    timetable = materialize(_timetable_by_day(flights, start, connection))
 
     def extend(paths: DataFrame) -> DataFrame:
         can_board = "destination = departure_airport AND to_date(cost) = day AND cost <= leaves"
@@ -47,10 +48,11 @@ def soonest_arrivals(
     )
 
 
-def _timetable_by_day(flights: DataFrame, start: datetime) -> DataFrame:
+def _timetable_by_day(flights: DataFrame, start: datetime, connection: str) -> DataFrame:
     """What a traveller can take on each route and day: its departures, and the best of later days.
 
     A path thus meets one day of the timetable, however long that is and however long the wait.
+    Later days are only offered on days on which someone can be at the airport.
     """
     usable = flights.where(
         f"{_OPERATES} AND scheduled_arrival > scheduled_departure "
@@ -61,24 +63,20 @@ def _timetable_by_day(flights: DataFrame, start: datetime) -> DataFrame:
         .agg(F.expr("min(scheduled_arrival) AS arrives"))
         .selectExpr("*", "to_date(leaves) AS day")
     )
-    backwards = f"OVER (PARTITION BY {', '.join(ROUTE)} ORDER BY day DESC)"
-    first_day = f"DATE '{literals.in_utc(start).date()}'"
-    waits = (
-        departures.groupBy(*ROUTE, "day")
-        .agg(F.expr("min(arrives) AS arrives"))
-        .selectExpr(
-            *ROUTE,
-            "day AS served",
-            f"coalesce(lead(day) {backwards}, {first_day}) AS served_before",
-            f"min(arrives) {backwards} AS arrives",
-        )
-        .where("served_before < served")
-        .selectExpr(
-            *ROUTE,
-            "timestamp(served) AS leaves",
-            "arrives",
-            "explode(sequence(served_before, date_sub(served, 1))) AS day",
-        )
+    landings = departures.selectExpr(
+        "arrival_airport AS departure_airport", f"to_date(arrives + {connection}) AS day"
+    )
+    outset = departures.selectExpr("departure_airport", f"to_date({literals.timestamp(start)})")
+    routes = departures.select(*ROUTE).distinct()
+    stays = routes.join(landings.union(outset).distinct(), "departure_airport")
+    days = departures.drop("leaves").unionByName(stays, allowMissingColumns=True)
+    days = days.groupBy(*ROUTE, "day").agg(
+        F.expr("min(arrives) AS arrives"), F.expr("bool_or(arrives IS NULL) AS is_stay")
+    )
+    later = over(ROUTE, ["day DESC"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    waits = days.withColumn("arrives", F.expr(f"min(arrives) {later}"))
+    waits = waits.where("is_stay AND arrives IS NOT NULL").selectExpr(
+        *ROUTE, "timestamp(date_add(day, 1)) AS leaves", "arrives", "day"
     )
     return stack([departures, waits])
 

@@ -1,7 +1,5 @@
 """Weighted PageRank, to a stated accuracy, by joins."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,49 +7,44 @@ from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import Scratch
 
-# Up to this many nodes, even a full transition matrix is small enough to be squared.
-MAX_NODES_TO_SQUARE = 300
+_STEPS_PER_WRITE = 8
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_nodes_to_square: int = MAX_NODES_TO_SQUARE,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The ``score`` of each ``node``, from edges of ``source``, ``target`` and ``weight`` > 0.
 
-    A node without edges spreads its score evenly, just as a random jump does. The scores are
-    therefore proportional to 1 + 1A + 1A² + ..., where A holds the damped transitions, and the
-    number of terms for a given accuracy is known beforehand. Each pass adds one term; on a small
-    graph it also squares A, which doubles the terms instead.
+    A step passes the damped scores along the edges, and gives every node an even share of the
+    rest, which includes all the score of nodes without edges. Any constant share leads to a
+    multiple of the same scores, so it is only measured at each write. Every step shrinks the error
+    by the damping at least, so the change between two writes bounds the summed error that is left.
     """
     scratch = Scratch(nodes.sparkSession)
     outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    steps = lookup(edges, outgoing, ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / total AS weight"
-    )
-    # The sum so far is one more row of the matrix, with a null source.
-    ones = nodes.selectExpr("IF(FALSE, node, NULL) AS source", "node AS target", "1D AS weight")
-    terms = math.ceil(math.log(tolerance * (1 - damping), damping))
-    if nodes.count() <= max_nodes_to_square:
-        state = scratch.keep(stack([ones, steps]))
-        for _ in range(math.ceil(math.log2(terms))):
-            power, total = state.where("source IS NOT NULL"), state.where("source IS NULL")
-            state = scratch.keep(_multiply_add(state, power, total))
-    else:
-        state, steps = ones, scratch.keep(steps)
-        for _ in range(terms):
-            state = scratch.keep(_multiply_add(state, steps, ones))
-    sums = state.where("source IS NULL")
-    overall = sums.selectExpr("sum(weight)").scalar()
-    return sums.select(F.col("target").alias("node"), (F.col("weight") / overall).alias("score"))
-
-
-def _multiply_add(left: DataFrame, right: DataFrame, addend: DataFrame) -> DataFrame:
-    onward = right.selectExpr("source AS target", "target AS next", "weight AS share")
-    product = lookup(left, onward, ["target"]).selectExpr(
-        "source", "next AS target", "weight * share AS weight"
+    arcs = scratch.keep(
+        lookup(edges, outgoing, ["source"]).selectExpr(
+            "source AS node", "target", f"{damping}D * weight / total AS share"
+        )
     )
-    return stack([product, addend]).groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
+    senders = outgoing.selectExpr("source AS node", f"{damping}D AS passed")
+    state = nodes.join(senders, "node", "left").fillna({"passed": 0})
+    state = scratch.keep(state.selectExpr("*", "1D AS score", "0D AS before"))
+    shrinkage = damping**_STEPS_PER_WRITE
+    measures = ("sum(score)", "sum(abs(score - before))", "avg(score * (1 - passed))")
+    while True:
+        total, change, rest = state.selectExpr(*measures).first()
+        if not total or change * shrinkage / (1 - shrinkage) <= tolerance * total:
+            return state.select("node", (F.col("score") / total).alias("score"))
+        state = scratch.keep(_advance(state, arcs, rest))
+
+
+def _advance(state: DataFrame, arcs: DataFrame, rest: float) -> DataFrame:
+    even = state.selectExpr("node", "passed", f"{rest}D AS score", "score AS before")
+    for _ in range(_STEPS_PER_WRITE):
+        flows = lookup(arcs, state, ["node"]).selectExpr(
+            "target AS node", "0D AS passed", "score * share AS score", "0D AS before"
+        )
+        sums = (F.sum(column).alias(column) for column in ("passed", "score", "before"))
+        state = stack([flows, even]).groupBy("node").agg(*sums)
+    return state

@@ -102,6 +102,17 @@ def test_a_connection_needs_half_an_hour_and_may_wait_for_days(spark):
     assert minutes == {"AB": 60, "AC": 3100, "AD": 120, "BC": 100, "BD": 120}
 
 
+def test_a_flight_in_the_year_9999_adds_only_a_few_rows_to_the_timetable(spark, monkeypatch):
+    far = 253_400_000_000
+    names = ("departure_airport", "arrival_airport", "scheduled_departure", "scheduled_arrival")
+    legs = [("A", "B", at(0), at(60)), ("B", "C", at(far), at(far + 60))]
+    timetables = []
+    monkeypatch.setattr(routes, "materialize", lambda rows: timetables.append(rows) or rows)
+    found = routes.soonest_arrivals(table(spark, "flights", [dict(zip(names, x)) for x in legs]), at(0))
+    assert rows(found) == [("A", "B", at(60)), ("A", "C", at(far + 60)), ("B", "C", at(far + 60))]
+    assert timetables[0].count() == 3
+
+
 def test_airport_pagerank_solves_its_equation(spark, tmp_path):
     island = [("D", "E", 1), ("E", "D", 5)]
     counted = [("A", "B", 3), ("A", "B", 1), ("A", "C", 1), ("B", "A", 2), *island]
@@ -123,13 +134,12 @@ def test_airport_pagerank_solves_its_equation(spark, tmp_path):
     assert dict(rows(queries.airport_pagerank(spark, folder))) == pytest.approx(expected, abs=1e-11)
 
 
-def test_pagerank_of_a_graph_too_large_to_square(spark):
+def test_pagerank_meets_a_chosen_damping_and_tolerance(spark):
     edges = [(1, 2, 1), (2, 1, 3), (2, 3, 1)]
     scores = pagerank(
         spark.range(4).toDF("node"),
         frame(spark, edges, "source bigint, target bigint, weight int"),
         damping=0.2,
         tolerance=1e-4,
-        max_nodes_to_square=3,
     )
     assert dict(rows(scores)) == pytest.approx(solve_pagerank([0, 1, 2, 3], edges, 0.2), abs=1e-4)
