@@ -20,9 +20,6 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import first_per_key, with_neighbours, with_preceding
 from skyledger.sources.scratch import materialize
 
-# A key's messages are put in order ten minutes at a time.
-_SLICE_MS = 600_000
-
 
 def schema_drift(feed: DataFrame, model: Model) -> DataFrame:
     """Fields that rows carry without being a column, and columns that rows lack."""
@@ -68,7 +65,7 @@ def chain_breaks(feed: DataFrame, model: Model) -> DataFrame:
         first_per_key(changes, ["digest"], CHANGE_ORDER),
         ENTITY_KEY,
         CHANGE_ORDER,
-        slice_by=f"ts_ms DIV {_SLICE_MS}",
+        slice_by=None,
         previous={"actual": "IF(operation = 'delete', NULL, record)"},
     )
     problem = """CASE
@@ -87,8 +84,7 @@ def late_changes(changes: DataFrame) -> DataFrame:
     arrivals = messages.groupBy(*arrival).agg(
         F.expr("min(ts_ms) AS oldest"), F.expr("max(ts_ms) AS newest")
     )
-    slice_by = f"unix_millis(received_at) DIV {_SLICE_MS}"
-    running = with_preceding(arrivals, key, ["received_at"], slice_by, "max", "newest")
+    running = with_preceding(arrivals, key, ["received_at"], None, "max", "newest")
     late = lookup(messages, running.where("preceding > oldest"), arrival).where("preceding > ts_ms")
     return late.selectExpr(
         *MESSAGE_KEY, "source_table", "key_text", "received_at", "preceding - ts_ms AS behind_ms"

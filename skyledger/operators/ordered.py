@@ -4,11 +4,17 @@ A plain window sends a whole key to one task. Here the caller names ``slice_by``
 that is constant along stretches of the order, such as the day of a time. Each stretch is handled
 by itself, and only one or two rows of each meet to pass values from stretch to stretch. The input
 is read once, and no join is needed.
+
+Where no expression bounds the rows of a stretch, ``slice_by`` is None. The rows are then sorted
+into ranges of about equal row count, at the price of one more shuffle.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.sources.scratch import materialize
 
 _COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
 
@@ -33,7 +39,7 @@ def with_neighbours(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    slice_by: str,
+    slice_by: str | None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -41,6 +47,9 @@ def with_neighbours(
 
     ``order`` must have no ties within a key.
     """
+    if slice_by is None:
+        ranged = _in_ranges(rows, [*key, *order])
+        return with_neighbours(ranged, key, order, "_range", previous, following).drop("_range")
     sides = {"lag": previous or {}, "lead": following or {}}
     values = {
         side: f"struct({', '.join(f'{value} AS {name}' for name, value in columns.items()) or 1})"
@@ -66,7 +75,7 @@ def with_preceding(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    slice_by: str,
+    slice_by: str | None,
     aggregate: str,
     value: str,
 ) -> DataFrame:
@@ -75,6 +84,9 @@ def with_preceding(
     The new columns are ``preceding`` and ``overall``. Before the first row, a sum is 0 and a
     maximum null. ``order`` must have no ties within a key.
     """
+    if slice_by is None:
+        ranged = _in_ranges(rows, [*key, *order])
+        return with_preceding(ranged, key, order, "_range", aggregate, value).drop("_range")
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     slices = [*key, "_slice"]
@@ -99,3 +111,9 @@ def with_preceding(
         f"{preceding} AS preceding",
         f"first(_overall) {over(slices, order, whole)} AS overall",
     )
+
+
+def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number even ranges of ascending columns. Spark reads the rows twice to find their bounds."""
+    ranged = materialize(rows).repartitionByRange(*columns)
+    return ranged.withColumn("_range", F.spark_partition_id())

@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import temporal
+from skyledger.operators import ordered, temporal
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import with_neighbours, with_preceding
 from skyledger.operators.ranking import exact_median, with_rank
@@ -135,3 +135,16 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
     facts = tight.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
     sizes = facts.groupBy("key").agg(F.count("*"))
     assert "skew=true" in final_plan(lookup(facts, sizes, ["key"]))
+
+
+def test_a_burst_of_one_key_is_cut_into_slices_by_its_rows(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = own.range(8000).selectExpr("'hot' AS key", "0 AS time", "id")
+    sizes = rows(ordered._in_ranges(burst, ["key", "time", "id"]).groupBy("_range").count())
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 2000
+    chained = with_neighbours(burst, ["key"], ["time", "id"], None, {"before": "id"}, {"after": "id"})
+    ids = [None, *range(8000), None]
+    assert rows(chained, "id", "before", "after") == list(zip(ids[1:], ids, ids[2:]))
+    summed = with_preceding(burst, ["key"], ["time", "id"], None, "sum", "id")
+    assert rows(summed, "id", "preceding") == [(n, n * (n - 1) // 2) for n in range(8000)]
