@@ -11,6 +11,9 @@ RUN_TIME = datetime(2025, 5, 1, tzinfo=UTC)
 # The passenger_id on tickets whose traveller was never identified.
 PLACEHOLDER_PASSENGER = "UNKNOWN"
 
+# The columns of a ticket that say who travels.
+PERSONAL_COLUMNS = ("passenger_id", "passenger_name", "contact_data")
+
 _AIRPORTS = {
     "name": "airports",
     "hub": "hub_airports_data",

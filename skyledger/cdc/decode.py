@@ -1,8 +1,5 @@
 """Turn raw feed messages into typed changes, and say what is wrong with the others."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +7,13 @@ from skyledger.cdc.records import MESSAGE_KEY, as_changes, by_entity, field
 from skyledger.functions import json_values, literals
 from skyledger.model import Column, Entity, Model
 from skyledger.operators.frames import select_once, spread
-from skyledger.sources.scratch import cached
 from skyledger.sources.tables import TOPIC_PREFIX
 
 QUARANTINE = "quarantine"
 
-# Faults of messages that were meant for the loader. The other faults mark ordinary traffic that
-# carries no change: tombstones, heartbeats and tables outside the model.
-REPAIRABLE_FAULTS = ("malformed", "bad_time", "bad_row")
+# Faults of messages that may have been meant for the loader. The other faults mark ordinary traffic
+# that carries no change: tombstones, heartbeats and tables outside the model.
+REPAIRABLE_FAULTS = ("malformed", "no_payload", "bad_time", "bad_row")
 
 # Stands in for a message's text wherever texts are compared, so that they needn't be shuffled.
 DIGEST = "unhex(sha2(message, 256))"
@@ -56,9 +52,13 @@ def decode(feed: DataFrame, model: Model, with_old_image: bool = False) -> DataF
     Adds ``fault`` (null for a change), ``source_table``, ``operation``, ``ts_ms``, the typed
     ``record`` and, on request, the untyped ``old_image``.
     """
-    extra = ["old_image"] if with_old_image else []
+    return judge(read_payloads(feed, model), model, *(["old_image"] if with_old_image else []))
+
+
+def read_payloads(feed: DataFrame, model: Model) -> DataFrame:
+    """The parts of each message's payload, with its row as the untyped ``image``."""
     parse = json_values.parse_object("message", message_schema(model))
-    payloads = (
+    return (
         spread(feed)
         .selectExpr(*_DELIVERY, f"{parse} AS parsed")
         .selectExpr(
@@ -69,9 +69,13 @@ def decode(feed: DataFrame, model: Model, with_old_image: bool = False) -> DataF
             f"{_OPERATION} AS operation",
             f"{_PAYLOAD}.ts_ms AS ts_ms",
             f"coalesce({_AFTER}, {_BEFORE}) AS image",
-            *(f"{_BEFORE} AS {name}" for name in extra),
+            f"{_BEFORE} AS old_image",
         )
     )
+
+
+def judge(payloads: DataFrame, model: Model, *extra: str) -> DataFrame:
+    """Give payloads their typed ``record`` and their ``fault``."""
     fault = f"""CASE
         WHEN message IS NULL THEN 'tombstone'
         WHEN NOT is_object THEN 'malformed'
@@ -136,19 +140,20 @@ def changes_of(decoded: DataFrame, model: Model, precision: str = "second") -> D
     return as_changes(decoded.where("fault IS NULL"), model, precision)
 
 
-@contextmanager
-def split_feed(
-    feed: DataFrame, model: Model, precision: str = "second"
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Parse the feed once, and lend out its changes and its messages that need repair."""
+def stage_feed(feed: DataFrame, model: Model, precision: str = "second") -> DataFrame:
+    """The feed's changes and its messages that need repair, to be kept and then ``split``."""
     wanted = f"fault IS NULL OR fault IN ({literals.texts(REPAIRABLE_FAULTS)})"
     evidence = ("fault", "IF(fault IS NULL, NULL, message) AS message")
-    with cached(as_changes(decode(feed, model).where(wanted), model, precision, *evidence)) as rows:
-        rejected = rows.where("fault IS NOT NULL")
-        yield (
-            rows.where("fault IS NULL").drop("fault", "message"),
-            rejected.select(*MESSAGE_KEY, "received_at", "fault", "message").distinct(),
-        )
+    return as_changes(decode(feed, model).where(wanted), model, precision, *evidence)
+
+
+def split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes of a staged feed, and its rows for the quarantine."""
+    rejected = staged.where("fault IS NOT NULL")
+    return (
+        staged.where("fault IS NULL").drop("fault", "message"),
+        rejected.select(*MESSAGE_KEY, "received_at", "fault", "message").distinct(),
+    )
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.cdc.decode import QUARANTINE, split_feed
+from skyledger.cdc.decode import QUARANTINE, split, stage_feed
 from skyledger.cdc.latest import LATEST_CHANGES, advance
 from skyledger.cdc.records import MESSAGE_KEY, rows_of
 from skyledger.functions import literals
 from skyledger.model import Entity, Model
 from skyledger.session import concurrently
+from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import DELETED, Store
 from skyledger.sources.tables import Export
 
@@ -22,7 +23,8 @@ def create_replica(export: Export, replica_path: str) -> Store:
     def copy(name: str) -> None:
         replica.replace(name, export[name].selectExpr("*", "CAST(NULL AS TIMESTAMP) AS changed_at"))
 
-    with replica.transaction(from_scratch=True):
+    with replica.transaction():
+        replica.drop(replica.names)
         concurrently(export.spark, [partial(copy, name) for name in export.model.names])
     return replica
 
@@ -36,7 +38,8 @@ def apply_feed(replica: Store, feed: DataFrame, model: Model, export_time: datet
         )
         replica.upsert(entity.name, edits, entity.key)
 
-    with split_feed(feed, model) as (changes, rejected), replica.transaction():
+    with Scratch(replica.spark) as scratch, replica.refresh().transaction():
+        changes, rejected = split(scratch.keep(stage_feed(feed, model)))
         advance(replica, changes.where(f"ts_ms > {literals.epoch_millis(export_time)}"))
         newer = replica.last_written_partitions(LATEST_CHANGES)
         jobs = [partial(apply, deciding, model[name]) for name, deciding in newer.items()]

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.cdc.records import as_changes
-from skyledger.functions import keys, literals
+from skyledger.cdc.records import as_changes, by_entity, field
+from skyledger.functions import json_values, keys, literals
 from skyledger.model import Entity, Model
 from skyledger.operators.frames import stack
 from skyledger.sources.tables import TOPIC_PREFIX, Export
@@ -28,6 +29,19 @@ def export_changes(export: Export, time: datetime, precision: str = "second") ->
     return as_changes(inserts, export.model, precision)
 
 
+def unloadable_keys(inserts: DataFrame, model: Model) -> DataFrame:
+    """The keys of ``export_changes`` that identify no single row, each with its ``problem``."""
+    fits = by_entity(
+        model, lambda entity: " AND ".join(json_values.fits(field(c), c) for c in entity.key_columns)
+    )
+    problem = f"""CASE
+        WHEN key_text IS NULL THEN 'null_key'
+        WHEN NOT bool_and({fits}) THEN 'key_too_long'
+        WHEN count(*) > 1 THEN 'repeated_key' END AS problem"""
+    by_key = inserts.groupBy("source_table", "key_text")
+    return by_key.agg(F.expr(problem), F.expr("count(*) AS row_count")).where("problem IS NOT NULL")
+
+
 def export_messages(export: Export, time: datetime) -> DataFrame:
     """Every exported row as a feed row, beside its table, key text, operation and time."""
     return stack(
@@ -57,7 +71,7 @@ def _insert_header(entity: Entity, time: datetime) -> list[str]:
 
 
 def _record(model: Model, entity: Entity) -> str:
-    own = {column.slot: column.name for column in entity.kept_columns}
+    own = {column.slot: keys.unpadded(column, column.name) for column in entity.kept_columns}
     fields = (f"{own.get(c.slot, 'NULL')}::{c.spark_type} AS {c.slot}" for c in model.kept_columns)
     return f"struct({', '.join(fields)})"
 

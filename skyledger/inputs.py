@@ -27,7 +27,8 @@ def versions_in(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 def vault_in(spark: SparkSession, data_dir: str, *names: str) -> Vault:
     """Load the named entities or vault tables from the feed into a new vault."""
     vault = Vault(spark, Scratch(spark).path("vault"), AIRLINE.only(*names))
-    load.rebuild(vault, changes_in(spark, data_dir, vault.model))
+    with Scratch(spark) as scratch:
+        load.rebuild(vault, scratch.keep(changes_in(spark, data_dir, vault.model)))
     return vault
 
 

@@ -1,12 +1,14 @@
 """Many-to-one joins that tolerate a hot key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # At under 100 bytes for a key and a few flags, this many rows are safe to broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+_BLOOM_WORDS = MAX_BROADCAST_KEYS
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +47,35 @@ def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
+@dataclass(frozen=True)
+class Keys:
+    """Values of some columns, cheap to read again, and a counted upper bound on their rows."""
+
+    values: DataFrame
+    at_most: int
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that match a key. Hardly any others are shuffled."""
+        if self.at_most > MAX_BROADCAST_KEYS:
+            rows, _ = self.sift(rows)
+        keys = broadcast_if_few(self.values, self.at_most)
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match a key and those that can't, by a Bloom filter of a fixed size.
+
+        With ten times ``MAX_BROADCAST_KEYS`` keys it lets about one stranger in sixteen pass. With
+        a hundred times as many it no longer helps.
+        """
+        hashed = f"xxhash64({', '.join(self.values.columns)})"
+        word = f"pmod(shiftright({hashed}, 18), {_BLOOM_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+        words = self.values.groupBy(F.expr(f"{word} AS _word"))
+        words = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS _bits")))
+        may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+        return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
+
+
 def with_match(rows: DataFrame, columns: Sequence[str], known: DataFrame, flag: str) -> DataFrame:
     """Add a flag that says whether the columns equal one of the distinct rows of ``known``."""
     matches = known.toDF(*columns).selectExpr("*", "TRUE AS _matched")

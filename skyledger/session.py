@@ -17,17 +17,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-# Only for sessions that the library starts itself.
-_OWN_SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
     # Unlike the default type, this one has statistics that let filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# For any session that hasn't made a choice of its own.
+DEFAULT_SETTINGS = {
     # Streaming state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+}
+
+# Only for sessions that the library starts itself.
+_OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     # A vault load generates hundreds of classes, and every later batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -45,9 +49,11 @@ def start(app_name: str = "skyledger", settings: dict[str, str] | None = None) -
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every reader of the library calls this."""
+    """Apply the settings that results and plans depend on. Every reader calls this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -68,7 +68,11 @@ class Files:
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
 
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder that the caller has itself created in this run, under a fresh name."""
+        self._system.delete(self._path(path), True)
+
     def remove_temporary_folder(self, path: str) -> None:
         """Remove a folder of ``make_temporary_folder`` early. Any other path is left alone."""
         if self._system.cancelDeleteOnExit(self._path(path)):
-            self._system.delete(self._path(path), True)
+            self.remove_own_folder(path)

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.sources.files import Files
 
@@ -53,6 +54,12 @@ class Scratch:
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``keep``, and the number of rows, which is taken as they are written."""
+        tally = Observation()
+        kept = self.keep(rows.observe(tally, F.count("*").alias("rows")))
+        return kept, tally.get["rows"]
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once that a plan is going to read several times."""

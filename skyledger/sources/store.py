@@ -5,7 +5,8 @@ to a new folder, ``<root>/<table>/_layer=<id>``, and only counts once a small JS
 ``<root>/_commits`` lists it. A failed job leaves the last commit in force, a reader keeps the
 state that it opened, and an upsert writes the rows that it changes instead of the whole table.
 
-A table has one writer at a time. Nothing is overwritten or deleted: see ``Store.unused_folders``.
+A table has one writer at a time. Nothing is overwritten, and no earlier run's files are deleted:
+see ``Store.unused_folders``.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
 from skyledger.functions import literals
-from skyledger.operators.joins import broadcast_if_few
+from skyledger.operators.joins import Keys
 from skyledger.operators.ordered import last_per_key
 from skyledger.sources.files import Files
 
@@ -38,6 +41,10 @@ _MIN_TASK_BYTES = 4 * 2**20
 MAX_EDIT_LAYERS = 16
 _REWRITE_SHARE = 0.25
 
+# Readers may still be working on the state of this many of the latest commits.
+RECENT_COMMITS = 10
+_REMEMBERED_WRITES = 10_000
+
 
 class WriteConflict(RuntimeError):
     """A table was changed by another job during the transaction, which has to be run again."""
@@ -57,9 +64,13 @@ class _Table:
     def last_layer(self) -> str:
         return (self.edits or self.rows)[-1]
 
+    @property
+    def layers(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in (*self.rows, *self.edits)}
+
 
 class Store:
-    """The tables under ``root``, as of the last commit before it was opened or of its own."""
+    """The tables under ``root``, as of its opening, its last ``refresh`` or its own commit."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.configure(spark)
@@ -69,11 +80,16 @@ class Store:
         self._writing = False
         self._writes = count()
         self.properties: dict[str, str] = {}
-        self.version = self._last_version()
-        if self.version:
-            commit = json.loads(self._files.read_text(self._commit_path(self.version)))
-            self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
-            self.properties = commit["properties"]
+        self._own_layers: deque[str] = deque(maxlen=_REMEMBERED_WRITES)
+        self.version = 0
+        self.refresh()
+
+    def refresh(self) -> Self:
+        """Move on to the last commit. A long-lived writer does this before each piece of work."""
+        if (version := self._last_version()) > self.version:
+            self._tables, self.properties = self._read_commit(version)
+            self.version = version
+        return self
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -85,25 +101,33 @@ class Store:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """A table's rows. ``narrow`` may pick some by their key before any edits are applied."""
+    def read(self, name: str, among: Keys | None = None) -> DataFrame:
+        """A table's rows, or those ``among`` some values, which are picked before any shuffle."""
         table = self._table(name)
-        narrow = narrow or (lambda rows: rows)
+        narrow = among.narrow if among else lambda rows: rows
         rows = narrow(self._scan(name, table.rows).selectExpr(*table.types))
         if not table.edits:
             return rows
-        edits = narrow(self._edits(name))
+        # An edit can move a row out of the values, unless they are part of its key.
+        by_key = among and set(among.values.columns) <= set(table.key)
+        edits = narrow(self._edits(name)) if by_key else self._edits(name)
         untouched = rows.join(edits, table.key, "left_anti").selectExpr(*rows.columns)
         latest = _latest(edits, table.key) if len(table.edits) > 1 else edits
-        return untouched.union(latest.where(f"NOT {DELETED}").selectExpr(*rows.columns))
+        latest = latest.where(f"NOT {DELETED}").selectExpr(*rows.columns)
+        return untouched.union(latest if by_key else narrow(latest))
+
+    def read_partitions(self, name: str, values: Iterable[object]) -> DataFrame:
+        """Some partitions of a table without edits. No other partition's files are listed."""
+        wanted = set(map(str, values))
+        folders = [folder for folder in self._all_partitions(name) if _value(folder) in wanted]
+        return self._scan(name, folders).drop(_LAYER)
 
     def matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """A table's rows with the keys of the given ones, which must be cheap to read again.
 
-        Unless there are very many keys, the table is scanned but not shuffled.
+        The table is scanned, but hardly any other rows are shuffled.
         """
-        keys = broadcast_if_few(rows.select(*on).distinct(), rows.count())
-        return self.read(name, lambda stored: stored.join(keys, list(on), "left_semi"))
+        return self.read(name, Keys(rows.select(*on).distinct(), rows.count()))
 
     def stacked(
         self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]
@@ -115,45 +139,63 @@ class Store:
         """
         tables = {name: self._table(name) for name in names}
         types = {DELETED: "boolean"}
-        folders = []
-        for name, table in tables.items():
+        for table in tables.values():
             types |= table.types
-            folders += [self._path(name, folder) for folder in table.rows + table.edits]
         table_path, layer = (
             f"substring_index(_metadata.file_path, '/{_LAYER}=', {side})" for side in (1, -1)
         )
-        rows = (
-            self.spark.read.schema(_ddl(types))
-            .parquet(*folders, recursiveFileLookup=True)
-            .selectExpr(
-                "*", f"substring_index({table_path}, '/', -1) AS table_name", f"{layer} AS {_LAYER}"
-            )
-        )
-        if not any(table.edits for table in tables.values()):
-            return rows.selectExpr(*columns)
-        latest = _latest(rows.selectExpr(*columns, DELETED, _LAYER), key)
-        return latest.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        origin = (f"substring_index({table_path}, '/', -1) AS table_name", f"{layer} AS {_LAYER}")
+
+        def scan(paths: Iterable[str], *more: str) -> DataFrame:
+            files = self.spark.read.schema(_ddl(types)).parquet(*paths, recursiveFileLookup=True)
+            return files.selectExpr("*", *origin).selectExpr(*columns, *more)
+
+        rows = scan(self._path(name, f) for name, table in tables.items() for f in table.rows)
+        edited = [self._path(name, f) for name, table in tables.items() for f in table.edits]
+        if not edited:
+            return rows
+        edits = scan(edited, DELETED, _LAYER)
+        untouched = rows.join(edits, list(key), "left_anti").select(*rows.columns)
+        return untouched.union(_latest(edits, key).where(f"NOT {DELETED}").drop(DELETED))
 
     def publish(self, names: Iterable[str] | None = None) -> None:
         """Make tables queryable by name in SQL."""
         for name in self.names if names is None else names:
             self[name].createOrReplaceTempView(name)
 
-    def unused_folders(self) -> list[str]:
-        """Layers that were superseded or never committed, for a retention job to remove."""
+    def unused_folders(self, recent_commits: int = RECENT_COMMITS) -> list[str]:
+        """Layers that a retention job may remove, judged by the commits as they are now.
+
+        None is named by one of the recent commits, and each was begun before a layer of its table
+        that was committed. So its writer, if still at work, can only end in a ``WriteConflict``.
+        """
+        last = self._last_version()
+        recent = [self._read_commit(v)[0] for v in range(last, max(last - recent_commits, 0), -1)]
         unused = []
-        for name in set(self._files.names(self.root)) - {_COMMITS}:
-            table = self._tables.get(name, _Table({}))
-            used = {folder.partition("/")[0] for folder in (*table.rows, *table.edits)}
-            layers = [n for n in self._files.names(self._path(name)) if n.startswith(f"{_LAYER}=")]
-            unused += [self._path(name, layer) for layer in layers if layer not in used]
+        for name in recent[0] if recent else ():
+            used = {layer for tables in recent if name in tables for layer in tables[name].layers}
+            newest = max(map(_begun_at, used))
+            layers = (n for n in self._files.names(self._path(name)) if n.startswith(f"{_LAYER}="))
+            unused += [self._path(name, n) for n in set(layers) - used if _begun_at(n) <= newest]
         return sorted(unused)
 
+    def discard_own_unused(self, names: Iterable[str]) -> list[str]:
+        """Remove the tables' superseded layers that this instance wrote, whoever still reads them.
+
+        Returns their other superseded layers, which only a retention job may remove.
+        """
+        folders = {self._path(name) for name in names}
+        unused = {path for path in self.unused_folders(1) if path.rpartition("/")[0] in folders}
+        for path in self._own_layers:
+            if path in unused:
+                self._files.remove_own_folder(path)
+        return sorted(unused.difference(self._own_layers))
+
     @contextmanager
-    def transaction(self, from_scratch: bool = False) -> Iterator[None]:
+    def transaction(self) -> Iterator[None]:
         """Commit all writes of the block at its end, or none. The block sees its own writes."""
         committed, version = self._tables, self.version
-        self._tables = {} if from_scratch else dict(committed)
+        self._tables = dict(committed)
         self._writing, self._writes = True, count()
         try:
             yield
@@ -165,6 +207,11 @@ class Store:
         finally:
             self._writing = False
 
+    def drop(self, names: Iterable[str]) -> None:
+        """Leave tables out of the transaction's commit."""
+        for name in names:
+            del self._tables[name]
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create a table, or replace all of its rows."""
         layer = self._write(name, rows, partition_by)
@@ -188,13 +235,20 @@ class Store:
         if name in self:
             if self._tables[name].partition_by != partition_by or self._tables[name].edits:
                 self.replace(name, self[name].hint("rebalance", partition_by), partition_by)
-            table = self._tables[name]
-            replaced = {f"{partition_by}={value}" for value in values}
-            partitions = [p for folder in table.rows for p in self._partitions(name, folder)]
-            kept = [p for p in partitions if unquote(p.partition("/")[2]) not in replaced]
-            self._tables[name] = replace(table, rows=kept)
+            replaced = set(map(str, values))
+            kept = [p for p in self._all_partitions(name) if _value(p) not in replaced]
+            self._tables[name] = replace(self._tables[name], rows=kept)
         self.append(name, rows, partition_by)
 
+    def fold_partitions(self, name: str) -> None:
+        """Once appends have split partitions over many folders, rewrite each of those as one."""
+        folders = Counter(map(_value, self._all_partitions(name)))
+        if folders.total() - len(folders) >= MAX_EDIT_LAYERS:
+            split = [value for value, count in folders.items() if count > 1]
+            column = self._tables[name].partition_by
+            rows = self.read_partitions(name, split).hint("rebalance", column)
+            self.replace_partitions(name, rows, column, split)
+
     def upsert(
         self, name: str, edits: DataFrame, key: Sequence[str], partition_by: str | None = None
     ) -> None:
@@ -230,7 +284,7 @@ class Store:
         table, written = self._table(name), self.last_written(name)
         partitions = {}
         for folder in self._partitions(name, table.last_layer):
-            value = unquote(folder.rpartition("=")[2])
+            value = _value(folder)
             tasks = math.ceil(self._files.size(self._path(name, folder)) / _MIN_TASK_BYTES)
             rows = written.where(f"{table.partition_by} = {literals.text(value)}")
             partitions[value] = rows.coalesce(tasks)
@@ -262,6 +316,9 @@ class Store:
             return [folder]
         return [f"{folder}/{n}" for n in self._files.names(self._path(name, folder)) if "=" in n]
 
+    def _all_partitions(self, name: str) -> list[str]:
+        return [p for folder in self._table(name).rows for p in self._partitions(name, folder)]
+
     def _scan(self, name: str, folders: Sequence[str], **more_types: str) -> DataFrame:
         types = {**self._tables[name].types, **more_types, _LAYER: "string"}
         reader = self.spark.read.schema(_ddl(types)).option("basePath", self._path(name))
@@ -275,14 +332,19 @@ class Store:
             raise RuntimeError("tables can only be written inside Store.transaction()")
         layer = f"{_LAYER}={self.version + 1:010d}-{next(self._writes):04d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(self._path(name, layer), partitionBy=partition_by)
+        self._own_layers.append(self._path(name, layer))
         return layer
 
     def _commit_path(self, version: int) -> str:
         return self._path(_COMMITS, f"{version:010d}.json")
 
+    def _read_commit(self, version: int) -> tuple[dict[str, _Table], dict[str, str]]:
+        commit = json.loads(self._files.read_text(self._commit_path(version)))
+        return {name: _Table(**t) for name, t in commit["tables"].items()}, commit["properties"]
+
     def _last_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of any number."""
-        version, step = 0, 1
+        version, step = self.version, 1
         while step:
             if self._files.exists(self._commit_path(version + step)):
                 version, step = version + step, step * 2
@@ -328,6 +390,15 @@ def _types(rows: DataFrame) -> dict[str, str]:
     return {name: type_ for name, type_ in rows.dtypes if name != DELETED}
 
 
+def _value(partition: str) -> str:
+    return unquote(partition.rpartition("=")[2])
+
+
+def _begun_at(layer: str) -> int:
+    """The number of the commit that was next when a layer was written."""
+    return int(layer.partition("=")[2].partition("-")[0])
+
+
 def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{column} {type_}" for column, type_ in types.items())
 

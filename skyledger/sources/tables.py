@@ -1,6 +1,6 @@
 """Read the export, the uploads and the change feed, each with its declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from skyledger.airline import AIRLINE
 from skyledger.model import Model
 
 FEED_SCHEMA = "seq bigint, topic string, received_at timestamp, message_key string, message string"
+REQUESTS_SCHEMA = "request_id bigint, passenger_id string, requested_at timestamp"
 TOPIC_PREFIX = "postgres.public."
 _MESSAGES_PER_ROW_GROUP = 20_000
 
@@ -33,6 +34,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return session.configure(spark).read.schema(FEED_SCHEMA).parquet(path)
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Passengers' requests to have their personal data erased."""
+    return session.configure(spark).read.schema(REQUESTS_SCHEMA).parquet(path)
+
+
 def write_feed(
     messages: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error"
 ) -> None:
@@ -42,14 +48,26 @@ def write_feed(
 
 
 class Export:
-    """A folder with one Parquet table per entity; ``export["flights"]`` reads one of them."""
-
-    def __init__(self, spark: SparkSession, folder: str, model: Model = AIRLINE):
+    """A folder with one Parquet table per entity; ``export["flights"]`` reads one of them.
+
+    Rows in ``instead`` take the place of the folder's table of that name.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Model = AIRLINE,
+        instead: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = session.configure(spark)
         self.folder = folder
         self.model = model
+        self._instead = instead or {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._instead:
+            return self._instead[name]
         return self._read(name, self.model[name].schema)
 
     def tables(self, *names: str) -> list[DataFrame]:

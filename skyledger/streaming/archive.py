@@ -36,7 +36,7 @@ def archive_batch(path: str, batch: DataFrame) -> None:
     days = ",".join(map(str, received_dates(deliveries)))
     folders = Files(spark, path).glob(f"{path}/topic=*/received_date={{{days}}}")
     reader = spark.read.schema(_SCHEMA).option("basePath", path)
-    new = unseen(deliveries, reader.parquet(*folders) if folders else None)
+    new = unseen(deliveries, reader.parquet(*folders) if folders else None, "message_key")
     write_feed(new.hint("rebalance", *_LAYOUT), path, _LAYOUT, mode="append")
 
 
@@ -45,10 +45,16 @@ def received_dates(deliveries: DataFrame) -> list[date]:
     return [row.received_date for row in deliveries.select("received_date").distinct().collect()]
 
 
-def unseen(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """One delivery of each message that isn't in ``seen``."""
-    messages = deliveries.dropDuplicates(list(MESSAGE_KEY))
-    return messages if seen is None else messages.join(seen, list(MESSAGE_KEY), "left_anti")
+def unseen(deliveries: DataFrame, seen: DataFrame | None, row_key: str) -> DataFrame:
+    """One delivery of each message that isn't in ``seen``.
+
+    The seq of an exported row is a hash, so the row's key tells apart the few that collide.
+    """
+    identity = [*MESSAGE_KEY, row_key]
+    messages = deliveries.dropDuplicates(identity)
+    if seen is None:
+        return messages
+    return messages.join(seen, [messages[c].eqNullSafe(seen[c]) for c in identity], "left_anti")
 
 
 def contents(archive: DataFrame) -> DataFrame:

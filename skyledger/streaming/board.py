@@ -39,7 +39,7 @@ def start_flight_board(
             "latest.load_date AS updated_at",
             f"latest.operation = 'delete' AS {DELETED}",
         )
-        with store.transaction():
+        with store.refresh().transaction():
             store.upsert(FLIGHT_BOARD, edits, ["flight_id"])
 
     change = ", ".join((*CHANGE_ORDER, "operation", "load_date", *_SHOWN))

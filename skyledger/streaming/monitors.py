@@ -10,7 +10,6 @@ from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import read_changes
 from skyledger.cdc.latest import keep_first
 from skyledger.cdc.records import MESSAGE_KEY, OPERATIONS, rows_of
-from skyledger.functions import literals
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import cached
@@ -33,7 +32,7 @@ def start_topic_positions(
     """Keep one row per topic that says how much has been read from it, and up to where."""
 
     def apply(updates: DataFrame) -> None:
-        with store.transaction():
+        with store.refresh().transaction():
             store.replace(TOPIC_POSITIONS, updates)
 
     positions = feed.groupBy("topic").agg(
@@ -57,15 +56,14 @@ def count_changes(store: Store, batch: DataFrame, model: Model = AIRLINE) -> Non
     key = ("source_table", "window_start")
     counts = (F.expr(f"count_if(operation = '{name}') AS {name}s") for name in OPERATIONS)
     deliveries = read_changes(batch, model.keys_only()).selectExpr(
-        *MESSAGE_KEY, RECEIVED_DATE, "source_table", hour, "operation"
+        *MESSAGE_KEY, RECEIVED_DATE, "key_text", "source_table", hour, "operation"
     )
-    with cached(deliveries), store.transaction():
+    with cached(deliveries), store.refresh().transaction():
         counted = None
         if _COUNTED_MESSAGES in store:
-            is_same_day = literals.is_among_dates("received_date", received_dates(deliveries))
-            counted = store[_COUNTED_MESSAGES].where(is_same_day)
-        new = unseen(deliveries, counted).sortWithinPartitions("received_date")
-        store.append(_COUNTED_MESSAGES, new)
+            store.fold_partitions(_COUNTED_MESSAGES)
+            counted = store.read_partitions(_COUNTED_MESSAGES, received_dates(deliveries))
+        store.append(_COUNTED_MESSAGES, unseen(deliveries, counted, "key_text"), "received_date")
         deltas = store.last_written(_COUNTED_MESSAGES).groupBy(*key).agg(*counts)
         add_to_totals(store, CHANGE_RATES, deltas, key)
 
@@ -85,7 +83,7 @@ def match_early_segments(store: Store, batch: DataFrame) -> None:
     """
     model = AIRLINE.only("hub_tickets", "hub_ticket_flights")
     columns = (*MESSAGE_KEY, "ticket_no", "flight_id", "received_at")
-    with cached(read_changes(batch, model)) as changes, store.transaction():
+    with cached(read_changes(batch, model)) as changes, store.refresh().transaction():
         arrivals = rows_of(changes, model["tickets"]).selectExpr(
             "ticket_no", "received_at AS ticket_received_at"
         )

@@ -87,7 +87,7 @@ def start_passenger_totals(
 
 def update_passenger_totals(store: Store, batch: DataFrame) -> None:
     """Apply a batch to each passenger's number of current segments and spend."""
-    with Scratch(store.spark) as scratch, store.transaction():
+    with Scratch(store.spark) as scratch, store.refresh().transaction():
         step = _Step(store, batch, _PASSENGER_MODEL)
         segments = step.rows("ticket_flights", "segment")
         if not step.is_first:
@@ -116,7 +116,7 @@ def start_pair_traffic(
 
 def update_pair_traffic(store: Store, batch: DataFrame) -> None:
     """Apply a batch to the airport pair mart."""
-    with Scratch(store.spark) as scratch, store.transaction():
+    with Scratch(store.spark) as scratch, store.refresh().transaction():
         step = _Step(store, batch, _PAIR_MODEL)
         flights = scratch.keep(_affected_flights(step))
         passes, segments = (

@@ -12,14 +12,15 @@ from skyledger.cdc.records import CHANGE_ORDER, as_changes, field
 from skyledger.cdc.snapshot import export_changes
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Link, Model
-from skyledger.operators.frames import unnest
+from skyledger.operators.frames import stack, unnest
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Export
 from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, transitions
 from skyledger.vault.stored import Vault
-from skyledger.vault.tables import link_rows, per_link
+from skyledger.vault.tables import key_column, link_rows, parent_column, per_link
 
 _CONTINUES_VERSION = f"{STARTS_VERSION} AND old_record IS NOT NULL"
 
@@ -28,12 +29,55 @@ def findings(vault: Vault) -> dict[str, DataFrame]:
     """What is wrong with a stored vault, by kind of problem."""
     satellites = [entity.satellite(name) for entity in vault.model for name in entity.attributes]
     versions = vault.rows().where(F.col("vault_table").isin(satellites))
-    found = {"interval_problems": interval_problems(versions, table="vault_table")}
-    if any(entity.links for entity in vault.model):
+    found = {
+        "key_problems": key_problems(vault),
+        "interval_problems": interval_problems(versions, table="vault_table"),
+    }
+    if vault.is_loaded and any(entity.links for entity in vault.model):
         found["orphan_links"] = orphan_links(vault.timeline(), vault.model)
     return found
 
 
+def key_problems(vault: Vault) -> DataFrame:
+    """Repeated hub and satellite keys, and references to no hub row, from the stored tables alone.
+
+    A row is a ``vault_table``, ``problem``, ``hash_key`` and ``load_date`` with its ``row_count``.
+    """
+    place = ("vault_table", "hash_key", "load_date")
+    stored = vault.rows(f"{_hub_references(vault.model)} AS needs")
+    counted = materialize(stored.groupBy(*place, "needs").agg(F.expr("count(*) AS row_count")))
+    hubs = counted.where(F.col("vault_table").isin([entity.hub for entity in vault.model]))
+    hubs = hubs.groupBy("vault_table", "hash_key").agg(
+        F.expr("min(load_date) AS load_date"), F.expr("sum(row_count) AS row_count")
+    )
+    satellites = counted.where("size(needs) = 1").drop("needs")
+    repeated = stack([hubs, satellites]).where("row_count > 1")
+    references = counted.selectExpr(*place, "row_count", "inline(needs)")
+    known = hubs.selectExpr("vault_table AS hub", "hash_key AS hub_key")
+    broken = lookup(references, known, ["hub_key", "hub"], "left_anti").groupBy(*place, "problem")
+    found = [
+        repeated.selectExpr("*", "'duplicate_key' AS problem"),
+        broken.agg(F.expr("sum(row_count) AS row_count")),
+    ]
+    return stack(found).select("vault_table", "problem", "hash_key", "load_date", "row_count")
+
+
+def _hub_references(model: Model) -> str:
+    """The hub rows that a stored row needs, each with the problem that its absence is."""
+
+    def needs(problem: str, hub: str, column: str) -> str:
+        return f"struct('{problem}' AS problem, '{hub}' AS hub, {column} AS hub_key)"
+
+    branches = [f"WHEN NULL THEN array({needs('', '', 'hash_key')})"]
+    for entity in model:
+        own = needs("no_hub_row", entity.hub, key_column(entity.hub))
+        branches += [f"WHEN '{entity.satellite(a)}' THEN array({own})" for a in entity.attributes]
+        for link in entity.links:
+            other = needs("no_other_hub_row", link.parent_hub, parent_column(entity, link))
+            branches.append(f"WHEN '{link.name}' THEN array({own}, {other})")
+    return f"CASE table_name {' '.join(branches)} END"
+
+
 def orphan_links(timeline: DataFrame, model: Model) -> DataFrame:
     """Link rows whose parent was never loaded, and open ones whose parent is deleted."""
     names = literals.texts(sorted({link.parent for owner in model for link in owner.links}))

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY
-from skyledger.operators.ordered import last_per_key, with_neighbours
+from skyledger.operators.ordered import last_per_key, over, with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 
 VERSION_KEY = (*ENTITY_KEY, "load_date")
@@ -31,6 +32,30 @@ def timeline(changes: DataFrame, precision: str = "second") -> DataFrame:
     return end_date(counted_changes(changes), precision)
 
 
+def stored_timeline(changes: DataFrame, precision: str = "second") -> DataFrame:
+    """The ``timeline`` of changes that are cheap to read twice, with ``is_first`` of its key.
+
+    Wide rows are dated within their slice of time. What a slice needs of the others comes from a
+    narrow table with a row per slice, which is joined where the wide rows already are.
+    """
+    piece = [*ENTITY_KEY, "slice"]
+    in_slices = ("*", f"{HISTORY_SLICES[precision]} AS slice")
+    starts = changes.selectExpr(*in_slices).groupBy(*piece).agg(F.expr("min(load_date) AS start"))
+    along_key = over(ENTITY_KEY, ["slice"])
+    bounds = starts.selectExpr(
+        *piece, f"lag(start) {along_key} AS earlier", f"lead(start) {along_key} AS later"
+    )
+    along_slice = over(piece, ["load_date"])
+    dated = counted_changes(changes).selectExpr(*in_slices).selectExpr(
+        "*", f"lag(load_date) {along_slice} AS before", f"lead(load_date) {along_slice} AS after"
+    )
+    return dated.join(bounds.where("coalesce(earlier, later) IS NOT NULL"), piece, "left").selectExpr(
+        *changes.columns,
+        "coalesce(after, later) AS load_end_date",
+        "coalesce(before, earlier) IS NULL AS is_first",
+    )
+
+
 def versions(changes: DataFrame, precision: str = "second") -> DataFrame:
     """Every state that a key has had. A delete ends a version and starts none."""
     return timeline(changes, precision).where(STARTS_VERSION)

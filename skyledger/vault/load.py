@@ -12,21 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.airline import AIRLINE
-from skyledger.cdc.decode import QUARANTINE, read_changes, split_feed
+from skyledger.cdc.decode import QUARANTINE, read_changes, split, stage_feed
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, MESSAGE_KEY, field
-from skyledger.cdc.snapshot import export_changes
+from skyledger.cdc.snapshot import export_changes, unloadable_keys
+from skyledger.functions import literals
 from skyledger.model import Model
-from skyledger.operators.joins import broadcast_if_few, lookup
+from skyledger.operators.frames import stack, unnest
+from skyledger.operators.joins import Keys, broadcast_if_few, lookup
+from skyledger.operators.temporal import HISTORY_SLICES
 from skyledger.session import concurrently
+from skyledger.sources.scratch import Scratch, cached
 from skyledger.sources.store import DELETED
 from skyledger.sources.tables import Export, read_feed
-from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, counted_changes, end_date
-from skyledger.vault.stored import CHANGE_LOG, Vault
+from skyledger.vault.erasure import without_erased, without_erased_texts
+from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, end_date, stored_timeline
+from skyledger.vault.stored import CHANGE_LOG, ERASED_IDS, SET_ASIDE, Vault
 from skyledger.vault.tables import VaultTable, satellite_table, tables_of
 
 # Starts with the change order, so the greatest of several is the one that counts.
 _CHANGE = (*CHANGE_ORDER, "operation", "key_text", "record")
 _PREVIOUS = {"previous_load_date": "load_date"}
+# Load dates are never before 1970, so no slice has this number.
+_ALL_SLICES = -1
 
 
 def load_feed(
@@ -38,15 +45,16 @@ def load_feed(
 ) -> Vault:
     """Build or replace the vault from a whole feed. Bad messages are quarantined."""
     vault = Vault(spark, vault_path, model, precision)
-    with split_feed(read_feed(spark, feed_path), model, precision) as (changes, rejected):
-        rebuild(vault, changes, rejected)
+    staged = stage_feed(read_feed(spark, feed_path), model, precision)
+    with Scratch(spark) as scratch:
+        rebuild(vault, *split(scratch.keep(staged)))
     return vault
 
 
 def merge_feed(vault: Vault, feed: DataFrame) -> DataFrame:
     """``merge`` a slice of the raw feed. Bad messages are quarantined."""
-    with split_feed(feed, vault.model, vault.precision) as (changes, rejected):
-        return merge(vault, changes, rejected)
+    with Scratch(vault.spark) as scratch:
+        return merge(vault, *split(scratch.keep(stage_feed(feed, vault.model, vault.precision))))
 
 
 def load_export(
@@ -57,34 +65,81 @@ def load_export(
     model: Model = AIRLINE,
     precision: str = "second",
 ) -> Vault:
-    """Load every exported row as an insert. Keys are unique, so a first load needs no shuffle."""
+    """``load_tables`` from a folder with one Parquet table per entity."""
     vault = Vault(spark, vault_path, model, precision)
-    inserts = export_changes(Export(spark, export_path, model), load_time, precision)
-    if vault.is_loaded:
-        merge(vault, inserts)
-    else:
-        alone = ("timestamp(NULL) AS previous_load_date", "timestamp(NULL) AS load_end_date")
-        _store(vault, _first_entries(inserts.selectExpr("*", *alone)), None, from_scratch=True)
+    load_tables(vault, Export(spark, export_path, model), load_time)
     return vault
 
 
+def load_tables(vault: Vault, export: Export, load_time: datetime) -> None:
+    """Load every exported row as an insert. A first load shuffles nothing but their keys.
+
+    Rows whose key is null, too long or repeated are left out, and ``SET_ASIDE`` lists those keys.
+    """
+    inserts = without_erased(vault, export_changes(export, load_time, vault.precision))
+    with cached(unloadable_keys(inserts, vault.model)) as faulty:
+        if faulty.count():
+            _set_aside(vault, faulty, load_time)
+            keyed = inserts.where("key_text IS NOT NULL")
+            inserts = lookup(keyed, faulty, ["source_table", "key_text"], "left_anti")
+        if vault.is_loaded:
+            merge(vault, inserts)
+        else:
+            alone = inserts.selectExpr("*", "TRUE AS is_first", "timestamp(NULL) AS load_end_date")
+            _store(vault, _first_entries(alone), None, from_scratch=True)
+
+
 def rebuild(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Replace the vault with the history of the given changes. Reports like ``merge``."""
-    dated = end_date(counted_changes(changes), vault.precision, _PREVIOUS)
+    """Replace the vault with the history of the changes, read twice. Reports like ``merge``."""
+    vault.store.refresh()
+    dated = stored_timeline(without_erased(vault, changes), vault.precision)
     return _store(vault, _first_entries(dated), rejected, from_scratch=True)
 
 
 def merge(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Add changes, however late, so that the vault equals one built from all changes at once.
 
-    Only the versions that the changes can affect are dated anew, and only those that differ are
+    Only the versions that the changes fall into are dated anew, and only those that differ are
     written. Returns these, as 'added', 'changed' or 'removed'. ``changes`` is read repeatedly.
     """
+    vault.store.refresh()
     if not vault.is_loaded:
         return rebuild(vault, changes, rejected)
     vault.check_fit()
-    entries = _differing_entries(_affected_entries(vault, changes), changes, vault.precision)
-    return _store(vault, entries, rejected, from_scratch=False)
+    with cached(touched_periods(changes, vault.precision)) as periods:
+        neighbours = logged_neighbours(vault, periods)
+        entries = _differing_entries(neighbours, without_erased(vault, changes), vault.precision)
+        return _store(vault, entries, rejected, from_scratch=False)
+
+
+def touched_periods(changes: DataFrame, precision: str) -> DataFrame:
+    """The span of each key's new load dates in each slice of time, and in all slices together."""
+    pieces = f"explode(array({HISTORY_SLICES[precision]}, {_ALL_SLICES})) AS slice"
+    return (
+        changes.selectExpr(*VERSION_KEY, pieces)
+        .groupBy(*ENTITY_KEY, "slice")
+        .agg(F.expr("min(load_date) AS since"), F.expr("max(load_date) AS until"))
+    )
+
+
+def logged_neighbours(vault: Vault, periods: DataFrame) -> DataFrame:
+    """The logged entries that hold within ``touched_periods``, and first entries after them.
+
+    A later entry that starts and ends in one slice only meets that slice's period. So however many
+    versions a key has, a change brings in its own and at most one for each other slice.
+    """
+    size, earliest = periods.selectExpr("count(*)", "min(unix_micros(since))").first()
+    keys = periods.where(f"slice = {_ALL_SLICES}").select(*ENTITY_KEY)
+    logged = vault.store.read(CHANGE_LOG, Keys(keys, size))
+    start = HISTORY_SLICES[vault.precision]
+    end = start.replace("load_date", "load_end_date")
+    own_slice = f"IF({start} = {end} AND NOT is_first, {start}, {_ALL_SLICES})"
+    placed = logged.selectExpr("*", f"{own_slice} AS slice")
+    # The second bound follows from the first, but as a constant it reaches the scan.
+    ends_later = f"load_end_date > since AND load_end_date > timestamp_micros({earliest or 0})"
+    return lookup(placed, broadcast_if_few(periods, size), [*ENTITY_KEY, "slice"]).where(
+        f"(load_end_date IS NULL OR ({ends_later})) AND (load_date <= until OR is_first)"
+    )
 
 
 def add_satellite(vault: Vault, feed: DataFrame, entity_name: str, name: str, type_: str) -> Vault:
@@ -124,34 +179,41 @@ def _first_entries(dated: DataFrame) -> DataFrame:
         *VERSION_KEY,
         "load_end_date",
         *_CHANGE,
-        "previous_load_date IS NULL AS starts_hub_row",
+        "is_first",
+        "is_first AS starts_hub_row",
         f"IF({STARTS_VERSION}, 'added', NULL) AS action",
         "timestamp(NULL) AS old_end_date",
     )
 
 
-def _affected_entries(vault: Vault, changes: DataFrame) -> DataFrame:
-    """The logged changes that still hold at, or come after, their key's earliest new change."""
-    size, earliest = changes.selectExpr("count(*)", "min(unix_micros(load_date))").first()
-    touched = changes.groupBy(*ENTITY_KEY).agg(F.expr("min(load_date) AS since"))
-    touched = broadcast_if_few(touched, size)
-    logged = vault.store.read(CHANGE_LOG, lambda log: lookup(log, touched, ENTITY_KEY))
-    # The second bound follows from the first, but as a constant it reaches the scan.
-    ends_later = f"load_end_date > since AND load_end_date > timestamp_micros({earliest or 0})"
-    return logged.where(f"load_end_date IS NULL OR ({ends_later})")
+def _set_aside(vault: Vault, faulty: DataFrame, load_time: datetime) -> None:
+    """Keep an export's faulty keys beside those of the exports of other times."""
+    ts_ms = literals.epoch_millis(load_time)
+    dated = faulty.selectExpr("*", f"{ts_ms}L AS ts_ms")
+    with vault.store.transaction():
+        vault.store.replace_partitions(SET_ASIDE, dated, "ts_ms", [ts_ms])
+
 
+def _differing_entries(logged: DataFrame, changes: DataFrame, precision: str) -> DataFrame:
+    """Date logged and new changes together, and keep the entries that are new or have changed.
 
-def _differing_entries(affected: DataFrame, changes: DataFrame, precision: str) -> DataFrame:
-    """Date logged and new changes together, and keep the entries that are new or have changed."""
+    A logged entry's successor needn't be there, since an empty row at its end date stands for it.
+    """
     change = f"struct({', '.join(_CHANGE)})"
-    stored = affected.selectExpr(
-        *VERSION_KEY, f"{change} AS new", f"{change} AS old", "load_end_date AS old_end"
+    unknown = ("NULL AS old", "NULL AS old_end", "NULL AS is_first")
+    stored = unnest(
+        logged,
+        ENTITY_KEY,
+        [
+            f"load_date, {change} AS new, {change} AS old, load_end_date AS old_end, is_first",
+            f"load_end_date AS load_date, NULL AS new, {', '.join(unknown)}",
+        ],
     )
-    offered = changes.selectExpr(*VERSION_KEY, f"{change} AS new", "NULL AS old", "NULL AS old_end")
+    offered = changes.selectExpr(*VERSION_KEY, f"{change} AS new", *unknown)
     counted = (
-        stored.unionByName(offered)
+        stack([stored.where("load_date IS NOT NULL"), offered])
         .groupBy(*VERSION_KEY)
-        .agg(*(F.expr(f"max({column}) AS {column}") for column in ("new", "old", "old_end")))
+        .agg(*(F.max(column).alias(column) for column in ("new", "old", "old_end", "is_first")))
     )
     was_version, is_version = f"old.{STARTS_VERSION}", f"new.{STARTS_VERSION}"
     action = f"""CASE
@@ -160,12 +222,15 @@ def _differing_entries(affected: DataFrame, changes: DataFrame, precision: str)
         WHEN NOT (new.record = old.record AND load_end_date <=> old_end) THEN 'changed' END"""
     return (
         end_date(counted, precision, _PREVIOUS)
-        .where("NOT (new <=> old AND load_end_date <=> old_end)")
+        .selectExpr("*", "previous_load_date IS NULL AND is_first IS NOT FALSE AS now_first")
+        .where("new IS NOT NULL")
+        .where("NOT (new <=> old AND load_end_date <=> old_end AND now_first <=> is_first)")
         .selectExpr(
             *VERSION_KEY,
             "load_end_date",
             "new.*",
-            "previous_load_date IS NULL AND old IS NULL AS starts_hub_row",
+            "now_first AS is_first",
+            "now_first AND old IS NULL AS starts_hub_row",
             f"{action} AS action",
             f"IF({was_version}, old_end, NULL) AS old_end_date",
         )
@@ -187,7 +252,9 @@ def _store(
             edits = logged.where(concerns_table).selectExpr(*table.projection, is_gone)
             store.upsert(table.name, edits, table.key)
 
-    with store.transaction(from_scratch):
+    with store.transaction():
+        if from_scratch:
+            store.drop(set(store.names) - {ERASED_IDS, SET_ASIDE})
         store.properties["precision"] = vault.precision
         # In this order, reads of open or recently closed versions skip the pages of all others.
         in_order = entries.sortWithinPartitions("source_table", "load_end_date")
@@ -202,6 +269,7 @@ def _store(
             for table in tables_of(vault.model[name])
         ]
         if rejected is not None:
+            rejected = without_erased_texts(vault, rejected)
             jobs.append(partial(store.upsert, QUARANTINE, rejected, MESSAGE_KEY))
         concurrently(vault.spark, jobs)
     return written.where("action IS NOT NULL").selectExpr(

@@ -1,6 +1,7 @@
 """Read a stored vault: single tables, wide rows joined from several, or all of it."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,21 @@ from pyspark.sql import functions as F
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import QUARANTINE
-from skyledger.functions import literals
+from skyledger.functions import keys, literals
 from skyledger.model import Entity, Model, ModelError
-from skyledger.operators.joins import lookup
-from skyledger.operators.temporal import open_versions
+from skyledger.operators.frames import stack
+from skyledger.operators.joins import Keys, lookup
+from skyledger.operators.temporal import is_valid_at, open_versions
 from skyledger.sources.store import Store
 from skyledger.vault.tables import key_column, parent_column
 
 # Every change that counts, deletes included. Merges consult it to place late changes.
 CHANGE_LOG = "change_log"
+# Exported rows that couldn't be loaded.
+SET_ASIDE = "set_aside"
+# Digests of the passenger ids whose personal values the vault must not hold.
+ERASED_IDS = "erased_ids"
+_SIDE_TABLES = {CHANGE_LOG, QUARANTINE, SET_ASIDE, ERASED_IDS}
 
 
 class Vault:
@@ -39,7 +46,7 @@ class Vault:
 
     def check_fit(self) -> None:
         """Refuse to alter a vault that was built under another model or precision."""
-        differing = (set(self.store.names) - {CHANGE_LOG, QUARANTINE}) ^ set(self.model.table_names)
+        differing = (set(self.store.names) - _SIDE_TABLES) ^ set(self.model.table_names)
         if differing:
             raise ModelError(f"model and stored vault differ in {', '.join(sorted(differing))}")
         if (stored := self.store.properties["precision"]) != self.precision:
@@ -47,26 +54,56 @@ class Vault:
 
     def timeline(self) -> DataFrame:
         """The stored changes with their end dates, for the jobs that take changes or versions."""
-        return self[CHANGE_LOG].drop("starts_hub_row", "action", "old_end_date")
+        return self[CHANGE_LOG].drop("is_first", "starts_hub_row", "action", "old_end_date")
 
     def hub(self, entity_name: str) -> DataFrame:
         """An entity's hash keys with their business keys and ``hub_load_date``."""
         entity = self.model[entity_name]
         return self[entity.hub].selectExpr("hash_key", "load_date AS hub_load_date", *entity.key)
 
-    def current(self, entity_name: str, *parts: str) -> DataFrame:
+    def current(self, entity_name: str, *parts: str, among: Keys | None = None) -> DataFrame:
         """An entity's open rows, with the given attributes and links; by default all of them.
 
-        A link is named by its role, and gives ``<role>_link_key`` and ``<role>_hash_key``.
+        A link is named by its role, and gives ``<role>_link_key`` and ``<role>_hash_key``. Each
+        table is narrowed to the keys ``among``, if given, before it is joined to another.
         """
-        first, *others = map(open_versions, self._parts(self.model[entity_name], parts))
+        first, *others = map(open_versions, self._parts(self.model[entity_name], parts, among))
         values = (other.drop("load_date", "load_end_date") for other in others)
         return reduce(lambda wide, part: wide.join(part, "hash_key", "left"), values, first)
 
-    def current_as(self, role: str, entity_name: str, *parts: str) -> DataFrame:
+    def current_as(
+        self, role: str, entity_name: str, *parts: str, among: Keys | None = None
+    ) -> DataFrame:
         """``current`` rows under the key ``<role>_hash_key``, ready to be joined to a link."""
-        others = "* EXCEPT (hash_key, load_date, load_end_date)"
-        return self.current(entity_name, *parts).selectExpr(f"hash_key AS {role}_hash_key", others)
+        return self.current(entity_name, *parts, among=among).selectExpr(
+            f"hash_key AS {role}_hash_key", "* EXCEPT (hash_key, load_date, load_end_date)"
+        )
+
+    def as_of(self, entity_name: str, time: datetime) -> DataFrame:
+        """An entity's key and attributes as they stood at a time, with each row's ``load_date``."""
+        entity = self.model[entity_name]
+        is_valid = is_valid_at(literals.timestamp(time))
+        first, *others = (part.where(is_valid) for part in self._parts(entity, entity.attributes))
+        values = (other.drop("load_date", "load_end_date") for other in others)
+        wide = reduce(lambda wide, part: wide.join(part, "hash_key", "left"), values, first)
+        keyed = wide.join(self.hub(entity_name), "hash_key")
+        return keyed.select("load_date", *entity.key, *entity.attributes)
+
+    def version_spans(self) -> DataFrame:
+        """The source table, keys, hub load date and validity of every stored version."""
+
+        def spans(entity: Entity) -> DataFrame:
+            versions = self._parts(entity, entity.attributes[:1])[0]
+            return lookup(versions, self.hub(entity.name), ["hash_key"]).selectExpr(
+                f"'{entity.name}' AS source_table",
+                "hash_key",
+                f"{keys.key_text(entity.key_columns)} AS key_text",
+                "load_date",
+                "load_end_date",
+                "hub_load_date",
+            )
+
+        return stack(spans(entity) for entity in self.model if entity.attributes or entity.links)
 
     def history(self, entity_name: str) -> DataFrame:
         """All versions of an entity as wide rows, rebuilt from its hub, satellites and links."""
@@ -86,8 +123,8 @@ class Vault:
             *(f"{link.role}_hash_key" for link in entity.links),
         )
 
-    def rows(self) -> DataFrame:
-        """The table, key, validity and source of every stored row."""
+    def rows(self, *extra: str) -> DataFrame:
+        """The table, key, validity and source of every stored row, and any ``extra`` expressions."""
         versioned = [entity for entity in self.model if entity.attributes or entity.links]
         link_keys = [key_column(link.name) for entity in versioned for link in entity.links]
         owner_keys = [
@@ -102,6 +139,7 @@ class Vault:
             f"{'load_end_date' if versioned else 'timestamp(NULL)'} AS load_end_date",
             "record_source",
             "IF(hash_key IS NULL, unix_micros(load_date), 0) AS _version",
+            *extra,
         )
         identity = ("_owner", "_version", "vault_table")
         stacked = self.store.stacked(self.model.table_names, columns, identity)
@@ -124,7 +162,9 @@ class Vault:
         """Make every hub, link and satellite queryable by name in SQL."""
         self.store.publish(self.model.table_names)
 
-    def _parts(self, entity: Entity, names: Sequence[str]) -> list[DataFrame]:
+    def _parts(
+        self, entity: Entity, names: Sequence[str], among: Keys | None = None
+    ) -> list[DataFrame]:
         sources = {name: (entity.satellite(name), name) for name in entity.attributes}
         for link in entity.links:
             sources[link.role] = (
@@ -134,4 +174,6 @@ class Vault:
             )
         shared = (f"{key_column(entity.hub)} AS hash_key", "load_date", "load_end_date")
         chosen = (sources[name] for name in names or sources)
-        return [self[table].selectExpr(*shared, *columns) for table, *columns in chosen]
+        return [
+            self.store.read(table, among).selectExpr(*shared, *columns) for table, *columns in chosen
+        ]

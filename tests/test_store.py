@@ -3,13 +3,15 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators import joins
 from skyledger.sources import store as store_module
 from skyledger.sources.files import Files
 from skyledger.sources.scratch import Scratch, shared_folder
 from skyledger.sources.store import DELETED, Store, WriteConflict, write_table
-from tests.support import frame, rows
+from tests.support import at, frame, rows
 
 SCHEMA = "id int, value int"
 
@@ -18,7 +20,8 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, tmp_path):
     first = write_table(frame(spark, [(1, 1)], SCHEMA), str(tmp_path), "t")
     second = write_table(frame(spark, [(2, 2)], SCHEMA), str(tmp_path), "t")
     assert (rows(first), rows(second)) == ([(1, 1)], [(2, 2)])
-    assert len(Store(spark, str(tmp_path)).unused_folders()) == 1
+    assert Store(spark, str(tmp_path)).unused_folders() == []
+    assert len(Store(spark, str(tmp_path)).unused_folders(recent_commits=1)) == 1
 
 
 def test_a_failed_transaction_changes_no_table(spark, tmp_path):
@@ -79,6 +82,55 @@ def test_replacing_partitions_clears_an_empty_day_and_spares_the_others(spark, t
         assert rows(store["t"]) == expected
 
 
+def test_no_live_or_unfinished_layer_is_listed_as_unused(spark, tmp_path):
+    def write(name, value):
+        return write_table(frame(spark, [(1, value)], SCHEMA), str(tmp_path), name)
+
+    superseded = Path(write("t", 1).inputFiles()[0]).parent.name
+    stale = Store(spark, str(tmp_path))
+    write("t", 2)
+    slow = Store(spark, str(tmp_path))
+    with slow.transaction():
+        for name in ("t", "new"):
+            slow.replace(name, frame(spark, [(1, 3)], SCHEMA))
+        write("other", 1)
+        write("another", 1)
+        assert stale.unused_folders(recent_commits=1) == [f"{tmp_path}/t/{superseded}"]
+
+
+def test_a_store_removes_only_the_superseded_layers_that_it_wrote(spark, tmp_path):
+    write_table(frame(spark, [(1, 1)], SCHEMA), str(tmp_path), "t")
+    store = Store(spark, str(tmp_path))
+    for value in (2, 3):
+        with store.transaction():
+            store.replace("t", frame(spark, [(1, value)], SCHEMA))
+    [foreign] = store.discard_own_unused(["t"])
+    assert rows(spark.read.parquet(foreign)) == [(1, 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "t")), "value") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_reading_among_values_sees_edits_into_and_out_of_them(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    store = Store(spark, str(tmp_path))
+    with store.transaction():
+        for edits in ([(1, 7), (2, 7), (3, 0)], [(2, 0), (3, 7)]):
+            store.upsert("t", frame(spark, edits, SCHEMA), ["id"])
+    sevens = joins.Keys(frame(spark, [(7,)], "value int"), at_most=1)
+    assert rows(store.read("t", sevens)) == [(1, 7), (3, 7)]
+
+
+def test_a_plain_session_writes_time_statistics_and_keeps_state_off_the_heap(spark, tmp_path):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    stored = write_table(frame(plain, [(at(5),)], "time timestamp").coalesce(1), str(tmp_path), "t")
+    column = pq.read_metadata(stored.inputFiles()[0]).row_group(0).column(0)
+    assert column.statistics.min == at(5)
+    assert "RocksDB" in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):
     with Scratch(spark) as scratch:
         folder = Path(scratch.path("x")).parent

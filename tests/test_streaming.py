@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from skyledger.airline import AIRLINE
+from skyledger.sources import store as store_module
 from skyledger.sources.store import Store
 from skyledger.sources.streams import broker_options, file_feed, from_broker_records
 from skyledger.sources.tables import FEED_SCHEMA, read_feed
@@ -184,3 +185,37 @@ def test_a_replay_delivers_every_row_in_stretches_from_either_end(spark):
     stretches = [rows(read_feed(spark, folder), "seq") for folder in replay.deliveries()]
     assert len(stretches) == 3 and min(map(len, stretches)) >= 9
     assert [row for stretch in reversed(stretches) for row in stretch] == rows(recorded, "seq")
+
+
+def test_the_loader_survives_a_compaction_between_batches(spark, tmp_path, run_in_batches):
+    vault = Vault(spark, str(tmp_path / "vault"), AIRLINE.only("sat_bookings_total_amount"))
+
+    def compacted_by_another_job():
+        other = Store(spark, vault.store.root)
+        with other.transaction():
+            for name in other.names:
+                other.compact(name)
+        return vault
+
+    batches = [[row] for row in feed_rows(put("bookings", second) for second in (10, 30, 20))]
+    run_in_batches(start_loader, compacted_by_another_job, batches)
+    assert vault.store.version == 4
+    assert rows(vault.history("bookings"), "load_end_date") == [(at(20),), (at(30),), (None,)]
+
+
+def test_change_rates_read_a_bounded_number_of_folders(spark, open_store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_EDIT_LAYERS", 2)
+    store, day = open_store(), at(0).date()
+    yesterday = (99, "topic", at(-1), None, put("bookings", 0))
+    for row in feed_rows([put("bookings", 0)] * 7):
+        monitors.count_changes(store, frame(spark, [row, yesterday], FEED_SCHEMA))
+        files = store.read_partitions("counted_messages", [day]).inputFiles()
+        assert len(files) <= 3 and all(str(day) in file for file in files)
+    assert rows(store[monitors.CHANGE_RATES], "inserts") == [(8,)]
+
+
+def test_the_archive_keeps_exported_rows_whose_positions_collide(spark, tmp_path):
+    deliveries = [(-5, "topic", at(0), key, "{}") for key in ("a", "b", "b", None, None)]
+    for _ in range(2):
+        archive.archive_batch(str(tmp_path), frame(spark, deliveries, FEED_SCHEMA))
+    assert archive.read_archive(spark, str(tmp_path)).count() == 3

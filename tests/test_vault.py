@@ -10,7 +10,7 @@ from skyledger.sources.store import Store
 from skyledger.sources.tables import FEED_SCHEMA, Export
 from skyledger.vault import audit, load
 from skyledger.vault.queries import SALES_DECLARATION
-from skyledger.vault.stored import Vault
+from skyledger.vault.stored import SET_ASIDE, Vault
 from tests.support import at, delete, feed, feed_rows, frame, md5, message, put, rows, write_export
 
 SPAN = ("unix_seconds(load_date)", "unix_seconds(load_end_date)")
@@ -102,6 +102,20 @@ def test_any_slicing_and_order_of_the_feed_gives_the_same_vault(spark, new_vault
         assert rows(in_slices[name]) == rows(at_once[name])
 
 
+def test_a_late_change_to_a_long_history_brings_in_only_its_neighbour(spark, new_vault):
+    vault = new_vault("bookings", [put("bookings", 100_000 + 20 * n) for n in range(10_000)])
+    # Inside a slice of time, across the end of one, and three times before the first version.
+    neighbours = {100_050: 100_040, 131_073: 131_060, 99_999: 100_000, 9: 99_999, 3: 9}
+    for seq, (second, neighbour) in enumerate(neighbours.items(), 10**6):
+        late = read_changes(feed(spark, [put("bookings", second)], seq), vault.model)
+        brought_in = load.logged_neighbours(vault, load.touched_periods(late, "second"))
+        assert rows(brought_in, SPAN[0]) == [(neighbour,)]
+        load.merge(vault, late)
+    spans = rows(vault["sat_bookings_total_amount"], *SPAN)
+    assert len(spans) == 10_005
+    assert [end for _, end in spans] == [start for start, _ in spans[1:]] + [None]
+
+
 def test_a_merge_that_fails_halfway_leaves_no_trace_and_can_be_run_again(
     spark, new_vault, monkeypatch
 ):
@@ -147,6 +161,36 @@ def test_an_export_loads_once_and_the_feed_continues_its_keys(spark, tmp_path):
     assert rows(vault.history("bookings"), *SPAN) == [(10, 20), (20, None)]
 
 
+def test_an_export_load_sets_aside_null_repeated_and_long_keys(spark, tmp_path):
+    keys = ["SIX666", "SIX6667", "B2", "B2 ", None]
+    export = write_export(tmp_path / "export", bookings=[{"book_ref": key} for key in keys])
+    for _ in range(2):
+        vault = load.load_export(spark, export, str(tmp_path / "v"), at(10), AIRLINE.only("bookings"))
+        assert rows(vault["hub_bookings"], "book_ref") == [("SIX666",)]
+        assert rows(vault[SET_ASIDE], "key_text", "problem", "row_count") == [
+            ("B2    ", "repeated_key", 2),
+            ("SIX6667", "key_too_long", 1),
+            (None, "null_key", 1),
+        ]
+
+
+def test_the_key_audit_finds_damage_in_the_stored_tables_and_none_before(spark, tmp_path):
+    vault = Vault(spark, str(tmp_path), AIRLINE.only("sat_bookings_book_date", "link_tickets_bookings"))
+    load.merge_feed(vault, feed(spark, [put("bookings", 10), put("tickets", 10)]))
+    load.merge_feed(vault, feed(spark, [delete("bookings", 20)], 2))
+    assert rows(audit.key_problems(vault)) == []
+    with vault.store.transaction():
+        for name in ("hub_tickets", "sat_bookings_book_date", "link_tickets_bookings"):
+            vault.store.replace(name, vault[name].union(vault[name]))
+        vault.store.replace("hub_bookings", vault["hub_bookings"].limit(0))
+    assert rows(audit.key_problems(vault), "vault_table", "problem", "row_count") == [
+        ("hub_tickets", "duplicate_key", 2),
+        ("link_tickets_bookings", "no_other_hub_row", 2),
+        ("sat_bookings_book_date", "duplicate_key", 2),
+        ("sat_bookings_book_date", "no_hub_row", 2),
+    ]
+
+
 def test_a_new_satellite_is_backfilled_alone_and_maintained_afterwards(spark, new_vault):
     saves = [
         put("tickets", 10, edited_by=7),
