@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import literals
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Keys, broadcast_if_few
+from skyledger.sources.scratch import Scratch
 from skyledger.vault.stored import Vault
+from skyledger.vault.tables import key_column
 
 MART = "pair_traffic"
 ROUTE = ("departure_airport", "arrival_airport")
@@ -36,15 +38,34 @@ def current_flights(vault: Vault) -> DataFrame:
     return vault.current_as("flight", "flights", "actual_arrival", *ROUTE)
 
 
-def current_boardings(vault: Vault, of_flights: DataFrame | None = None) -> DataFrame:
-    """The flight and boarding number of each current pass whose segment is current.
+def current_boardings(vault: Vault) -> DataFrame:
+    """The flight and boarding number of each current pass whose segment is current."""
+    return _boardings(vault, vault.current_as("segment", "ticket_flights", "flight"))
 
-    A pass has the hash key of its segment, so the link between the two needn't be read.
+
+def traffic_of_day(vault: Vault, day: date, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``current_flights`` and ``current_boardings`` of one day of arrival.
+
+    The day's flights and their segments are each found once and counted, and every other table is
+    narrowed to them as it is scanned.
     """
-    segments = vault.current_as("segment", "ticket_flights", "flight")
-    if of_flights is not None:
-        segments = lookup(segments, of_flights, ["flight_hash_key"], "left_semi")
-    passes = vault.current_as("segment", "boarding_passes", "boarding_no")
+
+    def kept(rows: DataFrame, role: str, entity_name: str) -> tuple[DataFrame, Keys]:
+        rows, count = scratch.keep_counted(rows)
+        as_stored = f"{role}_hash_key AS {key_column(vault.model[entity_name].hub)}"
+        return broadcast_if_few(rows, count), Keys(rows.selectExpr(as_stored), count)
+
+    arrivals = arrived_on(vault.current_as("flight", "flights", "actual_arrival"), day)
+    arrivals, flight_keys = kept(arrivals, "flight", "flights")
+    segments = vault.current_as("segment", "ticket_flights", "flight", among=flight_keys)
+    segments, segment_keys = kept(segments, "segment", "boarding_passes")
+    routes = vault.current_as("flight", "flights", *ROUTE, among=flight_keys)
+    return routes.join(arrivals, "flight_hash_key"), _boardings(vault, segments, segment_keys)
+
+
+def _boardings(vault: Vault, segments: DataFrame, among: Keys | None = None) -> DataFrame:
+    """A pass has the hash key of its segment, so the link between the two needn't be read."""
+    passes = vault.current_as("segment", "boarding_passes", "boarding_no", among=among)
     return passes.join(segments, "segment_hash_key").select("flight_hash_key", "boarding_no")
 
 
@@ -93,12 +114,9 @@ def fold_directions(totals: DataFrame) -> DataFrame:
     return dated.groupBy(*KEY).agg(*sums)
 
 
-def pair_traffic(vault: Vault, day: date | None = None) -> DataFrame:
-    """The mart's rows for one day, or for all. Deleted airports still count."""
-    flights = current_flights(vault)
-    if day:
-        flights = arrived_on(flights, day)
-    boardings = current_boardings(vault, flights if day else None)
+def pair_traffic(vault: Vault, traffic: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The mart's rows for all days, or for the ``traffic_of_day``. Deleted airports still count."""
+    flights, boardings = traffic or (current_flights(vault), current_boardings(vault))
     totals = route_days(with_passengers(flights, boardings, "flight_hash_key"))
     return fold_directions(between(totals, vault.hub("airports")))
 

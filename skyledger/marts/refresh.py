@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import literals
 from skyledger.marts import flyers, pairs
 from skyledger.session import concurrently
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store, write_table
 from skyledger.vault.stored import Vault
 
@@ -53,10 +53,10 @@ def refresh_pair_traffic(
 def add_previous_day(vault: Vault, mart_path: str, run_time: datetime) -> DataFrame:
     """Set the daily pair mart's rows for the day before the run, and read the whole mart back."""
     day = literals.in_utc(run_time).date() - timedelta(days=1)
-    rows = stamped(pairs.pair_traffic(vault, day), run_time)
     marts = Store(vault.spark, mart_path)
-    with marts.transaction():
-        marts.replace_partitions(DAILY_PAIR_MART, rows, "flight_date", [day])
+    with Scratch(vault.spark) as scratch, marts.transaction():
+        rows = pairs.pair_traffic(vault, pairs.traffic_of_day(vault, day, scratch))
+        marts.replace_partitions(DAILY_PAIR_MART, stamped(rows, run_time), "flight_date", [day])
     return marts[DAILY_PAIR_MART]
 
 

@@ -3,23 +3,29 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger import catalog
-from skyledger.airline import AIRLINE
+from skyledger.airline import AIRLINE, EXPORT_TIME
 from skyledger.inputs import changes_in, vault_in
-from skyledger.marts import pairs
+from skyledger.marts import pairs, refresh
 from skyledger.operators import joins
 from skyledger.sources.store import Store, write_table
+from skyledger.sources.tables import feed_path
+from skyledger.vault import load
 from skyledger.vault.history import versions
 from tests.support import at, final_plan
 
-LAZY_QUERIES = (
+JOINING_QUERIES = (
     "airport_traffic",
     "airport_pairs",
     "airport_daily_trend",
     "boarding_conflicts",
     "booking_curve",
     "check_orphans",
+    "earliest_arrivals",
+    "frequent_flyers",
+    "pair_traffic_restatement",
     "pair_traffic_unaligned",
     "segment_timeline",
     "ticket_booking_as_of",
@@ -31,9 +37,37 @@ def folder(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_joins_have_keys_and_no_row_leaves_the_jvm(spark, folder, name):
-    plan = final_plan(catalog.queries()[name](spark, folder))
+@pytest.fixture
+def strict(spark):
+    """A session that plans as if no table were small."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return own
+
+
+@pytest.fixture
+def written(strict, monkeypatch):
+    """The formatted plan of everything that the strict session writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        if writer._df.sparkSession is strict:
+            execution = writer._df._jdf.queryExecution()
+            plans.append(strict._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def shuffled_columns(plans: list[str]) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+
+
+@pytest.mark.parametrize("name", JOINING_QUERIES)
+def test_joins_have_keys_and_no_row_leaves_the_jvm(strict, written, folder, name):
+    plan = final_plan(catalog.queries()[name](strict, folder)) + "".join(written)
     assert "Join" in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
 
@@ -60,11 +94,33 @@ def test_the_daily_mart_filters_in_its_scans(spark, folder):
     assert "IsNull(load_end_date)" in pushed and "LessThan(actual_arrival" in pushed
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark, tmp_path, monkeypatch):
-    strict = spark.newSession()
-    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_rebuild_shuffles_the_wide_record_twice_and_persists_nothing(
+    strict, written, folder, tmp_path
+):
+    load.load_feed(strict, feed_path(folder), str(tmp_path), AIRLINE.only("bookings"))
+    plans = "".join(written)
+    assert sum("record#" in columns for columns in shuffled_columns(written)) == 2
+    assert "InMemoryRelation" not in plans and plans.count("from_json(") == 1
+    assert re.search(r"hashpartitioning\(hash_key#\d+, source_table#\d+, slice#", plans)
+
+
+def test_the_daily_mart_finds_its_flights_once_and_narrows_before_any_shuffle(
+    strict, written, folder, tmp_path
+):
+    vault = vault_in(strict, folder, *pairs.VAULT_TABLES)
+    written.clear()
+    refresh.add_previous_day(vault, str(tmp_path), EXPORT_TIME)
+    flights, segments, mart = written
+    assert "".join(written).count("/sat_flights_actual_arrival/") == 1
+    assert shuffled_columns([flights, segments]) == []
+    assert len(re.findall("BroadcastHashJoin LeftSemi", segments + mart)) == 4
+    assert not any("segment_hash_key" in columns for columns in shuffled_columns([mart]))
+
+
+def test_many_keys_are_not_broadcast_but_their_bloom_filter_is(strict, tmp_path, monkeypatch):
     write_table(strict.range(100), str(tmp_path), "t")
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     store = Store(strict, str(tmp_path))
-    assert "Broadcast" in final_plan(store.matching("t", strict.range(10), ["id"]))
-    assert "Broadcast" not in final_plan(store.matching("t", strict.range(11), ["id"]))
+    few, many = (final_plan(store.matching("t", strict.range(n), ["id"])) for n in (10, 11))
+    assert re.findall(r"BroadcastHashJoin .*\[(\w+)#\d+L\], LeftSemi", few) == ["id"]
+    assert re.findall(r"BroadcastHashJoin .*\[(\w+)#\d+L\], LeftSemi", many) == ["_word"]
