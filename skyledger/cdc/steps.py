@@ -4,22 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.airline import AIRLINE, EXPORT_TIME
 from skyledger.cdc import decode
-from skyledger.cdc.records import MESSAGE_KEY, rows_of
-from skyledger.cdc.route import change_table
+from skyledger.cdc.records import MESSAGE_KEY, by_entity, field, kept_fields
 from skyledger.cdc.snapshot import export_changes
+from skyledger.functions import keys
 from skyledger.inputs import changes_in, feed_in
+from skyledger.model import Column
+from skyledger.operators.frames import select_once, stack
 from skyledger.sources.tables import Export
 
 _HAS_PAYLOAD = "fault IS NULL OR fault NOT IN ('tombstone', 'malformed', 'no_payload')"
 
+# Each value column's type, and the kinds of source column that it takes.
+_VALUE_COLUMNS = {
+    "text_value": ("string", "char", "varchar", "string"),
+    "json_value": ("string", "json"),
+    "integer_value": ("bigint", "int", "bigint"),
+    "money_value": ("decimal(10,2)", "decimal"),
+    "double_value": ("double", "double"),
+    "time_value": ("timestamp", "timestamp"),
+}
+
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode(feed_in(spark, data_dir), AIRLINE).where(_HAS_PAYLOAD)
 
 
-def _typed_changes(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = change_table(changes_in(spark, data_dir, AIRLINE.only(name)), AIRLINE[name])
-    return rows.select(*MESSAGE_KEY, "operation", *AIRLINE[name].column_names)
+def _typed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change once. A delete is only judged on its key, so its unfit values are cleared."""
+    record = f"{kept_fields(AIRLINE, is_checked=False)} AS record"
+    changes = changes_in(spark, data_dir, AIRLINE)
+    return select_once(changes, *MESSAGE_KEY, "source_table", "operation", record).distinct()
 
 
 def cdc_drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +54,26 @@ def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row of every ticket change: the new one, or the old one for a delete."""
-    return _typed_changes(spark, data_dir, "tickets")
+    """The row of every change: the new one, or the old one for a delete.
+
+    It has the columns of all source tables, which are null outside their own.
+    """
+    values = (f"{field(column)} AS {column.name}" for column in AIRLINE.columns)
+    return _typed_changes(spark, data_dir).selectExpr("* EXCEPT (record)", *values)
 
 
 def stage_typed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking change with its JSON values as text, timestamp and decimal columns."""
-    return _typed_changes(spark, data_dir, "bookings")
+    """Every attribute of every change, in the column of its type. JSON passes through as text."""
+
+    def typed(column: Column) -> str:
+        values = (
+            f"{field(column) if column.kind in kinds else 'NULL'}::{type_} AS {name}"
+            for name, (type_, *kinds) in _VALUE_COLUMNS.items()
+        )
+        return f"struct('{column.name}' AS column_name, {', '.join(values)})"
+
+    attributes = by_entity(AIRLINE, lambda e: f"array({', '.join(map(typed, e.pick(e.attributes)))})")
+    return _typed_changes(spark, data_dir).selectExpr("* EXCEPT (record)", f"inline({attributes})")
 
 
 def stage_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +89,14 @@ def stage_hub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported segment's two key columns, and the one business key made of them."""
-    export = Export(spark, data_dir, AIRLINE.only("hub_ticket_flights"))
-    inserts = export_changes(export, EXPORT_TIME)
-    return rows_of(inserts, AIRLINE["ticket_flights"]).select("ticket_no", "flight_id", "key_text")
+    """The key columns of every exported seat, segment and pass, and the one key made of them."""
+    export = Export(spark, data_dir)
+    return stack(
+        export[entity.name].selectExpr(
+            f"'{entity.name}' AS source_table",
+            *(f"string({name}) AS part_{number}" for number, name in enumerate(entity.key, 1)),
+            f"{keys.key_text(entity.key_columns)} AS key_text",
+        )
+        for entity in AIRLINE
+        if len(entity.key) > 1
+    )

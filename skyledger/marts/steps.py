@@ -9,7 +9,7 @@ from skyledger.inputs import exported_vault_in, vault_in
 from skyledger.marts import airports, flyers, pairs, refresh
 from skyledger.marts.queries import airport_traffic, pair_directions
 from skyledger.operators.joins import lookup
-from skyledger.reports.queries import passenger_totals
+from skyledger.reports.queries import favourite_airports, passenger_totals, spend_tiers
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.tables import Export
 
@@ -22,8 +22,18 @@ def tickets_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight with its number of tickets, unsold flights included."""
-    return airports.with_ticket_counts(*Export(spark, data_dir).tables("flights", "ticket_flights"))
+    """Every flight with its ticket count, and every passenger with favourites and tier.
+
+    Unsold flights and passengers without a segment are included.
+    """
+    export = Export(spark, data_dir)
+    flights = airports.with_ticket_counts(*export.tables("flights", "ticket_flights"))
+    passengers = export["tickets"].select(*flyers.PASSENGER).distinct()
+    passengers = lookup(passengers, favourite_airports(spark, data_dir), ["passenger_id"], "left")
+    passengers = lookup(passengers, spend_tiers(spark, data_dir), flyers.PASSENGER, "left")
+    return flights.selectExpr("'flight' AS subject", "flight_id", "psngr_num").unionByName(
+        passengers.selectExpr("'passenger' AS subject", "* EXCEPT (spend)"), allowMissingColumns=True
+    )
 
 
 def airport_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,8 @@ def vault_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the thirteen flight tables, and rebuild every version from them."""
-    replay = Replay(feed_in(spark, data_dir))
-    return _streamed_vault(replay, AIRLINE.only("flights")).history("flights")
+    """Stream all eight topics into the vault, and list the rows of its 43 tables."""
+    return _streamed_vault(Replay(feed_in(spark, data_dir)), AIRLINE).rows()
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM vault_flights
+SELECT * FROM vault_batch_load

@@ -1,4 +1 @@
-SELECT hash_key AS hub_flights_hash_key, load_date, load_end_date, 'flights' AS record_source,
-       status
-FROM vault_flights
-WHERE load_end_date IS NULL
+SELECT * FROM vault_batch_load WHERE load_end_date IS NULL AND vault_table NOT LIKE 'hub%'

@@ -60,8 +60,9 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open rows of the flight status satellite: one for each flight that exists now."""
-    return open_versions(vault_in(spark, data_dir, "sat_flights_status")["sat_flights_status"])
+    """The open rows of all satellites and links."""
+    stored = vault_in(spark, data_dir, *AIRLINE.names).rows()
+    return open_versions(stored.where(~stored.vault_table.isin([e.hub for e in AIRLINE])))
 
 
 def close_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
