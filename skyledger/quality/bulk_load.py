@@ -7,6 +7,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import literals
 from skyledger.model import Entity, Model
 from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
@@ -16,15 +17,20 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
 
+UPLOADS = "uploads"
+
 
 def bulk_load(export: Export, uploads: Mapping[str, DataFrame], target_path: str) -> DataFrame:
     """Add the acceptable lines to stored copies of their tables; return every line's outcome.
 
-    A table is copied from the export on its first load. Parents are loaded before their children,
-    and the lines that this load rejects are kept in ``rejected_<table>``.
+    A table is copied from the export on its first load. Parents are loaded before their children.
+    Rejected lines are added to ``rejected_<table>`` under an ``upload_id``, a digest of all lines of
+    their upload. ``UPLOADS`` lists the ids, so an upload that comes again isn't quarantined again.
     """
     model, store = export.model, Store(export.spark, target_path)
 
+    new_uploads = []
+
     def table(name: str) -> DataFrame:
         return store[name] if name in store else export[name]
 
@@ -34,7 +40,11 @@ def bulk_load(export: Export, uploads: Mapping[str, DataFrame], target_path: str
         tables = {name: table(name) for name in (entity.name, *(k.parent for k in entity.links))}
         judged = materialize(judge(uploads[entity.name], entity, tables, model))
         store.append(entity.name, judged.where("outcome = 'accepted'").select(*entity.column_names))
-        store.replace(f"rejected_{entity.name}", judged.where("outcome <> 'accepted'"))
+        upload_id = _upload_id(judged.drop("outcome"), entity)
+        if UPLOADS not in store or store[UPLOADS].where(F.col("upload_id") == upload_id).isEmpty():
+            rejected = judged.where("outcome <> 'accepted'").withColumn("upload_id", F.lit(upload_id))
+            store.append(f"rejected_{entity.name}", rejected)
+            new_uploads.append(upload_id)
         return judged.selectExpr(f"'{entity.name}' AS target_table", "line_no", "outcome")
 
     order = TopologicalSorter(
@@ -46,9 +56,17 @@ def bulk_load(export: Export, uploads: Mapping[str, DataFrame], target_path: str
         while ready := order.get_ready():
             outcomes += concurrently(export.spark, [partial(load, model[name]) for name in ready])
             order.done(*ready)
+        if new_uploads:
+            listed = f"SELECT explode(array({literals.texts(new_uploads)})) AS upload_id"
+            store.append(UPLOADS, export.spark.sql(listed))
     return stack(outcomes)
 
 
+def _upload_id(lines: DataFrame, entity: Entity) -> str:
+    count, digest = lines.selectExpr("count(*)", "hex(bit_xor(xxhash64(to_json(struct(*)))))").first()
+    return f"{entity.name}-{count}-{digest or 0}"
+
+
 def judge(
     lines: DataFrame, entity: Entity, tables: Mapping[str, DataFrame], model: Model
 ) -> DataFrame:

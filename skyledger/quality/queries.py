@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.airline import AIRLINE
+from skyledger.airline import AIRLINE, EXPORT_TIME
 from skyledger.operators.frames import stack
 from skyledger.quality import audits, rules
 from skyledger.quality.bulk_load import bulk_load
+from skyledger.quality.export_check import check_and_load
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.tables import Export
+from skyledger.vault.stored import Vault
 
 
 def source_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,14 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the export with the uploads added to it, rule by rule, and load its sound rows."""
+    export, scratch = Export(spark, data_dir), Scratch(spark)
+    grown = {name: export[name].union(u.drop("line_no")) for name, u in export.uploads().items()}
+    offered, vault = Export(spark, data_dir, instead=grown), Vault(spark, scratch.path("vault"))
+    return check_and_load(offered, scratch.path("findings"), vault, EXPORT_TIME)
+
+
 def booking_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings whose total differs from the sum of their segments."""
     export = Export(spark, data_dir)

@@ -3,9 +3,11 @@
 from skyledger.airline import AIRLINE
 from skyledger.quality import rules
 from skyledger.quality.bulk_load import bulk_load
+from skyledger.quality.export_check import check_and_load
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
-from tests.support import rows, upload, write_export
+from skyledger.vault.stored import Vault
+from tests.support import at, rows, upload, write_export
 
 
 def test_column_violations(spark):
@@ -15,13 +17,14 @@ def test_column_violations(spark):
         {"book_ref": "SEVEN77", "passenger_id": None},
         {"passenger_id": "P" + " " * 20},
         *({"contact_data": text} for text in ("", "{'a': 1}", "{} x", "1, 2", "[1,]", "NaN")),
+        {"contact_data": '1,{"end_of_json_text":0}] junk'},
     ]
     found = rules.column_violations(upload(spark, "tickets", lines), AIRLINE["tickets"])
     assert rows(found.drop("target_table")) == [
         (2, "book_ref", "too_long"),
         (2, "passenger_id", "null"),
         (3, "passenger_id", "too_long"),
-        *((line_no, "contact_data", "bad_json") for line_no in range(4, 10)),
+        *((line_no, "contact_data", "bad_json") for line_no in range(4, 11)),
     ]
 
 
@@ -51,3 +54,36 @@ def test_a_bulk_load_takes_parents_first_and_adds_nothing_twice(spark, tmp_path)
     assert rows(Store(spark, target)["rejected_tickets"], "line_no") == [(0,), (1,), (3,), (4,)]
     assert ("accepted",) not in rows(bulk_load(export, uploads, target), "outcome")
     assert rows(Store(spark, target)["tickets"], "ticket_no") == [("T1",), ("T2",)]
+
+    bulk_load(export, {"tickets": upload(spark, "tickets", [{"ticket_no": "T9"}])}, target)
+    assert rows(Store(spark, target)["rejected_tickets"], "line_no") == [(0,), (1,), (3,), (4,)]
+    bulk_load(export, {"tickets": upload(spark, "tickets", [{"passenger_id": None}])}, target)
+    by_upload = Store(spark, target)["rejected_tickets"].groupBy("upload_id").count()
+    assert rows(by_upload, "count") == [(1,), (4,)]
+
+
+def test_an_export_check_finds_planted_faults_and_loads_the_rest(spark, tmp_path):
+    folder = write_export(
+        tmp_path / "export",
+        airports=[{}, {"airport_code": "BBB  "}, {"airport_code": "AAAA"}, {"airport_code": None}],
+        aircrafts=[{"model": "{"}],
+        seats=[{}, {"aircraft_code": "X1 "}, {"seat_no": "1A "}],
+        flights=[{}, {"flight_id": 2, "departure_airport": "AAAAAAAA"}],
+        bookings=[{}],
+        tickets=[{"book_ref": "B2"}],
+        ticket_flights=[{"flight_id": 2}],
+    )
+    vault, findings = Vault(spark, str(tmp_path / "vault")), str(tmp_path / "findings")
+    report = rows(check_and_load(Export(spark, folder), findings, vault, at(0)))
+    assert len(report) == 71 and ("boarding_passes", "key", "ticket_no,flight_id", 0, 0, 0) in report
+    assert [row for row in report if row[4]] == [
+        ("aircrafts", "json", "model", 1, 1, 0),
+        ("airports", "not_null", "airport_code", 4, 1, 2),
+        ("airports", "width", "airport_code", 4, 1, 2),
+        ("flights", "reference", "departure_airport", 2, 1, 1),
+        ("flights", "width", "departure_airport", 2, 1, 1),
+        ("seats", "key", "aircraft_code,seat_no", 3, 2, 1),
+        ("tickets", "reference", "book_ref", 1, 1, 1),
+    ]
+    offending = Store(spark, findings)["offending_flights"]
+    assert rows(offending, "flight_id", "broken.rule") == [(2, ["width", "reference"])]
