@@ -16,13 +16,14 @@ from skyledger.marts import refresh
 from skyledger.model import Model
 from skyledger.plans import warehouse
 from skyledger.quality.bulk_load import bulk_load
+from skyledger.quality.export_check import check_and_load
 from skyledger.sources.jdbc import jdbc_sink
-from skyledger.sources.store import Store
+from skyledger.sources.store import RECENT_COMMITS, Store
 from skyledger.sources.streams import broker_feed, file_feed
-from skyledger.sources.tables import Export, read_feed
+from skyledger.sources.tables import Export, read_feed, read_requests
 from skyledger.streaming.archive import start_archive
 from skyledger.streaming.loader import start_loader
-from skyledger.vault import audit, load
+from skyledger.vault import audit, erasure, load, repair, restore
 from skyledger.vault.stored import Vault
 
 _BROKER_SCHEME = "kafka://"
@@ -41,6 +42,8 @@ _OPTIONS = {
     "warehouse": {"help": "folder for the vault, the marts and the stream's progress"},
     "progress": {"help": "folder for the stream's checkpoints"},
     "target": {"help": "folder to write to"},
+    "requests": {"help": "Parquet files of erasure requests"},
+    "keep": {"type": int, "default": RECENT_COMMITS, "help": "latest commits that may have readers"},
     "name": {"help": "a name that the subcommand 'list' shows"},
     "entity": {"help": "a source table"},
     "attribute": {"help": "a field of that table's messages"},
@@ -95,7 +98,7 @@ def add_satellite(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def audit_vault(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the stored vault's intervals and links, and store the findings."""
+    """Check the stored vault's keys, intervals and links, and store the findings."""
     findings = Store(spark, args.target)
     with findings.transaction():
         for name, rows in audit.findings(_vault(spark, args)).items():
@@ -103,6 +106,37 @@ def audit_vault(spark: SparkSession, args: argparse.Namespace) -> None:
             print(f"{name}: {findings[name].count()}")
 
 
+def check_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store an export's offending rows, load the others, and show the broken rules."""
+    export = Export(spark, args.export, args.model)
+    report = check_and_load(export, args.target, _vault(spark, args), args.time)
+    report.where("violations > 0").show(1000, truncate=False)
+
+
+def repair_vault(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the differences between the vault and the export that was taken at --time."""
+    export = Export(spark, args.export, args.model)
+    repairs = repair.repair_from_export(_vault(spark, args), export, args.time)
+    repairs.groupBy("source_table", "operation").count().show(1000)
+
+
+def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the vault's quarantined messages, and merge those that are recovered."""
+    repair.replay_quarantine(_vault(spark, args)).groupBy("fault", "remaining_fault").count().show()
+
+
+def erase_passengers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the requesting passengers, and print the old folders that must still be deleted."""
+    requests = read_requests(spark, args.requests)
+    print(*erasure.erase_passengers(_vault(spark, args), requests), sep="\n")
+
+
+def restore_source(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore the source tables from the vault as of --time, and count the outcomes."""
+    outcomes = restore.restore(_vault(spark, args), args.target, args.time)
+    outcomes.groupBy("source_table", "outcome").count().show(1000)
+
+
 def archive_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the streamed feed by topic and day."""
     start_archive(_stream(spark, args), args.target, args.progress, args.every).awaitTermination()
@@ -160,7 +194,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     with store.transaction():
         for name in store.names:
             store.compact(name)
-    print(*store.unused_folders(), sep="\n")
+    print(*store.unused_folders(args.keep), sep="\n")
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,6 +209,11 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     stream_feed: "feed vault progress every model precision",
     add_satellite: "feed vault entity attribute type model precision",
     audit_vault: "vault target model",
+    check_export: "export vault target time model precision",
+    repair_vault: "export vault time model precision",
+    replay_quarantine: "vault model precision",
+    erase_passengers: "vault requests model precision",
+    restore_source: "vault target time model",
     archive_feed: "feed target progress every model",
     frequent_flyers: "vault marts time",
     pair_traffic: "vault marts time",
@@ -184,7 +223,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     deliver: "feed warehouse time jdbc_url vault_schema mart_schema",
     replicate: "export feed target time model",
     load_uploads: "data target",
-    compact: "target",
+    compact: "target keep",
     query: "name data target",
 }
 

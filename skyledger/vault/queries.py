@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.airline import AIRLINE, EXPORT_TIME, RUN_TIME
 from skyledger.cdc import decode
-from skyledger.cdc.records import rows_of
+from skyledger.cdc.records import ENTITY_KEY, MESSAGE_KEY, field, rows_of
 from skyledger.functions import literals
 from skyledger.inputs import changes_in, exported_vault_in, feed_in, vault_in, versions_in
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store, write_table
-from skyledger.sources.tables import Export, feed_path
-from skyledger.vault import audit, derived, history, load
+from skyledger.sources.tables import Export, feed_path, read_requests, table_path
+from skyledger.vault import audit, derived, erasure, history, load, repair, restore
 from skyledger.vault.stored import Vault
 from skyledger.vault.tables import key_column, satellites_of
 
 LOOK_BACK_TIME = datetime(2025, 4, 1, tzinfo=UTC)
+RESTORE_TIME = datetime(2025, 4, 15, tzinfo=UTC)
 FIRST_SNAPSHOT_DAY = date(2025, 3, 1)
 
+_BEFORE_EXPORT = f"received_at < {literals.timestamp(EXPORT_TIME)}"
+
 # A second schema for the same loader: orders and the customers who placed them.
 SALES_DECLARATION = {
     "entities": [
@@ -47,9 +50,13 @@ SALES_DECLARATION = {
 }
 
 
+def _whole_vault(spark: SparkSession, data_dir: str) -> Vault:
+    return load.load_feed(spark, feed_path(data_dir), Scratch(spark).path("vault"))
+
+
 def vault_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all 43 tables from the feed, and list their rows."""
-    return load.load_feed(spark, feed_path(data_dir), Scratch(spark).path("vault")).rows()
+    return _whole_vault(spark, data_dir).rows()
 
 
 def vault_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +68,56 @@ def vault_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge what arrived since the export into a vault of the rest; list the versions affected."""
     vault = Vault(spark, Scratch(spark).path("vault"))
     feed = feed_in(spark, data_dir)
-    is_old = f"received_at < {literals.timestamp(EXPORT_TIME)}"
-    load.merge_feed(vault, feed.where(is_old))
-    return load.merge_feed(vault, feed.where(f"NOT {is_old}"))
+    load.merge_feed(vault, feed.where(_BEFORE_EXPORT))
+    return load.merge_feed(vault, feed.where(f"NOT {_BEFORE_EXPORT}"))
+
+
+def vault_export_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the feed's vault from the export, and list every version with its key's repair."""
+    vault = _whole_vault(spark, data_dir)
+    repair.repair_from_export(vault, Export(spark, data_dir), EXPORT_TIME)
+    repairs = vault.timeline().where(f"topic = '{repair.REPAIR_TOPIC}'")
+    repairs = repairs.selectExpr(*ENTITY_KEY, "operation AS repair")
+    return lookup(vault.version_spans(), repairs, ENTITY_KEY, "left").drop("hash_key")
+
+
+def cdc_dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the messages in the quarantine of the feed's vault, and say what became of each."""
+    money = ", ".join(field(column) for column in AIRLINE.columns if column.kind == "decimal")
+    return repair.replay_quarantine(_whole_vault(spark, data_dir)).selectExpr(
+        *MESSAGE_KEY,
+        "fault",
+        "remaining_fault",
+        "source_table",
+        "operation",
+        "key_text",
+        "load_date",
+        f"IF({history.STARTS_VERSION}, coalesce({money}), NULL) AS amount",
+        "starts_version",
+        "load_end_date",
+    )
+
+
+def vault_erase_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requesting passengers at the time of the export, load on, and list the tickets."""
+    vault = Vault(spark, Scratch(spark).path("vault"))
+    feed = feed_in(spark, data_dir)
+    load.merge_feed(vault, feed.where(_BEFORE_EXPORT))
+    erasure.erase_passengers(vault, read_requests(spark, table_path(data_dir, "erasure_requests")))
+    load.merge_feed(vault, feed.where(f"NOT {_BEFORE_EXPORT}"))
+    return vault.history("tickets").selectExpr(
+        "hash_key",
+        "load_date",
+        "load_end_date",
+        *AIRLINE["tickets"].column_names,
+        "passenger_id IS NULL AS erased",
+    )
+
+
+def source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the source tables as of ``RESTORE_TIME``, and say what became of each valid row."""
+    vault = vault_in(spark, data_dir, *AIRLINE.names)
+    return restore.restore(vault, Scratch(spark).path("restored"), RESTORE_TIME)
 
 
 def _entity_history(spark: SparkSession, data_dir: str, entity_name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pathlib import Path
 
 from skyledger.airline import AIRLINE
 from skyledger.model import Entity
-from skyledger.sources.tables import FEED_SCHEMA, UPLOAD_TABLES
+from skyledger.sources.tables import FEED_SCHEMA, REQUESTS_SCHEMA, UPLOAD_TABLES
 from tests.support import EPOCH, write_rows
 
 _DAYS = [(2, 27), (3, 1), (3, 31), (4, 1), (4, 10), (4, 21), (4, 22), (4, 24), (4, 29), (5, 1)]
@@ -113,6 +113,8 @@ def write_odd_airline(folder: Path, seed: int = 1) -> Path:
             lines.append((line_no, *row.values()))
         write_rows(folder / f"{upload}.parquet", lines, f"line_no bigint, {AIRLINE[name].schema}")
     write_rows(folder / "change_feed.parquet", _feed(draw), FEED_SCHEMA)
+    requests = [(n, id_, _TIMES[0]) for n, id_ in enumerate(["P", "P", "", "UNKNOWN", None, "q"])]
+    write_rows(folder / "erasure_requests.parquet", requests, REQUESTS_SCHEMA)
     write_rows(folder / "customer.parquet", [(1, "A"), (2, None)], "c_custkey long, c_name string")
     write_rows(
         folder / "orders.parquet",

@@ -54,7 +54,7 @@ def test_a_declared_vault_is_loaded_streamed_audited_extended_and_compacted(
     run(f"audit-vault --target ~/findings {vault}")
     assert "interval_problems: 0\norphan_links: 1\n" in capsys.readouterr().out
     run(f"add-satellite --feed ~/first --entity orders --attribute note {vault}")
-    run("compact --target ~/vault")
+    run("compact --target ~/vault --keep 1")
     assert f"{tmp_path}/vault/sat_orders_rank/" in capsys.readouterr().out
 
     store = Store(spark, str(tmp_path / "vault"))
