@@ -28,15 +28,16 @@ STATISTICS = (
     "n_odd_ends",
 )
 
-# What the forest sees: shares, which don't depend on a document's length.
+# What the forest sees: shares, which don't depend on a document's length. Some repetition, such as
+# a heading that returns as a footer, is rare but harmless, so it counts the same as none.
 _FEATURES = (
     "word_chars / n_words",
     "n_symbols / word_chars",
     "n_capitals / word_chars",
     "n_non_letters / word_chars",
     "n_odd_ends / n_words",
-    "n_dup_lines / n_lines",
-    "n_repeat_words / n_words",
+    "greatest(n_dup_lines / n_lines, 0.5)",
+    "greatest(n_repeat_words / n_words, 0.3)",
 )
 _SCORE_STEPS = 1000
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))

@@ -65,4 +65,4 @@ def test_verdicts_agree_with_held_out_labels(spark, data_root):
     judged = quality.judge_quality(queries.read_table(spark, folder), labels.where("doc_id % 2 = 0"))
     unseen = judged.where("doc_id % 2 = 1 AND NOT base_failed").join(labels, "doc_id")
     kept = dict(unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
-    assert kept[1] > 0.97 and kept[0] < 0.05
+    assert kept[1] > 0.99 and kept[0] < 0.05
