@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from skyledger.llm import tasks
 from skyledger.llm.corpus import Workspace, whole_text
 from skyledger.llm.text import Texts
-from skyledger.operators.ordered import over
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
@@ -128,11 +127,11 @@ def train_language_model(labelled: DataFrame, max_per_language: int = 1000) -> L
             np.add.at(tally[1], labels, 1)
 
     with Workspace(spark) as work:
-        sample = work.keep(_sample(labelled, sizes, max_per_language))
-        count = -(-sample.count() // _DOCUMENTS_PER_SHARD)
+        sample = _sample(work, labelled, sizes, max_per_language)
+        count = sample.count() // _DOCUMENTS_PER_SHARD + 1
         shards = sample.where("turn % 8 <> 0").repartition(count).sortWithinPartitions("turn")
         mean_weights = tasks.sum_over_tasks(shards, fit_shard, shape) / count
-        aside = sample.where("turn % 8 = 0")
+        aside = sample.where("turn % 8 = 0").coalesce(count)
         right, seen = tasks.sum_over_tasks(aside, count_right_bits, (2, *code.shape))
     return LanguageModel(list(sizes), mean_weights, (right + 1) / (seen + 2))
 
@@ -156,14 +155,19 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float =
     return rows.where(f"found.lang_pred <> '{UNDETERMINED}' AND NOT found.ambiguous").select("row.*")
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
-    """Texts with their ``label`` and ``turn`` within it. Most are ruled out before the shuffle."""
+def _sample(work: Workspace, labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
+    """Each language's ``bound`` texts with the lowest hashes, with a ``label`` and a random ``turn``.
+
+    The languages' sizes tell which hashes are too high to stand a chance, before any shuffle.
+    """
     rates = F.lit([1.2 * bound / size for size in sizes.values()])
     label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     drawn = labelled.select(label.alias("label"), "text", F.xxhash64("text").alias("draw"))
-    thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= rates[F.col("label")]).distinct()
-    numbered = thinned.selectExpr("*", f"row_number() {over(['label'], ['draw'])} AS turn")
-    return numbered.where(f"turn <= {bound}").drop("draw")
+    likely = work.keep(drawn.where(F.col("draw") / 2.0**64 + 0.5 <= rates[drawn.label]).distinct())
+    highest = F.expr(f"array_max(slice(sort_array(collect_list(draw)), 1, {bound}))")
+    limits = dict(likely.groupBy("label").agg(highest).collect())
+    limit = F.array(*(F.lit(limits.get(number, 0)) for number in range(len(sizes))))[likely.label]
+    return likely.where(likely.draw <= limit).selectExpr("label", "text", "hash(draw) AS turn")
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
