@@ -40,21 +40,28 @@ _MEMBERS = "repeat_id binary, length int, n_occurrences long, fragment binary, o
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """Every occurrence of every maximal repeat of at least ``min_length`` bytes.
+    """Maximal repeats of at least ``min_length`` bytes, with a row for each of their occurrences.
 
-    Columns: ``repeat_id`` (a digest of the bytes), ``length``, ``n_occurrences``, ``doc_id`` and
-    ``start``. A repeat is maximal within the fragments that hold it, which are under twice
-    ``min_length`` long. A longer passage comes as a chain of overlapping repeats.
+    Columns: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. A repeat can't be
+    extended to either side without losing an occurrence, and together they cover exactly what
+    ``remove_repeats`` removes. Only a repeat that is wholly made of overlapping repeats with more
+    occurrences may be left out.
     """
     with Workspace(docs.sparkSession) as work:
         occurrences, members = _search(work, docs, min_length, longest_only=False)
-        return stored(
+        places = work.keep(
             occurrences.join(members, "fragment").selectExpr(
+                "repeat_id", "length", "n_occurrences", *KEY, "start + offset AS start"
+            )
+        )
+        widened = lookup(places.drop("length"), _widest(places, docs), ["repeat_id"])
+        return stored(
+            widened.selectExpr(
                 "lower(hex(repeat_id)) AS repeat_id",
                 "length",
                 "n_occurrences",
                 f"nullif(id, {LAST_ID}) AS doc_id",
-                "start + offset AS start",
+                "start - leftward AS start",
             )
         )
 
@@ -241,3 +248,41 @@ def _repeated_windows(fragments: DataFrame, min_length: int) -> DataFrame:
     )
     counts = windows.groupBy("repeat_id").agg(F.sum("copies").alias("n_occurrences"))
     return lookup(windows.drop("copies"), counts.where("n_occurrences > 1"), ["repeat_id"])
+
+
+def _widest(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Widen repeats beyond their fragments, and keep one of those that become the same.
+
+    A repeat grows as far as each of its occurrences agrees with the first, so no task needs all of
+    them. Two documents meet once, however many repeats they share.
+    """
+
+    def agreement(room: str, start_of_step: str) -> str:
+        own, other = (
+            f"substring({side}bytes, {start_of_step.format(f'p.{side}start')} + 1, step)"
+            for side in ("", "first_")
+        )
+        steps = f"transform(sequence(int(log2({room} + 1)), 0), bit -> shiftleft(1, bit))"
+        agrees = f"common + step <= {room} AND {own} = {other}"
+        return f"aggregate({steps}, 0, (common, step) -> IF({agrees}, common + step, common))"
+
+    first_key = [f"first_{column}" for column in KEY]
+    firsts = places.groupBy("repeat_id").agg(F.expr("min(struct(id, variant, start)) AS first"))
+    firsts = firsts.select("repeat_id", "first.*").toDF("repeat_id", *first_key, "first_start")
+    pairs = lookup(places, firsts, ["repeat_id"]).groupBy(*KEY, *first_key)
+    pairs = pairs.agg(F.expr("collect_list(struct(repeat_id, start, first_start)) AS shared"))
+    texts = keyed(docs, whole_text().cast("binary").alias("bytes")).dropDuplicates(KEY)
+    pairs = lookup(pairs.join(texts, KEY), texts.toDF(*first_key, "first_bytes"), first_key)
+    leftward = agreement("least(p.start, p.first_start)", "{} - common - step")
+    rightward = agreement(
+        "least(length(bytes) - p.start, length(first_bytes) - p.first_start)", "{} + common"
+    )
+    reach = f"struct(p.repeat_id, p.first_start, {leftward}, {rightward})"
+    reaches = pairs.selectExpr(
+        *first_key, f"inline(transform(shared, p -> {reach})) AS (repeat_id, start, leftward, rightward)"
+    )
+    common = reaches.groupBy("repeat_id", *first_key, "start").agg(
+        F.expr("min(leftward) AS leftward"), F.expr("min(leftward) + min(rightward) AS length")
+    )
+    same = common.groupBy(*first_key, F.expr("start - leftward"), "length")
+    return same.agg(F.expr("min(struct(repeat_id, leftward)) AS kept")).select("kept.*", "length")

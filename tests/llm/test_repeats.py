@@ -72,3 +72,30 @@ def test_a_repeat_needs_its_full_length_within_one_document(spark):
     texts = [f"1{a}2", f"3{a}4", f"5{b}6", f"7{b}8", c[:100], c[100:], c, f"{c[:100]}\n{c[100:]}"]
     removed = rows(repeats.remove_repeats(corpus(spark, texts)), "doc_id", "n_removed")
     assert [count for _, count in removed] == [200, 200, 0, 0, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("shard_fragments", [4096, 2])
+def test_groups_are_maximal_complete_and_cover_all_that_is_removed(
+    spark, monkeypatch, shard_fragments
+):
+    monkeypatch.setattr(repeats, "SHARD_FRAGMENTS", shard_fragments)
+    texts = [text and text[:600] for text in overlapping_texts(1)]
+    documents = [(text or "").encode() for text in texts]
+    groups, covered = defaultdict(list), defaultdict(set)
+    for *group, doc_id, start in rows(repeats.repeat_groups(corpus(spark, texts), 100)):
+        groups[tuple(group)].append((doc_id, start))
+        covered[doc_id].update(range(start, start + group[1]))
+    strings = set()
+    for (_, length, count), places in groups.items():
+        string = documents[places[0][0]][places[0][1] :][:length]
+        strings.add(string)
+        search = re.compile(b"(?=%b)" % re.escape(string)).finditer
+        assert places == [(n, m.start()) for n, data in enumerate(documents) for m in search(data)]
+        assert count == len(places) and length >= 100
+        for side in (-1, length):
+            beside = {documents[n][max(at + side, 0) : at + side + 1] for n, at in places}
+            assert len(beside) > 1 or beside == {b""}
+    assert len(strings) == len(groups) and max(map(len, strings)) > 500
+    assert [len(covered[row[0]]) for row in brute_force(texts, 100)] == [
+        row[2] for row in brute_force(texts, 100)
+    ]
