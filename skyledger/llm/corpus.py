@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.operators.joins import broadcast_if_few
+from skyledger.operators import joins
 from skyledger.sources.scratch import Scratch
 
 KEY = ["id", "variant"]
@@ -44,9 +44,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame, items: int, how: str = "left") -> DataFrame:
     """Join keyed rows to per-document findings that hold ``items`` numbers between them.
 
-    Few findings are broadcast, which spares the texts a shuffle.
+    ``how`` is "inner", "left" or "left_anti". Few findings are broadcast. Of many, only a Bloom
+    filter is, which still spares the rows without a finding the shuffle.
     """
-    return rows.join(broadcast_if_few(findings, items), KEY, how)
+    if items <= joins.MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(findings), KEY, how)
+    likely, others = joins.Keys(findings.select(*KEY), items).sift(rows)
+    joined = likely.join(findings, KEY, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

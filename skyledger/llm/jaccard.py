@@ -25,12 +25,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import tasks
-from skyledger.llm.corpus import KEY, LAST_ID, Workspace, keyed, keyed_texts, stored, with_findings
+from skyledger.llm.corpus import (
+    KEY,
+    LAST_ID,
+    Workspace,
+    keyed,
+    keyed_texts,
+    stored,
+    with_findings,
+    without,
+)
 from skyledger.llm.frequencies import with_frequencies
 from skyledger.llm.text import Texts, bounds_of, combine, run_starts, run_sums, windows
 from skyledger.operators.components import connected_components
 from skyledger.operators.frames import unnest
 from skyledger.operators.joins import lookup
+from skyledger.operators.ordered import first_per_key
 
 # What a cell holds on average at most. A task holds two cells at a time.
 CELL_SETS = 256
@@ -66,10 +76,12 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row, with all its columns, for the first document of each of the ``similarity_groups``."""
     groups = _document_groups(docs, shingle_words, percent)
-    followers = groups.where("leader < struct(id, variant)").select(*KEY)
-    rows = keyed(docs, F.struct("*").alias("row"))
-    leaders = with_findings(rows, followers, followers.count(), "left_anti")
-    return leaders.dropDuplicates(KEY).select("row.*")
+    leaders = without(docs, groups.where("leader < struct(id, variant)"))
+    repeated = stored(keyed(leaders).groupBy(*KEY).count().where("count > 1"))
+    if not (count := repeated.count()):
+        return leaders
+    rows = with_findings(keyed(docs, F.struct("*").alias("row")), repeated, count, "inner")
+    return without(leaders, repeated).union(first_per_key(rows, KEY, ["id"]).select("row.*"))
 
 
 @dataclass(frozen=True)
