@@ -8,8 +8,8 @@ from its rarest shingle on, two similar sets must share a shingle within short p
    size and core are *twins*, which one set stands for.
 2. Sets with identical prefix and size are a *group*, and are indexed once.
 3. Groups gather around the most popular shingle of their prefixes, their *hub*, and a hub's sets
-   are dealt into cells of bounded size. Two cells form a *tile* if their hubs' groups share a prefix
-   shingle, so a family of near copies makes a few tiles, and no rows for its pairs.
+   are dealt into cells of bounded size. Two cells form a *tile* if their hubs' groups share a
+   prefix shingle, so a family of near copies makes a few tiles, and no rows for its pairs.
 4. A task filters a tile's group pairs, expands them to members and verifies those. It returns
    only each set's number of links and a spanning forest.
 """
@@ -74,7 +74,7 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row, with all its columns, for the first document of each of the ``similarity_groups``."""
+    """One row, with all its columns, for the first document of each of ``similarity_groups``."""
     groups = _document_groups(docs, shingle_words, percent)
     leaders = without(docs, groups.where("leader < struct(id, variant)"))
     repeated = stored(keyed(leaders).groupBy(*KEY).count().where("count > 1"))
@@ -182,9 +182,10 @@ def _tiles(work: Workspace, sets: DataFrame, percent: int) -> DataFrame:
     popular = postings.groupBy("shingle").agg(F.expr("sum(members) AS holders"))
     postings = work.keep(lookup(postings, popular.where("holders > 1"), ["shingle"]))
 
+    share_of_cell = f"least(1, greatest(1 / {CELL_SETS}, size / {CELL_SHINGLES}))"
     gathered = postings.groupBy("group").agg(
         F.expr("max(struct(holders, shingle)).shingle AS hub"),
-        F.expr(f"max(members * least(1, greatest(1 / {CELL_SETS}, size / {CELL_SHINGLES}))) AS load"),
+        F.expr(f"max(members * {share_of_cell}) AS load"),
     )
     hubs = gathered.groupBy("hub").agg(F.expr("ceil(sum(load)) AS cells"))
     homes = work.keep(lookup(gathered.drop("load"), hubs, ["hub"]))
@@ -208,7 +209,8 @@ def _tiles(work: Workspace, sets: DataFrame, percent: int) -> DataFrame:
     seats = seats.selectExpr("*", *(f"hub = hub_{s} AND cell = cell_{s} AS in_{s}" for s in "ab"))
     housed = lookup(sets, homes, ["group"]).withColumn("cell", F.expr("pmod(hash(twin), cells)"))
     seated = housed.join(seats.where("side = 'a' OR NOT in_a"), ["hub", "cell"])
-    return seated.select(*_TILE, "in_a", "in_b", "twin", "copies", "group", "size", "prefix", "core")
+    payload = ("twin", "copies", "group", "size", "prefix", "core")
+    return seated.select(*_TILE, "in_a", "in_b", *payload)
 
 
 def _verify(tile: pa.Table, percent: int) -> pa.Table:

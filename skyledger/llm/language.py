@@ -152,11 +152,12 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float =
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = model.column(docs.sparkSession, min_margin).alias("found")
     rows = tasks.on_all_cores(docs).select(F.struct("*").alias("row"), found)
-    return rows.where(f"found.lang_pred <> '{UNDETERMINED}' AND NOT found.ambiguous").select("row.*")
+    identified = rows.where(f"found.lang_pred <> '{UNDETERMINED}' AND NOT found.ambiguous")
+    return identified.select("row.*")
 
 
 def _sample(work: Workspace, labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
-    """Each language's ``bound`` texts with the lowest hashes, with a ``label`` and a random ``turn``.
+    """Each language's ``bound`` texts of lowest hash, with a ``label`` and a random ``turn``.
 
     The languages' sizes tell which hashes are too high to stand a chance, before any shuffle.
     """

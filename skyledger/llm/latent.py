@@ -23,15 +23,16 @@ TERMS = 1 << 15
 
 _OVERSAMPLING = 8
 _ROWS_PER_STEP = 512
+# The blocks of punctuation, spaces and symbols beyond ASCII.
+_MARKS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 
 
 def plain_words(array: pa.Array) -> Spans:
-    """Runs of letters and digits in lower case. Scripts without spaces have a word per character."""
+    """Runs of letters and digits in lower case. In a script without spaces, each character."""
     array = pc.utf8_lower(array)
     texts = Texts(array)
     if ((texts.data >= 0xE0) | (texts.data == 0xC2)).any():
-        marks = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
-        array = pc.replace_substring_regex(array, marks, " ")
+        array = pc.replace_substring_regex(array, _MARKS, " ")
         unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
         texts = Texts(pc.replace_substring_regex(array, unspaced, r" \0 "))
     return texts.runs(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80))

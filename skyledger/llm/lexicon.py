@@ -37,7 +37,7 @@ class Lexicon:
         builder = _Builder()
         for spelling, ids in sorted((w.encode() + bytes([_END]), tuple(i)) for w, i in entries):
             builder.add(spelling, ids)
-        arcs = [(256 * state + arc[0], *arc[1:]) for state, arcs in builder.finish() for arc in arcs]
+        arcs = [(256 * n + byte, ids, to) for n, own in builder.finish() for byte, ids, to in own]
         return cls(
             np.array([key for key, _, _ in arcs], np.int64),
             np.array([target for _, _, target in arcs], np.int64),

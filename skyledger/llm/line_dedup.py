@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """The corpus with the texts of ``dedup_lines``, less the documents left with only blanks."""
     cleaned = _cleaned(docs, max_edits, min_length).where(r"n_removed = 0 OR text RLIKE '\\S'")
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -162,9 +162,8 @@ def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = wanted.agg(F.expr("collect_list(struct(line_no, signed)) AS wanted"))
     documents = with_findings(texts, wanted, postings.count(), "inner")
     split = documents.selectExpr(*KEY, "wanted", r"explode(array(split(text, '\n'))) AS lines")
-    lines = split.selectExpr(
-        *KEY, "inline(transform(wanted, w -> struct(w.line_no, w.signed, lines[w.line_no] AS line)))"
-    ).toDF(*_PLACE, "signed", "line")
+    picked = "inline(transform(wanted, w -> struct(w.line_no, w.signed, lines[w.line_no])))"
+    lines = split.selectExpr(*KEY, picked).toDF(*_PLACE, "signed", "line").distinct()
     spelled = lines.selectExpr("*", "explode(array(IF(signed, split(line, ''), NULL))) AS chars")
     signature = """
         aggregate(sequence(1, array_size(chars)), 0L,
@@ -185,7 +184,7 @@ def _similar_to_earlier(
 
     def verified(pairs: DataFrame) -> DataFrame:
         others = suspects.selectExpr("place AS other", "line AS other_line")
-        both = pairs.distinct().join(suspects.select("place", "line"), "place").join(others, "other")
+        both = pairs.distinct().join(suspects, "place").join(others, "other")
         distance = bounded_edit_distance(F.col("line"), F.col("other_line"), max_edits)
         return both.where(distance <= max_edits).select("place").distinct()
 

@@ -78,7 +78,8 @@ class Predictor:
         self.bin_shares = np.maximum(masses / mass, 1e-30)
         by_class = self.bin_shares.reshape(classes, classes)
         class_shares = by_class.sum(1, keepdims=True)
-        self.biases = [np.log(p, dtype=np.float32) for p in (class_shares.T, by_class / class_shares)]
+        priors = (class_shares.T, by_class / class_shares)
+        self.biases = [np.log(prior, dtype=np.float32) for prior in priors]
         self.table_bits = table_bits
         self.weights = np.zeros((2, len(FEATURES), 1 << table_bits, classes), np.float32)
 
@@ -141,7 +142,7 @@ class Predictor:
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """``counts`` has every training word, and stays a table. ``mass`` is the add-one denominator."""
+    """``counts`` has all training words, and stays a table. ``mass`` is the add-one denominator."""
 
     counts: DataFrame
     train_tokens: int
@@ -160,8 +161,8 @@ def train(
     """Learn from every token of every row; a null text is only an end token.
 
     Documents are dealt into ``batches``. For each, all tasks sum the gradient and its curvature,
-    and the weights take one damped Newton step. Each feature has ``2 ** table_bits`` rows of weights
-    per level. The ``frequent_words`` are broadcast, and all others share the last bin.
+    and the weights take one damped Newton step. Each feature has ``2 ** table_bits`` rows of
+    weights per level. The ``frequent_words`` are broadcast, and all others share the last bin.
     """
     spark = docs.sparkSession
     texts = tasks.on_all_cores(keyed_texts(docs))

@@ -87,7 +87,7 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> float:
     """The middle one of the thresholds on ``anomaly_score`` that misjudge the fewest labels."""
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     steps = scored.join(known, "doc_id").where("anomaly_score IS NOT NULL")
-    steps = steps.groupBy(F.col("quality").cast("int"), F.ceil(F.col("anomaly_score") * _SCORE_STEPS))
+    steps = steps.groupBy(steps.quality.cast("int"), F.ceil(steps.anomaly_score * _SCORE_STEPS))
     counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     for quality, step, count in steps.count().collect():
         counts[quality, step] = count

@@ -37,7 +37,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     The tokenizer defaults to ``TOKENIZER`` in the local folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer_file = tokenizer_file or f"file:{Path(os.environ['TOKENIZER_DIR'], TOKENIZER).resolve()}"
+    if tokenizer_file is None:
+        tokenizer_file = f"file:{Path(os.environ['TOKENIZER_DIR'], TOKENIZER).resolve()}"
     return bpe.encode_documents(docs, bpe.compile_codec(docs, tokenizer_file)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
@@ -70,7 +71,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics and whether it is kept, calibrated on ``labels``."""
-    judged = quality.judge_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    judged = quality.judge_quality(docs, labels)
     leading = ["doc_id", *quality.STATISTICS[:5], "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
@@ -89,11 +91,11 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``. A source owns each document as a repository."""
+    """Every document's secrets as ``kind:start:end``. A document is a repository of its source."""
 
     def listed(condition: str) -> str:
-        spans = f"transform(filter(secrets, s -> {condition}), s -> s.kind||':'||s.start||':'||s.end)"
-        return f"array_join({spans}, ',')"
+        chosen = f"filter(secrets, s -> {condition})"
+        return f"array_join(transform({chosen}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     def counted(field: str, value: str) -> str:
         return f"bigint(size(filter(secrets, s -> s.{field} = '{value}'))) AS n_{value}"

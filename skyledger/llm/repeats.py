@@ -42,8 +42,8 @@ _MEMBERS = "repeat_id binary, length int, n_occurrences long, fragment binary, o
 def repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
     """Maximal repeats of at least ``min_length`` bytes, with a row for each of their occurrences.
 
-    Columns: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. A repeat can't be
-    extended to either side without losing an occurrence, and together they cover exactly what
+    Columns: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. No repeat can
+    be extended to either side without losing an occurrence, and together they cover exactly what
     ``remove_repeats`` removes. Only a repeat that is wholly made of overlapping repeats with more
     occurrences may be left out.
     """
@@ -67,7 +67,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """The key of each document with a repeat, and the ``starts`` and ``ends`` of its covered runs."""
+    """The key of each document with a repeat, and the ``starts`` and ``ends`` of covered runs."""
     with Workspace(docs.sparkSession) as work:
         occurrences, members = _search(work, docs, min_length, longest_only=True)
         # A fragment is too short to hold two repeats that don't overlap.
@@ -278,9 +278,8 @@ def _widest(places: DataFrame, docs: DataFrame) -> DataFrame:
         "least(length(bytes) - p.start, length(first_bytes) - p.first_start)", "{} + common"
     )
     reach = f"struct(p.repeat_id, p.first_start, {leftward}, {rightward})"
-    reaches = pairs.selectExpr(
-        *first_key, f"inline(transform(shared, p -> {reach})) AS (repeat_id, start, leftward, rightward)"
-    )
+    reaches = pairs.selectExpr(*first_key, f"inline(transform(shared, p -> {reach}))")
+    reaches = reaches.toDF(*first_key, "repeat_id", "start", "leftward", "rightward")
     common = reaches.groupBy("repeat_id", *first_key, "start").agg(
         F.expr("min(leftward) AS leftward"), F.expr("min(leftward) + min(rightward) AS length")
     )

@@ -20,7 +20,7 @@ DIVERSE = -1
 
 @dataclass(frozen=True)
 class EnhancedSuffixArray:
-    """Sorted suffixes with the byte before each, and the prefix length that it shares with the next."""
+    """Sorted suffixes, with the byte ``left`` of each and its ``common`` prefix with the next."""
 
     suffixes: list[bytes]
     owners: np.ndarray

@@ -98,7 +98,7 @@ class Vocabulary:
 
     @cached_property
     def _unicode_rules(self) -> Tokenizer:
-        """The normaliser and splitter alone, with the Unicode tables that define the file format."""
+        """The normaliser and splitter alone, with the Unicode tables that the format assumes."""
         rules = {
             "normalizer": {"type": "Sequence", "normalizers": _NORMALIZERS},
             "pre_tokenizer": _PRE_TOKENIZERS[0],

@@ -35,10 +35,8 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
 
 def test_a_tie_is_ambiguous_and_a_text_without_letters_undetermined():
     blind = language.LanguageModel(["a", "b"], np.zeros((1 << 14, 1)), np.ones((2, 1)))
-    assert [tuple(row.values()) for row in blind.predict(pa.array(["é", "1 ½ 😀"]), 0.1).tolist()] == [
-        ("a", 0.5, True),
-        ("und", 0.0, False),
-    ]
+    found = blind.predict(pa.array(["é", "1 ½ 😀"]), 0.1).tolist()
+    assert [tuple(row.values()) for row in found] == [("a", 0.5, True), ("und", 0.0, False)]
 
 
 def test_ten_made_up_languages_are_told_apart(spark):

@@ -43,9 +43,10 @@ def brute_force(texts: list[str | None], max_edits: int, min_length: int) -> lis
 def test_the_banded_distance_is_levenshtein_up_to_its_limit(spark, limit):
     chance = random.Random(limit)
     lefts = ["".join(chance.choices(LETTERS, k=chance.randrange(80))) for _ in range(600)]
-    pairs = [(a, "".join(edited(chance, a, chance.randrange(2 * limit + 3), LETTERS))) for a in lefts]
-    table = frame(spark, [*pairs, ("", ""), ("", "ab")], "a string, b string")
-    for a, b, distance in table.select("*", bounded_edit_distance(F.col("a"), F.col("b"), limit)).collect():
+    rights = ["".join(edited(chance, a, chance.randrange(2 * limit + 3), LETTERS)) for a in lefts]
+    table = frame(spark, [*zip(lefts, rights), ("", ""), ("", "ab")], "a string, b string")
+    measured = table.select("*", bounded_edit_distance(F.col("a"), F.col("b"), limit))
+    for a, b, distance in measured.collect():
         assert distance == min(levenshtein(a, b), limit + 1), (a, b)
 
 

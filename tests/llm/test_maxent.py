@@ -41,7 +41,8 @@ def test_the_chances_of_all_next_bins_sum_to_one(model):
     total = np.zeros(len(tokens.hashes))
     for number in range(16):
         chance = np.ones(len(total))
-        for run, _, _, softmax, chosen in model.predictor.factors(tokens, np.full(len(total), number)):
+        bins = np.full(len(total), number)
+        for run, _, _, softmax, chosen in model.predictor.factors(tokens, bins):
             chance[run] *= softmax[np.arange(len(chosen)), chosen]
         total += chance
     assert total == pytest.approx(1, abs=1e-5)
@@ -66,6 +67,7 @@ def test_a_text_scores_the_same_whatever_stands_before_it(model):
 
 def test_held_out_supplied_documents_beat_the_unigram(spark, data_root):
     scores = queries.text_likelihoods(spark, str(data_root / "sf0.01"))
-    [(tokens, trained_on)] = rows(scores.where("NOT held_out"), "sum(n_tokens)", "max(train_tokens)")
+    training = scores.where("NOT held_out")
+    [(tokens, trained_on)] = rows(training, "sum(n_tokens)", "max(train_tokens)")
     [(base, score)] = rows(scores.where("held_out"), "sum(base_score)", "sum(score)")
     assert tokens == trained_on and base < score < 0

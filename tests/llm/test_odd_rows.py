@@ -46,7 +46,7 @@ OPERATORS = {
     "scores": lambda docs: maxent.score_texts(docs, maxent.train(docs, table_bits=6, batches=1)),
     "repeats": repeats.remove_repeats,
     "secrets": secrets.scan_secrets,
-    "languages": lambda docs: language.identify_languages(docs, language.train_language_model(docs)),
+    "languages": lambda d: language.identify_languages(d, language.train_language_model(d)),
 }
 
 

@@ -34,7 +34,7 @@ def test_statistics_equal_brute_force(spark):
     pieces = ["a", "A", "é", "#", "<|>", " ", " ", "\n", "\n", "\r", "\t", "longer than eight"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(200)]
     numbers = [str(n) for n in range(100)]
-    on_the_edge = [numbers[:49], numbers[:50], numbers[:75] + numbers[:25], numbers[:74] + numbers[:25]]
+    on_the_edge = [numbers[:49], numbers[:50], *(numbers[:n] + numbers[:25] for n in (75, 74))]
     texts += [*ODD_TEXTS, *map(" ".join, on_the_edge)]
     result = rows(quality.rule_statistics(corpus(spark, texts)), *BASE)
     assert result == [brute_force(*row) for row in enumerate(texts)]
@@ -62,7 +62,9 @@ def test_the_threshold_lies_between_the_labels_or_is_the_default(spark):
 def test_verdicts_agree_with_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = queries.read_table(spark, folder, "labels")
-    judged = quality.judge_quality(queries.read_table(spark, folder), labels.where("doc_id % 2 = 0"))
+    docs = queries.read_table(spark, folder)
+    judged = quality.judge_quality(docs, labels.where("doc_id % 2 = 0"))
     unseen = judged.where("doc_id % 2 = 1 AND NOT base_failed").join(labels, "doc_id")
-    kept = dict(unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    verdicts = unseen.selectExpr("quality", "int(kept) AS kept")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

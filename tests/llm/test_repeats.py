@@ -50,7 +50,8 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats():
         expected = [
             (repeat, found)
             for repeat, found in sorted(places.items())
-            if all(len({fenced[o][at + side] for o, at in found}) > 1 for side in (0, len(repeat) + 1))
+            if len({fenced[owner][at] for owner, at in found}) > 1
+            and len({fenced[owner][at + len(repeat) + 1] for owner, at in found}) > 1
         ]
         array = EnhancedSuffixArray.of(Texts(pa.array(strings)), least)
         located = list(zip(array.owners, array.offsets))
