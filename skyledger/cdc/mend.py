@@ -22,13 +22,15 @@ def decode_mended(messages: DataFrame, model: Model) -> DataFrame:
     wrapped = f"""IF({_has("payload")}, message, '{{"payload":' || message || '}}')"""
     payloads = decode.read_payloads(messages.withColumn("message", F.expr(wrapped)), model)
     source = json_values.parse_object("message", "payload: struct<source: struct<ts_ms: bigint>>")
-    ts_ms = f"IF({_has('payload.ts_ms')}, ts_ms, {json_values.object_of(source)}.payload.source.ts_ms)"
+    source_time = f"{json_values.object_of(source)}.payload.source.ts_ms"
+    ts_ms = f"IF({_has('payload.ts_ms')}, ts_ms, {source_time})"
     mended = payloads.withColumn("ts_ms", F.expr(ts_ms))
     for entity in model:
         for column in (column for column in entity.columns if column.kind == "decimal"):
             is_own = f"source_table = '{entity.name}' AND operation <> 'delete'"
             value = f"coalesce(IF({is_own}, {_from_base64(column)}, NULL), image.{column.name})"
-            mended = mended.withColumn("image", F.col("image").withField(column.name, F.expr(value)))
+            image = F.col("image").withField(column.name, F.expr(value))
+            mended = mended.withColumn("image", image)
     return decode.judge(mended, model)
 
 

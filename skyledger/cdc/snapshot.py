@@ -32,7 +32,7 @@ def export_changes(export: Export, time: datetime, precision: str = "second") ->
 def unloadable_keys(inserts: DataFrame, model: Model) -> DataFrame:
     """The keys of ``export_changes`` that identify no single row, each with its ``problem``."""
     fits = by_entity(
-        model, lambda entity: " AND ".join(json_values.fits(field(c), c) for c in entity.key_columns)
+        model, lambda e: " AND ".join(json_values.fits(field(c), c) for c in e.key_columns)
     )
     problem = f"""CASE
         WHEN key_text IS NULL THEN 'null_key'

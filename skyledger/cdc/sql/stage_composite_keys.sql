@@ -5,5 +5,6 @@ UNION ALL
 SELECT 'ticket_flights', ticket_no, flight_id::VARCHAR, rpad(ticket_no, 13, ' ') || ',' || flight_id
 FROM ticket_flights
 UNION ALL
-SELECT 'boarding_passes', ticket_no, flight_id::VARCHAR, rpad(ticket_no, 13, ' ') || ',' || flight_id
+SELECT 'boarding_passes', ticket_no, flight_id::VARCHAR,
+       rpad(ticket_no, 13, ' ') || ',' || flight_id
 FROM boarding_passes

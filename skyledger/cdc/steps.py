@@ -72,8 +72,8 @@ def stage_typed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return f"struct('{column.name}' AS column_name, {', '.join(values)})"
 
-    attributes = by_entity(AIRLINE, lambda e: f"array({', '.join(map(typed, e.pick(e.attributes)))})")
-    return _typed_changes(spark, data_dir).selectExpr("* EXCEPT (record)", f"inline({attributes})")
+    values = by_entity(AIRLINE, lambda e: f"array({', '.join(map(typed, e.pick(e.attributes)))})")
+    return _typed_changes(spark, data_dir).selectExpr("* EXCEPT (record)", f"inline({values})")
 
 
 def stage_load_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ _OPTIONS = {
     "progress": {"help": "folder for the stream's checkpoints"},
     "target": {"help": "folder to write to"},
     "requests": {"help": "Parquet files of erasure requests"},
-    "keep": {"type": int, "default": RECENT_COMMITS, "help": "latest commits that may have readers"},
+    "keep": {"type": int, "default": RECENT_COMMITS, "help": "latest commits that are still read"},
     "name": {"help": "a name that the subcommand 'list' shows"},
     "entity": {"help": "a source table"},
     "attribute": {"help": "a field of that table's messages"},

@@ -31,9 +31,9 @@ def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = export["tickets"].select(*flyers.PASSENGER).distinct()
     passengers = lookup(passengers, favourite_airports(spark, data_dir), ["passenger_id"], "left")
     passengers = lookup(passengers, spend_tiers(spark, data_dir), flyers.PASSENGER, "left")
-    return flights.selectExpr("'flight' AS subject", "flight_id", "psngr_num").unionByName(
-        passengers.selectExpr("'passenger' AS subject", "* EXCEPT (spend)"), allowMissingColumns=True
-    )
+    flights = flights.selectExpr("'flight' AS subject", "flight_id", "psngr_num")
+    passengers = passengers.selectExpr("'passenger' AS subject", "* EXCEPT (spend)")
+    return flights.unionByName(passengers, allowMissingColumns=True)
 
 
 def airport_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def bulk_load(export: Export, uploads: Mapping[str, DataFrame], target_path: str
     """Add the acceptable lines to stored copies of their tables; return every line's outcome.
 
     A table is copied from the export on its first load. Parents are loaded before their children.
-    Rejected lines are added to ``rejected_<table>`` under an ``upload_id``, a digest of all lines of
-    their upload. ``UPLOADS`` lists the ids, so an upload that comes again isn't quarantined again.
+    Rejected lines are added to ``rejected_<table>`` under an ``upload_id``, a digest of their whole
+    upload. ``UPLOADS`` lists the ids, so an upload that comes again isn't quarantined again.
     """
     model, store = export.model, Store(export.spark, target_path)
 
@@ -42,8 +42,8 @@ def bulk_load(export: Export, uploads: Mapping[str, DataFrame], target_path: str
         store.append(entity.name, judged.where("outcome = 'accepted'").select(*entity.column_names))
         upload_id = _upload_id(judged.drop("outcome"), entity)
         if UPLOADS not in store or store[UPLOADS].where(F.col("upload_id") == upload_id).isEmpty():
-            rejected = judged.where("outcome <> 'accepted'").withColumn("upload_id", F.lit(upload_id))
-            store.append(f"rejected_{entity.name}", rejected)
+            marked = judged.withColumn("upload_id", F.lit(upload_id))
+            store.append(f"rejected_{entity.name}", marked.where("outcome <> 'accepted'"))
             new_uploads.append(upload_id)
         return judged.selectExpr(f"'{entity.name}' AS target_table", "line_no", "outcome")
 
@@ -63,7 +63,8 @@ def bulk_load(export: Export, uploads: Mapping[str, DataFrame], target_path: str
 
 
 def _upload_id(lines: DataFrame, entity: Entity) -> str:
-    count, digest = lines.selectExpr("count(*)", "hex(bit_xor(xxhash64(to_json(struct(*)))))").first()
+    all_lines = "hex(bit_xor(xxhash64(to_json(struct(*)))))"
+    count, digest = lines.selectExpr("count(*)", all_lines).first()
     return f"{entity.name}-{count}-{digest or 0}"
 
 

@@ -24,7 +24,7 @@ def check_and_load(
 ) -> DataFrame:
     """Count the ``violations`` of every rule, beside the table's ``row_count`` and ``hub_rows``.
 
-    Rows that break a rule are first stored in ``offending_<table>``, with those rules in ``broken``.
+    Rows that break rules are first stored in ``offending_<table>``, with the rules in ``broken``.
     Then all rows are loaded that break none, or only a reference, since a parent may yet come.
     """
     model, scratch = export.model, Scratch(export.spark)
@@ -72,7 +72,7 @@ def _rules(entity: Entity) -> dict[str, str]:
             tests[rule("width", name)] = f"length({name}) > {column.width}"
         if column.kind == "json":
             tests[rule("json", name)] = f"{name} IS NOT NULL AND NOT {json_values.is_json(name)}"
-    return tests | {rule("reference", *link.columns): rules.is_orphan(link) for link in entity.links}
+    return tests | {rule("reference", *k.columns): rules.is_orphan(k) for k in entity.links}
 
 
 def _summary(checked: DataFrame, entity: Entity, vault: Vault) -> DataFrame:

@@ -68,7 +68,8 @@ def _hub_references(model: Model) -> str:
     def needs(problem: str, hub: str, column: str) -> str:
         return f"struct('{problem}' AS problem, '{hub}' AS hub, {column} AS hub_key)"
 
-    branches = [f"WHEN NULL THEN array({needs('', '', 'hash_key')})"]
+    nothing = "array()::array<struct<problem: string, hub: string, hub_key: string>>"
+    branches = [f"WHEN '{entity.hub}' THEN {nothing}" for entity in model]
     for entity in model:
         own = needs("no_hub_row", entity.hub, key_column(entity.hub))
         branches += [f"WHEN '{entity.satellite(a)}' THEN array({own})" for a in entity.attributes]

@@ -1,7 +1,7 @@
 """Erase passengers' personal values from the vault, and keep later changes from restoring them.
 
 The vault remembers a digest of every erased passenger id, and each load clears the personal values
-of ticket changes that carry one. Keys, dates and all other values stay, so no version comes or goes.
+of ticket changes that carry one. Keys, dates and other values stay, so no version comes or goes.
 """
 
 from functools import partial

@@ -49,7 +49,8 @@ def stored_timeline(changes: DataFrame, precision: str = "second") -> DataFrame:
     dated = counted_changes(changes).selectExpr(*in_slices).selectExpr(
         "*", f"lag(load_date) {along_slice} AS before", f"lead(load_date) {along_slice} AS after"
     )
-    return dated.join(bounds.where("coalesce(earlier, later) IS NOT NULL"), piece, "left").selectExpr(
+    with_neighbour = bounds.where("coalesce(earlier, later) IS NOT NULL")
+    return dated.join(with_neighbour, piece, "left").selectExpr(
         *changes.columns,
         "coalesce(after, later) AS load_end_date",
         "coalesce(before, earlier) IS NULL AS is_first",

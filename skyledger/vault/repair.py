@@ -24,7 +24,7 @@ REPAIR_TOPIC = "export_repair"
 
 
 def repair_from_export(vault: Vault, export: Export, export_time: datetime) -> DataFrame:
-    """Merge and return a change for each key on which the vault, as of then, differs from an export.
+    """Merge and return a change for each key on which an export and the vault, as of then, differ.
 
     A key that has a change of its own at that load date is left alone, so a second run finds
     nothing. Later changes stay in force. An export with a null, long or repeated key is refused.

@@ -18,11 +18,11 @@ from skyledger.vault.stored import Vault
 def restore(vault: Vault, target_path: str, time: datetime) -> DataFrame:
     """Store each source table with the rows valid at a time whose references all find their row.
 
-    ``candidates_<table>`` has all rows that were valid, with their ``outcome``: 'restored', 'orphan'
-    if a reference matches no valid row, or else 'parent_withheld' if one matches a row that isn't
-    restored. ``blocked_by`` names those references' tables. Returns the outcomes as they are stored.
+    ``candidates_<table>`` has all rows that were valid, with their ``outcome``: 'restored',
+    'orphan' if a reference matches no valid row, or else 'parent_withheld' if one matches a row
+    that isn't restored. ``blocked_by`` names those references' tables.
 
-    References must not form a cycle.
+    Returns the outcomes as they are stored. References must not form a cycle.
     """
     target = Store(vault.spark, target_path)
 
@@ -68,6 +68,8 @@ def _judge(vault: Vault, target: Store, entity: Entity, time: datetime) -> DataF
         )
     return judged.selectExpr(
         *rows.columns,
-        "IF(_is_orphan, 'orphan', IF(size(_blockers) > 0, 'parent_withheld', 'restored')) AS outcome",
+        """CASE WHEN _is_orphan THEN 'orphan'
+                WHEN size(_blockers) > 0 THEN 'parent_withheld'
+                ELSE 'restored' END AS outcome""",
         "nullif(array_join(sort_array(_blockers), ','), '') AS blocked_by",
     )

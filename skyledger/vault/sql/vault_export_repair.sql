@@ -11,7 +11,8 @@ WITH repairs AS (
     FROM repairs ANTI JOIN counted_changes USING (source_table, key_text, load_date)
 )
 SELECT source_table, key_text, load_date,
-       lead(load_date) OVER (PARTITION BY source_table, key_text ORDER BY load_date) AS load_end_date,
+       lead(load_date) OVER (PARTITION BY source_table, key_text ORDER BY load_date)
+           AS load_end_date,
        min(load_date) OVER (PARTITION BY source_table, key_text) AS hub_load_date,
        max(repair) OVER (PARTITION BY source_table, key_text) AS repair
 FROM merged

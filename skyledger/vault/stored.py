@@ -124,7 +124,7 @@ class Vault:
         )
 
     def rows(self, *extra: str) -> DataFrame:
-        """The table, key, validity and source of every stored row, and any ``extra`` expressions."""
+        """The table, key, validity and source of every stored row, and ``extra`` expressions."""
         versioned = [entity for entity in self.model if entity.attributes or entity.links]
         link_keys = [key_column(link.name) for entity in versioned for link in entity.links]
         owner_keys = [
@@ -174,6 +174,4 @@ class Vault:
             )
         shared = (f"{key_column(entity.hub)} AS hash_key", "load_date", "load_end_date")
         chosen = (sources[name] for name in names or sources)
-        return [
-            self.store.read(table, among).selectExpr(*shared, *columns) for table, *columns in chosen
-        ]
+        return [self.store.read(name, among).selectExpr(*shared, *own) for name, *own in chosen]

@@ -78,8 +78,9 @@ def test_an_insert_after_a_delete_is_a_sale_and_midnight_starts_the_new_day(run)
 
 
 def test_tiers_are_taken_at_the_very_instants_and_a_boundary_is_the_better_tier(run):
-    messages = [put("flights", 0), *(put("tickets", 0, ticket_no=p, passenger_id=p) for p in "ABCD")]
-    messages += [
+    messages = [
+        put("flights", 0),
+        *(put("tickets", 0, ticket_no=name, passenger_id=name) for name in "ABCD"),
         put("ticket_flights", 0, ticket_no="A", amount=30),
         put("ticket_flights", APRIL, ticket_no="B", amount=20),
         put("ticket_flights", 0, ticket_no="C", amount=10),

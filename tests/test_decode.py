@@ -125,9 +125,10 @@ def test_every_iso_8601_form_of_a_time_gives_its_instant(spark):
 
 
 def test_a_date_column_takes_iso_text_or_days_since_1970(spark):
-    model = Model.from_dict({"entities": [{"name": "t", "key": ["day"], "columns": {"day": "date"}}]})
+    entity = {"name": "t", "key": ["day"], "columns": {"day": "date"}}
+    model = Model.from_dict({"entities": [entity]})
     sent = ["2024-02-29", 1, "2025-02-29", "2025", "2025-03-01T10:00Z", 1.5, 10**9, True]
-    changes = read_changes(feed(spark, (message("t", 1, after={"day": day}) for day in sent)), model)
+    changes = read_changes(feed(spark, (message("t", 1, after={"day": d}) for d in sent)), model)
     assert rows(rows_of(changes, model["t"]), "day", "key_text") == [
         (date(1970, 1, 2), "1970-01-02"),
         (date(2024, 2, 29), "2024-02-29"),

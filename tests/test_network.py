@@ -108,7 +108,8 @@ def test_a_flight_in_the_year_9999_adds_only_a_few_rows_to_the_timetable(spark,
     legs = [("A", "B", at(0), at(60)), ("B", "C", at(far), at(far + 60))]
     timetables = []
     monkeypatch.setattr(routes, "materialize", lambda rows: timetables.append(rows) or rows)
-    found = routes.soonest_arrivals(table(spark, "flights", [dict(zip(names, x)) for x in legs]), at(0))
+    flights = table(spark, "flights", [dict(zip(names, leg)) for leg in legs])
+    found = routes.soonest_arrivals(flights, at(0))
     assert rows(found) == [("A", "B", at(60)), ("A", "C", at(far + 60)), ("B", "C", at(far + 60))]
     assert timetables[0].count() == 3
 

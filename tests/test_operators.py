@@ -143,7 +143,8 @@ def test_a_burst_of_one_key_is_cut_into_slices_by_its_rows(spark):
     burst = own.range(8000).selectExpr("'hot' AS key", "0 AS time", "id")
     sizes = rows(ordered._in_ranges(burst, ["key", "time", "id"]).groupBy("_range").count())
     assert len(sizes) == 8 and max(size for _, size in sizes) < 2000
-    chained = with_neighbours(burst, ["key"], ["time", "id"], None, {"before": "id"}, {"after": "id"})
+    sides = ({"before": "id"}, {"after": "id"})
+    chained = with_neighbours(burst, ["key"], ["time", "id"], None, *sides)
     ids = [None, *range(8000), None]
     assert rows(chained, "id", "before", "after") == list(zip(ids[1:], ids, ids[2:]))
     summed = with_preceding(burst, ["key"], ["time", "id"], None, "sum", "id")

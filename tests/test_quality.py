@@ -75,7 +75,8 @@ def test_an_export_check_finds_planted_faults_and_loads_the_rest(spark, tmp_path
     )
     vault, findings = Vault(spark, str(tmp_path / "vault")), str(tmp_path / "findings")
     report = rows(check_and_load(Export(spark, folder), findings, vault, at(0)))
-    assert len(report) == 71 and ("boarding_passes", "key", "ticket_no,flight_id", 0, 0, 0) in report
+    assert len(report) == 71
+    assert ("boarding_passes", "key", "ticket_no,flight_id", 0, 0, 0) in report
     assert [row for row in report if row[4]] == [
         ("aircrafts", "json", "model", 1, 1, 0),
         ("airports", "not_null", "airport_code", 4, 1, 2),

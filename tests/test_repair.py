@@ -72,7 +72,8 @@ def test_the_quarantine_is_mended_in_three_ways_and_no_other(vault_of):
         return base64.b64encode(value.to_bytes(size, signed=True)).decode()
 
     def timed_by_source(time, **fields):
-        return {"after": image("bookings"), "source": {"table": "bookings", "ts_ms": time}, **fields}
+        source = {"table": "bookings", "ts_ms": time}
+        return {"after": image("bookings"), "source": source, **fields}
 
     unreadable = ("", "AQ", "AQ=", "A Q==", "12.5", cents(10**10, 5), cents(2**64 + 1, 9))
     cases = [
@@ -124,7 +125,7 @@ def test_erased_values_are_in_no_file_and_never_come_back(spark, tmp_path, vault
         assert "Zed" not in str(pq.ParquetFile(file).read().to_pylist()), file
 
 
-def test_erasure_names_the_folders_of_earlier_runs_and_outlasts_a_rebuild(spark, tmp_path, vault_of):
+def test_erasure_names_earlier_runs_folders_and_outlasts_a_rebuild(spark, tmp_path, vault_of):
     earlier = vault_of([put("tickets", 10)], "sat_tickets_passenger_id")
     vault = Vault(spark, earlier.store.root, earlier.model)
     remaining = erase_passengers(vault, frame(spark, [("P1",)], "passenger_id string"))

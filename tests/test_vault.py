@@ -164,8 +164,9 @@ def test_an_export_loads_once_and_the_feed_continues_its_keys(spark, tmp_path):
 def test_an_export_load_sets_aside_null_repeated_and_long_keys(spark, tmp_path):
     keys = ["SIX666", "SIX6667", "B2", "B2 ", None]
     export = write_export(tmp_path / "export", bookings=[{"book_ref": key} for key in keys])
+    model = AIRLINE.only("bookings")
     for _ in range(2):
-        vault = load.load_export(spark, export, str(tmp_path / "v"), at(10), AIRLINE.only("bookings"))
+        vault = load.load_export(spark, export, str(tmp_path / "vault"), at(10), model)
         assert rows(vault["hub_bookings"], "book_ref") == [("SIX666",)]
         assert rows(vault[SET_ASIDE], "key_text", "problem", "row_count") == [
             ("B2    ", "repeated_key", 2),
@@ -175,7 +176,8 @@ def test_an_export_load_sets_aside_null_repeated_and_long_keys(spark, tmp_path):
 
 
 def test_the_key_audit_finds_damage_in_the_stored_tables_and_none_before(spark, tmp_path):
-    vault = Vault(spark, str(tmp_path), AIRLINE.only("sat_bookings_book_date", "link_tickets_bookings"))
+    model = AIRLINE.only("sat_bookings_book_date", "link_tickets_bookings")
+    vault = Vault(spark, str(tmp_path), model)
     load.merge_feed(vault, feed(spark, [put("bookings", 10), put("tickets", 10)]))
     load.merge_feed(vault, feed(spark, [delete("bookings", 20)], 2))
     assert rows(audit.key_problems(vault)) == []
