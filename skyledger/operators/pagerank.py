@@ -29,7 +29,7 @@ def pagerank(
     )
     senders = outgoing.selectExpr("source AS node", f"{damping}D AS passed")
     state = nodes.join(senders, "node", "left").fillna({"passed": 0})
-    state = scratch.keep(state.selectExpr("*", "1D AS score", "0D AS before"))
+    state = scratch.keep(state.selectExpr("*", "1D AS score", "double('inf') AS before"))
     shrinkage = damping**_STEPS_PER_WRITE
     measures = ("sum(score)", "sum(abs(score - before))", "avg(score * (1 - passed))")
     while True:
