@@ -19,7 +19,7 @@ from skyledger.cdc.records import field, rows_of
 from skyledger.marts import flyers, pairs
 from skyledger.model import Model
 from skyledger.operators.frames import stack, unnest
-from skyledger.operators.joins import broadcast_if_few, lookup, with_match
+from skyledger.operators.joins import Keys, broadcast_if_few, lookup
 from skyledger.sources.scratch import Scratch, cached
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
@@ -49,10 +49,15 @@ class _Step:
     def is_first(self) -> bool:
         return self._before is None
 
-    def changed(self, entity_name: str, *columns: str) -> DataFrame:
-        """Key columns of the rows that the batch changed or deleted, ready to be joined to."""
-        keys = rows_of(self._newer, self._model[entity_name]).selectExpr(*columns)
-        return broadcast_if_few(keys, self._size)
+    def flagged(self, rows: DataFrame, flag: str, on: str, *entity_names: str) -> DataFrame:
+        """Flag the rows that share the column ``on`` with a row that the batch changed or deleted.
+
+        ``on`` is an expression over the changed rows, named like a column of ``rows``.
+        """
+        changed = stack(rows_of(self._newer, self._model[n]).selectExpr(on) for n in entity_names)
+        marks = changed.distinct().selectExpr("*", f"TRUE AS {flag}")
+        marked = rows.join(broadcast_if_few(marks, self._size), changed.columns, "left")
+        return marked.fillna({flag: False})
 
     def hub(self, entity_name: str) -> DataFrame:
         """Every key seen so far, deleted or not, and whether it ``was`` known before the batch."""
@@ -73,9 +78,8 @@ class _Step:
         new = live(self._newer, was="FALSE", is_="TRUE")
         if self.is_first:
             return new
-        replaced = self.changed(entity_name, "hash_key", "TRUE AS replaced")
-        old = self._before.join(replaced, "hash_key", "left")
-        return new.union(live(old, was="TRUE", is_="replaced IS NULL"))
+        old = self.flagged(self._before, "replaced", "hash_key", entity_name)
+        return new.union(live(old, was="TRUE", is_="NOT replaced"))
 
 
 def start_passenger_totals(
@@ -90,14 +94,15 @@ def update_passenger_totals(store: Store, batch: DataFrame) -> None:
     with Scratch(store.spark) as scratch, store.refresh().transaction():
         step = _Step(store, batch, _PASSENGER_MODEL)
         segments = step.rows("ticket_flights", "segment")
+        flights, tickets = step.rows("flights", "flight"), step.rows("tickets", "ticket")
         if not step.is_first:
-            for parent, key in (("tickets", "ticket_no"), ("flights", "flight_id")):
-                changed = step.changed(parent, key, f"TRUE AS new_{parent}")
-                segments = segments.join(changed, key, "left")
-            is_affected = "segment_was <> segment_is OR new_tickets OR new_flights"
-            segments = scratch.keep(segments.where(is_affected))
-        joined = lookup(segments, step.rows("flights", "flight"), ["flight_id"])
-        joined = lookup(joined, step.rows("tickets", "ticket"), ["ticket_no"])
+            segments = step.flagged(segments, "new_ticket", "ticket_no", "tickets")
+            segments = step.flagged(segments, "new_flight", "flight_id", "flights")
+            is_affected = "segment_was <> segment_is OR new_ticket OR new_flight"
+            segments, count = scratch.keep_counted(segments.where(is_affected))
+            flights = Keys(segments.select("flight_id"), count).narrow(flights)
+            tickets = Keys(segments.select("ticket_no"), count).narrow(tickets)
+        joined = lookup(lookup(segments, flights, ["flight_id"]), tickets, ["ticket_no"])
         sign = """int(segment_is AND ticket_is AND flight_is)
             - int(segment_was AND ticket_was AND flight_was)"""
         deltas = joined.groupBy(*flyers.PASSENGER).agg(
@@ -118,9 +123,9 @@ def update_pair_traffic(store: Store, batch: DataFrame) -> None:
     """Apply a batch to the airport pair mart."""
     with Scratch(store.spark) as scratch, store.refresh().transaction():
         step = _Step(store, batch, _PAIR_MODEL)
-        flights = scratch.keep(_affected_flights(step))
+        flights, count = scratch.keep_counted(_affected_flights(step))
         passes, segments = (
-            step.rows(entity_name, flag).join(flights, "flight_id", "left_semi")
+            Keys(flights.select("flight_id"), count).narrow(step.rows(entity_name, flag))
             for entity_name, flag in (("boarding_passes", "pass"), ("ticket_flights", "segment"))
         )
         boarded = (
@@ -146,12 +151,16 @@ def _affected_flights(step: _Step) -> DataFrame:
     flights = step.rows("flights", "flight").where(
         "actual_arrival IS NOT NULL AND departure_airport <> arrival_airport"
     )
+    flights = step.flagged(flights, "is_rebooked", "flight_id", "ticket_flights", "boarding_passes")
+    for end in pairs.ROUTE:
+        flights = step.flagged(flights, f"new_{end}", f"airport_code AS {end}", "airports")
+    flights = flights.where(
+        "flight_was <> flight_is OR is_rebooked OR new_departure_airport OR new_arrival_airport"
+    )
     airports = step.hub("airports")
     for end in pairs.ROUTE:
         flights = lookup(flights, airports.toDF(end, f"{end}_was"), [end])
     counted_before = " AND ".join(f"{part}_was" for part in ("flight", *pairs.ROUTE))
-    rebooked = stack(step.changed(n, "flight_id") for n in ("ticket_flights", "boarding_passes"))
-    flights = with_match(flights, ["flight_id"], rebooked.distinct(), "is_rebooked")
     return flights.withColumn("flight_was", F.expr(counted_before)).where(
         "flight_was <> flight_is OR is_rebooked"
     )
