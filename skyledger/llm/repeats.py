@@ -8,7 +8,6 @@ an enhanced suffix array and scans it for maximal repeats.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -128,9 +127,11 @@ class Fragments:
         cuts = np.flatnonzero(run_starts(anchors))
         real = np.flatnonzero(anchors[cuts] >= 0)
         starts, places = cuts[real], anchors[cuts[real]].astype(np.int64)
+        # A text of one repeated byte has an anchor at every byte, too many to hash in one go.
+        steps = np.array_split(places, len(places) // _WINDOWS_PER_STEP + 1)
         return cls(
             Spans(texts, starts, cuts[real + 1] - 1 + min_length),
-            Spans(texts, places, places + anchor_length).hashes(),
+            np.concatenate([Spans(texts, some, some + anchor_length).hashes() for some in steps]),
         )
 
 
@@ -175,8 +176,9 @@ def _search(
     crowded = broadcast_if_few(crowded, crowded.count())
     shard = F.pmod("anchor", fragments.count() // SHARD_FRAGMENTS + 1)
     shards = fragments.join(crowded, "anchor", "left_anti").withColumn("shard", shard)
-    scan = partial(_scan_shard, min_length=min_length, longest_only=longest_only)
-    members = shards.groupBy("shard").applyInArrow(lambda rows: scan(rows), _MEMBERS)
+    members = shards.groupBy("shard").applyInArrow(
+        lambda rows: _scan_shard(rows, min_length, longest_only), _MEMBERS
+    )
     windows = _repeated_windows(fragments.join(crowded, "anchor", "left_semi"), min_length)
     return occurrences.select(*KEY, "start", "fragment"), members.unionByName(windows)
 
