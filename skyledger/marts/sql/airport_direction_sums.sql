@@ -6,6 +6,6 @@ SELECT airport_code,
 FROM (
     SELECT unnest([departure_airport, arrival_airport]) AS airport_code,
            unnest([TRUE, FALSE]) AS leaves, psngr_num
-    FROM left_enrich
+    FROM ticketed_flights
 )
 GROUP BY airport_code
