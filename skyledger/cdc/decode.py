@@ -85,7 +85,7 @@ def judge(payloads: DataFrame, model: Model, *extra: str) -> DataFrame:
         WHEN ({_IS_TIME}) IS NOT TRUE THEN 'bad_time'
         WHEN ({by_entity(model, _row_fits)}) IS NOT TRUE THEN 'bad_row' END"""
     return select_once(
-        select_once(payloads, "*", f"{typed_record(model, 'image')} AS record"),
+        with_typed_record(payloads, model, "image", "record"),
         *_DELIVERY,
         f"{fault} AS fault",
         "source_table",
@@ -96,14 +96,20 @@ def judge(payloads: DataFrame, model: Model, *extra: str) -> DataFrame:
     )
 
 
-def typed_record(model: Model, image: str) -> str:
-    """An image as a record of all of the model's columns. Text is kept even if it doesn't fit."""
+def with_typed_record(rows: DataFrame, model: Model, image: str, name: str) -> DataFrame:
+    """Add an image as a record of all of the model's columns. Text is kept even if it doesn't fit.
+
+    Times take a step of their own, or the generated method would be too large to be compiled.
+    """
     parsed_as = _image_fields(model)
-    fields = (
-        f"{json_values.value(f'{image}.{c.name}', parsed_as[c.name], c)} AS {c.slot}"
+    values = {
+        c: f"{json_values.value(f'{image}.{c.name}', parsed_as[c.name], c)} AS {c.slot}"
         for c in model.columns
-    )
-    return f"struct({', '.join(fields)})"
+    }
+    times = {column: column.slot for column in values if column.kind == "timestamp"}
+    timed = select_once(rows, "*", *map(values.get, times))
+    record = f"struct({', '.join((values | times).values())}) AS {name}"
+    return select_once(timed, *rows.columns, record)
 
 
 def _row_fits(entity: Entity) -> str:

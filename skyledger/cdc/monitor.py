@@ -56,10 +56,9 @@ def chain_breaks(feed: DataFrame, model: Model) -> DataFrame:
     was sent again under another seq is a replay, not a break.
     """
     decoded = decode.decode(feed, model, with_old_image=True).where("fault IS NULL")
-    old_record = decode.typed_record(model, "old_image")
     claimed = kept_fields(model, "old_record", is_checked=False)
-    decoded = select_once(decoded, "* EXCEPT (old_image)", f"{old_record} AS old_record")
-    decoded = select_once(decoded, "* EXCEPT (old_record)", f"{claimed} AS claimed")
+    decoded = decode.with_typed_record(decoded, model, "old_image", "old_record")
+    decoded = select_once(decoded, "* EXCEPT (old_image, old_record)", f"{claimed} AS claimed")
     changes = as_changes(decoded, model, "second", "claimed", f"{decode.DIGEST} AS digest")
     chained = with_neighbours(
         first_per_key(changes, ["digest"], CHANGE_ORDER),

@@ -53,7 +53,7 @@ def as_changes(rows: DataFrame, model: Model, precision: str, *extra: str) -> Da
     if precision not in LOAD_DATES:
         raise ValueError(f"precision must be one of {list(LOAD_DATES)}, not {precision!r}")
     key_text = by_entity(model, lambda entity: keys.key_text(entity.key_columns, field))
-    return select_once(
+    changes = select_once(
         rows,
         *MESSAGE_KEY,
         "received_at",
@@ -61,10 +61,11 @@ def as_changes(rows: DataFrame, model: Model, precision: str, *extra: str) -> Da
         "operation",
         "ts_ms",
         f"{LOAD_DATES[precision]} AS load_date",
-        f"{key_text} AS key_text",
         f"{kept_fields(model)} AS record",
         *extra,
-    ).selectExpr("*", "md5(key_text) AS hash_key")
+    )
+    keyed = changes.selectExpr("*", f"{key_text} AS key_text")
+    return keyed.selectExpr("*", "md5(key_text) AS hash_key")
 
 
 def rows_of(changes: DataFrame, entity: Entity) -> DataFrame:

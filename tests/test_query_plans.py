@@ -86,6 +86,13 @@ def test_history_parses_once_and_never_windows_a_whole_key(spark, folder):
     assert all(len(keys.split(", ")) == 3 for keys in shuffle_keys)
 
 
+def test_the_decoder_has_no_method_too_large_for_the_jit_compiler(strict, folder):
+    changes = changes_in(strict, folder, AIRLINE)
+    strict.conf.set("spark.sql.adaptive.enabled", "false")
+    stages = changes._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) < 8000
+
+
 def test_the_daily_mart_filters_in_its_scans(spark, folder):
     vault = vault_in(spark, folder, *pairs.VAULT_TABLES)
     flights = pairs.arrived_on(vault.current("flights", "actual_arrival"), at(0).date())
