@@ -23,7 +23,7 @@ from skyledger.llm.vocabulary import Vocabulary
 from skyledger.sources.files import Files
 
 # The larger a batch, the more of its words are repeats that are split and looked up only once.
-_BATCH_BYTES = 8 * tasks.BATCH_BYTES
+_BATCH_BYTES = 4 * tasks.BATCH_BYTES
 
 
 @dataclass(frozen=True)

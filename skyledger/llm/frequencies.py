@@ -15,7 +15,7 @@ BLOCK_BYTES = 4 << 20
 BUCKET_ITEMS = 1 << 20
 
 _MIN_BLOCK_BYTES = 1 << 16
-_ITEMS_PER_FLUSH = 1 << 20
+_ITEMS_PER_FLUSH = 1 << 19
 
 
 def sum_counts(
@@ -85,6 +85,7 @@ def with_frequencies[Items](
         return (items.hashes >> 32) * np.uint64(buckets) >> 32 << 32 | items.hashes & 0xFFFFFFFF
 
     def ask(block):
+        tasks.release_memory()
         distinct, counts = np.unique(codes(extract(block)), return_counts=True)
         used, starts = np.unique(distinct >> 32, return_index=True)
         bounds = np.append(starts, len(distinct))
@@ -106,6 +107,7 @@ def with_frequencies[Items](
         return addresses.append_column("classes", tasks.packed(bounds, classes))
 
     def conclude(block, answers):
+        tasks.release_memory()
         items = extract(block)
         classes = tasks.unpacked(answers.sort_by("bucket")["classes"], np.uint8)[1]
         return finish(block, items, classes[np.unique(codes(items), return_inverse=True)[1]])

@@ -129,7 +129,15 @@ def randomised_svd(
 
     basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps):
-        basis = np.linalg.qr(gram_times(basis)).Q
+        basis = _orthonormal(gram_times(basis))
     squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
     leading = np.flatnonzero(squares > 1e-6 * squares.max())[::-1][:rank]
     return np.sqrt(squares[leading]), basis @ rotation[:, leading]
+
+
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of a tall matrix's columns, with zero columns beyond its rank."""
+    parts = np.array_split(columns, len(columns) // _ROWS_PER_STEP)
+    squares, rotation = np.linalg.eigh(sum(part.T @ part.astype(np.float64) for part in parts))
+    scaled = rotation / np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
+    return np.concatenate([(part @ scaled).astype(np.float32) for part in parts])

@@ -30,7 +30,7 @@ _contexts_with_package = weakref.WeakSet()
 def prepare(spark: SparkSession) -> SparkSession:
     """Bound the batches that Python tasks receive, and send them this package once."""
     session.configure(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 * BATCH_BYTES)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES)
     if spark.sparkContext not in _contexts_with_package:
         package = Path(skyledger.__file__).parent
         archive = io.BytesIO()
@@ -56,6 +56,15 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     return files.uri(path)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses Python workers, and Arrow's and numpy's allocators would each keep their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pieces(texts: pa.Array, max_bytes: int = BATCH_BYTES, max_rows: int = 4096) -> Iterator[slice]:
     """Runs of consecutive texts within both bounds. A longer text is a run by itself."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -73,6 +82,7 @@ def small_batches(
     """Cut batches into ``pieces`` of their ``text`` column."""
     for batch in batches:
         yield from (batch[piece] for piece in pieces(batch["text"], max_bytes, max_rows))
+        release_memory()
 
 
 def per_text(
@@ -84,7 +94,9 @@ def per_text(
     """A column function that gives ``kernel`` small arrays of non-null texts."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[p]) for p in pieces(texts, max_bytes, max_rows)])
+        results = [kernel(texts[piece]) for piece in pieces(texts, max_bytes, max_rows)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()
