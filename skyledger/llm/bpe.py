@@ -7,6 +7,7 @@ merges only for words that it doesn't hold, so the ids never depend on the lexic
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,7 @@ def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100
     lexicon = Lexicon.compile(zip(words.to_pylist(), ids.to_pylist()))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     spark.sparkContext.addFile(tasks.share_file(spark, name, lexicon.to_bytes()))
+    tasks.release_memory()
     return Codec(vocabulary, name)
 
 
@@ -91,12 +93,12 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.ListArray:
     chunks, words = vocabulary.words(texts)
     numbered = words.flatten().dictionary_encode()
-    word_ids = _encode_words(numbered.dictionary, vocabulary, lexicon)
+    word_ids = tasks.in_steps(partial(_encode_words, vocabulary, lexicon), numbered.dictionary)
     chunk_ids = _concatenated(word_ids, pa.ListArray.from_arrays(words.offsets, numbered.indices))
     return _concatenated(chunk_ids, chunks)
 
 
-def _encode_words(words: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.ListArray:
+def _encode_words(vocabulary: Vocabulary, lexicon: Lexicon, words: pa.Array) -> pa.ListArray:
     owners, ids = lexicon.look_up(*tasks.unpacked(words, np.uint8))
     unseen = np.flatnonzero(np.bincount(owners, minlength=len(words)) == 0)
     spellings = words.take(unseen).to_numpy(zero_copy_only=False)

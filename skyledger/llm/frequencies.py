@@ -11,11 +11,11 @@ from skyledger.llm import tasks
 from skyledger.llm.corpus import KEY
 
 # The text that one call holds when items are looked up, and the items that one call counts.
-BLOCK_BYTES = 4 << 20
-BUCKET_ITEMS = 1 << 20
+BLOCK_BYTES = 2 << 20
+BUCKET_ITEMS = 1 << 19
 
 _MIN_BLOCK_BYTES = 1 << 16
-_ITEMS_PER_FLUSH = 1 << 19
+_ITEMS_PER_FLUSH = 1 << 18
 
 
 def sum_counts(

@@ -125,7 +125,8 @@ def randomised_svd(
         with releasing_shuffles(texts.sparkSession):
             product = tasks.sum_over_tasks(texts, multiply, basis.T.shape)
         weighted.destroy()
-        return (product * idf).T
+        tasks.release_memory()
+        return np.multiply(product, idf, out=product).T
 
     basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps):

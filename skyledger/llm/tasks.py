@@ -21,6 +21,7 @@ from skyledger.sources.scratch import Scratch
 # A batch of this much text keeps a task's arrays to some tens of megabytes.
 BATCH_BYTES = 1 << 20
 
+_VALUES_PER_STEP = 8192
 _SLAB_BYTES = 1 << 16
 _TASKS_PER_SUM = 1024
 
@@ -102,6 +103,12 @@ def per_text(
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def in_steps(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """Apply a function with large temporaries to a few thousand values at a time."""
+    starts = range(0, max(len(values), 1), _VALUES_PER_STEP)
+    return pa.concat_arrays([function(values[at : at + _VALUES_PER_STEP]) for at in starts])
+
+
 def record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields))
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from skyledger.llm.tasks import in_steps
+
 # How a supported tokenizer file must normalise texts and split them into words.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -61,10 +63,11 @@ class Vocabulary:
         latin = pc.and_not(pc.match_substring_regex(chunks, _LATIN), special)
         others = [self._split_any(chunk) for chunk in chunks.filter(pc.invert(latin)).to_pylist()]
         words = pa.concat_arrays(
-            [pa.array(others, pa.list_(pa.string())), _split_latin(chunks.filter(latin))]
+            [pa.array(others, pa.list_(pa.string())), in_steps(_split_latin, chunks.filter(latin))]
         )
         renumbered = np.argsort(np.argsort(latin.to_numpy(zero_copy_only=False), stable=True))
-        return pa.ListArray.from_arrays(split.offsets, renumbered[numbered.indices]), words
+        numbers = pa.array(renumbered, pa.int32()).take(numbered.indices)
+        return pa.ListArray.from_arrays(split.offsets, numbers), words
 
     def merge(self, word: str) -> list[int]:
         """Join neighbours by the lowest-ranked merge, leftmost first, until none applies."""
