@@ -1,6 +1,12 @@
 """The few file operations that jobs need, on whichever file system Spark reads."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new Parquet folder that only its writer knows of, and so needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=partition_by)
 
 
 class Files:

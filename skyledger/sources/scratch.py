@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.files import Files
+from skyledger.sources.files import Files, write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,7 +51,7 @@ class Scratch:
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and read them back, which also cuts their lineage."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path, partitionBy=partition_by)
+        write_folder(rows, path, partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -28,7 +28,7 @@ from skyledger import session
 from skyledger.functions import literals
 from skyledger.operators.joins import Keys
 from skyledger.operators.ordered import last_per_key
-from skyledger.sources.files import Files
+from skyledger.sources.files import Files, write_folder
 
 DELETED = "_deleted"
 
@@ -331,7 +331,7 @@ class Store:
         if not self._writing:
             raise RuntimeError("tables can only be written inside Store.transaction()")
         layer = f"{_LAYER}={self.version + 1:010d}-{next(self._writes):04d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self._path(name, layer), partitionBy=partition_by)
+        write_folder(rows, self._path(name, layer), partition_by)
         self._own_layers.append(self._path(name, layer))
         return layer
 
