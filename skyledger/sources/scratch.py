@@ -6,8 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.files import Files, write_folder
 
@@ -55,10 +54,12 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """``keep``, and the number of rows, which is taken as they are written."""
-        tally = Observation()
-        kept = self.keep(rows.observe(tally, F.count("*").alias("rows")))
-        return kept, tally.get["rows"]
+        """``keep``, and the number of rows, which the files' footers tell.
+
+        An ``Observation`` would spare that job, but leaves the session unable to ship ML models.
+        """
+        kept = self.keep(rows)
+        return kept, kept.count()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
