@@ -1,6 +1,7 @@
 """Run numpy code on batches of texts inside Spark tasks."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -26,23 +27,29 @@ _SLAB_BYTES = 1 << 16
 _TASKS_PER_SUM = 1024
 
 _contexts_with_package = weakref.WeakSet()
+_sending_package = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Bound the batches that Python tasks receive, and send them this package once."""
     session.configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES)
-    if spark.sparkContext not in _contexts_with_package:
-        package = Path(skyledger.__file__).parent
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as modules:
-            for module in sorted(package.rglob("*.py")):
-                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(share_file(spark, "skyledger.zip", archive.getvalue()))
-        _contexts_with_package.add(spark.sparkContext)
+    with _sending_package:
+        if spark.sparkContext not in _contexts_with_package:
+            spark.sparkContext.addPyFile(share_file(spark, "skyledger.zip", _zipped_package()))
+            _contexts_with_package.add(spark.sparkContext)
     return spark
 
 
+def _zipped_package() -> bytes:
+    package = Path(skyledger.__file__).parent
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in sorted(package.rglob("*.py")):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return archive.getvalue()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Make rows ready for Python tasks, dealing a small input out to all cores."""
     prepare(rows.sparkSession)
