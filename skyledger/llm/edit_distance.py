@@ -27,26 +27,27 @@ def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     return F.when(F.abs(F.length(left) - F.length(right)) > limit, limit + 1).otherwise(distance)
 
 
+def common_start(first: Column, second: Column) -> Column:
+    """The length of the common prefix of two texts, found by bisection."""
+
+    def extend(common: Column, bit: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), bit)
+        same = first.substr(common + 1, step) == second.substr(common + 1, step)
+        return F.when(same & (common + step <= F.length(second)), common + step).otherwise(common)
+
+    bits = F.sequence(F.log2(F.octet_length(second) + 1).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), extend)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
 def _without_common_start(pair: Column) -> Column:
-    """Cut the common prefix, found by bisection, off a longer and a shorter text."""
-
     def cut(texts: Column) -> Column:
-        def extend(common: Column, bit: Column) -> Column:
-            step = F.call_function("shiftleft", F.lit(1), bit)
-            same = texts[0].substr(common + 1, step) == texts[1].substr(common + 1, step)
-            fits = common + step <= F.length(texts[1])
-            return F.when(same & fits, common + step).otherwise(common)
-
-        bits = F.sequence(F.log2(F.octet_length(texts[1]) + 1).cast("int"), F.lit(0))
-        return F.aggregate(
-            bits,
-            F.lit(0),
-            extend,
+        return _let(
+            common_start(texts[0], texts[1]),
             lambda common: F.transform(texts, lambda text: F.substr(text, common + 1)),
         )
 

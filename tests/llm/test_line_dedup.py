@@ -67,6 +67,36 @@ def test_dedup_equals_brute_force_at_every_length(spark, monkeypatch, max_edits,
     assert rows(result) == brute_force(texts, max_edits, min_length)
 
 
+def test_crowded_entries_are_subdivided_without_losing_a_match(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_PROBES", 30)
+    chance = random.Random(5)
+    fields = [chance.choices("abcdefghijklmnop😀é", k=chance.randrange(11)) for _ in range(300)]
+    lines = [f"your parcel {''.join(field)} is on its way" for field in fields]
+    lines += ["".join(edited(chance, line, chance.randint(1, 3), LETTERS)) for line in lines[:50]]
+    signs = [chr(0x4E00 + number) for number in range(60)]
+    for length in [4] * 90 + [3] * 30 + [2] * 10 + [1, 0]:
+        lines.append(f"they differ in one short field: {''.join(chance.sample(signs, length))}")
+    assert rows(line_dedup.dedup_lines(corpus(spark, lines))) == brute_force(lines, 2, 20)
+
+
+def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, tile_hits = [], line_dedup._tile_hits
+
+    def counted_hits(probes, postings):
+        hits = tile_hits(probes, postings)
+        compared.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(line_dedup, "_tile_hits", counted_hits)
+    chance = random.Random(6)
+    codes = [chance.randbytes(10).hex() for _ in range(6000)]
+    codes += ["".join(edited(chance, code, 2, LETTERS)) for code in codes[-300:]]
+    lines = [f"Thank you for your order. Its number is {code}. Please keep it." for code in codes]
+    removed = line_dedup.repeated_lines(corpus(spark, lines))
+    assert rows(removed, "id") == [(doc_id,) for doc_id in range(6000, 6300)]
+    assert sum(compared) < len(lines)
+
+
 def test_a_removed_line_still_removes_its_own_neighbours_and_empty_documents_go(spark):
     texts = [
         "the quick brown fox jumps",
