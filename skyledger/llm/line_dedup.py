@@ -8,6 +8,8 @@ line probes that index with the few substrings that qualify, and the hits are ve
 Lines filled in from one template all share a segment. Such a crowded index entry is not compared
 pair by pair: what its lines have in common is cut out, and the rest is partitioned in turn.
 
+Lines whose length allows them more than ``max_edits`` are joined by ``long_lines``.
+
 Only hashes are shuffled until the lines that share a key are known. Everything here is a built-in
 SQL function.
 """
@@ -15,9 +17,10 @@ SQL function.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm import long_lines
 from skyledger.llm.corpus import KEY, Workspace, keyed, keyed_texts, stored, with_findings
 from skyledger.llm.edit_distance import bounded_edit_distance, common_start
-from skyledger.operators.frames import stack
+from skyledger.operators.frames import spread, stack
 from skyledger.operators.joins import broadcast_if_few, lookup
 
 # A task compares a probing line with about this many lines of one index entry.
@@ -34,47 +37,66 @@ _SEGMENT_HASH = "xxhash64({width}, {number}, substring(line, {start}, {width}))"
 _WITHOUT_SEGMENT = "overlay(line, '', {start}, {width})"
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 0
+) -> DataFrame:
     """For every row: ``doc_id``, the ``text`` that remains, ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are ordered by document, then position. A line goes if an earlier
     one, kept or not, is equal to it, or if both have ``min_length`` characters and are at most
-    ``max_edits`` insertions, deletions and substitutions apart. Blank lines always stay.
+    ``max_edits`` insertions, deletions and substitutions apart, or ``percent`` of the shorter one's
+    length if that is more. Blank lines always stay.
 
     A null text stays null and has no lines. Repeated rows are one document, so they don't remove
     each other's lines.
     """
-    return _cleaned(docs, max_edits, min_length).selectExpr(
+    return _cleaned(docs, max_edits, min_length, percent).selectExpr(
         "row.doc_id", "text", "n_lines", "n_removed"
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 0
+) -> DataFrame:
     """The corpus with the texts of ``dedup_lines``, less the documents left with only blanks."""
-    cleaned = _cleaned(docs, max_edits, min_length).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    cleaned = _cleaned(docs, max_edits, min_length, percent)
+    cleaned = cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'")
     return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 0
+) -> DataFrame:
     """The document key and ``line_no``, from 0, of every line that ``dedup_lines`` removes."""
     if min_length <= 2 * max_edits:
         raise ValueError("min_length must be more than twice max_edits")
-    texts = keyed_texts(docs)
+    if not 0 <= percent < 100:
+        raise ValueError("percent must be from 0 to 99")
+    texts, segments = keyed_texts(docs), "segments"
+    if percent:
+        long_from = max(-(-100 * (max_edits + 1) // percent), min_length)
+        segments = f"IF(length(line) < {long_from + max_edits}, segments, array()) AS segments"
     with Workspace(docs.sparkSession) as work:
         hashed = work.keep(
             _segmented(_lines(texts), max_edits, min_length, _SEGMENT_HASH).selectExpr(
-                *_PLACE, "xxhash64(line) AS digest_a", "xxhash64(1, line) AS digest_b", "segments"
+                *_PLACE, "xxhash64(line) AS digest_a", "xxhash64(1, line) AS digest_b", segments
             )
         )
         copies = work.keep(_later_copies(hashed))
         postings = work.keep(_shared_postings(work, hashed, copies, max_edits))
         suspects = work.keep(_texts_of(postings, texts))
         similar = _similar_to_earlier(work, postings, suspects, max_edits)
+        if percent:
+            long = _lines(spread(texts)).where(f"length(line) >= {long_from}")
+            long = long.join(broadcast_if_few(copies, copies.count()), _PLACE, "left_anti")
+            long = long.selectExpr(f"{_AS_PLACE} AS place", "line")
+            similar = similar.union(long_lines.similar_to_earlier(work, long, percent, long_from))
+            similar = similar.distinct()
         return stored(copies.unionByName(similar.select("place.*")))
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    repeated = repeated_lines(docs, max_edits, min_length)
+def _cleaned(docs: DataFrame, max_edits: int, min_length: int, percent: int) -> DataFrame:
+    repeated = repeated_lines(docs, max_edits, min_length, percent)
     removals = repeated.groupBy(*KEY).agg(F.expr("sort_array(collect_list(line_no)) AS removed"))
     rows = with_findings(keyed(docs, F.struct("*").alias("row")), removals, repeated.count())
     split = rows.selectExpr("row", "removed", r"explode(array(split(row.text, '\n'))) AS lines")

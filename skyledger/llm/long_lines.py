@@ -1,0 +1,172 @@
+"""Find lines that differ from an earlier one in at most a given share of their characters.
+
+A line that may take ``edits`` edits is cut into ``edits + 1`` segments, one of which a similar line
+holds unchanged. Probing for each segment at each shift would cost the square of ``edits``. So a
+line probes with the substring at every few positions, a segment is indexed by as many consecutive
+substrings, and keys hold only a coarse length and position. No pair within the limit is missed.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.llm.corpus import Workspace
+from skyledger.operators.frames import select_once, stack
+from skyledger.operators.joins import Keys, lookup
+
+# A task compares a line with about this many postings of one key.
+TILE_POSTINGS = 256
+# The lines of a key are indexed anew if more of its postings than this are still unmatched.
+MAX_OPEN_POSTINGS = 1024
+# Keys outweigh their text, so more text than this is shuffled a few classes of length at a time.
+CHARACTERS_PER_PASS = 1 << 24
+
+_PARTS = 8
+_CLASSES_PER_DOUBLING = 4
+_CELLS_PER_LINE = 4
+_LED_FROM = 16
+_CHUNK_WIDTH = 4
+_POSTING = ["place", "length", "edits", "start", "indexed"]
+# Moving a substring takes edits before it, and the rest of the lengths' difference edits after it.
+_PLAUSIBLE = """
+    other.place < place
+    AND abs(start - other.start) + abs(length - start - other.length + other.start)
+        <= least(edits, other.edits)"""
+
+
+def similar_to_earlier(work: Workspace, lines: DataFrame, percent: int, shortest: int) -> DataFrame:
+    """The ``place`` of each ``line`` whose edits from an earlier one are within ``percent``.
+
+    The share is of the shorter line. Lines have at least ``shortest`` characters, and those at
+    different places differ.
+    """
+    measured = lines.selectExpr(
+        "place", "line", "length(line) AS length", f"int(length * {percent}L DIV 100) AS edits"
+    )
+    classes = f"sequence({_class_of('length')}, {_class_of('length + edits')})"
+    classed = measured.selectExpr("*", f"explode({classes}) AS class")
+    classed = work.keep(classed.selectExpr("*", f"class % {_PARTS} AS part"), "part")
+    size = classed.agg(F.expr("coalesce(sum(length), 0)")).first()[0]
+    passes = min(size // CHARACTERS_PER_PASS + 1, _PARTS)
+    postings = stack(
+        _shared_postings(work, classed.where(f"part % {passes} = {number}"), percent, shortest)
+        for number in range(passes)
+    )
+    lines = classed.where(f"class = {_class_of('length')}")
+
+    # Meeting each key's earliest line first settles a family of variants in linear time.
+    leaders = postings.groupBy("key").agg(F.min(F.struct(*_POSTING)), F.count("*"))
+    leaders = leaders.toDF("key", "other", "members").where(f"members >= {_LED_FROM}")
+    settled = _verified(work, lookup(postings, leaders, ["key"]), lines)
+
+    loads = postings.join(settled, "place", "left_anti").groupBy("key").count()
+    crowded, count = work.keep_counted(loads.where(f"count > {MAX_OPEN_POSTINGS}").select("key"))
+    if count:
+        crowds = Keys(crowded, count).narrow(postings).select("place").distinct()
+        finer = _rare_postings(work, lines.join(crowds, "place", "left_semi"), percent, shortest)
+        postings = postings.join(crowded, "key", "left_anti").unionByName(finer)
+    return settled.union(_verified(work, _tile_hits(work, postings, settled), lines))
+
+
+def _class_of(length: str) -> str:
+    return f"int(log2({length}) * {_CLASSES_PER_DOUBLING})"
+
+
+def _postings(lines: DataFrame, starts: str, indexed: bool) -> DataFrame:
+    """A row for each of ``starts``, with the hash ``piece`` of the ``size`` characters there.
+
+    At four bytes a character, a substring is found without reading the line up to it. ``starts``
+    refers to that ``wide`` text, which makes Spark encode it once a line.
+    """
+    wide = lines.selectExpr("* EXCEPT (line)", "encode(line, 'UTF-32') AS wide")
+    return wide.selectExpr("*", f"explode({starts}) AS step").selectExpr(
+        "*",
+        f"{'int(step DIV stride) * width + step % stride' if indexed else 'step'} AS start",
+        "xxhash64(substring(wide, 4 * start + 1, 4 * size)) AS piece",
+        f"{indexed} AS indexed",
+    )
+
+
+def _probes(lines: DataFrame) -> DataFrame:
+    return _postings(lines, "sequence(0, int(length(wide) DIV 4) - size, stride)", False)
+
+
+def _segments(lines: DataFrame, count: str) -> DataFrame:
+    fitting = f"least({count}, int(length(wide) DIV (4 * width)))"
+    return _postings(lines, f"sequence(0, {fitting} * stride - 1)", True)
+
+
+def _shared_postings(work: Workspace, lines: DataFrame, percent: int, shortest: int) -> DataFrame:
+    """The postings of the keys at which a probe hits another line's segment.
+
+    A line probes in its own class, and is indexed wherever a line no shorter than it would probe.
+    """
+    lowest = f"pow(2, class / {_CLASSES_PER_DOUBLING})"
+    least_indexed = f"greatest(bigint({lowest} * 100 / {100 + percent}) - 1, {shortest})"
+    laid_out = lines.selectExpr(
+        "*",
+        "xxhash64(place) AS owner",
+        f"int(greatest(100 * {least_indexed} DIV ({percent} * {least_indexed} + 100), 1)) AS width",
+        "int(greatest(width DIV 5, 1)) AS stride",
+        "width - stride + 1 AS size",
+        f"int({lowest} / {_CELLS_PER_LINE}) + 1 AS cell_width",
+    )
+    laid_out = select_once(laid_out, *laid_out.columns)
+    probes = _probes(laid_out.where(f"class = {_class_of('length')}"))
+    probes = probes.selectExpr("*", "start DIV cell_width AS cell")
+    cells = """sequence(greatest(start - edits DIV 2, 0) DIV cell_width,
+                        (start + edits) DIV cell_width)"""
+    index = _segments(laid_out, "edits + 1").selectExpr("*", f"explode({cells}) AS cell")
+    index, probes = (
+        side.selectExpr("xxhash64(piece, class, cell) AS key", "owner", *_POSTING)
+        for side in (index, probes)
+    )
+    others = probes.selectExpr("key AS probe", "owner AS prober").hint("merge")
+    hits = index.join(others, F.expr("key = probe AND owner != prober"), "left_semi")
+    shared = Keys(*work.keep_counted(hits.select("key").distinct()))
+    return work.keep(shared.narrow(index.union(probes).drop("owner")))
+
+
+def _rare_postings(work: Workspace, lines: DataFrame, percent: int, shortest: int) -> DataFrame:
+    """Postings for lines of one template, indexed by the short chunks in which they differ.
+
+    Any ``edits + 1`` chunks that don't overlap can serve as segments, so a line takes its rarest.
+    """
+    width = max(min(100 * shortest // (percent * shortest + 100), _CHUNK_WIDTH), 1)
+    laid_out = work.keep(lines).selectExpr("*", f"{width} AS width", "width AS size", "1 AS stride")
+    chunks, probes = (
+        side.selectExpr("piece AS key", *_POSTING)
+        for side in (_segments(laid_out, "length"), _probes(laid_out))
+    )
+    ranked = lookup(chunks, probes.groupBy("key").count(), ["key"]).selectExpr(
+        "*", "row_number() OVER (PARTITION BY place ORDER BY count, start) AS rank"
+    )
+    index, count = work.keep_counted(ranked.where("rank <= edits + 1").select("key", *_POSTING))
+    return index.union(work.keep(Keys(index.select("key").distinct(), count).narrow(probes)))
+
+
+def _tile_hits(work: Workspace, postings: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each segment of an unsettled line beside the ``other`` lines' probes, and the reverse."""
+    sizes = postings.groupBy("key").agg(F.expr(f"ceil(count(*) / {TILE_POSTINGS}) AS tiles"))
+    tiled = lookup(postings, work.keep(sizes.where("tiles > 1")), ["key"], "left")
+    tiled = tiled.fillna(1, "tiles")
+    others = tiled.selectExpr(
+        "key",
+        "pmod(xxhash64(place), tiles) AS tile",
+        "NOT indexed AS indexed",
+        f"struct({', '.join(_POSTING)}) AS other",
+    )
+    unsettled = tiled.join(settled, "place", "left_anti")
+    unsettled = unsettled.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+    return unsettled.join(others.hint("merge"), ["key", "tile", "indexed"])
+
+
+def _verified(work: Workspace, hits: DataFrame, lines: DataFrame) -> DataFrame:
+    """The places that are close enough to an ``other``, by a band that may be of any width."""
+    pairs = hits.where(_PLAUSIBLE).selectExpr("place", "other.place AS other").distinct()
+    pairs, count = work.keep_counted(pairs)
+    wanted = Keys(pairs.selectExpr("explode(array(place, other)) AS place"), 2 * count)
+    texts = work.keep(wanted.narrow(lines.select("place", "line", "edits"))).hint("merge")
+    others = texts.toDF("other", "other_line", "other_edits")
+    both = pairs.join(others, "other").join(texts, "place")
+    close = "levenshtein(line, other_line, least(edits, other_edits)) >= 0"
+    return work.keep(both.where(close).select("place").distinct())

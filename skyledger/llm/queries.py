@@ -49,8 +49,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
-    return line_dedup.dedup_lines(read_table(spark, data_dir))
+    """Every document without the lines within two edits, or 5% of the length, of an earlier one."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir), percent=5)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import line_dedup
+from skyledger.llm import line_dedup, long_lines, queries
 from skyledger.llm.edit_distance import bounded_edit_distance
 from skyledger.operators import joins
-from tests.llm.corpora import ODD_TEXTS, corpus, edited
-from tests.support import frame, rows
+from tests.llm.corpora import ODD_TEXTS, corpus, edited, words
+from tests.support import frame, rows, write_rows
 
 LETTERS = list("abcé😀 ")
 
@@ -21,11 +21,14 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-def brute_force(texts: list[str | None], max_edits: int, min_length: int) -> list[tuple]:
+def brute_force(
+    texts: list[str | None], max_edits: int, min_length: int, percent: int = 0
+) -> list[tuple]:
     def repeats(line: str, earlier: str) -> bool:
         comparable = min(len(line), len(earlier)) >= min_length
-        close = comparable and abs(len(line) - len(earlier)) <= max_edits
-        return line == earlier or close and levenshtein(line, earlier) <= max_edits
+        limit = max(max_edits, min(len(line), len(earlier)) * percent // 100)
+        close = comparable and abs(len(line) - len(earlier)) <= limit
+        return line == earlier or close and levenshtein(line, earlier) <= limit
 
     seen, result = set(), []
     for doc_id, text in enumerate(texts):
@@ -116,3 +119,35 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
         (1, 1),
         (2, 0),
     ]
+
+
+def test_a_paragraph_with_one_word_changed_goes_and_the_limit_has_no_ceiling(spark, tmp_path):
+    chance = random.Random(7)
+    paragraph, long = words(chance, 50), "".join(chance.choices(LETTERS, k=4000))
+    texts = [" ".join(paragraph), " ".join([*paragraph[:20], "synonymous", *paragraph[21:]]), long]
+    # Made-up damage: every twentieth character is replaced, and in the last text one more.
+    texts += ["".join(c if n % 20 != 9 else mark for n, c in enumerate(long)) for mark in "XY"]
+    texts[-1] = f"Y{texts[-1][1:]}"
+    write_rows(tmp_path / "documents.parquet", list(enumerate(texts)), "doc_id bigint, text string")
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert rows(result.where("n_removed > 0"), "doc_id") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize(("percent", "open_postings"), [(5, 1024), (10, 6)])
+def test_a_growing_limit_equals_brute_force(spark, monkeypatch, percent, open_postings):
+    monkeypatch.setattr(long_lines, "MAX_OPEN_POSTINGS", open_postings)
+    monkeypatch.setattr(long_lines, "TILE_POSTINGS", 5)
+    monkeypatch.setattr(long_lines, "CHARACTERS_PER_PASS", 20_000)
+    chance = random.Random(percent)
+    originals = [chance.choices(LETTERS, k=n) for n in [*range(26, 66, 2), *range(66, 230, 11)]]
+    lines = [
+        "".join(edited(chance, line, chance.randrange(len(line) * percent // 100 + 3), LETTERS))
+        for line in originals * 4 + originals[21:22] * 30
+    ]
+    for length in (59, 60, 79, 80, 127, 180):
+        line, extra = "".join(chance.choices(LETTERS, k=length)), "x" * (length * percent // 100)
+        lines += [line, extra + line, line + extra, f"y{line}{extra.upper()}"]
+    chance.shuffle(lines)
+    texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)] + ODD_TEXTS
+    result = line_dedup.dedup_lines(corpus(spark, texts), percent=percent)
+    assert rows(result) == brute_force(texts, 2, 20, percent)
