@@ -38,6 +38,10 @@ def plain_words(array: pa.Array) -> Spans:
     return texts.runs(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80))
 
 
+def terms_of(word_hashes: np.ndarray) -> np.ndarray:
+    return 1 + ((word_hashes >> 32) * np.uint64(TERMS - 1) >> 32).view(np.int64)
+
+
 class Passages:
     """The overlapping passages of a batch of texts, as the rows of a sparse matrix.
 
@@ -51,7 +55,7 @@ class Passages:
         passages = np.where(counts > 0, np.maximum((counts - 1) // STRIDE, 1), 0)
         first_halves = bounds_of(passages + 1)
         self.halves = np.zeros((first_halves[-1], STRIDE), np.int32)
-        terms = 1 + ((self.word_hashes >> 32) * np.uint64(TERMS - 1) >> 32)
+        terms = terms_of(self.word_hashes)
         self.halves.ravel()[ranges(STRIDE * first_halves[:-1], counts)] = terms
         self.first = ranges(first_halves[:-1], passages)
         self.owners = np.repeat(np.arange(len(counts)), passages)
@@ -69,6 +73,12 @@ class Passages:
         """Each passage's terms, sorted."""
         return np.sort(np.hstack([self.halves[self.first], self.halves[self.first + 1]]))
 
+    @cached_property
+    def places_by_term(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all words in the order of their terms, and each term's bounds in them."""
+        terms = terms_of(self.word_hashes).astype(np.min_scalar_type(TERMS))
+        return np.argsort(terms, kind="stable"), bounds_of(np.bincount(terms, minlength=TERMS))
+
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The lengths of the TF-IDF vectors. A square is the sum of the first odd numbers."""
         squares, odd, previous = np.zeros(len(self), np.float32), np.float32(1), -1
