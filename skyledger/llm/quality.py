@@ -28,17 +28,19 @@ STATISTICS = (
     "n_odd_ends",
 )
 
-# What the forest sees: shares, which don't depend on a document's length. Some repetition, such as
-# a heading that returns as a footer, is rare but harmless, so it counts the same as none.
+# What the forest sees: shares, which don't depend on a document's length.
 _FEATURES = (
     "word_chars / n_words",
     "n_symbols / word_chars",
     "n_capitals / word_chars",
     "n_non_letters / word_chars",
     "n_odd_ends / n_words",
-    "greatest(n_dup_lines / n_lines, 0.5)",
-    "greatest(n_repeat_words / n_words, 0.3)",
+    "n_dup_lines / n_lines",
+    "n_repeat_words / n_words",
 )
+# Some repetition, such as a heading that returns as a footer, is rare but harmless, so up to a
+# floor it counts the same as none. These hold unless labels show both good and bad documents.
+_DEFAULT_FLOORS = {"n_dup_lines / n_lines": 0.5, "n_repeat_words / n_words": 0.3}
 _SCORE_STEPS = 1000
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
@@ -67,10 +69,13 @@ def judge_quality(
     A row is kept if it passes the base rules and scores no higher than the threshold. Rows that
     fail them have no score. Each tree is grown on ``rows_per_tree`` rows drawn from all that pass.
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad, null ignored); the threshold is the
-    one that misjudges the fewest of them. Repeated rows get the same result each.
+    one that misjudges the fewest of them, and so is the floor up to which each share of repetition
+    counts as none. Repeated rows get the same result each.
     """
     statistics = stored(rule_statistics(docs))
-    features = F.expr(f"IF(base_failed, NULL, array({', '.join(_FEATURES)}))").alias("features")
+    floors = repetition_floors(statistics, labels)
+    shares = (f"greatest({share}, {floors.get(share, 0)}D)" for share in _FEATURES)
+    features = F.expr(f"IF(base_failed, NULL, array({', '.join(shares)}))").alias("features")
     passing = statistics.where("NOT base_failed").select("doc_id", features)
     forest = IsolationForest.grow(_sample(passing, trees * rows_per_tree), trees, rows_per_tree)
     scored = statistics.withColumn("anomaly_score", _score(forest, features))
@@ -83,7 +88,16 @@ def judge_quality(
     )
 
 
-def calibrate(scored: DataFrame, labels: DataFrame) -> float:
+def repetition_floors(statistics: DataFrame, labels: DataFrame) -> dict[str, float]:
+    """For each share of repetition, the value that by itself best parts good rows from bad."""
+    passing = statistics.where("NOT base_failed")
+    return {
+        share: calibrate(passing.selectExpr("doc_id", f"{share} AS anomaly_score"), labels, default)
+        for share, default in _DEFAULT_FLOORS.items()
+    }
+
+
+def calibrate(scored: DataFrame, labels: DataFrame, default: float = DEFAULT_THRESHOLD) -> float:
     """The middle one of the thresholds on ``anomaly_score`` that misjudge the fewest labels."""
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     steps = scored.join(known, "doc_id").where("anomaly_score IS NOT NULL")
@@ -92,7 +106,7 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> float:
     for quality, step, count in steps.count().collect():
         counts[quality, step] = count
     if not counts.any(axis=1).all():
-        return DEFAULT_THRESHOLD
+        return default
     bad_kept, good_kept = counts.cumsum(axis=1)
     gain = good_kept - bad_kept
     best = np.flatnonzero(gain == gain.max())

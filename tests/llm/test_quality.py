@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.llm import quality, queries
 from skyledger.llm.isolation import IsolationForest
-from tests.llm.corpora import ODD_TEXTS, corpus, split_words
+from tests.llm.corpora import ODD_TEXTS, corpus, split_words, words
 from tests.support import frame, rows
 
 BASE = ("doc_id", *quality.STATISTICS[:5], "base_failed")
@@ -68,3 +68,18 @@ def test_verdicts_agree_with_held_out_labels(spark, data_root):
     verdicts = unseen.selectExpr("quality", "int(kept) AS kept")
     kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+@pytest.mark.parametrize("repeated", ["lines", "words"])
+def test_labels_can_make_mild_repetition_a_reason_to_reject(spark, repeated):
+    chance, texts = random.Random(1), []
+    for number in range(300):
+        lines = [" ".join(words(chance, count)) for count in (1, 1, 1, 12, 30, 30, 30)]
+        # Made-up damage: every twentieth text repeats 30% of its lines or 20% of its words.
+        if number % 20 == 0:
+            lines += lines[2::-1] if repeated == "lines" else [f"{lines[3]} again"]
+        texts.append("\n".join(lines))
+    labels = frame(spark, [(n, int(n % 20 > 0)) for n in range(200)], "doc_id bigint, quality int")
+    unseen = quality.judge_quality(corpus(spark, texts), labels).where("doc_id >= 200")
+    rejected = {doc_id for (doc_id,) in rows(unseen.where("NOT kept"), "doc_id")}
+    assert set(range(200, 300, 20)) <= rejected and len(rejected) <= 8
