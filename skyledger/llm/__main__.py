@@ -15,6 +15,9 @@ _QUERIES = (
     queries.benchmark_leaks,
     queries.secret_spans,
     queries.token_digests,
+    queries.piece_digests,
+    queries.periodic_runs,
+    queries.best_matches,
 )
 
 

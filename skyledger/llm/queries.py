@@ -14,13 +14,24 @@ from skyledger.llm import (
     language,
     line_dedup,
     maxent,
+    periodic,
+    pieces,
     quality,
     repeats,
+    search,
     secrets,
 )
 from skyledger.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+_TOKEN_DIGESTS = (
+    "doc_id",
+    "bigint(size(token_ids)) AS n_tokens",
+    "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -32,20 +43,18 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
 
 
+def tokenizer_path(name: str) -> str:
+    """The URI of a file in the local folder that ``TOKENIZER_DIR`` names."""
+    return f"file:{Path(os.environ['TOKENIZER_DIR'], name).resolve()}"
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, their number, and digests of the ids and of their decoded text.
 
     The tokenizer defaults to ``TOKENIZER`` in the local folder that ``TOKENIZER_DIR`` names.
     """
-    if tokenizer_file is None:
-        tokenizer_file = f"file:{Path(os.environ['TOKENIZER_DIR'], TOKENIZER).resolve()}"
-    return bpe.encode_documents(docs, bpe.compile_codec(docs, tokenizer_file)).selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-        "token_ids",
-    )
+    codec = bpe.compile_codec(docs, tokenizer_file or tokenizer_path(TOKENIZER))
+    return bpe.encode_documents(docs, codec).selectExpr(*_TOKEN_DIGESTS, "token_ids")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +124,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out(4)))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", held_out(4), "lang_pred", "score", "ambiguous")
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by SentencePiece, with an end id, and digest the ids and their text."""
+    codec = pieces.load_codec(spark, tokenizer_path(PIECE_MODEL), add_end=True)
+    return pieces.encode_documents(read_table(spark, data_dir), codec).selectExpr(*_TOKEN_DIGESTS)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's loops of 24 words and three copies or more, and its text without them."""
+    return periodic.with_strongest_run(periodic.find_runs(read_table(spark, data_dir)))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest by BM25 for each item of ``benchmark``."""
+    index = search.build_index(read_table(spark, data_dir), k1_tenths=20, b_percent=50)
+    return search.search(index, read_table(spark, data_dir, "benchmark"), depth=50)

@@ -34,3 +34,33 @@ SELECT doc_id, n_shingles,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+BEST_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id,
+           unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc_id IS NOT NULL
+    GROUP BY doc_id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+           )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL)
+    JOIN postings USING (term), totals
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""
