@@ -1,99 +1,155 @@
-"""Banded bit-parallel edit distance as a SQL expression.
+"""Banded bit-parallel edit distance as a SQL expression, for a band of any width.
 
-Follows Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances"
-(2003). One number holds the differences between the cells of a column of the distance table that
-lie within ``limit`` of the diagonal, and a few bit operations advance it by one character.
-"""
-
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# The band of 2 * limit + 1 bits and the carry of an addition must fit a signed 64-bit number.
-MAX_LIMIT = 30
-
-
-def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
-    """The Levenshtein distance in code points if it is at most ``limit``, else ``limit + 1``."""
-    if not 0 <= limit <= MAX_LIMIT:
-        raise ValueError(f"the limit must be from 0 to {MAX_LIMIT}")
-    ordered = F.when(F.length(left) >= F.length(right), F.array(left, right))
-    pair = _without_common_start(ordered.otherwise(F.array(right, left)))
-    cores = _without_common_start(F.transform(pair, lambda text: F.reverse(text)))
-    characters = F.transform(cores, lambda text: F.array_remove(F.split(text, ""), ""))
-    distance = _let(characters, lambda both: _walk_band(both[0], both[1], limit))
-    return F.when(F.abs(F.length(left) - F.length(right)) > limit, limit + 1).otherwise(distance)
-
-
-def common_start(first: Column, second: Column) -> Column:
-    """The length of the common prefix of two texts, found by bisection."""
-
-    def extend(common: Column, bit: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), bit)
-        same = first.substr(common + 1, step) == second.substr(common + 1, step)
-        return F.when(same & (common + step <= F.length(second)), common + step).otherwise(common)
-
-    bits = F.sequence(F.log2(F.octet_length(second) + 1).cast("int"), F.lit(0))
-    return F.aggregate(bits, F.lit(0), extend)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+Follows Myers, "A fast bit-vector algorithm for approximate string matching" (1999). The distance
+table is cut into stripes of ``WORD`` rows. Two numbers hold where a stripe's column rises and
+falls, and a few bit operations advance them by one character. A stripe only visits the columns of
+its band, and hands the rises and falls of its last row to the next, a word at a time.
 
+All functions take and return SQL text. Distances are Levenshtein's, in code points.
+"""
 
-def _without_common_start(pair: Column) -> Column:
-    def cut(texts: Column) -> Column:
-        return _let(
-            common_start(texts[0], texts[1]),
-            lambda common: F.transform(texts, lambda text: F.substr(text, common + 1)),
-        )
-
-    return _let(pair, cut)
-
-
-def _walk_band(longer: Column, shorter: Column, limit: int) -> Column:
-    """Follow the diagonal that ends in the table's last cell; its values never fall."""
-    width = 2 * limit + 1
-    band = F.lit((1 << width) - 1).cast("long")
-    surplus = F.size(longer) - F.size(shorter)
-
-    def state(rises: Column, falls: Column, edits: Column, column: Column) -> Column:
-        fields = {"rises": rises, "falls": falls, "edits": edits, "column": column}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def either(*masks: Column) -> Column:
-        return reduce(lambda a, b: a.bitwiseOR(b), masks)
-
-    def neither(first: Column, second: Column) -> Column:
-        return either(first, second).bitwiseXOR(band)
-
-    def advance(old: Column, character: Column) -> Column:
-        def level_diagonals(equal: Column) -> Column:
-            carried = (equal.bitwiseAND(old.rises) + old.rises).bitwiseXOR(old.rises)
-            return either(carried, equal, old.falls).bitwiseAND(band)
-
-        def next_column(level: Column) -> Column:
-            up = either(old.falls, neither(level, old.rises))
-            down = level.bitwiseAND(old.rises)
-            below = F.shiftright(level, 1)
-            edits = old.edits + 1 - F.getbit(level, surplus + limit)
-            rises = either(down, neither(below, up))
-            return state(rises, below.bitwiseAND(up), edits, old.column + 1)
-
-        equal = either(
-            *(
-                F.when(F.get(longer, old.column + (row - limit)) == character, 1 << row)
-                .otherwise(0)
-                .cast("long")
-                for row in range(width)
-            )
-        )
-        moved = _let(_let(equal, level_diagonals), next_column)
-        return F.when(old.edits > limit, old).otherwise(moved)
-
-    first_rises = F.shiftleft(F.shiftright(band, limit), limit)
-    first = state(first_rises, F.lit(0).cast("long"), surplus, F.lit(0))
-    return F.aggregate(shorter, first, advance, lambda last: last.edits)
+# This many bits and the carry of an addition fit a signed 64-bit number.
+WORD = 62
+
+_ALL = f"{(1 << WORD) - 1}L"
+_LAST = f"{1 << WORD - 1}L"
+_WIDENING = 8
+
+
+def bounded_edit_distance(left: str, right: str, limit: str) -> str:
+    """The distance if it is at most ``limit``, else ``limit + 1``."""
+    return _on_cores(left, right, limit, f"least({_banded('widest')}, allowed + 1)", "allowed + 1")
+
+
+def within_edits(left: str, right: str, limit: str) -> str:
+    """Whether the distance is at most ``limit``.
+
+    Narrow bands are tried first. Any alignment that they hold is a real one, so texts that stay in
+    step are accepted in linear time, however wide a band the limit allows.
+    """
+    steps = f"sequence(int(log({_WIDENING}, widest / greatest(surplus, {WORD // 2}) + 1)), 0)"
+    band = f"greatest(int(widest / pow({_WIDENING}, step)), surplus)"
+    aligns = f"exists({steps}, step -> {_banded(band)} <= allowed)"
+    return _on_cores(left, right, limit, f"length(longer) <= allowed OR {aligns}", "FALSE")
+
+
+def _let(body: str, **values: str) -> str:
+    """Evaluate each value once, however often the later ones and the body use its name."""
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (same, none) -> same, {name} -> {body})"
+    return body
+
+
+def _on_cores(left: str, right: str, limit: str, body: str, if_too_long: str) -> str:
+    """Evaluate ``body`` on the ``shorter`` and ``longer`` text, less their common start and end."""
+    both = f"array({left}, {right})"
+    ordered = f"IF(length({left}) <= length({right}), {both}, reverse({both}))"
+    compared = _let(
+        body,
+        pair=ordered,
+        tails=f"transform({_without_common_start('pair')}, text -> reverse(text))",
+        cores=_without_common_start("tails"),
+        shorter="cores[0]",
+        longer="cores[1]",
+        widest="least(allowed, length(longer))",
+    )
+    surplus = f"abs(length({left}) - length({right}))"
+    return _let(f"IF(surplus > allowed, {if_too_long}, {compared})", allowed=limit, surplus=surplus)
+
+
+def _without_common_start(pair: str) -> str:
+    """Two texts, the shorter one first, less their common prefix, which is found by bisection."""
+    first, second = (f"substr({pair}[{n}], common + 1, shiftleft(1, bit))" for n in (0, 1))
+    rests = f"transform({pair}, text -> substr(text, least(common, length({pair}[0])) + 1))"
+    return f"""aggregate(
+        sequence(int(log2(octet_length({pair}[0]) + 1)), 0), 0,
+        (common, bit) -> IF({first} = {second}, common + shiftleft(1, bit), common),
+        common -> {rests})"""
+
+
+def _low_bits(count: str) -> str:
+    return f"(shiftleft(1L, least(greatest({count}, 0), {WORD})) - 1)"
+
+
+def _valley(lowest: str) -> str:
+    """A row that falls for so many columns, and then rises."""
+    falling = _low_bits(f"{lowest} - {WORD} * word")
+    return f"transform(words, word -> struct({_ALL} ^ {falling} AS up, {falling} AS down))"
+
+
+def _in_words(text: str) -> str:
+    return f"regexp_extract_all({text}, '(?s).{{1,{WORD}}}', 0)"
+
+
+def _banded(band: str) -> str:
+    """The cheapest alignment within a band, or any number above ``allowed`` if that is dearer.
+
+    Both texts get the same padding up to whole stripes. ``lead`` columns before the longer one let
+    the first stripe start like any other. The work ends once the diagonal through the table's last
+    cell, whose values never fall, has passed the limit. A stripe changes nothing, and is skipped,
+    if the row above only falls and then rises, and the texts agree all along its lowest diagonal.
+    """
+    there = f"stripe + low DIV {WORD}"
+    along = f"substr(concat_ws('', slice(columns, int({there}) + 1, 2)), low % {WORD} + 1, {WORD})"
+    is_idle = f"""aggregate(
+        above.edge, 0, (low, bits) -> low + bit_count(bits.down),
+        low -> stripes[stripe] = {along} AND above.edge = {_valley("low")})"""
+    to_diagonal = _low_bits(f"lead + surplus - {WORD} * (word - 1)")
+    climb = f"bit_count(edge[word].up & {to_diagonal}) - bit_count(edge[word].down & {to_diagonal})"
+    below = f"""struct(
+        above.corner + {WORD} + bit_count(edge[0].up) - bit_count(edge[0].down) AS corner,
+        aggregate(words, above.corner + {WORD}, (sum, word) -> sum + {climb}) AS edits,
+        array_append(slice(edge, 2, size(edge)), struct({_ALL} AS up, 0L AS down)) AS edge)"""
+    walk = f"""aggregate(
+        sequence(0, size(stripes) - 1),
+        struct(lead AS corner, surplus AS edits, {_valley("lead")} AS edge),
+        (above, stripe) ->
+            IF(above.edits > allowed OR {is_idle}, above, {_let(below, edge=_last_row())}),
+        above -> above.edits)"""
+    return _let(
+        walk,
+        lead=f"int(({band} - surplus) DIV 2)",
+        span=f"{WORD} + 2 * lead + surplus",
+        words=f"sequence(0, int((span - 1) DIV {WORD}))",
+        padding=f"{WORD} - length(shorter) % {WORD}",
+        stripes=_in_words("shorter || space(padding)"),
+        columns=_in_words("space(lead) || longer || space(padding + lead)"),
+    )
+
+
+def _last_row() -> str:
+    """Where the last row of one ``stripe`` rises and falls, given the ``edge`` above it."""
+    further = "locate(letter, rows, 1 + found.place)"
+    occurrences = f"""aggregate(
+        sequence(length(replace(rows, letter)), {WORD} - 1), struct(n + 1 AS place, 0L AS bits),
+        (found, none) -> struct({further}, found.bits | shiftleft(1L, found.place - 1))).bits"""
+    if_first = f"IF(instr(rows, letter) > n, {occurrences}, 0L)"
+    masks = f"transform(split(rows, ''), (letter, n) -> {if_first})"
+    advanced = _let(
+        f"""struct(
+            (shiftleft(level & at.rises, 1) | (at.down & 1)
+                | ~(level | shiftleft(grows, 1) | (at.up & 1))) & {_ALL},
+            (shiftleft(grows, 1) | (at.up & 1)) & level,
+            shiftright(at.up, 1) | (grows & {_LAST}),
+            shiftright(at.down, 1) | (level & at.rises & {_LAST}))""",
+        equal="masks[instr(rows, letter)] | (at.down & 1)",
+        level="(((equal & at.rises) + at.rises) ^ at.rises) | equal | at.falls",
+        grows="at.falls | ~(level | at.rises)",
+    )
+    # Beyond the band, the row is taken to rise all the way.
+    unvisited = f"greatest({WORD} * (word + 1) - span, 0)"
+    handed_on = f"""struct(
+        shiftright(at.up | ~{_ALL}, {unvisited}) & {_ALL} AS up,
+        shiftright(at.down, {unvisited}) AS down)"""
+    one_word = f"""aggregate(
+        split(substr(columns[stripe + word], 1, span - {WORD} * word), ''),
+        struct(so_far.rises AS rises, so_far.falls AS falls,
+               above.edge[word].up AS up, above.edge[word].down AS down),
+        (at, letter) -> {advanced},
+        at -> struct(at.rises, at.falls, array_append(so_far.edge, {handed_on})))"""
+    first_column = f"struct({_ALL} AS rises, 0L AS falls, slice(above.edge, 1, 0) AS edge)"
+    return _let(
+        f"aggregate(words, {first_column}, (so_far, word) -> {one_word}).edge",
+        rows="stripes[stripe]",
+        masks=f"array_prepend({masks}, 0L)",
+    )

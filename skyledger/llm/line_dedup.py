@@ -1,44 +1,24 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-This is a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011). If a line is cut
-into ``max_edits + 1`` segments, any line within ``max_edits`` of it holds one of them unchanged
-and close to its old place. Lines are indexed by their segments and their class of length, each
-line probes that index with the few substrings that qualify, and the hits are verified.
-
-Lines filled in from one template all share a segment. Such a crowded index entry is not compared
-pair by pair: what its lines have in common is cut out, and the rest is partitioned in turn.
-
-Lines whose length allows them more than ``max_edits`` are joined by ``long_lines``.
-
-Only hashes are shuffled until the lines that share a key are known. Everything here is a built-in
-SQL function.
+Exact copies are found by their hashes, and the distinct lines, whatever their length, go through
+``segment_join``. Everything here is a built-in SQL function.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm import long_lines
 from skyledger.llm.corpus import KEY, Workspace, keyed, keyed_texts, stored, with_findings
-from skyledger.llm.edit_distance import bounded_edit_distance, common_start
-from skyledger.operators.frames import spread, stack
+from skyledger.llm.segment_join import EditLimit, similar_to_earlier
+from skyledger.operators.frames import spread
 from skyledger.operators.joins import broadcast_if_few, lookup
 
-# A task compares a probing line with about this many lines of one index entry.
-TILE_LINES = 256
-# An index entry is subdivided if more lines than this have to probe it.
-MAX_PROBES = 1024
-# Lines of larger index entries get a signature, which rules out most pairs without their texts.
-SIGNED_FROM = 8
-
 _PLACE = [*KEY, "line_no"]
 _AS_PLACE = f"struct({', '.join(_PLACE)})"
 _DIGEST = ["digest_a", "digest_b"]
-_SEGMENT_HASH = "xxhash64({width}, {number}, substring(line, {start}, {width}))"
-_WITHOUT_SEGMENT = "overlay(line, '', {start}, {width})"
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 0
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 5
 ) -> DataFrame:
     """For every row: ``doc_id``, the ``text`` that remains, ``n_lines`` and ``n_removed``.
 
@@ -48,7 +28,9 @@ def dedup_lines(
     length if that is more. Blank lines always stay.
 
     A null text stays null and has no lines. Repeated rows are one document, so they don't remove
-    each other's lines.
+    each other's lines, and of two texts with one id, that with the lower hash is the earlier. Very
+    long lines are compared whole. Other columns are ignored, whatever their names, and no rows give
+    no rows.
     """
     return _cleaned(docs, max_edits, min_length, percent).selectExpr(
         "row.doc_id", "text", "n_lines", "n_removed"
@@ -56,7 +38,7 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 0
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 5
 ) -> DataFrame:
     """The corpus with the texts of ``dedup_lines``, less the documents left with only blanks."""
     cleaned = _cleaned(docs, max_edits, min_length, percent)
@@ -65,33 +47,18 @@ def drop_repeated_lines(
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 0
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 5
 ) -> DataFrame:
     """The document key and ``line_no``, from 0, of every line that ``dedup_lines`` removes."""
-    if min_length <= 2 * max_edits:
-        raise ValueError("min_length must be more than twice max_edits")
-    if not 0 <= percent < 100:
-        raise ValueError("percent must be from 0 to 99")
-    texts, segments = keyed_texts(docs), "segments"
-    if percent:
-        long_from = max(-(-100 * (max_edits + 1) // percent), min_length)
-        segments = f"IF(length(line) < {long_from + max_edits}, segments, array()) AS segments"
+    limit, lines = EditLimit(max_edits, percent, min_length), _lines(spread(keyed_texts(docs)))
     with Workspace(docs.sparkSession) as work:
-        hashed = work.keep(
-            _segmented(_lines(texts), max_edits, min_length, _SEGMENT_HASH).selectExpr(
-                *_PLACE, "xxhash64(line) AS digest_a", "xxhash64(1, line) AS digest_b", segments
-            )
-        )
-        copies = work.keep(_later_copies(hashed))
-        postings = work.keep(_shared_postings(work, hashed, copies, max_edits))
-        suspects = work.keep(_texts_of(postings, texts))
-        similar = _similar_to_earlier(work, postings, suspects, max_edits)
-        if percent:
-            long = _lines(spread(texts)).where(f"length(line) >= {long_from}")
-            long = long.join(broadcast_if_few(copies, copies.count()), _PLACE, "left_anti")
-            long = long.selectExpr(f"{_AS_PLACE} AS place", "line")
-            similar = similar.union(long_lines.similar_to_earlier(work, long, percent, long_from))
-            similar = similar.distinct()
+        digests = ("xxhash64(line) AS digest_a", "xxhash64(1, line) AS digest_b")
+        with Workspace(docs.sparkSession) as first_step:
+            hashed = first_step.keep(lines.selectExpr(*_PLACE, *digests))
+            copies, count = work.keep_counted(_later_copies(hashed))
+        distinct = lines.join(broadcast_if_few(copies, count), _PLACE, "left_anti")
+        distinct = distinct.selectExpr(f"{_AS_PLACE} AS place", "line")
+        similar = similar_to_earlier(work, distinct, limit)
         return stored(copies.unionByName(similar.select("place.*")))
 
 
@@ -117,175 +84,8 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(~blanks.contains(F.left("line", F.lit(1))) | F.col("line").rlike(r"\S"))
 
 
-def _segmented(lines: DataFrame, max_edits: int, min_length: int, value: str) -> DataFrame:
-    """Add ``segments``: a ``value`` for each of the line's own, then for each of its other probes.
-
-    A class of lengths shares one segment width. Segments are laid out from the nearer end of the
-    line, and what they leave over in the middle is in no key. Some unchanged segment has no more
-    edits on either side than there are segments on that side, which bounds how far it has moved.
-    """
-
-    def width(length: str) -> str:
-        even = f"int(greatest(({length}) DIV {max_edits + 1}, 1))"
-        low_bits = f"greatest(int(log2({even} + 0.5D)) - 3, 0)"
-        return f"shiftleft(shiftright({even}, {low_bits}), {low_bits})"
-
-    def values(width: str, shifted: bool) -> list[str]:
-        found = []
-        for before in range(max_edits + 1):
-            after = max_edits - before
-            start = f"{before} * {width}" if before <= after else f"length - {after + 1} * {width}"
-            reach = min(before, after)
-            found += [
-                value.format(width=width, number=before, start=f"{start} + {shift + 1}")
-                for shift in range(-reach, reach + 1)
-                if bool(shift) == shifted
-            ]
-        return found
-
-    own, shorter = (", ".join(values(w, False) + values(w, True)) for w in ("width", "narrower"))
-    measured = lines.selectExpr("*", "length(line) AS length").selectExpr(
-        "*", f"{width('length')} AS width", f"{width(f'length - {max_edits}')} AS narrower"
-    )
-    return measured.selectExpr(
-        *lines.columns,
-        f"""CASE WHEN length < {min_length} THEN array()
-                 WHEN width = narrower THEN array({own})
-                 ELSE array({own}, {shorter}) END AS segments""",
-    )
-
-
 def _later_copies(hashed: DataFrame) -> DataFrame:
     counted = hashed.groupBy(*_DIGEST).agg(F.expr(f"min({_AS_PLACE}) AS first"), F.count("*"))
     firsts = counted.toDF(*_DIGEST, "first", "copies").where("copies > 1")
-    copies = lookup(hashed.drop("segments"), firsts, _DIGEST)
+    copies = lookup(hashed, firsts, _DIGEST)
     return copies.where(f"{_AS_PLACE} > first").select(*_PLACE)
-
-
-def _shared_postings(
-    work: Workspace, hashed: DataFrame, copies: DataFrame, max_edits: int
-) -> DataFrame:
-    """The ``key`` and ``place`` of distinct lines, wherever a probe hits another line's segment.
-
-    The key is the ``n``-th of the line's segments. Its ``core`` is null, for the whole line.
-    """
-    postings = hashed.selectExpr(*_PLACE, "digest_a", "posexplode(segments) AS (n, key)")
-    postings = postings.selectExpr("*", f"n <= {max_edits} AS indexed")
-    hit = F.expr("min(digest_a) < max(digest_a) AND bool_or(indexed) AS hit")
-    shared = work.keep(postings.groupBy("key").agg(hit).where("hit").select("key"))
-    hits = postings.join(broadcast_if_few(shared, shared.count()), "key", "left_semi")
-    distinct = hits.join(copies, _PLACE, "left_anti").selectExpr(
-        "key", f"{_AS_PLACE} AS place", "n", "indexed", "string(NULL) AS core"
-    )
-    return _with_leaders(work.keep(distinct))
-
-
-def _with_leaders(postings: DataFrame) -> DataFrame:
-    """The postings of shared keys, with the key's earliest line as ``leader``, and ``members``."""
-    entries = postings.groupBy("key").agg(F.min("place"), F.count("*"), F.bool_or("indexed"))
-    shared = entries.toDF("key", "leader", "members", "hit").where("hit AND members > 1")
-    return lookup(postings, shared.drop("hit"), ["key"])
-
-
-def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line``, ``length`` and ``signature`` at each place that has a posting.
-
-    A signature holds the parity of the line's hashed character pairs. One edit flips at most four
-    of its bits.
-    """
-    places = postings.groupBy("place").agg(F.expr(f"max(members) >= {SIGNED_FROM} AS signed"))
-    wanted = places.select("place.*", "signed").groupBy(*KEY)
-    wanted = wanted.agg(F.expr("collect_list(struct(line_no, signed)) AS wanted"))
-    documents = with_findings(texts, wanted, postings.count(), "inner")
-    split = documents.selectExpr(*KEY, "wanted", r"explode(array(split(text, '\n'))) AS lines")
-    picked = "inline(transform(wanted, w -> struct(w.line_no, w.signed, lines[w.line_no])))"
-    lines = split.selectExpr(*KEY, picked).toDF(*_PLACE, "signed", "line").distinct()
-    spelled = lines.selectExpr("*", "explode(array(IF(signed, split(line, ''), NULL))) AS chars")
-    signature = """
-        aggregate(sequence(1, array_size(chars)), 0L,
-                  (bits, i) -> bits ^ shiftleft(1L, hash(chars[i - 1], get(chars, i)) & 63))"""
-    return spelled.selectExpr(
-        f"{_AS_PLACE} AS place", "line", "length(line) AS length", f"{signature} AS signature"
-    )
-
-
-def _similar_to_earlier(
-    work: Workspace, postings: DataFrame, suspects: DataFrame, max_edits: int
-) -> DataFrame:
-    """The ``place`` of every line that is within ``max_edits`` of an earlier, different line.
-
-    Lines first meet the leaders of their keys, which settles a family of variants in linear time.
-    Entries that too many lines still have to probe are subdivided and get new leaders, until none
-    is left. All others are probed whole.
-    """
-
-    def verified(pairs: DataFrame, settled: DataFrame) -> DataFrame:
-        pairs = pairs.join(settled, "place", "left_anti").select("place", "other").distinct()
-        others = suspects.selectExpr("place AS other", "line AS other_line")
-        both = pairs.join(suspects, "place").join(others, "other")
-        distance = bounded_edit_distance(F.col("line"), F.col("other_line"), max_edits)
-        return both.where(distance <= max_edits).select("place").distinct()
-
-    plausible = F.expr(f"""
-        other < place AND abs(length - other_length) <= {max_edits}
-        AND coalesce(bit_count(signature ^ other_signature), 0) <= {4 * max_edits}""")
-    outlines = suspects.drop("line")
-    others = outlines.toDF("other", "other_length", "other_signature")
-    settled, hits = suspects.select("place").where("FALSE"), []
-    while True:
-        postings = work.keep(postings.join(outlines, "place"))
-        led = postings.withColumnRenamed("leader", "other").join(others, "other").where(plausible)
-        settled = settled.union(work.keep(verified(led, settled)))
-        followers = postings.where("members > 2 AND place > leader")
-        probes = followers.join(settled, "place", "left_anti")
-        loads = probes.where(f"members > {MAX_PROBES} AND n IS NOT NULL").groupBy("key").count()
-        crowded, count = work.keep_counted(loads.where(f"count > {MAX_PROBES}").select("key"))
-        crowded = broadcast_if_few(crowded, count)
-        calm = (rows.join(crowded, "key", "left_anti") for rows in (probes, followers))
-        hits.append(_tile_hits(*calm).where(plausible))
-        if not count:
-            return settled.union(verified(stack(hits), settled))
-        crowds = followers.join(crowded, "key", "left_semi")
-        postings = _subdivided(work, crowds.join(suspects, "place"), max_edits)
-
-
-def _tile_hits(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each probe beside the ``other`` lines of its index entry, which it meets a tile at a time."""
-    tiles = f"ceil(members / {TILE_LINES})"
-    index = postings.selectExpr(
-        "key",
-        f"pmod(xxhash64(place), {tiles}) AS tile",
-        "place AS other",
-        *(f"{column} AS other_{column}" for column in ("length", "signature", "indexed")),
-    )
-    probes = probes.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
-    return probes.join(index, ["key", "tile"]).where("indexed OR other_indexed")
-
-
-def _subdivided(work: Workspace, crowds: DataFrame, max_edits: int) -> DataFrame:
-    """Finer postings for those of crowded entries, which come with their ``line``.
-
-    Lines that align on a segment are no further apart without it, and without the start and end
-    that their whole entry shares. So the cores that remain hold a common segment again. Cores too
-    short for segments get one key per entry, which has no ``n`` and is never subdivided.
-    """
-    texts = crowds.selectExpr("key AS entry", "place", "n", "coalesce(core, line) AS line")
-    rests = _segmented(texts, max_edits, max_edits + 1, _WITHOUT_SEGMENT)
-    rests = work.keep(rests.selectExpr("entry", "place", "segments[n] AS rest").distinct())
-    forwards, backwards = F.col("rest"), F.reverse("rest")
-    margins = rests.groupBy("entry").agg(
-        common_start(F.min(forwards), F.max(forwards)).alias("head"),
-        common_start(F.min(backwards), F.max(backwards)).alias("tail"),
-        F.min(F.length("rest")).alias("shortest"),
-    )
-    core = "substring(rest, head + 1, length(rest) - least(head + tail, shortest))"
-    cores = lookup(rests, margins, ["entry"]).selectExpr("entry", "place", f"{core} AS line")
-    keys = f"""concat(
-        transform(segments, (key, n) -> struct(key, n, n <= {max_edits})),
-        IF(length(line) > {2 * max_edits}, array(),
-           array(struct(0L AS key, int(NULL) AS n, length(line) <= {max_edits}))))"""
-    finer = _segmented(cores, max_edits, max_edits + 1, _SEGMENT_HASH).selectExpr(
-        "entry", "place", f"inline({keys}) AS (key, n, indexed)", "line AS core"
-    )
-    finer = finer.withColumn("key", F.xxhash64("entry", "key")).drop("entry")
-    return _with_leaders(work.keep(finer))

@@ -1,10 +1,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from skyledger.llm import line_dedup, long_lines, queries
-from skyledger.llm.edit_distance import bounded_edit_distance
+from skyledger.llm import line_dedup, queries, segment_join
+from skyledger.llm.edit_distance import bounded_edit_distance, within_edits
 from skyledger.operators import joins
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, words
 from tests.support import frame, rows, write_rows
@@ -22,7 +21,7 @@ def levenshtein(a: str, b: str) -> int:
 
 
 def brute_force(
-    texts: list[str | None], max_edits: int, min_length: int, percent: int = 0
+    texts: list[str | None], max_edits: int = 2, min_length: int = 20, percent: int = 5
 ) -> list[tuple]:
     def repeats(line: str, earlier: str) -> bool:
         comparable = min(len(line), len(earlier)) >= min_length
@@ -42,22 +41,31 @@ def brute_force(
     return result
 
 
-@pytest.mark.parametrize("limit", [0, 2, 5, 30])
-def test_the_banded_distance_is_levenshtein_up_to_its_limit(spark, limit):
-    chance = random.Random(limit)
-    lefts = ["".join(chance.choices(LETTERS, k=chance.randrange(80))) for _ in range(600)]
-    rights = ["".join(edited(chance, a, chance.randrange(2 * limit + 3), LETTERS)) for a in lefts]
-    table = frame(spark, [*zip(lefts, rights), ("", ""), ("", "ab")], "a string, b string")
-    measured = table.select("*", bounded_edit_distance(F.col("a"), F.col("b"), limit))
-    for a, b, distance in measured.collect():
-        assert distance == min(levenshtein(a, b), limit + 1), (a, b)
-
-
-@pytest.mark.parametrize(("max_edits", "min_length"), [(2, 20), (3, 7)])
-def test_dedup_equals_brute_force_at_every_length(spark, monkeypatch, max_edits, min_length):
+def test_the_banded_distance_is_levenshtein_up_to_any_limit(spark):
+    chance = random.Random(0)
+    pairs = [("", "", 0), ("", "ab", 2), ("ab", "", 1)]
+    for limit in [0, 1, 2, 5, 30, 61, 62, 63, 130, 300] * 150:
+        a = chance.choices(LETTERS, k=chance.randrange(chance.choice([10, 130, 900])))
+        a = chance.choice([a, a, a[:3] * (len(a) // 3)])
+        b = edited(chance, a, chance.randrange(chance.choice([9, 2 * limit + 3])), LETTERS)
+        moved = chance.choice([0, 0, chance.randrange(limit // 2 + 2)])
+        pairs.append(("".join(a), "".join(b[moved:] + b[:moved]), limit))
+    measured = frame(spark, pairs, "a string, b string, most int").selectExpr(
+        "*",
+        "levenshtein(a, b)",
+        f"{bounded_edit_distance('a', 'b', 'most')} AS distance",
+        f"{within_edits('a', 'b', 'most')} AS is_within",
+    )
+    for a, b, limit, expected, distance, is_within in measured.collect():
+        assert (distance, is_within) == (min(expected, limit + 1), expected <= limit), (a, b)
+
+
+@pytest.mark.parametrize("limit", [(2, 20, 5), (3, 7, 0)])
+def test_dedup_equals_brute_force_at_every_length(spark, monkeypatch, limit):
+    max_edits = limit[0]
     if max_edits == 3:
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(line_dedup, "TILE_LINES", 5)
+    monkeypatch.setattr(segment_join, "TILE_LINES", 5)
     chance = random.Random(max_edits)
     originals = [chance.choices(LETTERS, k=length) for length in range(5, 75)]
     lines = [
@@ -66,12 +74,12 @@ def test_dedup_equals_brute_force_at_every_length(spark, monkeypatch, max_edits,
     ]
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)] + ODD_TEXTS
-    result = line_dedup.dedup_lines(corpus(spark, texts), max_edits, min_length)
-    assert rows(result) == brute_force(texts, max_edits, min_length)
+    result = line_dedup.dedup_lines(corpus(spark, texts), *limit)
+    assert rows(result) == brute_force(texts, *limit)
 
 
-def test_crowded_entries_are_subdivided_without_losing_a_match(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "MAX_PROBES", 30)
+def test_crowded_groups_are_met_tile_by_tile_without_losing_a_match(spark, monkeypatch):
+    monkeypatch.setattr(segment_join, "TILE_LINES", 6)
     chance = random.Random(5)
     fields = [chance.choices("abcdefghijklmnop😀é", k=chance.randrange(11)) for _ in range(300)]
     lines = [f"your parcel {''.join(field)} is on its way" for field in fields]
@@ -82,22 +90,13 @@ def test_crowded_entries_are_subdivided_without_losing_a_match(spark, monkeypatc
     assert rows(line_dedup.dedup_lines(corpus(spark, lines))) == brute_force(lines, 2, 20)
 
 
-def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, tile_hits = [], line_dedup._tile_hits
-
-    def counted_hits(probes, postings):
-        hits = tile_hits(probes, postings)
-        compared.append(hits.count())
-        return hits
-
-    monkeypatch.setattr(line_dedup, "_tile_hits", counted_hits)
+def test_of_thousands_of_lines_of_one_template_only_the_close_ones_go(spark):
     chance = random.Random(6)
     codes = [chance.randbytes(10).hex() for _ in range(6000)]
     codes += ["".join(edited(chance, code, 2, LETTERS)) for code in codes[-300:]]
     lines = [f"Thank you for your order. Its number is {code}. Please keep it." for code in codes]
     removed = line_dedup.repeated_lines(corpus(spark, lines))
     assert rows(removed, "id") == [(doc_id,) for doc_id in range(6000, 6300)]
-    assert sum(compared) < len(lines)
 
 
 def test_a_removed_line_still_removes_its_own_neighbours_and_empty_documents_go(spark):
@@ -112,13 +111,11 @@ def test_a_removed_line_still_removes_its_own_neighbours_and_empty_documents_go(
 
 
 def test_very_long_lines_are_compared_to_their_ends(spark):
-    middle = "".join(random.Random(0).choices(LETTERS, k=60_000))
-    texts = [f"x{middle}x", f"{middle}yx", f"zz{middle}z"]
-    assert rows(line_dedup.dedup_lines(corpus(spark, texts)), "doc_id", "n_removed") == [
-        (0, 0),
-        (1, 1),
-        (2, 0),
-    ]
+    middle = "".join(random.Random(0).choices(LETTERS, k=1_000_000))
+    texts = [f"x{middle}x", f"{middle}yx", middle[:9000] + "y" * 500, middle[:9000] + "z" * 500]
+    texts += ["=" * 100_000, "=" * 50_000 + "-" + "=" * 50_010]
+    removed = line_dedup.dedup_lines(corpus(spark, texts)).where("n_removed = 1")
+    assert rows(removed, "doc_id") == [(1,), (5,)]
 
 
 def test_a_paragraph_with_one_word_changed_goes_and_the_limit_has_no_ceiling(spark, tmp_path):
@@ -133,11 +130,10 @@ def test_a_paragraph_with_one_word_changed_goes_and_the_limit_has_no_ceiling(spa
     assert rows(result.where("n_removed > 0"), "doc_id") == [(1,), (3,)]
 
 
-@pytest.mark.parametrize(("percent", "open_postings"), [(5, 1024), (10, 6)])
-def test_a_growing_limit_equals_brute_force(spark, monkeypatch, percent, open_postings):
-    monkeypatch.setattr(long_lines, "MAX_OPEN_POSTINGS", open_postings)
-    monkeypatch.setattr(long_lines, "TILE_POSTINGS", 5)
-    monkeypatch.setattr(long_lines, "CHARACTERS_PER_PASS", 20_000)
+@pytest.mark.parametrize("percent", [5, 10])
+def test_a_growing_limit_equals_brute_force(spark, monkeypatch, percent):
+    monkeypatch.setattr(segment_join, "TILE_LINES", 5)
+    monkeypatch.setattr(segment_join, "CHARACTERS_PER_PASS", 20_000)
     chance = random.Random(percent)
     originals = [chance.choices(LETTERS, k=n) for n in [*range(26, 66, 2), *range(66, 230, 11)]]
     lines = [

@@ -83,9 +83,9 @@ def test_an_empty_table_gives_no_rows(results, name):
 def test_no_step_of_a_sql_operator_leaves_the_jvm_or_joins_without_a_key(spark, monkeypatch, name):
     own, steps, keep = spark.newSession(), [], Workspace.keep
 
-    def record(workspace, step):
+    def record(workspace, step, *partition_by):
         steps.append(step)
-        return keep(workspace, step)
+        return keep(workspace, step, *partition_by)
 
     monkeypatch.setattr(Workspace, "keep", record)
     steps.append(OPERATORS[name](odd_corpus(own, ROWS)))
