@@ -23,7 +23,7 @@ from skyledger.sources.streams import broker_feed, file_feed
 from skyledger.sources.tables import Export, read_feed, read_requests
 from skyledger.streaming.archive import start_archive
 from skyledger.streaming.loader import start_loader
-from skyledger.vault import audit, erasure, load, repair, restore
+from skyledger.vault import audit, bitemporal, erasure, load, lookup, repair, restore, rollback
 from skyledger.vault.stored import Vault
 
 _BROKER_SCHEME = "kafka://"
@@ -43,6 +43,12 @@ _OPTIONS = {
     "progress": {"help": "folder for the stream's checkpoints"},
     "target": {"help": "folder to write to"},
     "requests": {"help": "Parquet files of erasure requests"},
+    "keys": {"help": "Parquet files with the columns source_table and key_text"},
+    "beliefs": {"help": "the folder that record-beliefs wrote"},
+    "since": {"type": datetime.fromisoformat, "help": "start of a period of arrival"},
+    "until": {"type": datetime.fromisoformat, "help": "its end, which isn't part of it"},
+    "known_at": {"type": datetime.fromisoformat, "help": "count what had arrived by this time"},
+    "key_digits": {"type": int, "default": 0, "help": "least hash digits to partition a vault by"},
     "keep": {"type": int, "default": RECENT_COMMITS, "help": "latest commits that are still read"},
     "name": {"help": "a name that the subcommand 'list' shows"},
     "entity": {"help": "a source table"},
@@ -60,7 +66,7 @@ _OPTIONS = {
 
 
 def _vault(spark: SparkSession, args: argparse.Namespace) -> Vault:
-    return Vault(spark, args.vault, args.model, args.precision)
+    return Vault(spark, args.vault, args.model, args.precision, args.key_digits)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,6 +143,29 @@ def restore_source(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("source_table", "outcome").count().show(1000)
 
 
+def key_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all that the vault has stored about some business keys as Parquet to a new folder."""
+    keys = spark.read.parquet(args.keys)
+    lookup.key_history(_vault(spark, args), keys).write.parquet(args.target)
+
+
+def withdraw_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the changes that arrived in a period out of the vault, and count the effects."""
+    rollback.withdraw(_vault(spark, args), args.since, args.until).groupBy("effect").count().show()
+
+
+def record_beliefs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every version of the vault as it was known at each moment."""
+    vault, store = _vault(spark, args), Store(spark, args.target)
+    bitemporal.store_beliefs(vault.changes(), vault.model, store, vault.precision)
+
+
+def as_known(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table's rows at --time, as known at --known-at, as Parquet to a new folder."""
+    beliefs = Store(spark, args.beliefs)
+    bitemporal.as_known(beliefs, args.entity, args.time, args.known_at).write.parquet(args.target)
+
+
 def archive_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the streamed feed by topic and day."""
     start_archive(_stream(spark, args), args.target, args.progress, args.every).awaitTermination()
@@ -205,8 +234,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     load_feed: "feed vault model precision",
     load_export: "export vault time model precision",
-    merge_feed: "feed vault model precision",
-    stream_feed: "feed vault progress every model precision",
+    merge_feed: "feed vault model precision key_digits",
+    stream_feed: "feed vault progress every model precision key_digits",
     add_satellite: "feed vault entity attribute type model precision",
     audit_vault: "vault target model",
     check_export: "export vault target time model precision",
@@ -214,6 +243,10 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     replay_quarantine: "vault model precision",
     erase_passengers: "vault requests model precision",
     restore_source: "vault target time model",
+    key_history: "vault keys target model",
+    withdraw_load: "vault since until model precision",
+    record_beliefs: "vault target model precision",
+    as_known: "beliefs entity time known_at target",
     archive_feed: "feed target progress every model",
     frequent_flyers: "vault marts time",
     pair_traffic: "vault marts time",
@@ -230,7 +263,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger")
-    parser.set_defaults(model=AIRLINE, precision="second", job=None)
+    parser.set_defaults(model=AIRLINE, precision="second", key_digits=0, job=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
     for job, options in _COMMANDS.items():

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # At under 100 bytes for a key and a few flags, this many rows are safe to broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+# The Bloom filter of ``Keys.sift`` holds up to this many keys well.
+MAX_SIFTED_KEYS = 10 * MAX_BROADCAST_KEYS
 _BLOOM_WORDS = MAX_BROADCAST_KEYS
 
 
@@ -49,13 +51,18 @@ def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Keys:
-    """Values of some columns, cheap to read again, and a counted upper bound on their rows."""
+    """Values of some columns, cheap to read again, and a counted upper bound on their rows.
+
+    ``within`` is a condition that all wanted rows meet, by which Spark can prune their scan.
+    """
 
     values: DataFrame
     at_most: int
+    within: str = "TRUE"
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that match a key. Hardly any others are shuffled."""
+        rows = rows.where(self.within)
         if self.at_most > MAX_BROADCAST_KEYS:
             rows, _ = self.sift(rows)
         keys = broadcast_if_few(self.values, self.at_most)
@@ -64,8 +71,8 @@ class Keys:
     def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may match a key and those that can't, by a Bloom filter of a fixed size.
 
-        With ten times ``MAX_BROADCAST_KEYS`` keys it lets about one stranger in sixteen pass. With
-        a hundred times as many it no longer helps.
+        With ``MAX_SIFTED_KEYS`` keys it lets about one stranger in sixteen pass. With ten times as
+        many it no longer helps.
         """
         hashed = f"xxhash64({', '.join(self.values.columns)})"
         word = f"pmod(shiftright({hashed}, 18), {_BLOOM_WORDS})"

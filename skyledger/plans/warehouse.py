@@ -38,9 +38,9 @@ class Warehouse:
 
     def deliver(self, vault_sink: TableSink, mart_sink: TableSink) -> None:
         """Hand every vault table and mart to another system, such as a reporting database."""
-        deliveries = [(vault_sink, self.vault.store, name) for name in self.vault.model.table_names]
+        deliveries = [(vault_sink, self.vault, name) for name in self.vault.model.table_names]
         deliveries += [(mart_sink, self.marts, name) for name in self.marts.names]
-        jobs = [partial(sink, name, store[name]) for sink, store, name in deliveries]
+        jobs = [partial(sink, name, tables[name]) for sink, tables, name in deliveries]
         concurrently(self.spark, jobs)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
 from skyledger.model import Model
+from skyledger.operators.joins import MAX_SIFTED_KEYS
 from skyledger.sources.tables import FEED_SCHEMA, TOPIC_PREFIX
 
 # A partition's number goes above this many bits of offset, which keeps seq unique in a topic.
@@ -17,7 +18,9 @@ def file_feed(spark: SparkSession, folder: str, max_batch_bytes: int = 2**38) ->
     return reader.options(**options).parquet(folder)
 
 
-def broker_options(servers: str, model: Model, max_batch_messages: int = 10**8) -> dict[str, str]:
+def broker_options(
+    servers: str, model: Model, max_batch_messages: int = MAX_SIFTED_KEYS
+) -> dict[str, str]:
     """Subscribe to the topic of each of the model's tables, from its earliest message."""
     return {
         "kafka.bootstrap.servers": servers,

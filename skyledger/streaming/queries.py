@@ -13,6 +13,7 @@ from skyledger.inputs import feed_in
 from skyledger.marts import pairs
 from skyledger.model import Model
 from skyledger.operators.joins import with_match
+from skyledger.sources.partitions import unlabelled
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_feed
@@ -25,10 +26,10 @@ from skyledger.vault.stored import Vault
 STOP_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
 
-def _streamed_vault(replay: Replay, model: Model) -> Vault:
+def _streamed_vault(replay: Replay, model: Model, key_digits: int = 0) -> Vault:
     spark = replay.stream.sparkSession
     scratch = Scratch(spark)
-    vault = Vault(spark, scratch.path("vault"), model)
+    vault = Vault(spark, scratch.path("vault"), model, key_digits=key_digits)
     replay.run(lambda feed: start_loader(_subscribe(feed, model), vault, scratch.path("progress")))
     return vault
 
@@ -73,7 +74,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(feed_in(spark, data_dir), cuts=[STOP_TIME])
     model = AIRLINE.only("bookings")
     stream = _subscribe(replay.stream, model)
-    open_vault = partial(Vault, spark, scratch.path("vault"), model)
+    open_vault = partial(Vault, spark, scratch.path("vault"), model, key_digits=1)
     for number, delivered in enumerate(replay.deliveries()):
         start_loader(stream, open_vault(), scratch.path("progress")).awaitTermination()
         if number == 0:
@@ -85,7 +86,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed from its end back to its start, and return the stored booking link."""
     replay = Replay(feed_in(spark, data_dir), newest_first=True)
-    vault = _streamed_vault(replay, AIRLINE.only("link_tickets_bookings", "hub_bookings"))
+    model = AIRLINE.only("link_tickets_bookings", "hub_bookings")
+    vault = _streamed_vault(replay, model, key_digits=1)
     links = vault["link_tickets_bookings"].selectExpr(
         "hub_tickets_hash_key AS ticket_hash_key",
         "load_date",
@@ -113,12 +115,13 @@ def stream_flight_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_passenger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's segment count and spend, kept up to date batch by batch."""
-    return _streamed_store(spark, data_dir, totals.start_passenger_totals)[totals.PASSENGER_TOTALS]
+    store = _streamed_store(spark, data_dir, totals.start_passenger_totals)
+    return unlabelled(store[totals.PASSENGER_TOTALS])
 
 
 def stream_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport pair mart, kept up to date batch by batch."""
-    return _streamed_store(spark, data_dir, totals.start_pair_traffic)[pairs.MART]
+    return unlabelled(_streamed_store(spark, data_dir, totals.start_pair_traffic)[pairs.MART])
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:

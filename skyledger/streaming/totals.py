@@ -5,7 +5,6 @@ row was, or is, current if all of its parts were, or are. So one pass of the joi
 rows that the batch can affect, yields both what to withdraw from the totals and what to add.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,19 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.airline import AIRLINE
-from skyledger.cdc.decode import read_changes
-from skyledger.cdc.latest import LATEST_CHANGES, advance
-from skyledger.cdc.records import field, rows_of
 from skyledger.marts import flyers, pairs
-from skyledger.model import Model
-from skyledger.operators.frames import stack, unnest
-from skyledger.operators.joins import Keys, broadcast_if_few, lookup
-from skyledger.sources.scratch import Scratch, cached
+from skyledger.operators.frames import unnest
+from skyledger.operators.joins import lookup
+from skyledger.sources.partitions import KeyedTable, Partitioning
+from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
+from skyledger.streaming.state import Step
 
 PASSENGER_TOTALS = "passenger_totals"
 
+_PASSENGER_TABLE = KeyedTable(PASSENGER_TOTALS, flyers.PASSENGER, Partitioning("md5(passenger_id)"))
+_PAIR_TABLE = KeyedTable(pairs.MART, pairs.KEY, Partitioning("md5(string(flight_date))"))
+
 _PASSENGER_MODEL = AIRLINE.only(
     "hub_flights",
     "sat_ticket_flights_amount",
@@ -34,52 +34,17 @@ _PASSENGER_MODEL = AIRLINE.only(
 )
 _PAIR_MODEL = AIRLINE.only(*pairs.VAULT_TABLES)
 
-
-class _Step:
-    """Advances the store's current rows by one batch, and shows them before and after."""
-
-    def __init__(self, store: Store, batch: DataFrame, model: Model):
-        self._model = model
-        self._before = store[LATEST_CHANGES] if LATEST_CHANGES in store else None
-        with cached(read_changes(batch, model)) as changes:
-            self._newer = advance(store, changes)
-        self._size = 0 if self.is_first else self._newer.count()
-
-    @property
-    def is_first(self) -> bool:
-        return self._before is None
-
-    def flagged(self, rows: DataFrame, flag: str, on: str, *entity_names: str) -> DataFrame:
-        """Flag the rows that share the column ``on`` with a row that the batch changed or deleted.
-
-        ``on`` is an expression over the changed rows, named like a column of ``rows``.
-        """
-        changed = stack(rows_of(self._newer, self._model[n]).selectExpr(on) for n in entity_names)
-        marks = changed.distinct().selectExpr("*", f"TRUE AS {flag}")
-        marked = rows.join(broadcast_if_few(marks, self._size), changed.columns, "left")
-        return marked.fillna({flag: False})
-
-    def hub(self, entity_name: str) -> DataFrame:
-        """Every key seen so far, deleted or not, and whether it ``was`` known before the batch."""
-        entity = self._model[entity_name]
-        seen = rows_of(self._newer, entity).selectExpr(*entity.key, "FALSE AS was")
-        if not self.is_first:
-            seen = seen.union(rows_of(self._before, entity).selectExpr(*entity.key, "TRUE"))
-        return seen.groupBy(*entity.key).agg(F.expr("bool_or(was) AS was"))
-
-    def rows(self, entity_name: str, flag: str) -> DataFrame:
-        """The rows that were or are current, marked by ``<flag>_was`` and ``<flag>_is``."""
-        columns = [f"{field(c)} AS {c.name}" for c in self._model[entity_name].kept_columns]
-
-        def live(changes: DataFrame, was: str, is_: str) -> DataFrame:
-            own = changes.where(f"source_table = '{entity_name}' AND operation <> 'delete'")
-            return own.selectExpr(*columns, f"{was} AS {flag}_was", f"{is_} AS {flag}_is")
-
-        new = live(self._newer, was="FALSE", is_="TRUE")
-        if self.is_first:
-            return new
-        old = self.flagged(self._before, "replaced", "hash_key", entity_name)
-        return new.union(live(old, was="TRUE", is_="NOT replaced"))
+_PASSENGER_LOOKUPS = {
+    "flights": ["flight_id"],
+    "tickets": ["ticket_no"],
+    "ticket_flights": ["ticket_no", "flight_id"],
+}
+_PAIR_LOOKUPS = {
+    "airports": ["airport_code"],
+    "flights": ["flight_id"],
+    "ticket_flights": ["flight_id"],
+    "boarding_passes": ["flight_id"],
+}
 
 
 def start_passenger_totals(
@@ -92,16 +57,14 @@ def start_passenger_totals(
 def update_passenger_totals(store: Store, batch: DataFrame) -> None:
     """Apply a batch to each passenger's number of current segments and spend."""
     with Scratch(store.spark) as scratch, store.refresh().transaction():
-        step = _Step(store, batch, _PASSENGER_MODEL)
-        segments = step.rows("ticket_flights", "segment")
-        flights, tickets = step.rows("flights", "flight"), step.rows("tickets", "ticket")
-        if not step.is_first:
-            segments = step.flagged(segments, "new_ticket", "ticket_no", "tickets")
-            segments = step.flagged(segments, "new_flight", "flight_id", "flights")
-            is_affected = "segment_was <> segment_is OR new_ticket OR new_flight"
-            segments, count = scratch.keep_counted(segments.where(is_affected))
-            flights = Keys(segments.select("flight_id"), count).narrow(flights)
-            tickets = Keys(segments.select("ticket_no"), count).narrow(tickets)
+        step = Step(store, scratch, batch, _PASSENGER_MODEL, _PASSENGER_LOOKUPS)
+        affected = {
+            "ticket_no": step.changed("ticket_no", "tickets", "ticket_flights"),
+            "flight_id": step.changed("flight_id", "flights"),
+        }
+        segments = scratch.keep(step.rows("ticket_flights", "segment", **affected))
+        flights = step.rows("flights", "flight", flight_id=segments)
+        tickets = step.rows("tickets", "ticket", ticket_no=segments)
         joined = lookup(lookup(segments, flights, ["flight_id"]), tickets, ["ticket_no"])
         sign = """int(segment_is AND ticket_is AND flight_is)
             - int(segment_was AND ticket_was AND flight_was)"""
@@ -109,7 +72,8 @@ def update_passenger_totals(store: Store, batch: DataFrame) -> None:
             F.expr(f"sum({sign}) AS flights_number"),
             F.expr(f"sum(({sign}) * amount)::DECIMAL(20,2) AS spend"),
         )
-        add_to_totals(store, PASSENGER_TOTALS, deltas, flyers.PASSENGER)
+        add_to_totals(store, _PASSENGER_TABLE, deltas)
+        step.record()
 
 
 def start_pair_traffic(
@@ -122,12 +86,10 @@ def start_pair_traffic(
 def update_pair_traffic(store: Store, batch: DataFrame) -> None:
     """Apply a batch to the airport pair mart."""
     with Scratch(store.spark) as scratch, store.refresh().transaction():
-        step = _Step(store, batch, _PAIR_MODEL)
-        flights, count = scratch.keep_counted(_affected_flights(step))
-        passes, segments = (
-            Keys(flights.select("flight_id"), count).narrow(step.rows(entity_name, flag))
-            for entity_name, flag in (("boarding_passes", "pass"), ("ticket_flights", "segment"))
-        )
+        step = Step(store, scratch, batch, _PAIR_MODEL, _PAIR_LOOKUPS)
+        flights = scratch.keep(_affected_flights(step))
+        passes = step.rows("boarding_passes", "pass", flight_id=flights)
+        segments = step.rows("ticket_flights", "segment", flight_id=flights)
         boarded = (
             passes.join(segments, ["ticket_no", "flight_id"])
             .groupBy("flight_id", "boarding_no")
@@ -143,12 +105,20 @@ def update_pair_traffic(store: Store, batch: DataFrame) -> None:
                 "1 AS flights_count, IF(flight_is, after, 0) AS passengers_count",
             ],
         ).where("passengers_count <> 0")
-        add_to_totals(store, pairs.MART, pairs.fold_directions(signed), pairs.KEY)
+        add_to_totals(store, _PAIR_TABLE, pairs.fold_directions(signed))
+        step.record()
+
 
+def _affected_flights(step: Step) -> DataFrame:
+    """The old and new rows of countable flights whose share of the mart may have changed.
 
-def _affected_flights(step: _Step) -> DataFrame:
-    """The old and new rows of countable flights whose share of the mart may have changed."""
-    flights = step.rows("flights", "flight").where(
+    Any flight may have been waiting for a new airport, so that rare event has all of them read.
+    """
+    airports, wanted = step.hub("airports"), {}
+    if airports.where("NOT was").isEmpty():
+        on_board = ("ticket_flights", "boarding_passes")
+        wanted["flight_id"] = step.changed("flight_id", "flights", *on_board)
+    flights = step.rows("flights", "flight", **wanted).where(
         "actual_arrival IS NOT NULL AND departure_airport <> arrival_airport"
     )
     flights = step.flagged(flights, "is_rebooked", "flight_id", "ticket_flights", "boarding_passes")
@@ -157,7 +127,6 @@ def _affected_flights(step: _Step) -> DataFrame:
     flights = flights.where(
         "flight_was <> flight_is OR is_rebooked OR new_departure_airport OR new_arrival_airport"
     )
-    airports = step.hub("airports")
     for end in pairs.ROUTE:
         flights = lookup(flights, airports.toDF(end, f"{end}_was"), [end])
     counted_before = " AND ".join(f"{part}_was" for part in ("flight", *pairs.ROUTE))
@@ -166,14 +135,14 @@ def _affected_flights(step: _Step) -> DataFrame:
     )
 
 
-def add_to_totals(store: Store, name: str, deltas: DataFrame, key: Sequence[str]) -> None:
+def add_to_totals(store: Store, table: KeyedTable, deltas: DataFrame) -> None:
     """Add one row of deltas per key to a stored table. A row whose totals are all 0 is removed."""
-    measures = {column: type_ for column, type_ in deltas.dtypes if column not in key}
+    measures = {column: type_ for column, type_ in deltas.dtypes if column not in table.key}
     all_zero = " AND ".join(f"{measure} = 0" for measure in measures)
-    totals = deltas.where(f"NOT ({all_zero})")
     with Scratch(store.spark) as scratch:
-        if name in store:
-            totals = scratch.keep(totals)
+        totals, count = scratch.keep_counted(deltas.where(f"NOT ({all_zero})"))
+        if table.name in store:
+            so_far = table.matching(store, totals.select(*table.key))
             sums = (F.expr(f"sum({m})::{type_} AS {m}") for m, type_ in measures.items())
-            totals = totals.unionByName(store.matching(name, totals, key)).groupBy(*key).agg(*sums)
-        store.upsert(name, totals.selectExpr("*", f"{all_zero} AS {DELETED}"), key)
+            totals = totals.unionByName(so_far).groupBy(*table.key).agg(*sums)
+        table.upsert(store, totals.selectExpr("*", f"{all_zero} AS {DELETED}"), count)

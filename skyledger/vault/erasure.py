@@ -12,22 +12,30 @@ from pyspark.sql import functions as F
 from skyledger.airline import PERSONAL_COLUMNS, PLACEHOLDER_PASSENGER
 from skyledger.cdc.decode import QUARANTINE
 from skyledger.cdc.records import MESSAGE_KEY, field
+from skyledger.functions import literals
 from skyledger.model import ModelError
+from skyledger.operators.frames import select_once
 from skyledger.operators.joins import lookup, with_match
 from skyledger.session import concurrently
-from skyledger.vault.history import STARTS_VERSION
-from skyledger.vault.stored import CHANGE_LOG, ERASED_IDS, Vault
+from skyledger.vault.stored import CHANGE_LOG, ERASED_IDS, OVERRULED, WITHDRAWN, Vault
 from skyledger.vault.tables import satellite_table
+from skyledger.vault.write import replace_table
 
-# Finds passenger ids, still in their JSON quotes, even in a message that is cut off.
-_QUOTED_ID = r'"passenger_id"\s*:\s*("(?:[^"\\]|\\.){0,200}")'
+# Takes the place of personal values in a quarantined message. It is valid in any of their columns,
+# so the message can still be replayed, and a load clears it like an erased id.
+_BLANK = '"(erased)"'
+
+# Finds passenger ids as JSON values, even in a message that is cut off. Any letter of the field's
+# name may be written as an escape.
+_ID_FIELD = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "passenger_id")
+_ID_VALUE = rf'"{_ID_FIELD}"\s*:\s*("(?:[^"\\]|\\.){{0,200}}"|-?\d+)'
 
 
 def erase_passengers(vault: Vault, requests: DataFrame) -> list[str]:
     """Clear the personal values of every ticket version with a requested ``passenger_id``.
 
-    Ids compare exactly; null and the placeholder name nobody. Quarantined messages that name an
-    erased id lose their text. A run without a new id writes nothing.
+    Ids compare exactly; null and the placeholder name nobody. Overruled, withdrawn and quarantined
+    changes are cleared too. A run without a new id writes nothing.
 
     The affected tables are written anew. Their old folders are removed if this ``vault`` instance
     wrote them. The others are returned: the erasure is complete once they have been deleted too.
@@ -38,6 +46,11 @@ def erase_passengers(vault: Vault, requests: DataFrame) -> list[str]:
     if "passenger_id" not in tickets.attributes:
         raise ModelError("the vault doesn't track passenger ids")
     satellites = [satellite_table(tickets, a) for a in tickets.attributes if a in PERSONAL_COLUMNS]
+    cleaners = {
+        OVERRULED: without_erased,
+        WITHDRAWN: without_erased,
+        QUARANTINE: without_erased_texts,
+    }
     named = requests.where(F.col("passenger_id") != PLACEHOLDER_PASSENGER)
     new = named.selectExpr(_digest("passenger_id")).distinct()
     if ERASED_IDS in store:
@@ -45,15 +58,16 @@ def erase_passengers(vault: Vault, requests: DataFrame) -> list[str]:
     if not new.isEmpty():
         with store.transaction():
             store.append(ERASED_IDS, new)
-            log = without_erased(vault, store[CHANGE_LOG])
-            in_order = log.sortWithinPartitions("source_table", "load_end_date")
-            store.replace(CHANGE_LOG, in_order, "source_table")
-            versions = store[CHANGE_LOG].where(f"source_table = 'tickets' AND {STARTS_VERSION}")
-            tables = {table.name: versions.selectExpr(*table.projection) for table in satellites}
-            if QUARANTINE in store:
-                tables[QUARANTINE] = without_erased_texts(vault, store[QUARANTINE])
-            concurrently(vault.spark, [partial(store.replace, *table) for table in tables.items()])
-    return store.discard_own_unused([CHANGE_LOG, QUARANTINE, *(table.name for table in satellites)])
+            partitioning = vault.partitioning
+            log = partitioning.clustered(without_erased(vault, store[CHANGE_LOG]))
+            store.replace(CHANGE_LOG, log, partitioning.column)
+            entries = store[CHANGE_LOG].where(partitioning.in_group("tickets"))
+            rewrite = partial(replace_table, vault, partitioning.digits)
+            jobs = [partial(rewrite, satellite, entries) for satellite in satellites]
+            for name in cleaners.keys() & store.names:
+                jobs.append(partial(store.replace, name, cleaners[name](vault, store[name])))
+            concurrently(vault.spark, jobs)
+    return store.discard_own_unused([CHANGE_LOG, *cleaners, *(table.name for table in satellites)])
 
 
 def without_erased(vault: Vault, changes: DataFrame) -> DataFrame:
@@ -62,25 +76,59 @@ def without_erased(vault: Vault, changes: DataFrame) -> DataFrame:
         return changes
     tickets = vault.model["tickets"]
     own = changes.where("source_table = 'tickets'")
-    own = own.selectExpr("*", _digest(field(tickets["passenger_id"])))
-    record = F.col("record")
+    passenger_id = field(tickets["passenger_id"])
+    own = own.selectExpr("*", _digest(passenger_id))
+    record, is_erased = F.col("record"), f"erased OR {passenger_id} = {literals.text(_BLANK)}"
     for column in tickets.kept_columns:
         if column.name in PERSONAL_COLUMNS:
-            record = record.withField(column.slot, F.expr(f"IF(erased, NULL, {field(column)})"))
+            value = F.expr(f"IF({is_erased}, NULL, {field(column)})")
+            record = record.withField(column.slot, value)
     cleared = with_match(own, ["digest"], vault[ERASED_IDS], "erased").withColumn("record", record)
     return changes.where("source_table <> 'tickets'").unionByName(cleared.select(*changes.columns))
 
 
 def without_erased_texts(vault: Vault, messages: DataFrame) -> DataFrame:
-    """The messages, with a null text where it names an erased passenger."""
+    """The messages, with the personal values blanked in each image of an erased passenger.
+
+    The rest of a message stays, so it can still be replayed. Only one that isn't JSON, or that
+    names an erased passenger outside its images, loses its whole text.
+    """
     if ERASED_IDS not in vault.store:
         return messages
-    quoted = F.explode(F.regexp_extract_all("message", F.lit(_QUOTED_ID)))
-    named = messages.select(*MESSAGE_KEY, quoted.alias("quoted"))
-    named = named.selectExpr(*MESSAGE_KEY, _digest("string(try_parse_json(quoted))"))
-    erased = lookup(named, vault[ERASED_IDS], ["digest"]).select(*MESSAGE_KEY).distinct()
-    flagged = with_match(messages, MESSAGE_KEY, erased, "erased")
-    return flagged.withColumn("message", F.expr("IF(erased, NULL, message)")).drop("erased")
+    named = messages.selectExpr(*MESSAGE_KEY, f"explode({_ids_in('message')}) AS id")
+    erased = lookup(named.selectExpr("*", _digest("id")), vault[ERASED_IDS], ["digest"])
+    erased = erased.groupBy(*MESSAGE_KEY).agg(F.collect_set("id").alias("erased_ids"))
+    blanked = f"IF(erased_ids IS NULL, NULL, to_json({_blanked('try_parse_json(message)')}))"
+    both = select_once(lookup(messages, erased, MESSAGE_KEY, "left"), "*", f"{blanked} AS blanked")
+    text = f"""CASE
+        WHEN erased_ids IS NULL THEN message
+        WHEN NOT arrays_overlap({_ids_in("blanked")}, erased_ids) THEN blanked END"""
+    return both.withColumn("message", F.expr(text)).select(*messages.columns)
+
+
+def _ids_in(text: str) -> str:
+    values = f"regexp_extract_all({text}, {literals.text(_ID_VALUE)})"
+    return f"transform({values}, value -> string(try_parse_json(value)))"
+
+
+def _blanked(message: str) -> str:
+    """A parsed message, with or without its envelope, with the ``erased_ids`` blanked."""
+
+    def edited(value: str, name: str, edit: str) -> str:
+        """An object whose fields, as ``<name>_key`` and ``<name>``, have gone through an edit."""
+        fields = f"try_cast({value} AS map<string, variant>)"
+        changed = f"transform_values({fields}, ({name}_key, {name}) -> {edit})"
+        return f"coalesce(to_variant_object({changed}), {value})"
+
+    def if_image(name: str) -> str:
+        passenger = f"try_variant_get({name}, '$.passenger_id', 'string')"
+        is_erased = f"{name}_key IN ('before', 'after') AND array_contains(erased_ids, {passenger})"
+        is_personal = f"cell_key IN ({literals.texts(PERSONAL_COLUMNS)})"
+        cell = f"IF({is_personal}, CAST({literals.text(_BLANK)} AS VARIANT), cell)"
+        return f"IF({is_erased}, {edited(name, 'cell', cell)}, {name})"
+
+    payload = edited("part", "inner_part", if_image("inner_part"))
+    return edited(message, "part", f"IF(part_key = 'payload', {payload}, {if_image('part')})")
 
 
 def _digest(passenger_id: str) -> str:

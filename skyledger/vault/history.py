@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY
+from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import last_per_key, over, with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 
 VERSION_KEY = (*ENTITY_KEY, "load_date")
+CHANGE_KEY = (*VERSION_KEY, *CHANGE_ORDER)
 STARTS_VERSION = "operation <> 'delete'"
 
 
@@ -18,6 +20,15 @@ def counted_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, VERSION_KEY, CHANGE_ORDER)
 
 
+def overruled_changes(changes: DataFrame) -> DataFrame:
+    """The distinct changes that ``counted_changes`` leaves out. ``changes`` is read twice."""
+    order = F.struct(*CHANGE_ORDER)
+    spans = changes.groupBy(*VERSION_KEY).agg(F.min(order), F.max(order))
+    contested = spans.toDF(*VERSION_KEY, "first", "last").where("first < last").drop("first")
+    beaten = lookup(changes, contested, VERSION_KEY).where(order < F.col("last"))
+    return last_per_key(beaten.drop("last"), CHANGE_KEY, ["received_at"])
+
+
 def end_date(
     counted: DataFrame, precision: str = "second", previous: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ log. Hubs, satellites and links are projections of what was just stored, so they
 of their own. Everything is committed together, and repeating a load changes nothing.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,27 +14,22 @@ from pyspark.sql import functions as F
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import QUARANTINE, read_changes, split, stage_feed
-from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, MESSAGE_KEY, field
+from skyledger.cdc.records import MESSAGE_KEY, field
 from skyledger.cdc.snapshot import export_changes, unloadable_keys
 from skyledger.functions import literals
 from skyledger.model import Model
-from skyledger.operators.frames import stack, unnest
-from skyledger.operators.joins import Keys, broadcast_if_few, lookup
-from skyledger.operators.temporal import HISTORY_SLICES
+from skyledger.operators.frames import stack
+from skyledger.operators.joins import lookup
 from skyledger.session import concurrently
-from skyledger.sources.scratch import Scratch, cached
-from skyledger.sources.store import DELETED
+from skyledger.sources.scratch import Scratch, cached, materialize
 from skyledger.sources.tables import Export, read_feed
+from skyledger.vault import log, write
 from skyledger.vault.erasure import without_erased, without_erased_texts
-from skyledger.vault.history import STARTS_VERSION, VERSION_KEY, end_date, stored_timeline
-from skyledger.vault.stored import CHANGE_LOG, ERASED_IDS, SET_ASIDE, Vault
-from skyledger.vault.tables import VaultTable, satellite_table, tables_of
+from skyledger.vault.history import CHANGE_KEY, VERSION_KEY, overruled_changes, stored_timeline
+from skyledger.vault.stored import CHANGE_LOG, ERASED_IDS, OVERRULED, SET_ASIDE, WITHDRAWN, Vault
+from skyledger.vault.tables import satellite_table
 
-# Starts with the change order, so the greatest of several is the one that counts.
-_CHANGE = (*CHANGE_ORDER, "operation", "key_text", "record")
-_PREVIOUS = {"previous_load_date": "load_date"}
-# Load dates are never before 1970, so no slice has this number.
-_ALL_SLICES = -1
+_LOGGED = (*VERSION_KEY, *log.CHANGE)
 
 
 def load_feed(
@@ -86,60 +82,43 @@ def load_tables(vault: Vault, export: Export, load_time: datetime) -> None:
             merge(vault, inserts)
         else:
             alone = inserts.selectExpr("*", "TRUE AS is_first", "timestamp(NULL) AS load_end_date")
-            _store(vault, _first_entries(alone), None, from_scratch=True)
+            _replace(vault, inserts, alone, inserts.select(*_LOGGED).where("FALSE"), None)
 
 
-def rebuild(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Replace the vault with the history of the changes, read twice. Reports like ``merge``."""
+def rebuild(
+    vault: Vault, changes: DataFrame, rejected: DataFrame | None = None, reversible: bool = True
+) -> DataFrame:
+    """Replace the vault with the history of the changes, read repeatedly. Reports like ``merge``.
+
+    Only a ``reversible`` vault keeps the overruled changes, without which no load can be withdrawn.
+    """
     vault.store.refresh()
-    dated = stored_timeline(without_erased(vault, changes), vault.precision)
-    return _store(vault, _first_entries(dated), rejected, from_scratch=True)
+    cleared = without_erased(vault, changes).select(*_LOGGED)
+    overruled = overruled_changes(cleared) if reversible else None
+    return _replace(vault, changes, stored_timeline(cleared, vault.precision), overruled, rejected)
 
 
 def merge(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Add changes, however late, so that the vault equals one built from all changes at once.
 
-    Only the versions that the changes fall into are dated anew, and only those that differ are
-    written. Returns these, as 'added', 'changed' or 'removed'. ``changes`` is read repeatedly.
+    Only the partitions of the changes' keys are read, only the versions that the changes fall into
+    are dated anew, and only those that differ are written. Returns these, as 'added', 'changed' or
+    'removed'. ``changes`` is read repeatedly.
     """
     vault.store.refresh()
     if not vault.is_loaded:
         return rebuild(vault, changes, rejected)
     vault.check_fit()
-    with cached(touched_periods(changes, vault.precision)) as periods:
-        neighbours = logged_neighbours(vault, periods)
-        entries = _differing_entries(neighbours, without_erased(vault, changes), vault.precision)
-        return _store(vault, entries, rejected, from_scratch=False)
-
-
-def touched_periods(changes: DataFrame, precision: str) -> DataFrame:
-    """The span of each key's new load dates in each slice of time, and in all slices together."""
-    pieces = f"explode(array({HISTORY_SLICES[precision]}, {_ALL_SLICES})) AS slice"
-    return (
-        changes.selectExpr(*VERSION_KEY, pieces)
-        .groupBy(*ENTITY_KEY, "slice")
-        .agg(F.expr("min(load_date) AS since"), F.expr("max(load_date) AS until"))
-    )
-
-
-def logged_neighbours(vault: Vault, periods: DataFrame) -> DataFrame:
-    """The logged entries that hold within ``touched_periods``, and first entries after them.
-
-    A later entry that starts and ends in one slice only meets that slice's period. So however many
-    versions a key has, a change brings in its own and at most one for each other slice.
-    """
-    size, earliest = periods.selectExpr("count(*)", "min(unix_micros(since))").first()
-    keys = periods.where(f"slice = {_ALL_SLICES}").select(*ENTITY_KEY)
-    logged = vault.store.read(CHANGE_LOG, Keys(keys, size))
-    start = HISTORY_SLICES[vault.precision]
-    end = start.replace("load_date", "load_end_date")
-    own_slice = f"IF({start} = {end} AND NOT is_first, {start}, {_ALL_SLICES})"
-    placed = logged.selectExpr("*", f"{own_slice} AS slice")
-    # The second bound follows from the first, but as a constant it reaches the scan.
-    ends_later = f"load_end_date > since AND load_end_date > timestamp_micros({earliest or 0})"
-    return lookup(placed, broadcast_if_few(periods, size), [*ENTITY_KEY, "slice"]).where(
-        f"(load_end_date IS NULL OR ({ends_later})) AND (load_date <= until OR is_first)"
-    )
+    cleared = without_erased(vault, changes).select(*_LOGGED)
+    with Scratch(vault.spark) as scratch:
+        with cached(log.touched_periods(changes, vault.precision)) as periods:
+            logged = stack(map(scratch.keep, log.logged_neighbours(vault, periods)))
+        entries = log.differing_entries(log.old_and_new(logged, cleared), vault.precision)
+        write_history = partial(write.edit_history, vault, entries)
+        rivals = cleared.union(logged.select(*_LOGGED))
+        overruled = overruled_changes(rivals) if OVERRULED in vault.store else None
+        with vault.store.transaction():
+            return _write_all(vault, write_history, overruled, rejected)
 
 
 def add_satellite(vault: Vault, feed: DataFrame, entity_name: str, name: str, type_: str) -> Vault:
@@ -151,7 +130,7 @@ def add_satellite(vault: Vault, feed: DataFrame, entity_name: str, name: str, ty
     model = vault.model.with_attribute(entity_name, name, type_)
     satellite = satellite_table(model[entity_name], name)
     column = model[entity_name][name]
-    values = (
+    values = materialize(
         read_changes(feed, model.only(satellite.name))
         .selectExpr(*MESSAGE_KEY, "source_table", f"{field(column)} AS value")
         .where("value IS NOT NULL")
@@ -161,29 +140,22 @@ def add_satellite(vault: Vault, feed: DataFrame, entity_name: str, name: str, ty
         f"{'value' if kept.slot == column.slot else field(kept)} AS {kept.slot}"
         for kept in model.kept_columns
     )
-    filled = (
-        vault[CHANGE_LOG]
-        .where(f"source_table = '{entity_name}'")
-        .join(values, [*MESSAGE_KEY, "source_table"])
-        .withColumn("record", F.expr(f"struct({', '.join(fields)})"))
-    )
-    with vault.store.transaction():
-        vault.store.upsert(CHANGE_LOG, filled.drop("value"), VERSION_KEY)
-        versions = vault[CHANGE_LOG].where(f"source_table = '{entity_name}' AND {STARTS_VERSION}")
-        vault.store.replace(satellite.name, versions.selectExpr(*satellite.projection))
-    return Vault(vault.spark, vault.store.root, model, vault.precision)
-
-
-def _first_entries(dated: DataFrame) -> DataFrame:
-    return dated.selectExpr(
-        *VERSION_KEY,
-        "load_end_date",
-        *_CHANGE,
-        "is_first",
-        "is_first AS starts_hub_row",
-        f"IF({STARTS_VERSION}, 'added', NULL) AS action",
-        "timestamp(NULL) AS old_end_date",
-    )
+    record = F.expr(f"struct({', '.join(fields)})")
+
+    def filled(changes: DataFrame) -> DataFrame:
+        with_value = changes.join(values, [*MESSAGE_KEY, "source_table"])
+        return with_value.withColumn("record", record).drop("value")
+
+    store, partitioning = vault.store, vault.partitioning
+    is_own = partitioning.in_group(entity_name)
+    with store.transaction():
+        entries = partitioning.clustered(filled(store[CHANGE_LOG].where(is_own)))
+        store.upsert(CHANGE_LOG, entries, (*VERSION_KEY, partitioning.column))
+        if OVERRULED in store:
+            store.upsert(OVERRULED, filled(store[OVERRULED]), CHANGE_KEY)
+        entries = partitioning.clustered(store[CHANGE_LOG].where(is_own))
+        write.replace_table(vault, partitioning.digits, satellite, entries)
+    return Vault(vault.spark, store.root, model, vault.precision, vault.key_digits)
 
 
 def _set_aside(vault: Vault, faulty: DataFrame, load_time: datetime) -> None:
@@ -194,89 +166,32 @@ def _set_aside(vault: Vault, faulty: DataFrame, load_time: datetime) -> None:
         vault.store.replace_partitions(SET_ASIDE, dated, "ts_ms", [ts_ms])
 
 
-def _differing_entries(logged: DataFrame, changes: DataFrame, precision: str) -> DataFrame:
-    """Date logged and new changes together, and keep the entries that are new or have changed.
+def _replace(
+    vault: Vault,
+    changes: DataFrame,
+    dated: DataFrame,
+    overruled: DataFrame | None,
+    rejected: DataFrame | None,
+) -> DataFrame:
+    def write_history() -> DataFrame:
+        return write.replace_history(vault, dated, write.entity_sizes(changes))
 
-    A logged entry's successor needn't be there, since an empty row at its end date stands for it.
-    """
-    change = f"struct({', '.join(_CHANGE)})"
-    unknown = ("NULL AS old", "NULL AS old_end", "NULL AS is_first")
-    stored = unnest(
-        logged,
-        ENTITY_KEY,
-        [
-            f"load_date, {change} AS new, {change} AS old, load_end_date AS old_end, is_first",
-            f"load_end_date AS load_date, NULL AS new, {', '.join(unknown)}",
-        ],
-    )
-    offered = changes.selectExpr(*VERSION_KEY, f"{change} AS new", *unknown)
-    counted = (
-        stack([stored.where("load_date IS NOT NULL"), offered])
-        .groupBy(*VERSION_KEY)
-        .agg(*(F.max(column).alias(column) for column in ("new", "old", "old_end", "is_first")))
-    )
-    was_version, is_version = f"old.{STARTS_VERSION}", f"new.{STARTS_VERSION}"
-    action = f"""CASE
-        WHEN ({was_version}) IS NOT TRUE THEN IF({is_version}, 'added', NULL)
-        WHEN NOT {is_version} THEN 'removed'
-        WHEN NOT (new.record = old.record AND load_end_date <=> old_end) THEN 'changed' END"""
-    return (
-        end_date(counted, precision, _PREVIOUS)
-        .selectExpr("*", "previous_load_date IS NULL AND is_first IS NOT FALSE AS now_first")
-        .where("new IS NOT NULL")
-        .where("NOT (new <=> old AND load_end_date <=> old_end AND now_first <=> is_first)")
-        .selectExpr(
-            *VERSION_KEY,
-            "load_end_date",
-            "new.*",
-            "now_first AS is_first",
-            "now_first AND old IS NULL AS starts_hub_row",
-            f"{action} AS action",
-            f"IF({was_version}, old_end, NULL) AS old_end_date",
-        )
-    )
+    with vault.store.transaction():
+        vault.store.drop(set(vault.store.names) - {ERASED_IDS, SET_ASIDE, WITHDRAWN})
+        vault.store.properties["precision"] = vault.precision
+        return _write_all(vault, write_history, overruled, rejected)
 
 
-def _store(
-    vault: Vault, entries: DataFrame, rejected: DataFrame | None, from_scratch: bool
+def _write_all(
+    vault: Vault,
+    write_history: Callable[[], DataFrame],
+    overruled: DataFrame | None,
+    rejected: DataFrame | None,
 ) -> DataFrame:
-    store = vault.store
-
-    def project(logged: DataFrame, table: VaultTable) -> None:
-        concerns_table = "starts_hub_row" if table.is_hub else "action IS NOT NULL"
-        if from_scratch:
-            rows = logged.where(f"{concerns_table} AND {table.has_row}")
-            store.replace(table.name, rows.selectExpr(*table.projection))
-        else:
-            is_gone = f"NOT ({table.has_row}) AS {DELETED}"
-            edits = logged.where(concerns_table).selectExpr(*table.projection, is_gone)
-            store.upsert(table.name, edits, table.key)
-
-    with store.transaction():
-        if from_scratch:
-            store.drop(set(store.names) - {ERASED_IDS, SET_ASIDE})
-        store.properties["precision"] = vault.precision
-        # In this order, reads of open or recently closed versions skip the pages of all others.
-        in_order = entries.sortWithinPartitions("source_table", "load_end_date")
-        store.upsert(CHANGE_LOG, in_order, VERSION_KEY, partition_by="source_table")
-        written = store.last_written(CHANGE_LOG)
-        logged = store.last_written_partitions(CHANGE_LOG)
-        if from_scratch:
-            logged = dict.fromkeys(vault.model.names, written.where("FALSE")) | logged
-        jobs = [
-            partial(project, own, table)
-            for name, own in logged.items()
-            for table in tables_of(vault.model[name])
-        ]
-        if rejected is not None:
-            rejected = without_erased_texts(vault, rejected)
-            jobs.append(partial(store.upsert, QUARANTINE, rejected, MESSAGE_KEY))
-        concurrently(vault.spark, jobs)
-    return written.where("action IS NOT NULL").selectExpr(
-        "source_table",
-        "hash_key",
-        "load_date",
-        "action",
-        "old_end_date",
-        f"IF({STARTS_VERSION}, load_end_date, NULL) AS new_end_date",
-    )
+    jobs = [write_history]
+    if overruled is not None:
+        jobs.append(partial(vault.store.upsert, OVERRULED, overruled, CHANGE_KEY))
+    if rejected is not None:
+        rejected = without_erased_texts(vault, rejected)
+        jobs.append(partial(vault.store.upsert, QUARANTINE, rejected, MESSAGE_KEY))
+    return concurrently(vault.spark, jobs)[0]

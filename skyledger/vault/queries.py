@@ -10,17 +10,31 @@ from skyledger.cdc.records import ENTITY_KEY, MESSAGE_KEY, field, rows_of
 from skyledger.functions import literals
 from skyledger.inputs import changes_in, exported_vault_in, feed_in, vault_in, versions_in
 from skyledger.model import Model
+from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store, write_table
 from skyledger.sources.tables import Export, feed_path, read_requests, table_path
-from skyledger.vault import audit, derived, erasure, history, load, repair, restore
+from skyledger.vault import (
+    audit,
+    bitemporal,
+    derived,
+    erasure,
+    history,
+    load,
+    repair,
+    restore,
+    rollback,
+)
+from skyledger.vault.lookup import key_history
 from skyledger.vault.stored import Vault
 from skyledger.vault.tables import key_column, satellites_of
 
 LOOK_BACK_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 RESTORE_TIME = datetime(2025, 4, 15, tzinfo=UTC)
 FIRST_SNAPSHOT_DAY = date(2025, 3, 1)
+LOOKUP_TIME = datetime(2025, 4, 30, tzinfo=UTC)
+BAD_LOAD = (datetime(2025, 4, 26, tzinfo=UTC), datetime(2025, 4, 27, tzinfo=UTC))
 
 _BEFORE_EXPORT = f"received_at < {literals.timestamp(EXPORT_TIME)}"
 
@@ -114,6 +128,38 @@ def vault_erase_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vault_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the vault of ``LOOKUP_TIME`` has stored about the keys that change from then on."""
+    vault = Vault(spark, Scratch(spark).path("vault"), key_digits=1)
+    feed, is_loaded = feed_in(spark, data_dir), f"received_at < {literals.timestamp(LOOKUP_TIME)}"
+    load.merge_feed(vault, feed.where(is_loaded))
+    incoming = decode.read_changes(feed.where(f"NOT {is_loaded}"), AIRLINE.keys_only())
+    return key_history(vault, incoming)
+
+
+def vault_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw ``BAD_LOAD`` from the feed's vault, and say what it did to each version left."""
+    vault, version = _whole_vault(spark, data_dir), list(history.VERSION_KEY)
+    effects = rollback.withdraw(vault, *BAD_LOAD)
+    started = vault.version_spans().join(vault.timeline().select(*version, "seq"), version)
+    return started.join(effects, version, "left").selectExpr(
+        "source_table",
+        "key_text",
+        "load_date",
+        "load_end_date",
+        "seq",
+        "hub_load_date",
+        "coalesce(effect, 'kept') AS effect",
+    )
+
+
+def vault_bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version as it was known at each moment of the feed, and list these beliefs."""
+    store = Store(spark, Scratch(spark).path("beliefs"))
+    bitemporal.store_beliefs(changes_in(spark, data_dir, AIRLINE), AIRLINE, store)
+    return stack(store[name].select(*bitemporal.BELIEF) for name in store.names)
+
+
 def source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the source tables as of ``RESTORE_TIME``, and say what became of each valid row."""
     vault = vault_in(spark, data_dir, *AIRLINE.names)

@@ -17,7 +17,7 @@ from skyledger.sources.tables import Export
 from skyledger.vault.erasure import without_erased
 from skyledger.vault.history import STARTS_VERSION, VERSION_KEY
 from skyledger.vault.load import merge
-from skyledger.vault.stored import CHANGE_LOG, Vault
+from skyledger.vault.stored import CHANGE_LOG, Vault, log_period
 
 # Marks the logged changes that came from comparing the vault with an export.
 REPAIR_TOPIC = "export_repair"
@@ -46,6 +46,7 @@ def repair_from_export(vault: Vault, export: Export, export_time: datetime) -> D
             *key,
             f"'{REPAIR_TOPIC}' AS topic",
             "-1L AS seq",
+            f"{literals.timestamp(export_time)} AS received_at",
             f"{stamp} AS ts_ms",
             f"{load_date} AS load_date",
             "IF(stored IS NULL, 'insert', IF(record IS NULL, 'delete', 'update')) AS operation",
@@ -71,7 +72,9 @@ def replay_quarantine(vault: Vault) -> DataFrame:
     if count := changes.count():
         emptied = ("string(NULL) AS fault", "string(NULL) AS message", f"TRUE AS {DELETED}")
         merge(vault, changes, changes.selectExpr(*MESSAGE_KEY, "received_at", *emptied))
-    logged = vault.store.read(CHANGE_LOG, Keys(changes.select(*VERSION_KEY), count))
+    partitioning = vault.partitioning
+    within = partitioning.within(partitioning.touched(changes, log_period("load_date")))
+    logged = vault.read(CHANGE_LOG, Keys(changes.select(*VERSION_KEY), count, within))
     versions = logged.where(STARTS_VERSION).selectExpr(
         *MESSAGE_KEY, "TRUE AS starts_version", "load_end_date"
     )

@@ -14,31 +14,64 @@ from skyledger.model import Entity, Model, ModelError
 from skyledger.operators.frames import stack
 from skyledger.operators.joins import Keys, lookup
 from skyledger.operators.temporal import is_valid_at, open_versions
+from skyledger.sources.partitions import Partitioning, unlabelled
 from skyledger.sources.store import Store
 from skyledger.vault.tables import key_column, parent_column
 
 # Every change that counts, deletes included. Merges consult it to place late changes.
 CHANGE_LOG = "change_log"
+# The changes that a later one of the same load date has overruled.
+OVERRULED = "overruled_changes"
+# The changes that were taken out of the vault again.
+WITHDRAWN = "withdrawn_changes"
 # Exported rows that couldn't be loaded.
 SET_ASIDE = "set_aside"
 # Digests of the passenger ids whose personal values the vault must not hold.
 ERASED_IDS = "erased_ids"
-_SIDE_TABLES = {CHANGE_LOG, QUARANTINE, SET_ASIDE, ERASED_IDS}
+_SIDE_TABLES = {CHANGE_LOG, OVERRULED, WITHDRAWN, QUARANTINE, SET_ASIDE, ERASED_IDS}
+# What a write to the log notes for the tables that are projected from it.
+_WRITE_NOTES = ("starts_hub_row", "action", "old_end_date", "is_vacated")
+
+
+def log_period(end: str) -> str:
+    """The month in which an entry ends, or 'open', which sorts after all months."""
+    return f"coalesce(date_format({end}, 'yyyy-MM'), 'open')"
+
+
+LOG_PARTITIONING = Partitioning("hash_key", "source_table", log_period("load_end_date"))
 
 
 class Vault:
-    """The vault at ``path``. Everything read through one instance comes from one commit."""
+    """The vault at ``path``. Everything read through one instance comes from one commit.
+
+    Its tables are partitioned by as many digits of the hash key as its size calls for. A vault that
+    is going to grow can start with ``key_digits`` of them, and is then rewritten less often.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, model: Model = AIRLINE, precision: str = "second"
+        self,
+        spark: SparkSession,
+        path: str,
+        model: Model = AIRLINE,
+        precision: str = "second",
+        key_digits: int = 0,
     ):
         self.spark = spark
         self.model = model
         self.precision = precision
+        self.key_digits = key_digits
         self.store = Store(spark, path)
 
     def __getitem__(self, table_name: str) -> DataFrame:
-        return self.store[table_name]
+        return self.read(table_name)
+
+    def read(self, table_name: str, among: Keys | None = None) -> DataFrame:
+        return unlabelled(self.store.read(table_name, among))
+
+    @property
+    def partitioning(self) -> Partitioning:
+        """How the stored change log is partitioned."""
+        return LOG_PARTITIONING.as_stored(self.store, CHANGE_LOG)
 
     @property
     def is_loaded(self) -> bool:
@@ -54,7 +87,15 @@ class Vault:
 
     def timeline(self) -> DataFrame:
         """The stored changes with their end dates, for the jobs that take changes or versions."""
-        return self[CHANGE_LOG].drop("is_first", "starts_hub_row", "action", "old_end_date")
+        return self[CHANGE_LOG].drop("is_first", *_WRITE_NOTES)
+
+    def changes(self) -> DataFrame:
+        """Every distinct change that was loaded, and whether it ``counts`` or was overruled."""
+        if OVERRULED not in self.store:
+            raise ModelError("the vault was built without its overruled changes")
+        counted = self.timeline().selectExpr("*", "TRUE AS counts")
+        overruled = self[OVERRULED].selectExpr("*", "FALSE AS counts")
+        return counted.unionByName(overruled, allowMissingColumns=True)
 
     def hub(self, entity_name: str) -> DataFrame:
         """An entity's hash keys with their business keys and ``hub_load_date``."""
@@ -160,7 +201,8 @@ class Vault:
 
     def publish(self) -> None:
         """Make every hub, link and satellite queryable by name in SQL."""
-        self.store.publish(self.model.table_names)
+        for name in self.model.table_names:
+            self[name].createOrReplaceTempView(name)
 
     def _parts(
         self, entity: Entity, names: Sequence[str], among: Keys | None = None
@@ -174,4 +216,4 @@ class Vault:
             )
         shared = (f"{key_column(entity.hub)} AS hash_key", "load_date", "load_end_date")
         chosen = (sources[name] for name in names or sources)
-        return [self.store.read(name, among).selectExpr(*shared, *own) for name, *own in chosen]
+        return [self.read(name, among).selectExpr(*shared, *own) for name, *own in chosen]

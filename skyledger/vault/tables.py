@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from skyledger.cdc.records import by_entity, field
 from skyledger.functions import keys
 from skyledger.model import Entity, Link, Model
+from skyledger.sources.partitions import Partitioning
 from skyledger.vault.history import STARTS_VERSION
 
 _VALIDITY = {
@@ -38,6 +39,14 @@ class VaultTable:
         """The column with the hash key, or with the link key in a link."""
         return next(iter(self.columns))
 
+    @property
+    def hub_key(self) -> str:
+        """The column with the hash key of the entity that the table belongs to."""
+        return self.key[0]
+
+    def partitioning(self, digits: int) -> Partitioning:
+        return Partitioning(self.hub_key, digits=digits)
+
     @property
     def projection(self) -> list[str]:
         return [f"{expression} AS {name}" for name, expression in self.columns.items()]

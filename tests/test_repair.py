@@ -125,11 +125,40 @@ def test_erased_values_are_in_no_file_and_never_come_back(spark, tmp_path, vault
         assert "Zed" not in str(pq.ParquetFile(file).read().to_pylist()), file
 
 
+def test_a_quarantined_message_loses_only_the_erased_image_and_can_be_replayed(
+    spark, tmp_path, vault_of
+):
+    private = {"passenger_id": "Zed-1", "passenger_name": "Zed Zero", "contact_data": '"Zed@x"'}
+    erased, other = image("tickets", **private), image("tickets", passenger_id="P2")
+
+    def change(second, **images):
+        return {**images, "source": {"table": "tickets", "ts_ms": 1000 * second}}
+
+    escaped = json.dumps(change(30, before=other, after=erased)).replace("_", f"\\u{ord('_'):04X}")
+    quarantined = [
+        json.dumps({"payload": change(20, before=erased, after=other)}),
+        escaped,
+        escaped[:-5],
+        json.dumps({"note": erased}),
+    ]
+    vault = vault_of([put("tickets", 10, **private), *quarantined], "tickets")
+    erase_passengers(vault, frame(spark, [("Zed-1",)], "passenger_id string"))
+    assert rows(vault["quarantine"].where("message IS NULL"), "seq") == [(3,), (4,)]
+    repair.replay_quarantine(vault)
+    assert rows(vault.history("tickets"), *SPAN, *private) == [
+        (10, 20, None, None, None),
+        (20, 30, "P2", "Ann", None),
+        (30, None, None, None, None),
+    ]
+    for file in tmp_path.rglob("*.parquet"):
+        assert "Zed" not in str(pq.ParquetFile(file).read().to_pylist()), file
+
+
 def test_erasure_names_earlier_runs_folders_and_outlasts_a_rebuild(spark, tmp_path, vault_of):
     earlier = vault_of([put("tickets", 10)], "sat_tickets_passenger_id")
     vault = Vault(spark, earlier.store.root, earlier.model)
     remaining = erase_passengers(vault, frame(spark, [("P1",)], "passenger_id string"))
-    tables = ["change_log", "quarantine", "sat_tickets_passenger_id"]
+    tables = ["change_log", "overruled_changes", "quarantine", "sat_tickets_passenger_id"]
     assert [folder.split("/")[-2] for folder in remaining] == tables
     feed(spark, [put("tickets", 10)]).write.parquet(str(tmp_path / "feed"))
     rebuilt = load.load_feed(spark, str(tmp_path / "feed"), vault.store.root, vault.model)

@@ -8,7 +8,7 @@ from skyledger.cdc.decode import read_changes
 from skyledger.model import Model, ModelError
 from skyledger.sources.store import Store
 from skyledger.sources.tables import FEED_SCHEMA, Export
-from skyledger.vault import audit, load
+from skyledger.vault import audit, load, log
 from skyledger.vault.queries import SALES_DECLARATION
 from skyledger.vault.stored import SET_ASIDE, Vault
 from tests.support import at, delete, feed, feed_rows, frame, md5, message, put, rows, write_export
@@ -108,7 +108,7 @@ def test_a_late_change_to_a_long_history_brings_in_only_its_neighbour(spark, new
     neighbours = {100_050: 100_040, 131_073: 131_060, 99_999: 100_000, 9: 99_999, 3: 9}
     for seq, (second, neighbour) in enumerate(neighbours.items(), 10**6):
         late = read_changes(feed(spark, [put("bookings", second)], seq), vault.model)
-        brought_in = load.logged_neighbours(vault, load.touched_periods(late, "second"))
+        (brought_in,) = log.logged_neighbours(vault, log.touched_periods(late, "second"))
         assert rows(brought_in, SPAN[0]) == [(neighbour,)]
         load.merge(vault, late)
     spans = rows(vault["sat_bookings_total_amount"], *SPAN)
