@@ -24,6 +24,7 @@ from skyledger.sources.tables import Export, read_feed, read_requests
 from skyledger.streaming.archive import start_archive
 from skyledger.streaming.loader import start_loader
 from skyledger.vault import audit, bitemporal, erasure, load, lookup, repair, restore, rollback
+from skyledger.vault.bucketed import write_bucketed
 from skyledger.vault.stored import Vault
 
 _BROKER_SCHEME = "kafka://"
@@ -166,6 +167,11 @@ def as_known(spark: SparkSession, args: argparse.Namespace) -> None:
     bitemporal.as_known(beliefs, args.entity, args.time, args.known_at).write.parquet(args.target)
 
 
+def bucket_vault(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the vault to a new folder, bucketed so that a hub's tables join without a shuffle."""
+    write_bucketed(_vault(spark, args), args.target)
+
+
 def archive_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the streamed feed by topic and day."""
     start_archive(_stream(spark, args), args.target, args.progress, args.every).awaitTermination()
@@ -247,6 +253,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     withdraw_load: "vault since until model precision",
     record_beliefs: "vault target model precision",
     as_known: "beliefs entity time known_at target",
+    bucket_vault: "vault target model",
     archive_feed: "feed target progress every model",
     frequent_flyers: "vault marts time",
     pair_traffic: "vault marts time",

@@ -10,7 +10,7 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import over
 from skyledger.operators.ranking import with_rank
 from skyledger.sources.scratch import materialize
-from skyledger.vault.stored import Vault
+from skyledger.vault.stored import VaultTables
 
 MART = "frequent_flyers"
 PASSENGER = ("passenger_id", "passenger_name")
@@ -34,7 +34,7 @@ LAST_TIER = "50+"
 _SPEND_SLICE = 500
 
 
-def current_segments(vault: Vault) -> DataFrame:
+def current_segments(vault: VaultTables) -> DataFrame:
     """Current segments whose ticket and flight are current, with passenger and airports."""
     segments = vault.current("ticket_flights", "amount", "ticket", "flight")
     tickets = vault.current_as("ticket", "tickets", *PASSENGER)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import literals
 from skyledger.operators.joins import Keys, broadcast_if_few
 from skyledger.sources.scratch import Scratch
-from skyledger.vault.stored import Vault
+from skyledger.vault.stored import VaultTables
 from skyledger.vault.tables import key_column
 
 MART = "pair_traffic"
@@ -34,24 +34,24 @@ _AS_PAIR = (
 _GOES = {"in": "departure_airport > arrival_airport", "out": "departure_airport < arrival_airport"}
 
 
-def current_flights(vault: Vault) -> DataFrame:
+def current_flights(vault: VaultTables) -> DataFrame:
     return vault.current_as("flight", "flights", "actual_arrival", *ROUTE)
 
 
-def current_boardings(vault: Vault) -> DataFrame:
+def current_boardings(vault: VaultTables) -> DataFrame:
     """The flight and boarding number of each current pass whose segment is current."""
     return _boardings(vault, vault.current_as("segment", "ticket_flights", "flight"))
 
 
-def traffic_of_day(vault: Vault, day: date, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def traffic_of_day(vault: VaultTables, day: date, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """``current_flights`` and ``current_boardings`` of one day of arrival.
 
-    The day's flights and their segments are each found once and counted, and every other table is
+    The day's flights and their segments are each found once and sized, and every other table is
     narrowed to them as it is scanned.
     """
 
     def kept(rows: DataFrame, role: str, entity_name: str) -> tuple[DataFrame, Keys]:
-        rows, count = scratch.keep_counted(rows)
+        rows, count = scratch.keep_hashed(rows)
         as_stored = f"{role}_hash_key AS {key_column(vault.model[entity_name].hub)}"
         return broadcast_if_few(rows, count), Keys(rows.selectExpr(as_stored), count)
 
@@ -63,7 +63,7 @@ def traffic_of_day(vault: Vault, day: date, scratch: Scratch) -> tuple[DataFrame
     return routes.join(arrivals, "flight_hash_key"), _boardings(vault, segments, segment_keys)
 
 
-def _boardings(vault: Vault, segments: DataFrame, among: Keys | None = None) -> DataFrame:
+def _boardings(vault: VaultTables, segments: DataFrame, among: Keys | None = None) -> DataFrame:
     """A pass has the hash key of its segment, so the link between the two needn't be read."""
     passes = vault.current_as("segment", "boarding_passes", "boarding_no", among=among)
     return passes.join(segments, "segment_hash_key").select("flight_hash_key", "boarding_no")
@@ -114,7 +114,9 @@ def fold_directions(totals: DataFrame) -> DataFrame:
     return dated.groupBy(*KEY).agg(*sums)
 
 
-def pair_traffic(vault: Vault, traffic: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def pair_traffic(
+    vault: VaultTables, traffic: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """The mart's rows for all days, or for the ``traffic_of_day``. Deleted airports still count."""
     flights, boardings = traffic or (current_flights(vault), current_boardings(vault))
     totals = route_days(with_passengers(flights, boardings, "flight_hash_key"))

@@ -11,7 +11,8 @@ from skyledger.marts import airports, dashboards, flyers, pairs, refresh
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.tables import Export
 from skyledger.vault import load
-from skyledger.vault.stored import Vault
+from skyledger.vault.bucketed import write_bucketed
+from skyledger.vault.stored import Vault, VaultTables
 
 # Three nightly runs, and then a second attempt at the middle one.
 DAILY_RUN_TIMES = (
@@ -32,7 +33,16 @@ def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current segments with their passenger and airports, joined through the vault's open links."""
+    return _keyed_segments(vault_in(spark, data_dir, *flyers.VAULT_TABLES))
+
+
+def bucketed_passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``passenger_segments`` from a bucketed copy, where an entity's tables join unshuffled."""
     vault = vault_in(spark, data_dir, *flyers.VAULT_TABLES)
+    return _keyed_segments(write_bucketed(vault, Scratch(spark).path("bucketed")))
+
+
+def _keyed_segments(vault: VaultTables) -> DataFrame:
     segments = flyers.current_segments(vault).join(vault.hub("ticket_flights"), "hash_key")
     return segments.select("ticket_no", "flight_id", *flyers.PASSENGER, "amount", *pairs.ROUTE)
 

@@ -8,10 +8,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.joins import MAX_BROADCAST_KEYS
 from skyledger.sources.files import Files, write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LEAST_DIGEST_BYTES = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single-machine session may go without one."""
@@ -49,9 +52,7 @@ class Scratch:
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and read them back, which also cuts their lineage."""
-        path = self.path(uuid.uuid4().hex)
-        write_folder(rows, path, partition_by)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._written(rows, self.path(uuid.uuid4().hex), partition_by)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """``keep``, and the number of rows, which the files' footers tell.
@@ -61,6 +62,20 @@ class Scratch:
         kept = self.keep(rows)
         return kept, kept.count()
 
+    def keep_hashed(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``keep`` rows that each have an MD5 of their own, and bound their number.
+
+        Digests don't compress, so small files prove without a job that the rows are few.
+        """
+        path = self.path(uuid.uuid4().hex)
+        kept = self._written(rows, path)
+        at_most = self._files.size(path) // _LEAST_DIGEST_BYTES
+        return kept, at_most if at_most <= MAX_BROADCAST_KEYS else kept.count()
+
+    def _written(self, rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+        write_folder(rows, path, partition_by)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once that a plan is going to read several times."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, MESSAGE_KEY, rows_of
 from skyledger.functions import literals
 from skyledger.model import Entity, Model
+from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
 from skyledger.operators.nearest import nearest_not_greater
 from skyledger.operators.ordered import first_per_key, with_neighbours, with_preceding
@@ -63,6 +64,29 @@ def as_known(store: Store, entity_name: str, valid_at: datetime, known_at: datet
     return store[belief_table(entity_name)].where(f"{was_known} AND {was_valid}")
 
 
+def corrections(store: Store, model: Model, report_time: datetime) -> DataFrame:
+    """The keys that a report of the state at a time, run at that time, is now known to have wrong.
+
+    The ``correction`` is 'missed' for a row that it lacked, 'deleted' for one that it shouldn't
+    have had, and 'outdated' where another change turns out to have been in force.
+    """
+
+    def of(entity: Entity) -> DataFrame:
+        key, change = ["source_table", "key_text"], "struct(load_date, topic, seq)"
+        reported, actual = (
+            as_known(store, entity.name, report_time, then).selectExpr(*key, f"{change} AS {name}")
+            for name, then in (("reported", report_time), ("actual", datetime.max))
+        )
+        return reported.join(actual, key, "full").where("NOT reported <=> actual").selectExpr(
+            *key,
+            "nvl2(reported, nvl2(actual, 'outdated', 'deleted'), 'missed') AS correction",
+            "reported.load_date AS reported_load_date",
+            "actual.load_date",
+        )
+
+    return stack(map(of, model))
+
+
 def beliefs(changes: DataFrame, scratch: Scratch, precision: str = "second") -> DataFrame:
     """Every version with each end that it has had, known from one time up to another or to null.
 

@@ -12,7 +12,7 @@ from skyledger.operators.ordered import last_per_key
 from skyledger.operators.temporal import merge_runs
 from skyledger.session import concurrently
 from skyledger.sources.store import Store
-from skyledger.vault.stored import Vault
+from skyledger.vault.stored import VaultTables
 
 CURRENT_TICKET_TABLES = ("tickets", "bookings")
 
@@ -28,7 +28,7 @@ BRIDGE_TABLES = (
 )
 
 
-def current_tickets(vault: Vault) -> DataFrame:
+def current_tickets(vault: VaultTables) -> DataFrame:
     """The current wide ticket rows, each with its booking if that is current too."""
     tickets = vault.current("tickets").join(vault.hub("tickets"), "hash_key")
     bookings = vault.current_as("booking", "bookings")
@@ -39,7 +39,7 @@ def current_tickets(vault: Vault) -> DataFrame:
     )
 
 
-def journey_bridge(vault: Vault) -> DataFrame:
+def journey_bridge(vault: VaultTables) -> DataFrame:
     """For each current segment, the hash keys of the current rows from booking to boarding pass."""
 
     def follow(rows: DataFrame, role: str, targets: DataFrame) -> DataFrame:

@@ -153,13 +153,24 @@ def vault_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _beliefs_in(spark: SparkSession, data_dir: str, model: Model) -> Store:
+    store = Store(spark, Scratch(spark).path("beliefs"))
+    bitemporal.store_beliefs(changes_in(spark, data_dir, model), model, store)
+    return store
+
+
 def vault_bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version as it was known at each moment of the feed, and list these beliefs."""
-    store = Store(spark, Scratch(spark).path("beliefs"))
-    bitemporal.store_beliefs(changes_in(spark, data_dir, AIRLINE), AIRLINE, store)
+    store = _beliefs_in(spark, data_dir, AIRLINE)
     return stack(store[name].select(*bitemporal.BELIEF) for name in store.names)
 
 
+def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a report run at ``LOOK_BACK_TIME`` had wrong, because changes came late."""
+    model = AIRLINE.keys_only()
+    return bitemporal.corrections(_beliefs_in(spark, data_dir, model), model, LOOK_BACK_TIME)
+
+
 def source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the source tables as of ``RESTORE_TIME``, and say what became of each valid row."""
     vault = vault_in(spark, data_dir, *AIRLINE.names)

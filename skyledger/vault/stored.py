@@ -1,5 +1,6 @@
 """Read a stored vault: single tables, wide rows joined from several, or all of it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -41,62 +42,18 @@ def log_period(end: str) -> str:
 LOG_PARTITIONING = Partitioning("hash_key", "source_table", log_period("load_end_date"))
 
 
-class Vault:
-    """The vault at ``path``. Everything read through one instance comes from one commit.
+class VaultTables(ABC):
+    """A model's hubs, links and satellites, and the wide rows that they join into."""
 
-    Its tables are partitioned by as many digits of the hash key as its size calls for. A vault that
-    is going to grow can start with ``key_digits`` of them, and is then rewritten less often.
-    """
+    model: Model
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        model: Model = AIRLINE,
-        precision: str = "second",
-        key_digits: int = 0,
-    ):
-        self.spark = spark
-        self.model = model
-        self.precision = precision
-        self.key_digits = key_digits
-        self.store = Store(spark, path)
+    @abstractmethod
+    def read(self, table_name: str, among: Keys | None = None) -> DataFrame:
+        """A table's rows, or those ``among`` some keys."""
 
     def __getitem__(self, table_name: str) -> DataFrame:
         return self.read(table_name)
 
-    def read(self, table_name: str, among: Keys | None = None) -> DataFrame:
-        return unlabelled(self.store.read(table_name, among))
-
-    @property
-    def partitioning(self) -> Partitioning:
-        """How the stored change log is partitioned."""
-        return LOG_PARTITIONING.as_stored(self.store, CHANGE_LOG)
-
-    @property
-    def is_loaded(self) -> bool:
-        return CHANGE_LOG in self.store
-
-    def check_fit(self) -> None:
-        """Refuse to alter a vault that was built under another model or precision."""
-        differing = (set(self.store.names) - _SIDE_TABLES) ^ set(self.model.table_names)
-        if differing:
-            raise ModelError(f"model and stored vault differ in {', '.join(sorted(differing))}")
-        if (stored := self.store.properties["precision"]) != self.precision:
-            raise ModelError(f"the stored vault has load dates to the {stored}")
-
-    def timeline(self) -> DataFrame:
-        """The stored changes with their end dates, for the jobs that take changes or versions."""
-        return self[CHANGE_LOG].drop("is_first", *_WRITE_NOTES)
-
-    def changes(self) -> DataFrame:
-        """Every distinct change that was loaded, and whether it ``counts`` or was overruled."""
-        if OVERRULED not in self.store:
-            raise ModelError("the vault was built without its overruled changes")
-        counted = self.timeline().selectExpr("*", "TRUE AS counts")
-        overruled = self[OVERRULED].selectExpr("*", "FALSE AS counts")
-        return counted.unionByName(overruled, allowMissingColumns=True)
-
     def hub(self, entity_name: str) -> DataFrame:
         """An entity's hash keys with their business keys and ``hub_load_date``."""
         entity = self.model[entity_name]
@@ -164,6 +121,79 @@ class Vault:
             *(f"{link.role}_hash_key" for link in entity.links),
         )
 
+    def publish(self) -> None:
+        """Make every hub, link and satellite queryable by name in SQL."""
+        for name in self.model.table_names:
+            self[name].createOrReplaceTempView(name)
+
+    def _parts(
+        self, entity: Entity, names: Sequence[str], among: Keys | None = None
+    ) -> list[DataFrame]:
+        sources = {name: (entity.satellite(name), name) for name in entity.attributes}
+        for link in entity.links:
+            sources[link.role] = (
+                link.name,
+                f"{key_column(link.name)} AS {link.role}_link_key",
+                f"{parent_column(entity, link)} AS {link.role}_hash_key",
+            )
+        shared = (f"{key_column(entity.hub)} AS hash_key", "load_date", "load_end_date")
+        chosen = (sources[name] for name in names or sources)
+        return [self.read(name, among).selectExpr(*shared, *own) for name, *own in chosen]
+
+
+class Vault(VaultTables):
+    """The vault at ``path``. Everything read through one instance comes from one commit.
+
+    Its tables are partitioned by as many digits of the hash key as its size calls for. A vault that
+    is going to grow can start with ``key_digits`` of them, and is then rewritten less often.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        model: Model = AIRLINE,
+        precision: str = "second",
+        key_digits: int = 0,
+    ):
+        self.spark = spark
+        self.model = model
+        self.precision = precision
+        self.key_digits = key_digits
+        self.store = Store(spark, path)
+
+    def read(self, table_name: str, among: Keys | None = None) -> DataFrame:
+        return unlabelled(self.store.read(table_name, among))
+
+    @property
+    def partitioning(self) -> Partitioning:
+        """How the stored change log is partitioned."""
+        return LOG_PARTITIONING.as_stored(self.store, CHANGE_LOG)
+
+    @property
+    def is_loaded(self) -> bool:
+        return CHANGE_LOG in self.store
+
+    def check_fit(self) -> None:
+        """Refuse to alter a vault that was built under another model or precision."""
+        differing = (set(self.store.names) - _SIDE_TABLES) ^ set(self.model.table_names)
+        if differing:
+            raise ModelError(f"model and stored vault differ in {', '.join(sorted(differing))}")
+        if (stored := self.store.properties["precision"]) != self.precision:
+            raise ModelError(f"the stored vault has load dates to the {stored}")
+
+    def timeline(self) -> DataFrame:
+        """The stored changes with their end dates, for the jobs that take changes or versions."""
+        return self[CHANGE_LOG].drop("is_first", *_WRITE_NOTES)
+
+    def changes(self) -> DataFrame:
+        """Every distinct change that was loaded, and whether it ``counts`` or was overruled."""
+        if OVERRULED not in self.store:
+            raise ModelError("the vault was built without its overruled changes")
+        counted = self.timeline().selectExpr("*", "TRUE AS counts")
+        overruled = self[OVERRULED].selectExpr("*", "FALSE AS counts")
+        return counted.unionByName(overruled, allowMissingColumns=True)
+
     def rows(self, *extra: str) -> DataFrame:
         """The table, key, validity and source of every stored row, and ``extra`` expressions."""
         versioned = [entity for entity in self.model if entity.attributes or entity.links]
@@ -198,22 +228,3 @@ class Vault:
         names = literals.texts(self.model.table_names)
         tables = self.spark.sql(f"SELECT explode(array({names})) AS vault_table")
         return tables.join(counted, "vault_table", "left").fillna(0)
-
-    def publish(self) -> None:
-        """Make every hub, link and satellite queryable by name in SQL."""
-        for name in self.model.table_names:
-            self[name].createOrReplaceTempView(name)
-
-    def _parts(
-        self, entity: Entity, names: Sequence[str], among: Keys | None = None
-    ) -> list[DataFrame]:
-        sources = {name: (entity.satellite(name), name) for name in entity.attributes}
-        for link in entity.links:
-            sources[link.role] = (
-                link.name,
-                f"{key_column(link.name)} AS {link.role}_link_key",
-                f"{parent_column(entity, link)} AS {link.role}_hash_key",
-            )
-        shared = (f"{key_column(entity.hub)} AS hash_key", "load_date", "load_end_date")
-        chosen = (sources[name] for name in names or sources)
-        return [self.read(name, among).selectExpr(*shared, *own) for name, *own in chosen]

@@ -64,6 +64,24 @@ def test_a_declared_vault_is_loaded_streamed_audited_extended_and_compacted(
     assert rows(store["quarantine"], "seq", "fault") == [(2, "bad_row"), (4, "bad_row")]
 
 
+def test_a_load_is_traced_looked_up_and_withdrawn(spark, tmp_path, run):
+    (tmp_path / "shop.json").write_text(json.dumps(SHOP))
+    saves = (message("clients", 1000 * n, after={"id": "1", "rank": n}) for n in (2, 1))
+    write_rows(tmp_path / "feed.parquet", feed_rows(saves), FEED_SCHEMA)
+    write_rows(tmp_path / "keys", [("clients", "1")], "source_table string, key_text string")
+    vault, second = "--vault ~/vault --model ~/shop.json", "1970-01-01T00:00:0{}".format
+
+    run(f"merge-feed --feed ~/feed.parquet --key-digits 2 {vault}")
+    run(f"record-beliefs --target ~/beliefs {vault}")
+    times = f"--time {second(1)} --known-at {second(1)}"
+    run(f"as-known --beliefs ~/beliefs --entity clients {times} --target ~/known")
+    assert rows(spark.read.parquet(str(tmp_path / "known")), "id", "rank") == [("1", 1.0)]
+    run(f"withdraw-load --since {second(1)} --until {second(2)} {vault}")
+    run(f"key-history --keys ~/keys --target ~/history {vault}")
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert rows(history, "load_date", "number_value") == [(at(2), 2.0), (at(2), None)]
+
+
 def test_marts_are_built_from_a_vault_location(spark, tmp_path, run):
     write_export(
         tmp_path / "export",

@@ -13,8 +13,9 @@ from skyledger.operators import joins
 from skyledger.sources.store import Store, write_table
 from skyledger.sources.tables import feed_path
 from skyledger.vault import load
+from skyledger.vault.bucketed import BucketedVault, write_bucketed
 from skyledger.vault.history import versions
-from tests.support import at, final_plan
+from tests.support import at, final_plan, rows
 
 JOINING_QUERIES = (
     "airport_traffic",
@@ -101,12 +102,14 @@ def test_the_daily_mart_filters_in_its_scans(spark, folder):
     assert "IsNull(load_end_date)" in pushed and "LessThan(actual_arrival" in pushed
 
 
-def test_a_rebuild_shuffles_the_wide_record_twice_and_persists_nothing(
+def test_a_rebuild_shuffles_wide_rows_only_for_the_log_and_persists_nothing(
     strict, written, folder, tmp_path
 ):
     load.load_feed(strict, feed_path(folder), str(tmp_path), AIRLINE.only("bookings"))
     plans = "".join(written)
-    assert sum("record#" in columns for columns in shuffled_columns(written)) == 2
+    wide = [sum("record#" in columns for columns in shuffled_columns([plan])) for plan in written]
+    # The overruled are joined and made distinct. The log is counted, dated and put in partitions.
+    assert sorted(filter(None, wide)) == [2, 3]
     assert "InMemoryRelation" not in plans and plans.count("from_json(") == 1
     assert re.search(r"hashpartitioning\(hash_key#\d+, source_table#\d+, slice#", plans)
 
@@ -124,6 +127,20 @@ def test_the_daily_mart_finds_its_flights_once_and_narrows_before_any_shuffle(
     assert not any("segment_hash_key" in columns for columns in shuffled_columns([mart]))
 
 
+def test_a_bucketed_copy_joins_an_entitys_tables_without_a_shuffle(strict, folder, tmp_path):
+    vault, path = vault_in(strict, folder, "tickets"), str(tmp_path / "copy")
+    write_bucketed(vault, path, buckets=4)
+    for table in strict.catalog.listTables(pattern="*_tickets_*"):
+        strict.sql(f"DROP TABLE {table.name}")
+    copy = BucketedVault(strict, path, vault.model)
+    for read in (lambda v: v.current("tickets"), lambda v: v.as_of("tickets", EXPORT_TIME)):
+        plan = final_plan(read(copy))
+        assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
+        assert rows(read(copy)) == rows(read(vault))
+    with pytest.raises(FileExistsError):
+        write_bucketed(vault, path)
+
+
 def test_many_keys_are_not_broadcast_but_their_bloom_filter_is(strict, tmp_path, monkeypatch):
     write_table(strict.range(100), str(tmp_path), "t")
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
