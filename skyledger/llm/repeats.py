@@ -4,7 +4,8 @@ One suffix array of a corpus fits no task, so the suffixes are sharded by conten
 ``min_length`` bytes has an *anchor*, its substring with the lowest hash, and equal windows have
 equal anchors. A *fragment* is a stretch of windows with one anchor. Fragments whose anchor occurs
 once are dropped, equal fragments are merged, and the rest are sharded by anchor. Each shard builds
-an enhanced suffix array and scans it for maximal repeats.
+an enhanced suffix array and scans it for maximal repeats. That finds every repeated byte, and every
+place where a maximal repeat starts. ``repeat_tree`` follows those beyond their fragments.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from skyledger.llm.corpus import (
     with_findings,
 )
 from skyledger.llm.frequencies import with_frequencies
+from skyledger.llm.repeat_tree import maximal_repeats
 from skyledger.llm.suffix_array import EnhancedSuffixArray
 from skyledger.llm.text import Spans, Texts, mix, ranges, run_starts
 from skyledger.operators.joins import broadcast_if_few, lookup
@@ -35,32 +37,31 @@ from skyledger.operators.joins import broadcast_if_few, lookup
 SHARD_FRAGMENTS = 4096
 
 _WINDOWS_PER_STEP = 1 << 15
-_MEMBERS = "repeat_id binary, length int, n_occurrences long, fragment binary, offset int"
+_MEMBERS = "fragment binary, offset int, length int"
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """Maximal repeats of at least ``min_length`` bytes, with a row for each of their occurrences.
+    """All maximal repeats of at least ``min_length`` bytes, with a row for each occurrence.
 
-    Columns: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. No repeat can
-    be extended to either side without losing an occurrence, and together they cover exactly what
-    ``remove_repeats`` removes. Only a repeat that is wholly made of overlapping repeats with more
-    occurrences may be left out.
+    Columns: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. A repeat is
+    maximal if it can't be extended to either side without losing an occurrence. Repeats nest, so a
+    family of near copies or a periodic text has up to the square of its size in rows. Odd rows are
+    treated as by ``remove_repeats``.
     """
     with Workspace(docs.sparkSession) as work:
-        occurrences, members = _search(work, docs, min_length, longest_only=False)
-        places = work.keep(
-            occurrences.join(members, "fragment").selectExpr(
-                "repeat_id", "length", "n_occurrences", *KEY, "start + offset AS start"
-            )
-        )
-        widened = lookup(places.drop("length"), _widest(places, docs), ["repeat_id"])
+        occurrences, members = _search(work, docs, min_length)
+        starts = lookup(occurrences, members, ["fragment"])
+        starts = work.keep(starts.selectExpr(*KEY, "start + offset AS start"))
+        holders = work.keep_counted(starts.select(*KEY).distinct())
+        texts = keyed(docs, whole_text().cast("binary").alias("bytes"))
+        texts = work.keep(with_findings(texts, *holders, "inner").dropDuplicates(KEY))
         return stored(
-            widened.selectExpr(
+            maximal_repeats(work, starts, texts, min_length).selectExpr(
                 "lower(hex(repeat_id)) AS repeat_id",
                 "length",
                 "n_occurrences",
                 f"nullif(id, {LAST_ID}) AS doc_id",
-                "start - leftward AS start",
+                "start",
             )
         )
 
@@ -68,7 +69,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
     """The key of each document with a repeat, and the ``starts`` and ``ends`` of covered runs."""
     with Workspace(docs.sparkSession) as work:
-        occurrences, members = _search(work, docs, min_length, longest_only=True)
+        occurrences, members = _search(work, docs, min_length)
         # A fragment is too short to hold two repeats that don't overlap.
         covered = members.groupBy("fragment").agg(
             F.expr("min(offset) AS low"), F.expr("max(offset + length) AS high")
@@ -93,6 +94,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     A byte of a text's UTF-8 goes if it lies in a string of ``min_length`` bytes that also starts
     somewhere else, in this document or another. All occurrences go, and a cut may split a
     character. A null text is empty. Repeated rows are one document, and don't match each other.
+    A very long text is read whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
     """
     spans = repeated_spans(docs, min_length)
     count = spans.agg(F.expr("coalesce(sum(size(starts)), 0)")).first()[0]
@@ -151,10 +154,8 @@ def _anchor_places(texts: Texts, min_length: int, anchor_length: int) -> np.ndar
     return places
 
 
-def _search(
-    work: Workspace, docs: DataFrame, min_length: int, longest_only: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Where each fragment occurs, and which repeats each fragment holds."""
+def _search(work: Workspace, docs: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame]:
+    """Where each fragment occurs, and the longest maximal repeat from each of its offsets."""
     if min_length < 1:
         raise ValueError("min_length must be positive")
     occurrences = work.keep(
@@ -177,7 +178,7 @@ def _search(
     shard = F.pmod("anchor", fragments.count() // SHARD_FRAGMENTS + 1)
     shards = fragments.join(crowded, "anchor", "left_anti").withColumn("shard", shard)
     members = shards.groupBy("shard").applyInArrow(
-        lambda rows: _scan_shard(rows, min_length, longest_only), _MEMBERS
+        lambda rows: _scan_shard(rows, min_length), _MEMBERS
     )
     windows = _repeated_windows(fragments.join(crowded, "anchor", "left_semi"), min_length)
     return occurrences.select(*KEY, "start", "fragment"), members.unionByName(windows)
@@ -205,85 +206,35 @@ def _shared_fragments(block: pa.Table, fragments: Fragments, classes: np.ndarray
     )
 
 
-def _scan_shard(shard: pa.Table, min_length: int, longest_only: bool) -> pa.Table:
-    """A row for each maximal repeat and suffix that starts with it, or only with its longest."""
-    copies = shard["copies"].to_numpy()
+def _scan_shard(shard: pa.Table, min_length: int) -> pa.Table:
+    """A row for each suffix that starts with a maximal repeat, with the length of its longest."""
     # A merged fragment enters the array twice, so that it repeats itself, but is reported once.
-    entered = np.append(np.arange(len(shard)), np.flatnonzero(copies > 1))
+    entered = np.append(np.arange(len(shard)), np.flatnonzero(shard["copies"].to_numpy() > 1))
     array = EnhancedSuffixArray.of(Texts(shard["content"].take(entered)), min_length)
-    found = list(array.maximal_repeats(min_length))
-    lengths, firsts, stops = np.array(found, np.int64).reshape(-1, 3).T
-    if longest_only:
-        innermost = np.full(len(array.suffixes), -1)
-        for number in reversed(range(len(found))):
-            innermost[firsts[number] : stops[number]] = number
-        ranks = np.flatnonzero(innermost >= 0)
-        repeats = innermost[ranks]
-    else:
-        ranks = ranges(firsts, stops - firsts)
-        repeats = np.repeat(np.arange(len(found)), stops - firsts)
-    reported = array.owners < len(shard)
-    seen = np.append(0, np.cumsum(copies[entered[array.owners]] * reported))
-    ranks, repeats = ranks[reported[ranks]], repeats[reported[ranks]]
-    ids = [xxhash.xxh3_128_digest(array.suffixes[first][:length]) for length, first, _ in found]
+    longest = np.zeros(len(array.suffixes), np.int32)
+    for length, first, stop in reversed(list(array.maximal_repeats(min_length))):
+        longest[first:stop] = length
+    ranks = np.flatnonzero((longest > 0) & (array.owners < len(shard)))
     return pa.table(
         {
-            "repeat_id": pa.array(ids, pa.binary()).take(repeats),
-            "length": lengths[repeats].astype(np.int32),
-            "n_occurrences": (seen[stops] - seen[firsts])[repeats],
             "fragment": shard["fragment"].take(array.owners[ranks]),
             "offset": array.offsets[ranks].astype(np.int32),
+            "length": longest[ranks],
         }
     )
 
 
 def _repeated_windows(fragments: DataFrame, min_length: int) -> DataFrame:
-    """The repeats around anchors too crowded for a shard, each window being one by itself."""
+    """Split anchors too crowded for a shard by their windows, each the root of its intervals."""
     windows = fragments.selectExpr(
         "*", f"explode(sequence(0, length(content) - {min_length})) AS offset"
     ).selectExpr(
-        f"unhex(md5(substring(content, offset + 1, {min_length}))) AS repeat_id",
+        f"unhex(md5(substring(content, offset + 1, {min_length}))) AS root",
         f"{min_length} AS length",
         "fragment",
         "offset",
         "copies",
     )
-    counts = windows.groupBy("repeat_id").agg(F.sum("copies").alias("n_occurrences"))
-    return lookup(windows.drop("copies"), counts.where("n_occurrences > 1"), ["repeat_id"])
-
-
-def _widest(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """Widen repeats beyond their fragments, and keep one of those that become the same.
-
-    A repeat grows as far as each of its occurrences agrees with the first, so no task needs all of
-    them. Two documents meet once, however many repeats they share.
-    """
-
-    def agreement(room: str, start_of_step: str) -> str:
-        own, other = (
-            f"substring({side}bytes, {start_of_step.format(f'p.{side}start')} + 1, step)"
-            for side in ("", "first_")
-        )
-        steps = f"transform(sequence(int(log2({room} + 1)), 0), bit -> shiftleft(1, bit))"
-        agrees = f"common + step <= {room} AND {own} = {other}"
-        return f"aggregate({steps}, 0, (common, step) -> IF({agrees}, common + step, common))"
-
-    first_key = [f"first_{column}" for column in KEY]
-    firsts = places.groupBy("repeat_id").agg(F.expr("min(struct(id, variant, start)) AS first"))
-    firsts = firsts.select("repeat_id", "first.*").toDF("repeat_id", *first_key, "first_start")
-    pairs = lookup(places, firsts, ["repeat_id"]).groupBy(*KEY, *first_key)
-    pairs = pairs.agg(F.expr("collect_list(struct(repeat_id, start, first_start)) AS shared"))
-    texts = keyed(docs, whole_text().cast("binary").alias("bytes")).dropDuplicates(KEY)
-    pairs = lookup(pairs.join(texts, KEY), texts.toDF(*first_key, "first_bytes"), first_key)
-    leftward = agreement("least(p.start, p.first_start)", "{} - common - step")
-    rightward = agreement(
-        "least(length(bytes) - p.start, length(first_bytes) - p.first_start)", "{} + common"
-    )
-    reach = f"struct(p.repeat_id, p.first_start, {leftward}, {rightward})"
-    reaches = pairs.selectExpr(*first_key, f"inline(transform(shared, p -> {reach}))")
-    reaches = reaches.toDF(*first_key, "repeat_id", "start", "leftward", "rightward")
-    common = reaches.groupBy("repeat_id", *first_key, "start").agg(
-        F.expr("min(leftward) AS leftward"), F.expr("min(leftward) + min(rightward) AS length")
-    )
-    same = common.groupBy(*first_key, F.expr("start - leftward"), "length")
-    return same.agg(F.expr("min(struct(repeat_id, leftward)) AS kept")).select("kept.*", "length")
+    counts = windows.groupBy("root").agg(F.sum("copies").alias("n_occurrences"))
+    repeated = lookup(windows.drop("copies"), counts.where("n_occurrences > 1"), ["root"])
+    return repeated.select("fragment", "offset", "length")

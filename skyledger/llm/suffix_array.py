@@ -52,7 +52,7 @@ class EnhancedSuffixArray:
         order = sorted(range(len(unsorted)), key=unsorted.__getitem__)
         suffixes = [unsorted[number] for number in order]
         places, owners = places[order], owners[order]
-        common = [_common_prefix(a, b) for a, b in pairwise([*suffixes, b""])]
+        common = [common_prefix(a, b) for a, b in pairwise([*suffixes, b""])]
         offsets = places - strings.bounds[owners]
         return cls(suffixes, owners, offsets, before[places].tolist(), common)
 
@@ -79,7 +79,7 @@ def _substring_hashes(strings: Texts, length: int) -> np.ndarray:
     return hashes
 
 
-def _common_prefix(first: bytes, second: bytes) -> int:
+def common_prefix(first: bytes, second: bytes) -> int:
     length = min(len(first), len(second))
     differing = int.from_bytes(first[:length]) ^ int.from_bytes(second[:length])
     return length - (differing.bit_length() + 7) // 8

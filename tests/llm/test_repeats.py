@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import frequencies, repeats
+from skyledger.llm import frequencies, repeat_tree, repeats
 from skyledger.llm.suffix_array import EnhancedSuffixArray
 from skyledger.llm.text import Texts
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, words
@@ -75,28 +75,38 @@ def test_a_repeat_needs_its_full_length_within_one_document(spark):
     assert [count for _, count in removed] == [200, 200, 0, 0, 0, 0, 0, 0]
 
 
-@pytest.mark.parametrize("shard_fragments", [4096, 2])
-def test_groups_are_maximal_complete_and_cover_all_that_is_removed(
-    spark, monkeypatch, shard_fragments
+def all_maximal_repeats(texts: list[str | None], least: int) -> list[tuple]:
+    """Grow every repeated string byte by byte, and note it wherever it is maximal."""
+    fenced = [[-1 - n, *(text or "").encode(), -1 - n] for n, text in enumerate(texts)]
+    seeds, found = defaultdict(list), []
+    for n, data in enumerate(fenced):
+        for start in range(len(data) - least - 1):
+            seeds[bytes(data[start + 1 : start + 1 + least])].append((n, start))
+    pending = [(least, places) for places in seeds.values()]
+    while pending:
+        length, places = pending.pop()
+        if len({fenced[n][start] for n, start in places}) > 1:
+            longer = defaultdict(list)
+            for n, start in places:
+                longer[fenced[n][start + length + 1]].append((n, start))
+            found += [(length, len(places), places)] * (len(longer) > 1)
+            pending += [(length + 1, some) for some in longer.values()]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("per_shard", [4096, 12])
+def test_groups_are_all_the_maximal_repeats_with_all_their_occurrences(
+    spark, monkeypatch, per_shard
 ):
-    monkeypatch.setattr(repeats, "SHARD_FRAGMENTS", shard_fragments)
-    texts = [text and text[:600] for text in overlapping_texts(1)]
-    documents = [(text or "").encode() for text in texts]
-    groups, covered = defaultdict(list), defaultdict(set)
+    monkeypatch.setattr(repeats, "SHARD_FRAGMENTS", per_shard // 6)
+    monkeypatch.setattr(repeat_tree, "SHARD_BRANCHES", per_shard)
+    passage = "".join(words(random.Random(2), 300, "abcdefghij"))[:1000]
+    texts = [f"A{passage}A", f"B{passage}B", passage[:700], passage[300:], "ab " * 45, None, ""]
+    texts += [f"{sign}{passage[::-1][:100]}{sign}" for sign in "0123456789+-*/"]
+    texts += overlapping_texts(1)[: 78 if per_shard > 100 else 30]
+    groups = defaultdict(list)
     for *group, doc_id, start in rows(repeats.repeat_groups(corpus(spark, texts), 100)):
         groups[tuple(group)].append((doc_id, start))
-        covered[doc_id].update(range(start, start + group[1]))
-    strings = set()
-    for (_, length, count), places in groups.items():
-        string = documents[places[0][0]][places[0][1] :][:length]
-        strings.add(string)
-        search = re.compile(b"(?=%b)" % re.escape(string)).finditer
-        assert places == [(n, m.start()) for n, data in enumerate(documents) for m in search(data)]
-        assert count == len(places) and length >= 100
-        for side in (-1, length):
-            beside = {documents[n][max(at + side, 0) : at + side + 1] for n, at in places}
-            assert len(beside) > 1 or beside == {b""}
-    assert len(strings) == len(groups) and max(map(len, strings)) > 500
-    assert [len(covered[row[0]]) for row in brute_force(texts, 100)] == [
-        row[2] for row in brute_force(texts, 100)
-    ]
+    found = sorted((length, count, places) for (_, length, count), places in groups.items())
+    assert found == all_maximal_repeats(texts, 100)
+    assert (1000, 2, [(0, 1), (1, 1)]) in found
