@@ -84,7 +84,12 @@ def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100
 
 
 def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
-    """For every row, even a repeated one: ``doc_id``, ``token_ids`` and the ``decoded`` text."""
+    """For every row, even a repeated one: ``doc_id``, ``token_ids`` and the ``decoded`` text.
+
+    A null or blank text has no ids. Of equal pairs in a word, the leftmost merges first.
+    A very long text is read whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
+    """
     rows = tasks.on_all_cores(docs.select("doc_id", "text"))
     encoded = rows.select("doc_id", codec.encode(F.col("text")).alias("token_ids"))
     return encoded.withColumn("decoded", codec.decode(F.col("token_ids")))

@@ -59,6 +59,8 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     links lead to, the document's own included.
 
     A null or blank text has an empty set and no links. Repeated rows are one document.
+    A very long text is read whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
     """
     groups = _document_groups(docs, shingle_words, percent)
     return (

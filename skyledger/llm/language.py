@@ -137,7 +137,12 @@ def train_language_model(labelled: DataFrame, max_per_language: int = 1000) -> L
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.1) -> DataFrame:
-    """For every row, repeated ones included: ``doc_id`` and the fields of ``model.column``."""
+    """For every row, repeated ones included: ``doc_id`` and the fields of ``model.column``.
+
+    Of languages that tie, the first in code point order is named, and the text is ambiguous.
+    A very long text is read whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
+    """
     found = model.column(docs.sparkSession, min_margin).alias("found")
     rows = tasks.on_all_cores(docs.select("doc_id", "text"))
     return rows.select("doc_id", found).select("doc_id", "found.*")

@@ -70,7 +70,9 @@ def judge_quality(
     fail them have no score. Each tree is grown on ``rows_per_tree`` rows drawn from all that pass.
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad, null ignored); the threshold is the
     one that misjudges the fewest of them, and so is the floor up to which each share of repetition
-    counts as none. Repeated rows get the same result each.
+    counts as none. Repeated rows get the same result each, and a null text has no words.
+    A very long text is read whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
     """
     statistics = stored(rule_statistics(docs))
     floors = repetition_floors(statistics, labels)

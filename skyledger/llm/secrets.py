@@ -65,6 +65,8 @@ def find_secrets(
 
     ``owner`` and ``repository`` name columns; null is one more value of each. Null and empty texts
     have no secret, and repeated rows count once.
+    A very long text is read whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
     """
     texts = keyed(
         docs,

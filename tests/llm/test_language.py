@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -33,6 +35,27 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
     assert even.decode(halfway)[0, 0] > 2 * even.decode(halfway)[0, 1]
 
 
+def test_predictions_equal_a_plain_version_of_the_features_and_the_decoding():
+    draw, code = np.random.default_rng(0), language.codewords(5)
+    weights, reliability = draw.normal(size=(1 << 14, 15)), draw.uniform(0.5, 1, code.shape)
+    texts = ["Straße 12, NAÏVE!", "x", "ж " * 300, " ".join(words(random.Random(0), 200))]
+    model = language.LanguageModel(list("abcde"), weights, reliability)
+    for text, row in zip(texts, model.predict(pa.array(texts), 0.1).tolist()):
+        spaced = f"   {text.lower()}    ".encode()
+        data = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in spaced)
+        grams = [data[end - size : end] for end in range(4, len(data) + 1) for size in (2, 3, 4)]
+        cells = Counter(int.from_bytes(g, "little") * 0x9E3779B1 % 2**32 >> 18 for g in grams)
+        margins = sum(math.sqrt(count / len(grams)) * weights[c] for c, count in cells.items())
+        losses = [
+            sum(r * math.log1p(math.exp(-bit * m)) for bit, m, r in zip(word, margins, own))
+            for word, own in zip(code, reliability / reliability.sum(1, keepdims=True))
+        ]
+        beliefs = sorted(math.exp(-2 * math.log2(5) * loss) for loss in losses)
+        assert row["lang_pred"] == "abcde"[losses.index(min(losses))]
+        assert row["score"] == pytest.approx(beliefs[-1] / sum(beliefs), rel=1e-4)
+        assert row["ambiguous"] == (beliefs[-1] - beliefs[-2] < 0.1 * sum(beliefs))
+
+
 def test_a_tie_is_ambiguous_and_a_text_without_letters_undetermined():
     blind = language.LanguageModel(["a", "b"], np.zeros((1 << 14, 1)), np.ones((2, 1)))
     found = blind.predict(pa.array(["é", "1 ½ 😀"]), 0.1).tolist()

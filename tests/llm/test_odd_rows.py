@@ -11,9 +11,12 @@ from skyledger.llm import (
     language,
     line_dedup,
     maxent,
+    periodic,
+    pieces,
     quality,
     queries,
     repeats,
+    search,
     secrets,
 )
 from skyledger.llm.corpus import Workspace
@@ -34,6 +37,7 @@ ROWS = [
 ]
 # Names that the operators use themselves.
 CLASHES = "id variant row found s size key line block count item n_words score start kept".split()
+CLASHES += "coded entry n terms runs place length".split()
 
 OPERATORS = {
     "lines": line_dedup.dedup_lines,
@@ -47,6 +51,10 @@ OPERATORS = {
     "repeats": repeats.remove_repeats,
     "secrets": secrets.scan_secrets,
     "languages": lambda d: language.identify_languages(d, language.train_language_model(d)),
+    "runs": periodic.find_runs,
+    "pieces": lambda docs: pieces.encode_documents(
+        docs, pieces.load_codec(docs.sparkSession, queries.tokenizer_path(queries.PIECE_MODEL))
+    ),
 }
 
 
@@ -79,6 +87,13 @@ def test_an_empty_table_gives_no_rows(results, name):
     assert results[name][1].result() == []
 
 
+def test_a_search_ranks_repeated_rows_each_and_a_null_id_last(spark):
+    docs = odd_corpus(spark, ROWS)
+    asked = docs.where("doc_id = 100").withColumnRenamed("doc_id", "item_id")
+    found = search.search(search.build_index(docs), asked)
+    assert rows(found, "rank", "doc_id") == [(1, 100), (2, 100), (3, None), (4, -5)]
+
+
 @pytest.mark.parametrize("name", ["lines", "secrets"])
 def test_no_step_of_a_sql_operator_leaves_the_jvm_or_joins_without_a_key(spark, monkeypatch, name):
     own, steps, keep = spark.newSession(), [], Workspace.keep

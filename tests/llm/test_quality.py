@@ -83,3 +83,23 @@ def test_labels_can_make_mild_repetition_a_reason_to_reject(spark, repeated):
     unseen = quality.judge_quality(corpus(spark, texts), labels).where("doc_id >= 200")
     rejected = {doc_id for (doc_id,) in rows(unseen.where("NOT kept"), "doc_id")}
     assert set(range(200, 300, 20)) <= rejected and len(rejected) <= 8
+
+
+def test_scores_equal_path_lengths_that_are_counted_split_by_split():
+    draw = np.random.default_rng(1)
+    sample, probes = draw.normal(size=(40, 3)).round(), draw.normal(size=(30, 3)) * 2
+    forest = IsolationForest.grow(sample, trees=7, rows_per_tree=len(sample))
+
+    def unsplit(size: int) -> float:
+        return 2 * sum(1 / n for n in range(1, size)) - 2 * (size - 1) / size
+
+    def path(row: np.ndarray, tree: int, node: int, peers: list[np.ndarray]) -> float:
+        if node >= 64 or len({tuple(peer) for peer in peers}) == 1:
+            return unsplit(len(peers))
+        feature, cut = forest.features[tree, node], forest.thresholds[tree, node]
+        same_side = [peer for peer in peers if (peer[feature] > cut) == (row[feature] > cut)]
+        assert 0 < len(same_side) < len(peers)
+        return 1 + path(row, tree, 2 * node + int(row[feature] > cut), same_side)
+
+    paths = [np.mean([path(row, tree, 1, list(sample)) for tree in range(7)]) for row in probes]
+    assert forest.scores(probes) == pytest.approx([2 ** (-mean / unsplit(40)) for mean in paths])
