@@ -2,13 +2,13 @@
 
 Follows Goodman, "Classes for fast maximum entropy training" (2001) and the hashed features of
 Mikolov and others, "Strategies for training large scale neural network language models" (2011).
-Words are binned by frequency, and the bins are grouped in classes:
+Words lie in classes, those in larger ones, and so on up to a class of all words:
 
-    P(word | history) = P(class | history) * P(bin | class, history) * P(word | bin)
+    P(word | history) = P(class | history) * P(subclass | class, history) * ...
+                        * P(word | its own class, history)
 
-The first two factors are softmaxes over hashed n-gram and skip features. The third is the word's
-add-one share of its bin, in which the most frequent words are alone. With all weights at zero, the
-model is the add-one unigram model.
+Every factor is a softmax over hashed n-gram and skip features. With all weights at zero, the model
+is the add-one unigram model.
 """
 
 import math
@@ -23,9 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import tasks
-from skyledger.llm.corpus import KEY, keyed, keyed_texts, releasing_shuffles, stored, whole_text
+from skyledger.llm.corpus import (
+    KEY,
+    Workspace,
+    keyed,
+    keyed_texts,
+    releasing_shuffles,
+    stored,
+    whole_text,
+)
 from skyledger.llm.frequencies import most_frequent, sum_counts
-from skyledger.llm.text import Texts, bounds_of, combine, ranges, run_sums
+from skyledger.llm.text import Texts, bounds_of, combine, mix, ranges, run_sums
+from skyledger.llm.word_classes import ClassTree
 from skyledger.operators.joins import lookup
 
 # How far back the words of each feature lie: a bigram, a trigram and two skips.
@@ -33,7 +42,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 # The hash of the end token, which also fills the history before a text's start.
 _BOUNDARY = np.uint64(0)
-_TOKENS_PER_STEP = 1 << 16
+_TOKENS_PER_STEP = 1 << 14
 # Added to the curvature of each weight, so that a few sightings of a feature hardly move it.
 _DAMPING = 30
 
@@ -54,86 +63,84 @@ class Tokens:
             earlier[distance] = np.roll(self.hashes, distance)
             too_early = ranges(self.bounds[:-1], np.minimum(self.counts, distance))
             earlier[distance][too_early] = _BOUNDARY
-        return np.stack([reduce(combine, map(earlier.get, feature)) for feature in FEATURES])
+        kinds = np.arange(1, len(FEATURES) + 1, dtype=np.uint64)[:, None]
+        return np.stack([reduce(combine, map(earlier.get, f), k) for f, k in zip(FEATURES, kinds)])
 
 
 class Predictor:
-    """The part of a model that has a fixed size: the frequent words, their bins and the weights."""
+    """The classes, and a table of weights with a row for each hashed feature and class."""
 
-    def __init__(self, frequent: pa.Table, mass: int, classes: int, table_bits: int):
-        """``frequent`` is sorted by falling count. ``mass`` sums all counts, each plus one."""
+    def __init__(self, tree: ClassTree, table_bits: int):
+        self.tree, self.table_bits = tree, table_bits
+        self.weights = np.zeros((1 << table_bits, tree.log_priors.shape[1]), np.float32)
+
+    def factors(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """Tokens with one of their factors: its weight rows, softmax, outcome and log prior."""
+        contexts = (tokens.contexts() >> 64 - self.table_bits).view(np.int64)
+        ones = np.ones(self.weights.shape[1], np.float32)
+        for start in range(0, len(tokens.hashes), _TOKENS_PER_STEP):
+            run = slice(start, start + _TOKENS_PER_STEP)
+            for chosen, classes, outcomes in self.tree.choices(tokens.hashes[run]):
+                salts = mix(classes.astype(np.uint64)) >> 64 - self.table_bits
+                rows = contexts[:, run].take(chosen, axis=1) ^ salts.view(np.int64)
+                odds = self.tree.log_priors.take(classes, axis=0)
+                log_priors = odds.take(np.arange(len(odds)) * len(ones) + outcomes)
+                for active in rows:
+                    odds += self.weights.take(active, axis=0)
+                np.exp(odds, out=odds)
+                odds /= (odds @ ones)[:, None]
+                yield start + chosen, rows, odds, outcomes, log_priors
+
+    def add_counts(self, texts: pa.Array, observed: np.ndarray, expected: np.ndarray) -> None:
+        """Count each weight's events. Observed less expected is the log likelihood's gradient."""
+        # Two outcomes are added at a time, as one complex number.
+        pairs = expected.view(np.complex64)
+        for _, rows, chances, outcomes, _ in self.factors(Tokens(texts)):
+            by_pair = np.ascontiguousarray(chances.view(np.complex64).T)
+            for places in rows * pairs.shape[1]:
+                np.add.at(observed.ravel(), 2 * places + outcomes, np.float32(1))
+                for pair, chance in enumerate(by_pair):
+                    np.add.at(pairs.ravel()[pair:], places, chance)
+
+    def gains(self, tokens: Tokens) -> np.ndarray:
+        """The log10 of how much likelier each token is after its history than on its own."""
+        gains = np.zeros(len(tokens.hashes))
+        for chosen, _, chances, outcomes, log_priors in self.factors(tokens):
+            gains[chosen] += np.log(chances[np.arange(len(chosen)), outcomes]) - log_priors
+        return gains / math.log(10)
+
+
+class FrequentWords:
+    """The counts that are broadcast, to spare most tokens a join. They change no result."""
+
+    def __init__(self, frequent: pa.Table):
         hashes, counts = frequent["item"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
         order = np.argsort(hashes)
-        rare_bin = classes**2 - 1
-        # One more entry ends every search, and stands for all other words.
+        # One more entry ends every search.
         self.hashes = np.append(hashes[order], ~np.uint64(0))
         self.counts = np.append(counts[order], 0)
-        self.bins = np.append(_frequency_bins(counts, rare_bin)[order], rare_bin)
         self.shift = 63 - len(hashes).bit_length()
         slots = np.arange(1 << 64 - self.shift, dtype=np.uint64) << self.shift
         self.directory = np.searchsorted(self.hashes, slots).astype(np.int32)
 
-        masses = np.bincount(self.bins[:-1], self.counts[:-1] + 1, classes**2).astype(float)
-        masses[rare_bin] = mass - masses.sum()
-        self.bin_shares = np.maximum(masses / mass, 1e-30)
-        by_class = self.bin_shares.reshape(classes, classes)
-        class_shares = by_class.sum(1, keepdims=True)
-        priors = (class_shares.T, by_class / class_shares)
-        self.biases = [np.log(prior, dtype=np.float32) for prior in priors]
-        self.table_bits = table_bits
-        self.weights = np.zeros((2, len(FEATURES), 1 << table_bits, classes), np.float32)
-
-    def entries(self, hashes: np.ndarray) -> np.ndarray:
-        """Each token's place among the frequent words, or -1."""
+    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Each token's count if it is a frequent word, or else 0."""
         places = self.directory[(hashes >> self.shift).view(np.int64)].astype(np.int64)
         behind = np.flatnonzero(self.hashes[places] < hashes)
         while len(behind):
             places[behind] += 1
             behind = behind[self.hashes[places[behind]] < hashes[behind]]
-        return np.where(self.hashes[places] == hashes, places, -1)
-
-    def factors(
-        self, tokens: Tokens, bins: np.ndarray
-    ) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each run of tokens and both levels: the weight rows, the softmax and the outcomes."""
-        contexts = tokens.contexts()
-        ones = np.ones(self.weights.shape[-1], np.float32)
-        for start in range(0, len(bins), _TOKENS_PER_STEP):
-            run = slice(start, start + _TOKENS_PER_STEP)
-            classes, within = np.divmod(bins[run], len(ones))
-            for level, (given, outcomes) in enumerate([(0 * classes, classes), (classes, within)]):
-                rows = (combine(contexts[:, run], given) >> 64 - self.table_bits).view(np.int64)
-                odds = self.biases[level].take(given, axis=0)
-                for table, active in zip(self.weights[level], rows):
-                    odds += table.take(active, axis=0)
-                np.exp(odds, out=odds)
-                odds /= (odds @ ones)[:, None]
-                yield run, level, rows, odds, outcomes
+        return np.where(self.hashes[places] == hashes, self.counts[places], 0)
 
-    def add_counts(self, texts: pa.Array, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Count each weight's events. Observed less expected is the log likelihood's gradient."""
-        tokens = Tokens(texts)
-        bins = self.bins[self.entries(tokens.hashes)]
-        for _, level, rows, chances, outcomes in self.factors(tokens, bins):
-            by_outcome = chances.T.astype(np.float64, order="C")
-            for seen, foreseen, active in zip(observed[level], expected[level], rows):
-                np.add.at(seen.ravel(), outcomes << self.table_bits | active, np.float32(1))
-                for total, chance in zip(foreseen, by_outcome):
-                    total += np.bincount(active, chance, len(total))
-
-    def score(self, texts: pa.Array) -> pa.StructArray:
+    def score(self, texts: pa.Array, predictor: Predictor) -> pa.StructArray:
         """What each text's frequent words add up to, and its other words for a later join."""
         tokens = Tokens(texts)
-        entries = self.entries(tokens.hashes)
-        bins, counts = self.bins[entries], self.counts[entries]
-        ratios = 1 / self.bin_shares[bins]
-        for run, _, _, chances, outcomes in self.factors(tokens, bins):
-            ratios[run] *= chances[np.arange(len(outcomes)), outcomes]
+        counts = self.counts_of(tokens.hashes)
         rare = counts == 0
         return tasks.record(
             n_tokens=tokens.counts,
             frequent_logs=run_sums(np.log10(counts + 1), tokens.bounds, np.float64),
-            gain=run_sums(np.log10(ratios), tokens.bounds, np.float64),
+            gain=run_sums(predictor.gains(tokens), tokens.bounds, np.float64),
             rare=tasks.lists(
                 bounds_of(run_sums(rare, tokens.bounds)), tokens.hashes[rare].view(np.int64)
             ),
@@ -147,23 +154,29 @@ class MaxEntModel:
     counts: DataFrame
     train_tokens: int
     mass: int
+    frequent: FrequentWords
     predictor: Predictor
 
 
 def train(
     docs: DataFrame,
-    classes: int = 16,
-    table_bits: int = 14,
+    classes: int = 8,
+    max_bits: int = 21,
     frequent_words: int = 1 << 18,
-    batches: int = 4,
     epochs: int = 1,
 ) -> MaxEntModel:
     """Learn from every token of every row; a null text is only an end token.
 
-    Documents are dealt into ``batches``. For each, all tasks sum the gradient and its curvature,
-    and the weights take one damped Newton step. Each feature has ``2 ** table_bits`` rows of
-    weights per level. The ``frequent_words`` are broadcast, and all others share the last bin.
+    A class has an even number of ``classes`` or words as its members. Words are hashed to more
+    cells than there are words, and those in one cell share its probability by their counts. The
+    rows of weights grow with the root of the number of tokens, and the updates with its logarithm.
+    Cells and rows are broadcast, so there are at most ``2 ** max_bits`` of each.
+
+    For each update, all tasks sum the gradient and its curvature over one batch of the documents,
+    and the weights take a damped Newton step.
     """
+    if classes % 2:
+        raise ValueError("classes must be even")
     spark = docs.sparkSession
     texts = tasks.on_all_cores(keyed_texts(docs))
 
@@ -172,18 +185,22 @@ def train(
 
     counts = stored(sum_counts(texts, count_tokens, "long"))
     total, distinct = counts.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
-    mass = total + distinct + 1
-    frequent = most_frequent(counts, frequent_words).toArrow()
-    predictor = Predictor(frequent, mass, classes, table_bits)
-    for step in range(batches * epochs):
-        batch = texts.where(F.pmod(F.xxhash64("id"), batches) == step % batches).select("text")
-        with releasing_shuffles(spark):
-            observed, expected = _event_counts(batch, predictor).swapaxes(-1, -2)
-        # Features overlap, so each may only go a part of its way; later steps average out noise.
-        rate = 2.4 / len(FEATURES) / math.sqrt(1 + step / 2)
-        predictor.weights += rate * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
-        predictor.weights.clip(-10, 10, out=predictor.weights)
-    return MaxEntModel(counts, total, mass, predictor)
+    tree = ClassTree(_cell_masses(counts, min(distinct.bit_length() + 3, max_bits)), classes)
+    predictor = Predictor(tree, min(total.bit_length() // 2 + 5, max_bits))
+    batches = max(total.bit_length() // 2 - 6, 4)
+    with Workspace(spark) as work:
+        dealt = texts.select("text", F.pmod(F.hash("id"), batches).alias("batch"))
+        dealt = work.keep(dealt, "batch")
+        for step in range(batches * epochs):
+            batch = dealt.where(F.col("batch") == step % batches).select("text")
+            with releasing_shuffles(spark):
+                seen, expected = _event_counts(batch, predictor)
+            # Features overlap, so each only goes a part of its way; later steps average out noise.
+            rate = 2.4 / len(FEATURES) / math.sqrt(1 + step / 2)
+            predictor.weights += rate * (seen - expected) / ((seen + expected) / 2 + _DAMPING)
+            predictor.weights.clip(-5, 5, out=predictor.weights)
+    frequent = FrequentWords(most_frequent(counts, frequent_words).toArrow())
+    return MaxEntModel(counts, total, total + distinct + 1, frequent, predictor)
 
 
 def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
@@ -191,12 +208,14 @@ def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
 
     Columns: ``doc_id``, ``n_tokens`` (with the end token), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (by the add-one unigram model), ``score`` and ``perplexity``.
-    A null text is empty, and all unseen words are one unknown word.
+    A null text is empty, and an unseen word has the count 0. A very long text is scored whole.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     rows = tasks.on_all_cores(keyed(docs, "doc_id", whole_text().alias("text")))
-    predictor = docs.sparkSession.sparkContext.broadcast(model.predictor)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    frequent, predictor = broadcast(model.frequent), broadcast(model.predictor)
     score = tasks.per_text(
-        lambda texts: predictor.value.score(texts),
+        lambda texts: frequent.value.score(texts, predictor.value),
         "n_tokens long, frequent_logs double, gain double, rare array<long>",
     )
     scored = rows.select(*KEY, "doc_id", score("text").alias("s"))
@@ -226,16 +245,18 @@ def _event_counts(texts: DataFrame, predictor: Predictor) -> np.ndarray:
         for batch in tasks.small_batches(batches):
             current.value.add_counts(batch["text"], *totals)
 
-    totals = tasks.sum_over_tasks(texts, add, (2, *predictor.weights.swapaxes(-1, -2).shape))
+    totals = tasks.sum_over_tasks(texts, add, (2, *predictor.weights.shape))
     current.destroy()
+    tasks.release_memory()
     return totals
 
 
-def _frequency_bins(counts: np.ndarray, bins: int) -> np.ndarray:
-    """Cut words, sorted by falling count, into runs that each take an even share of the rest."""
-    reached = bounds_of(counts)
-    starts = [0]
-    for left in range(bins, 1, -1):
-        taken = reached[starts[-1]]
-        starts.append(np.searchsorted(reached, taken + (reached[-1] - taken) / left))
-    return np.repeat(np.arange(bins), np.diff(starts, append=len(counts)))
+def _cell_masses(counts: DataFrame, bits: int) -> np.ndarray:
+    """Each cell's words' counts, each plus one. The one for unseen words is spread over all."""
+
+    def add(batches, masses):
+        for batch in batches:
+            cells = batch["item"].to_numpy().view(np.uint64) >> 64 - bits
+            np.add.at(masses, cells, batch["count"].to_numpy().astype(np.float32) + 1)
+
+    return tasks.sum_over_tasks(counts, add, 1 << bits) + np.float32(2.0**-bits)

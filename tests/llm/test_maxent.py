@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import maxent, queries
+from skyledger.llm.text import combine, mix
 from tests.llm.corpora import ODD_TEXTS, corpus, split_words, words
 from tests.support import rows
 
@@ -23,7 +24,7 @@ TRAINING = [echoing(random.Random(n)) for n in range(300)] + VOCABULARY + ODD_TE
 
 @pytest.fixture(scope="module")
 def model(spark) -> maxent.MaxEntModel:
-    return maxent.train(corpus(spark, TRAINING), classes=4, table_bits=10, frequent_words=20)
+    return maxent.train(corpus(spark, TRAINING), classes=4, frequent_words=20)
 
 
 def test_counts_and_base_scores_equal_brute_force(spark, model):
@@ -36,17 +37,57 @@ def test_counts_and_base_scores_equal_brute_force(spark, model):
         assert row[4] == pytest.approx(sum(math.log10((c + 1) / mass) for c in seen), rel=1e-12)
 
 
-def test_the_chances_of_all_next_bins_sum_to_one(model):
-    tokens = maxent.Tokens(pa.array([TRAINING[0]]))
-    total = np.zeros(len(tokens.hashes))
-    for number in range(16):
-        chance = np.ones(len(total))
-        bins = np.full(len(total), number)
-        for run, _, _, softmax, chosen in model.predictor.factors(tokens, bins):
-            chance[run] *= softmax[np.arange(len(chosen)), chosen]
-        total += chance
-    assert total == pytest.approx(1, abs=1e-5)
-    assert model.predictor.bin_shares.sum() == pytest.approx(1)
+def plain_factors(predictor: maxent.Predictor, text: str):
+    """Each factor of each token, as its weight rows, its softmax, its priors and its outcome."""
+    hashes = maxent.Tokens(pa.array([text])).hashes
+    padded, shift = np.append(np.zeros(3, np.uint64), hashes), 64 - predictor.table_bits
+    for place in range(len(hashes)):
+        for _, (parent,), (outcome,) in predictor.tree.choices(hashes[[place]]):
+            active = []
+            for kind, feature in enumerate(maxent.FEATURES, 1):
+                context = np.uint64([kind])
+                for distance in feature:
+                    context = combine(context, padded[[place + 3 - distance]])
+                active.append((context ^ mix(np.uint64([parent]))).item() >> shift)
+            priors = [math.exp(value) for value in predictor.tree.log_priors[parent]]
+            odds = [p * math.exp(predictor.weights[active, n].sum()) for n, p in enumerate(priors)]
+            yield active, [value / sum(odds) for value in odds], priors, outcome
+
+
+def test_scores_and_gradients_equal_a_plain_version(spark, model):
+    texts = [TRAINING[0], "", f"never {VOCABULARY[3]} seen"]
+    scores = maxent.score_texts(corpus(spark, texts), model).orderBy("doc_id").collect()
+    gradient = np.zeros(model.predictor.weights.shape)
+    for text, row in zip(texts, scores, strict=True):
+        gain = 0
+        for active, softmax, priors, outcome in plain_factors(model.predictor, text):
+            gain += math.log10(softmax[outcome] / priors[outcome])
+            for weights in active:
+                gradient[weights] += np.eye(4)[outcome] - softmax
+        assert row.score == pytest.approx(row.base_score + gain, rel=1e-5)
+    observed, expected = np.zeros((2, *gradient.shape), np.float32)
+    model.predictor.add_counts(pa.array(texts), observed, expected)
+    assert observed - expected == pytest.approx(gradient, abs=1e-4)
+
+
+def test_the_chances_of_all_next_words_sum_to_one(model):
+    counts = Counter(word for text in TRAINING for word in split_words(text, True))
+    counts[""] = len(TRAINING)
+    tokens = maxent.Tokens(pa.array(f"{VOCABULARY[0]} {VOCABULARY[1]} {word}" for word in counts))
+    gains = model.predictor.gains(tokens)[tokens.bounds[:-1] + 2]
+    chances = [(count + 1) / model.mass * 10**gain for count, gain in zip(counts.values(), gains)]
+    assert 0.999 < sum(chances) < 1.00001
+
+
+def test_the_context_chooses_between_rare_words_of_equal_frequency(spark):
+    chance = random.Random(5)
+    common = words(chance, 600)
+    texts = [" ".join(chance.choices(common, k=300)) for _ in range(300)]
+    trained = maxent.train(corpus(spark, texts + ["strong coffee", "heavy rain"] * 60))
+    asked = corpus(spark, ["strong coffee", "strong rain", "heavy rain", "heavy coffee"])
+    scores = maxent.score_texts(asked, trained).orderBy("doc_id").collect()
+    assert len({round(row.base_score, 9) for row in scores}) == 1
+    assert scores[0].score > scores[1].score + 0.2 and scores[2].score > scores[3].score + 0.2
 
 
 def test_unseen_texts_with_the_pattern_beat_the_unigram_and_their_own_shuffle(spark, model):
@@ -60,9 +101,9 @@ def test_unseen_texts_with_the_pattern_beat_the_unigram_and_their_own_shuffle(sp
 
 
 def test_a_text_scores_the_same_whatever_stands_before_it(model):
-    alone = model.predictor.score(pa.array([TRAINING[0]]))[0]["gain"].as_py()
-    later = model.predictor.score(pa.array([TRAINING[1], "", TRAINING[0]]))[2]["gain"].as_py()
-    assert later == pytest.approx(alone)
+    alone = model.predictor.gains(maxent.Tokens(pa.array([TRAINING[0]])))
+    later = model.predictor.gains(maxent.Tokens(pa.array([TRAINING[1], "", TRAINING[0]])))
+    assert later[-len(alone) :] == pytest.approx(alone)
 
 
 def test_held_out_supplied_documents_beat_the_unigram(spark, data_root):

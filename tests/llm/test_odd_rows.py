@@ -47,7 +47,7 @@ OPERATORS = {
     "tokens": queries.tokenized,
     "groups": jaccard.similarity_groups,
     "quality": lambda docs: quality.judge_quality(docs, docs.selectExpr("*", "1 AS quality")),
-    "scores": lambda docs: maxent.score_texts(docs, maxent.train(docs, table_bits=6, batches=1)),
+    "scores": lambda docs: maxent.score_texts(docs, maxent.train(docs)),
     "repeats": repeats.remove_repeats,
     "secrets": secrets.scan_secrets,
     "languages": lambda d: language.identify_languages(d, language.train_language_model(d)),
