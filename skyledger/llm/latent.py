@@ -73,12 +73,6 @@ class Passages:
         """Each passage's terms, sorted."""
         return np.sort(np.hstack([self.halves[self.first], self.halves[self.first + 1]]))
 
-    @cached_property
-    def places_by_term(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all words in the order of their terms, and each term's bounds in them."""
-        terms = terms_of(self.word_hashes).astype(np.min_scalar_type(TERMS))
-        return np.argsort(terms, kind="stable"), bounds_of(np.bincount(terms, minlength=TERMS))
-
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The lengths of the TF-IDF vectors. A square is the sum of the first odd numbers."""
         squares, odd, previous = np.zeros(len(self), np.float32), np.float32(1), -1

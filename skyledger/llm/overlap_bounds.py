@@ -3,70 +3,14 @@
 Hash collisions only raise a bound, so no stretch that holds enough of a phrase is ruled out.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from skyledger.llm.latent import PASSAGE_WORDS, STRIDE, TERMS, Passages, terms_of
 from skyledger.llm.text import bounds_of, ranges
 
-# A stretch must hold up to this many of a phrase's rarest words. Any number gives the same result.
-_WITNESSES = 12
-# Bounding a pair costs as much as this many hits of a word.
-_HITS_PER_PAIR = 20
-# Within its own language and topic, a word is about this much more frequent than overall.
-_BURSTINESS = 6
-_HITS_PER_STEP = 1 << 18
-_PAIRS_PER_STEP = 1 << 14
 _SLOTS = 512
 _LANE_WORDS = 64
 
 
-class RareWords:
-    """An index of phrases by their rarest words.
-
-    A stretch that lacks at most ``m`` words of a phrase holds ``n`` of its ``m + n`` rarest.
-    """
-
-    def __init__(
-        self, phrases: list[np.ndarray], needed: np.ndarray, reaches: np.ndarray, idf: np.ndarray
-    ):
-        """A phrase's row of ``reaches`` has the ends of its stretch, from a passage's start."""
-        self.witnesses, self.reaches, rarest = np.zeros_like(needed), reaches, []
-        for number, terms in enumerate(map(terms_of, phrases)):
-            terms, spared = terms[np.argsort(-idf[terms])], len(terms) - needed[number]
-            rates = np.cumsum(np.exp(-idf[terms]))[spared:][:_WITNESSES] / PASSAGE_WORDS
-            self.witnesses[number] = _cheapest_count(rates, np.ptp(reaches[number]))
-            rarest.append(np.unique(terms[: spared + self.witnesses[number]]))
-        self.terms = np.concatenate([np.zeros(0, np.int64), *rarest])
-        self.bounds = bounds_of(np.array([len(terms) for terms in rarest], np.int64))
-        self.phrases = np.repeat(np.arange(len(rarest)), np.diff(self.bounds))
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages and phrases, including all pairs whose stretch holds the needed words."""
-        by_term, bounds = passages.places_by_term
-        counts = np.diff(bounds)[self.terms]
-        steps = bounds_of(counts)[self.bounds[:-1]] // _HITS_PER_STEP
-        cuts = self.bounds[np.flatnonzero(np.diff(steps)) + 1]
-        starts = passages.words.bounds[passages.owners] + passages.offsets
-        for step in np.split(np.arange(len(counts)), cuts):
-            places = by_term[ranges(bounds[self.terms[step]], counts[step])]
-            hits = np.sort(self.phrases[step].repeat(counts[step]) << 32 | places)
-            phrases = hits >> 32
-            beyond = np.append(hits, np.full(_WITNESSES, 1 << 62))
-            lasts = beyond[np.arange(len(hits)) + self.witnesses[phrases] - 1]
-            dense = lasts - hits < (self.reaches[:, 1] - self.reaches[:, 0])[phrases]
-            phrases, (before, after) = phrases[dense], self.reaches[phrases[dense]].T
-            tag = phrases << 32
-            low = tag + np.searchsorted(starts, lasts[dense] - tag - after, "right")
-            high = tag + np.searchsorted(starts, hits[dense] - tag - before, "right")
-            low[1:] = np.maximum(low[1:], high[:-1])
-            pairs = ranges(low, high - low)
-            for start in range(0, len(pairs), _PAIRS_PER_STEP):
-                some = pairs[start : start + _PAIRS_PER_STEP]
-                yield some & 0xFFFFFFFF, some >> 32
-
-
 class Subsequences:
     """Bit-parallel common subsequences of hashed words, summed over a phrase's 64-word lanes."""
 
@@ -98,10 +42,3 @@ class Subsequences:
             matched = state & self.masks.take(mask_rows[ended:] + chosen)
             np.bitwise_or(state + matched, state - matched, out=state)
         return np.bincount(pairs, np.bitwise_count(~unmatched), len(phrases))
-
-
-def _cheapest_count(rates: np.ndarray, span: int) -> int:
-    """How many witnesses to ask for, given the hits per word of text for one, two and so on."""
-    counts = np.arange(1, len(rates) + 1)
-    by_chance = np.minimum((_BURSTINESS * span * rates) ** counts / np.cumprod(counts), 1)
-    return counts[np.argmin(STRIDE * rates + _HITS_PER_PAIR * by_chance)]
