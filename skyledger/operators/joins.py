@@ -68,14 +68,14 @@ class Keys:
         keys = broadcast_if_few(self.values, self.at_most)
         return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
-    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may match a key and those that can't, by a Bloom filter of a fixed size.
+    def sift(self, rows: DataFrame, size: int = _BLOOM_WORDS) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match a key and those that can't, by a Bloom filter of bounded size.
 
-        With ``MAX_SIFTED_KEYS`` keys it lets about one stranger in sixteen pass. With ten times as
-        many it no longer helps.
+        With ten keys for each word of its ``size``, it lets about one stranger in sixteen pass. At
+        full size that holds for ``MAX_SIFTED_KEYS``, and with ten times as many it no longer helps.
         """
         hashed = f"xxhash64({', '.join(self.values.columns)})"
-        word = f"pmod(shiftright({hashed}, 18), {_BLOOM_WORDS})"
+        word = f"pmod(shiftright({hashed}, 18), {min(size, _BLOOM_WORDS)})"
         bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
         words = self.values.groupBy(F.expr(f"{word} AS _word"))
         words = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS _bits")))
