@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import KEY, Workspace, keyed, keyed_texts, stored, with_findings
 from skyledger.llm.segment_join import EditLimit, similar_to_earlier
-from skyledger.operators.frames import spread
-from skyledger.operators.joins import broadcast_if_few, lookup
+from skyledger.operators.frames import select_once, spread
+from skyledger.operators.joins import lookup
 
 _PLACE = [*KEY, "line_no"]
 _AS_PLACE = f"struct({', '.join(_PLACE)})"
@@ -50,22 +50,19 @@ def repeated_lines(
     docs: DataFrame, max_edits: int = 2, min_length: int = 20, percent: int = 5
 ) -> DataFrame:
     """The document key and ``line_no``, from 0, of every line that ``dedup_lines`` removes."""
-    limit, lines = EditLimit(max_edits, percent, min_length), _lines(spread(keyed_texts(docs)))
+    limit, texts = EditLimit(max_edits, percent, min_length), spread(keyed_texts(docs))
     with Workspace(docs.sparkSession) as work:
         digests = ("xxhash64(line) AS digest_a", "xxhash64(1, line) AS digest_b")
         with Workspace(docs.sparkSession) as first_step:
-            hashed = first_step.keep(lines.selectExpr(*_PLACE, *digests))
+            hashed = first_step.keep(_lines(texts).selectExpr(*_PLACE, *digests))
             copies, count = work.keep_counted(_later_copies(hashed))
-        distinct = lines.join(broadcast_if_few(copies, count), _PLACE, "left_anti")
-        distinct = distinct.selectExpr(f"{_AS_PLACE} AS place", "line")
-        similar = similar_to_earlier(work, distinct, limit)
+        similar = similar_to_earlier(work, _other_lines(texts, copies, count), limit)
         return stored(copies.unionByName(similar.select("place.*")))
 
 
 def _cleaned(docs: DataFrame, max_edits: int, min_length: int, percent: int) -> DataFrame:
     repeated = repeated_lines(docs, max_edits, min_length, percent)
-    removals = repeated.groupBy(*KEY).agg(F.expr("sort_array(collect_list(line_no)) AS removed"))
-    rows = with_findings(keyed(docs, F.struct("*").alias("row")), removals, repeated.count())
+    rows = _with_removals(keyed(docs, F.struct("*").alias("row")), repeated, repeated.count())
     split = rows.selectExpr("row", "removed", r"explode(array(split(row.text, '\n'))) AS lines")
     between_removals = """
         zip_with(array_prepend(removed, -1), array_append(removed, size(lines)),
@@ -78,8 +75,25 @@ def _cleaned(docs: DataFrame, max_edits: int, min_length: int, percent: int) ->
     )
 
 
+def _with_removals(rows: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    removals = places.groupBy(*KEY).agg(F.expr("sort_array(collect_list(line_no)) AS removed"))
+    return with_findings(rows, removals, count)
+
+
 def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
+    return _not_blank(texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)"))
+
+
+def _other_lines(texts: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """The ``place`` and ``line`` of all ``_lines`` but those at some places."""
+    marked = _with_removals(texts, places, count)
+    split = select_once(marked, *KEY, "removed", r"split(text, '\n') AS lines")
+    others = "array_except(sequence(0, size(lines) - 1), coalesce(removed, array()))"
+    numbered = split.selectExpr("*", f"explode({others}) AS line_no")
+    return _not_blank(numbered.selectExpr(f"{_AS_PLACE} AS place", "lines[line_no] AS line"))
+
+
+def _not_blank(lines: DataFrame) -> DataFrame:
     blanks = F.lit(" \t\v\f\r")
     return lines.where(~blanks.contains(F.left("line", F.lit(1))) | F.col("line").rlike(r"\S"))
 

@@ -34,6 +34,8 @@ _CLASSES_PER_DOUBLING = 3
 # Its exact distance from a pivot would also cost more than it can save.
 _VERY_LONG = 4096
 _COUNTED_CHARACTERS = 16
+# Segments that were met mostly share their keys with each other.
+_SEGMENTS_PER_BLOOM_WORD = 16
 _AT_WORDS = "(at_words > edits)"
 _UNMARKED = r"replace(marked, '\n', ' ')"
 
@@ -196,7 +198,8 @@ def _memberships(work: Workspace, homes: DataFrame, segments: DataFrame) -> Data
     suspects = Keys(*work.keep_counted(segments.select("line").distinct()))
     # A line that is cut evenly can be similar to another without having a segment met.
     probing = suspects.narrow(homes.where(_AT_WORDS)).union(homes.where(f"NOT {_AT_WORDS}"))
-    likely, _ = Keys(segments.selectExpr("key AS probe"), segments.count()).sift(_probes(probing))
+    wanted = Keys(segments.selectExpr("key AS probe"), segments.count())
+    likely, _ = wanted.sift(_probes(probing), wanted.at_most // _SEGMENTS_PER_BLOOM_WORD + 1)
     meeting = likely.join(segments.hint("merge"), F.expr(_MEETS), "left_semi")
     postings = work.keep(segments.drop("reach").union(meeting.drop("spot")))
     leaders = postings.groupBy("key").agg(F.min("line").alias("group"))
