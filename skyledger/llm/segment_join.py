@@ -9,6 +9,7 @@ evenly and probes everywhere, which finds the segments of both kinds. No similar
 
 Pairs are never listed. Segments and probes are each narrowed to those that meet one of the other,
 the lines that share them form groups, and a line is verified against its groups until one matches.
+Lines filled in from one template would all form one group, and are cut again into finer segments.
 """
 
 from dataclasses import dataclass
@@ -24,10 +25,14 @@ from skyledger.operators.joins import Keys, broadcast_if_few, lookup
 
 # A task compares a line with about this many lines of one group, or fewer if they are long.
 TILE_LINES = 256
+# The lines of a larger group than this are cut again.
+CROWD_LINES = 1024
 # Probes outweigh their text, so more text than this is shuffled a few classes of length at a time.
 CHARACTERS_PER_PASS = 1 << 26
 
 _WEIGHT = "least(greatest(length / 512, 1), 16)"
+_FINE_WIDTH = 4
+_LEAST_GAIN = 4
 _PARTS = 8
 _CLASSES_PER_DOUBLING = 3
 # A line this long could flood a key by itself, so its equal probes are merged before they are sent.
@@ -82,7 +87,10 @@ def similar_to_earlier(work: Workspace, lines: DataFrame, limit: EditLimit) -> D
     parts = (entries.where(f"part % {passes} = {number}") for number in range(passes))
     segments = stack(work.keep(_met_segments(part)) for part in parts)
     homes = entries.where("is_home")
-    memberships, count = work.keep_counted(_memberships(work, homes, segments))
+    grouped = work.keep(_grouped(work, segments, _likely_probes(work, homes, segments)))
+    grouped = _without_crowds(work, grouped, homes, min(limit.segment_width(0), _FINE_WIDTH))
+    listed = grouped.groupBy("line").agg(F.collect_list("group").alias("groups"))
+    memberships, count = work.keep_counted(listed)
     texts = Keys(memberships.select("line"), count).narrow(homes)
     texts = texts.selectExpr("line", "place", "length", "edits", f"{_UNMARKED} AS text")
     return _verified(work, work.keep(texts.join(memberships, "line")))
@@ -193,18 +201,47 @@ def _met_segments(entries: DataFrame) -> DataFrame:
     return ranked.where("n > spare").select("key", "line", "reach")
 
 
-def _memberships(work: Workspace, homes: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each line's ``groups``. Keys with the same first line are one, so a family has only a few."""
+def _likely_probes(work: Workspace, homes: DataFrame, segments: DataFrame) -> DataFrame:
+    """The probes that may meet one of some segments, of the lines that may have a similar one."""
     suspects = Keys(*work.keep_counted(segments.select("line").distinct()))
     # A line that is cut evenly can be similar to another without having a segment met.
     probing = suspects.narrow(homes.where(_AT_WORDS)).union(homes.where(f"NOT {_AT_WORDS}"))
     wanted = Keys(segments.selectExpr("key AS probe"), segments.count())
-    likely, _ = wanted.sift(_probes(probing), wanted.at_most // _SEGMENTS_PER_BLOOM_WORD + 1)
-    meeting = likely.join(segments.hint("merge"), F.expr(_MEETS), "left_semi")
+    return wanted.sift(_probes(probing), wanted.at_most // _SEGMENTS_PER_BLOOM_WORD + 1)[0]
+
+
+def _grouped(work: Workspace, segments: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each ``line`` and ``group``. Keys with the same first line are one, so a family has few."""
+    meeting = probes.join(segments.hint("merge"), F.expr(_MEETS), "left_semi")
     postings = work.keep(segments.drop("reach").union(meeting.drop("spot")))
     leaders = postings.groupBy("key").agg(F.min("line").alias("group"))
-    led = lookup(postings, leaders, ["key"]).select("line", "group").distinct()
-    return led.groupBy("line").agg(F.collect_list("group").alias("groups"))
+    return lookup(postings, leaders, ["key"]).select("line", "group").distinct()
+
+
+def _without_crowds(work: Workspace, grouped: DataFrame, homes: DataFrame, width: int) -> DataFrame:
+    """Move lines out of crowded groups if their rarest short segments meet far fewer others."""
+    sizes = grouped.groupBy("group").count()
+    crowded, count = work.keep_counted(sizes.where(f"count > {CROWD_LINES}"))
+    if not count:
+        return grouped
+    sized = lookup(grouped, broadcast_if_few(crowded, count), ["group"], "left")
+    crowd = sized.where("count IS NOT NULL").groupBy("line").agg(F.max("count").alias("partners"))
+    crowd, count = work.keep_counted(crowd)
+    evenly = {"width": F.lit(width), "at_words": F.lit(0), "class": F.lit(0)}
+    lines = spread(work.keep(Keys(crowd.select("line"), count).narrow(homes).withColumns(evenly)))
+    loads = _probes(lines).groupBy(F.col("probe").alias("key")).count()
+    ranked = lookup(_segments(lines), loads, ["key"]).join(crowd, "line").selectExpr(
+        "*", "row_number() OVER (PARTITION BY line ORDER BY count DESC, reach) AS n"
+    )
+    is_rare = f"sum(count) OVER (PARTITION BY line) * {_LEAST_GAIN} < partners AS is_rare"
+    rarest = ranked.where("n > spare").selectExpr("*", is_rare).where("is_rare")
+    rarest, count = work.keep_counted(rarest.select("key", "line", "reach"))
+    if not count:
+        return grouped
+    moved = rarest.select(F.col("line").alias("moved")).distinct()
+    staying = sized.join(moved, F.expr("line = moved AND count IS NOT NULL"), "left_anti")
+    finer = _grouped(work, rarest, _probes(lines)).selectExpr("line", "-1 - group")
+    return staying.select("line", "group").union(finer)
 
 
 def _verified(work: Workspace, members: DataFrame) -> DataFrame:

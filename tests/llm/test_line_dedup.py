@@ -78,7 +78,8 @@ def test_dedup_equals_brute_force_at_every_length(spark, monkeypatch, limit):
     assert rows(result) == brute_force(texts, *limit)
 
 
-def test_crowded_groups_are_met_tile_by_tile_without_losing_a_match(spark, monkeypatch):
+def test_crowded_groups_are_subdivided_without_losing_a_match(spark, monkeypatch):
+    monkeypatch.setattr(segment_join, "CROWD_LINES", 30)
     monkeypatch.setattr(segment_join, "TILE_LINES", 6)
     chance = random.Random(5)
     fields = [chance.choices("abcdefghijklmnop😀é", k=chance.randrange(11)) for _ in range(300)]
@@ -90,13 +91,22 @@ def test_crowded_groups_are_met_tile_by_tile_without_losing_a_match(spark, monke
     assert rows(line_dedup.dedup_lines(corpus(spark, lines))) == brute_force(lines, 2, 20)
 
 
-def test_of_thousands_of_lines_of_one_template_only_the_close_ones_go(spark):
+def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sizes, verified = [], segment_join._verified
+
+    def note_groups(work, members):
+        groups = members.selectExpr("explode(groups)").groupBy("col").count()
+        sizes.extend(size for _, size in rows(groups))
+        return verified(work, members)
+
+    monkeypatch.setattr(segment_join, "_verified", note_groups)
     chance = random.Random(6)
     codes = [chance.randbytes(10).hex() for _ in range(6000)]
     codes += ["".join(edited(chance, code, 2, LETTERS)) for code in codes[-300:]]
     lines = [f"Thank you for your order. Its number is {code}. Please keep it." for code in codes]
     removed = line_dedup.repeated_lines(corpus(spark, lines))
     assert rows(removed, "id") == [(doc_id,) for doc_id in range(6000, 6300)]
+    assert max(sizes) < 40
 
 
 def test_a_removed_line_still_removes_its_own_neighbours_and_empty_documents_go(spark):
