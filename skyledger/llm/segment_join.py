@@ -81,6 +81,13 @@ class EditLimit:
 
 def similar_to_earlier(work: Workspace, lines: DataFrame, limit: EditLimit) -> DataFrame:
     """The ``place`` of each ``line`` that is within the limit of one at an earlier place."""
+    with Workspace(lines.sparkSession) as search:
+        members = work.keep(_members(search, lines, limit))
+    return _verified(work, members)
+
+
+def _members(work: Workspace, lines: DataFrame, limit: EditLimit) -> DataFrame:
+    """The lines that may have a similar one, each with its ``groups``. Similar ones share one."""
     entries = work.keep(_entries(lines, limit), "part")
     size = entries.agg(F.expr("coalesce(sum(length), 0)")).first()[0]
     passes = min(size // CHARACTERS_PER_PASS + 1, _PARTS)
@@ -93,7 +100,7 @@ def similar_to_earlier(work: Workspace, lines: DataFrame, limit: EditLimit) -> D
     memberships, count = work.keep_counted(listed)
     texts = Keys(memberships.select("line"), count).narrow(homes)
     texts = texts.selectExpr("line", "place", "length", "edits", f"{_UNMARKED} AS text")
-    return _verified(work, work.keep(texts.join(memberships, "line")))
+    return texts.join(memberships, "line")
 
 
 def _class_of(length: str) -> str:
@@ -257,9 +264,12 @@ def _verified(work: Workspace, members: DataFrame) -> DataFrame:
     large = work.keep(_in_groups(members).groupBy("group").agg(tiles).where("tiles > 1"))
     count, most = large.selectExpr("count(*)", "coalesce(max(tiles), 1)").first()
     large = broadcast_if_few(large, count)
-    measured, count = work.keep_counted(_pivot_distances(work, members, large, list(tallies)))
-    members = members.join(broadcast_if_few(measured, count), "line", "left")
-    placed = lookup(_in_groups(members), large, ["group"], "left").fillna(1, "tiles")
+    if count:
+        measured = work.keep_counted(_pivot_distances(work, members, large, list(tallies)))
+        members = members.join(broadcast_if_few(*measured), "line", "left")
+        placed = lookup(_in_groups(members), large, ["group"], "left").fillna(1, "tiles")
+    else:
+        placed = _in_groups(members).selectExpr("*", "1 AS tiles", "0 AS pivot", "0 AS distance")
     tiled = placed.selectExpr("*", "int(pmod(xxhash64(line), tiles)) AS tile")
     allowed = "least(edits, other_edits)"
     differences = " + ".join(f"abs({name} - other_{name})" for name in ("length", *tallies))
