@@ -1,9 +1,9 @@
 """All maximal repeats that start at some places, however long they are.
 
 The suffixes are sorted most significant bytes first. Those that agree so far form a *bucket*, and
-each round reads their next ``width`` bytes. Equal continuations merge into one *branch*, and a
+each pass reads their next ``width`` bytes. Equal continuations merge into one *branch*, and a
 bucket's branches are sorted and scanned for intervals. A branch that several suffixes follow to its
-end is a bucket of the next round, which reads further. Only such as are diverse on the left go on.
+end is a bucket of the next pass, which reads further. Only such as are diverse on the left go on.
 """
 
 import numpy as np

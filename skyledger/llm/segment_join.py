@@ -22,6 +22,7 @@ from skyledger.llm.corpus import Workspace
 from skyledger.llm.edit_distance import bounded_edit_distance, within_edits
 from skyledger.operators.frames import select_once, spread, stack
 from skyledger.operators.joins import Keys, broadcast_if_few, lookup
+from skyledger.operators.ordered import over
 
 # A task compares a line with about this many lines of one group, or fewer if they are long.
 TILE_LINES = 256
@@ -42,6 +43,7 @@ _COUNTED_CHARACTERS = 16
 # Segments that were met mostly share their keys with each other.
 _SEGMENTS_PER_BLOOM_WORD = 16
 _AT_WORDS = "(at_words > edits)"
+_STARTS_CHARACTER = "(byte < X'80' OR byte >= X'C0')"
 _UNMARKED = r"replace(marked, '\n', ' ')"
 
 # Lengths and places are compared in steps of about a 256th of the line, packed in 16 bits each.
@@ -163,11 +165,16 @@ def _packed(*values: str) -> str:
     return " | ".join(f"shiftleft({step}, {16 * number})" for number, step in enumerate(steps))
 
 
+def _reach() -> str:
+    lengths = ("length - edits", "length + edits")
+    return _packed(*lengths, "2 * first - length - edits", "2 * last - length + edits")
+
+
 def _probes(homes: DataFrame) -> DataFrame:
     """Each probe's ``spot``: its line's length, and how far from the middle it may be, doubled."""
 
     def of(lines: DataFrame) -> DataFrame:
-        starts = f"IF({_AT_WORDS}, byte = X'20', byte < X'80' OR byte >= X'C0')"
+        starts = f"IF({_AT_WORDS}, byte = X'20', {_STARTS_CHARACTER})"
         spot = _packed("length", "2 * first - length", "2 * last - length")
         found = _at_bytes(lines, _UNMARKED, starts)
         return found.selectExpr("key AS probe", "line AS prober", f"{spot} AS spot")
@@ -189,8 +196,7 @@ def _segments(entries: DataFrame) -> DataFrame:
         "number * width AS first",
         "number * width AS last",
     )
-    lengths = ("length - edits", "length + edits")
-    reach = _packed(*lengths, "2 * first - length - edits", "2 * last - length + edits")
+    reach = _reach()
     return stack(
         cut.selectExpr("key", "line", "class", f"{reach} AS reach", f"{count} - edits - 1 AS spare")
         for cut, count in ((at_words, "at_words"), (even, "int((length + 1) DIV width)"))
@@ -237,16 +243,18 @@ def _without_crowds(work: Workspace, grouped: DataFrame, homes: DataFrame, width
     evenly = {"width": F.lit(width), "at_words": F.lit(0), "class": F.lit(0)}
     lines = spread(work.keep(Keys(crowd.select("line"), count).narrow(homes).withColumns(evenly)))
     loads = _probes(lines).groupBy(F.col("probe").alias("key")).count()
-    ranked = lookup(_segments(lines), loads, ["key"]).join(crowd, "line").selectExpr(
-        "*", "row_number() OVER (PARTITION BY line ORDER BY count DESC, reach) AS n"
-    )
-    is_rare = f"sum(count) OVER (PARTITION BY line) * {_LEAST_GAIN} < partners AS is_rare"
-    rarest = ranked.where("n > spare").selectExpr("*", is_rare).where("is_rare")
-    rarest, count = work.keep_counted(rarest.select("key", "line", "reach"))
+    fine = _at_bytes(lines, _UNMARKED, f"start % width = 0 AND {_STARTS_CHARACTER}")
+    fine = lookup(fine.selectExpr("key", "line", "edits", f"{_reach()} AS reach"), loads, ["key"])
+    ranked = fine.selectExpr("*", f"row_number() {over(['line'], ['count', 'reach'])} AS n")
+    rarest = work.keep(ranked.where("n <= edits + 1"))
+    load = F.expr("IF(max(n) > max(edits), sum(count), NULL) AS load")
+    moved = rarest.groupBy("line").agg(load).join(crowd, "line")
+    moved = moved.where(f"load * {_LEAST_GAIN} < partners").selectExpr("line AS moved")
+    moved, count = work.keep_counted(moved)
     if not count:
         return grouped
-    moved = rarest.select(F.col("line").alias("moved")).distinct()
     staying = sized.join(moved, F.expr("line = moved AND count IS NOT NULL"), "left_anti")
+    rarest = rarest.join(moved, F.expr("line = moved"), "left_semi").select("key", "line", "reach")
     finer = _grouped(work, rarest, _probes(lines)).selectExpr("line", "-1 - group")
     return staying.select("line", "group").union(finer)
 

@@ -24,7 +24,7 @@ MAX_DOCUMENTS = 1 << 12
 _IMPACT_STEP = -(-MAX_IMPACT // 255)
 _CELLS_PER_TERM = 8
 _LOOKUPS_PER_STEP = 1 << 22
-_FIRST_ROUND = 32
+_RESCORED_FIRST = 32
 
 
 def sort_keys(owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ class QueryBatch:
             for ranking, places in zip(self._rankings, self._places):
                 bounds = np.einsum("t,td->d", ranking.weights * _IMPACT_STEP, ceilings[places])
                 waiting = np.flatnonzero(bounds >= ranking.threshold)
-                waiting, size = waiting[np.argsort(-bounds[waiting])], _FIRST_ROUND
+                waiting, size = waiting[np.argsort(-bounds[waiting])], _RESCORED_FIRST
                 while len(waiting):
                     taken, waiting = documents[waiting[:size]], waiting[size:]
                     scores = shard.impacts(ranking.terms, taken) @ ranking.weights
