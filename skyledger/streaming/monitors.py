@@ -12,6 +12,7 @@ from skyledger.cdc.latest import keep_first
 from skyledger.cdc.records import MESSAGE_KEY, OPERATIONS, rows_of
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
+from skyledger.sources.partitions import KeyedTable, Partitioning
 from skyledger.sources.scratch import cached
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
@@ -23,6 +24,9 @@ CHANGE_RATES = "change_rates"
 EARLY_SEGMENTS = "early_segments"
 
 _COUNTED_MESSAGES = "counted_messages"
+_RATE_TABLE = KeyedTable(
+    CHANGE_RATES, ("source_table", "window_start"), Partitioning("md5(string(window_start))")
+)
 _TICKET_ARRIVALS = "ticket_arrivals"
 
 
@@ -53,7 +57,6 @@ def start_change_rates(
 def count_changes(store: Store, batch: DataFrame, model: Model = AIRLINE) -> None:
     """Add a batch to the inserts, updates and deletes per source table and hour of capture."""
     hour = "date_trunc('HOUR', load_date) AS window_start"
-    key = ("source_table", "window_start")
     counts = (F.expr(f"count_if(operation = '{name}') AS {name}s") for name in OPERATIONS)
     deliveries = read_changes(batch, model.keys_only()).selectExpr(
         *MESSAGE_KEY, RECEIVED_DATE, "key_text", "source_table", hour, "operation"
@@ -64,8 +67,8 @@ def count_changes(store: Store, batch: DataFrame, model: Model = AIRLINE) -> Non
             store.fold_partitions(_COUNTED_MESSAGES)
             counted = store.read_partitions(_COUNTED_MESSAGES, received_dates(deliveries))
         store.append(_COUNTED_MESSAGES, unseen(deliveries, counted, "key_text"), "received_date")
-        deltas = store.last_written(_COUNTED_MESSAGES).groupBy(*key).agg(*counts)
-        add_to_totals(store, CHANGE_RATES, deltas, key)
+        deltas = store.last_written(_COUNTED_MESSAGES).groupBy(*_RATE_TABLE.key).agg(*counts)
+        add_to_totals(store, _RATE_TABLE, deltas)
 
 
 def start_early_segments(

@@ -126,7 +126,8 @@ def stream_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes per source table and hour of capture."""
-    return _streamed_store(spark, data_dir, monitors.start_change_rates)[monitors.CHANGE_RATES]
+    store = _streamed_store(spark, data_dir, monitors.start_change_rates)
+    return unlabelled(store[monitors.CHANGE_RATES])
 
 
 def stream_early_children(spark: SparkSession, data_dir: str) -> DataFrame:
