@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY
 from skyledger.operators.ordered import first_per_key, last_per_key
+from skyledger.sources.partitions import KeyedTable, Partitioning
+from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
 
-LATEST_CHANGES = "latest_changes"
+LATEST_CHANGES = KeyedTable("latest_changes", ENTITY_KEY, Partitioning("hash_key", "source_table"))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -20,32 +22,39 @@ def current_rows(changes: DataFrame) -> DataFrame:
     return latest_changes(changes).where("operation <> 'delete'")
 
 
-def advance(store: Store, changes: DataFrame) -> DataFrame:
-    """Record and return the changes that are newer than the stored one of their key.
+def advance(store: Store, scratch: Scratch, changes: DataFrame) -> DataFrame:
+    """Return the changes that are newer than the recorded one of their key, and record them.
 
-    Deletes are kept too, so that an older change can't bring a deleted key back.
+    Only their place in the change order is recorded, not their rows. That of a delete is too, so an
+    older change can't bring a deleted key back.
     """
     newest_first = [f"{column} DESC" for column in CHANGE_ORDER]
     offered = changes.drop("received_at", "key_text")
-    return keep_first(store, LATEST_CHANGES, offered, ENTITY_KEY, newest_first, "source_table")
+    newer = scratch.keep(_winners(store, LATEST_CHANGES, offered, newest_first), "source_table")
+    LATEST_CHANGES.upsert(store, newer.select(*ENTITY_KEY, *CHANGE_ORDER), newer.count())
+    return newer
 
 
 def keep_first(
-    store: Store,
-    name: str,
-    offered: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    partition_by: str | None = None,
+    store: Store, scratch: Scratch, table: KeyedTable, offered: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    """Keep a table at the first row of each key in some order; return the offered rows that won.
+    """Keep a table at each key's first row in some order, and return the offered rows that won."""
+    winners, count = scratch.keep_counted(_winners(store, table, offered, order))
+    table.upsert(store, winners, count)
+    return winners
 
-    ``offered`` is read several times. A stored row wins a tie, so offering it again does nothing.
+
+def _winners(
+    store: Store, table: KeyedTable, offered: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """Each key's first offered row, if it comes before the stored one. A tie goes to the stored.
+
+    ``offered`` is read several times, and of the table only the partitions of its keys.
     """
     candidates = offered.selectExpr("*", "TRUE AS _is_new")
-    if name in store:
-        stored = store.matching(name, offered, key)
-        candidates = candidates.unionByName(stored.selectExpr("*", "FALSE AS _is_new"))
-    winners = first_per_key(candidates, key, [*order, "_is_new"])
-    store.upsert(name, winners.where("_is_new").drop("_is_new"), key, partition_by)
-    return store.last_written(name)
+    if table.name in store:
+        stored = table.matching(store, offered.select(*table.key).distinct())
+        stored = stored.selectExpr("*", "FALSE AS _is_new")
+        candidates = candidates.unionByName(stored, allowMissingColumns=True)
+    firsts = first_per_key(candidates, table.key, [*order, "_is_new"])
+    return firsts.where("_is_new").drop("_is_new")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skyledger.cdc.decode import QUARANTINE, split, stage_feed
-from skyledger.cdc.latest import LATEST_CHANGES, advance
+from skyledger.cdc.latest import advance
 from skyledger.cdc.records import MESSAGE_KEY, rows_of
 from skyledger.functions import literals
 from skyledger.model import Entity, Model
@@ -15,6 +15,8 @@ from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import DELETED, Store
 from skyledger.sources.tables import Export
 
+_MIN_TASK_ROWS = 100_000
+
 
 def create_replica(export: Export, replica_path: str) -> Store:
     """Store the exported tables, each with a ``changed_at`` that is still null."""
@@ -30,18 +32,22 @@ def create_replica(export: Export, replica_path: str) -> Store:
 
 
 def apply_feed(replica: Store, feed: DataFrame, model: Model, export_time: datetime) -> None:
-    """Upsert and delete in all tables at once. Feed slices may come again or out of order."""
+    """Upsert and delete in all tables at once. Feed slices may come again or out of order.
+
+    A slice reads only its keys' partitions of ``LATEST_CHANGES``, and writes only its own rows.
+    """
 
-    def apply(deciding: DataFrame, entity: Entity) -> None:
+    def apply(deciding: DataFrame, entity: Entity, size: int) -> None:
         edits = rows_of(deciding, entity).selectExpr(
             *entity.column_names, "load_date AS changed_at", f"operation = 'delete' AS {DELETED}"
         )
-        replica.upsert(entity.name, edits, entity.key)
+        replica.upsert(entity.name, edits.coalesce(size // _MIN_TASK_ROWS + 1), entity.key)
 
     with Scratch(replica.spark) as scratch, replica.refresh().transaction():
         changes, rejected = split(scratch.keep(stage_feed(feed, model)))
-        advance(replica, changes.where(f"ts_ms > {literals.epoch_millis(export_time)}"))
-        newer = replica.last_written_partitions(LATEST_CHANGES)
-        jobs = [partial(apply, deciding, model[name]) for name, deciding in newer.items()]
+        recent = changes.where(f"ts_ms > {literals.epoch_millis(export_time)}")
+        newer = advance(replica, scratch, recent)
+        sizes = newer.groupBy("source_table").count().collect()
+        jobs = [partial(apply, newer, model[name], size) for name, size in sizes]
         jobs.append(partial(replica.upsert, QUARANTINE, rejected, MESSAGE_KEY))
         concurrently(replica.spark, jobs)

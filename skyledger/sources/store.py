@@ -12,7 +12,6 @@ see ``Store.unused_folders``.
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -25,7 +24,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
-from skyledger.functions import literals
 from skyledger.operators.joins import Keys
 from skyledger.operators.ordered import last_per_key
 from skyledger.sources.files import Files, write_folder
@@ -34,7 +32,6 @@ DELETED = "_deleted"
 
 _LAYER = "_layer"
 _COMMITS = "_commits"
-_MIN_TASK_BYTES = 4 * 2**20
 
 # A table with this many layers of edits has them folded into one, or into the table's own rows
 # if they have grown to this share of them.
@@ -122,13 +119,6 @@ class Store:
         folders = [folder for folder in self._all_partitions(name) if _value(folder) in wanted]
         return self._scan(name, folders).drop(_LAYER)
 
-    def matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """A table's rows with the keys of the given ones, which must be cheap to read again.
-
-        The table is scanned, but hardly any other rows are shuffled.
-        """
-        return self.read(name, Keys(rows.select(*on).distinct(), rows.count()))
-
     def stacked(
         self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
@@ -279,17 +269,6 @@ class Store:
         """The rows or edits of the latest write to a table, read back from their files."""
         return self._scan(name, [self._table(name).last_layer]).drop(_LAYER)
 
-    def last_written_partitions(self, name: str) -> dict[str, DataFrame]:
-        """``last_written`` by partition value, each with few enough tasks to spare tiny files."""
-        table, written = self._table(name), self.last_written(name)
-        partitions = {}
-        for folder in self._partitions(name, table.last_layer):
-            value = _value(folder)
-            tasks = math.ceil(self._files.size(self._path(name, folder)) / _MIN_TASK_BYTES)
-            rows = written.where(f"{table.partition_by} = {literals.text(value)}")
-            partitions[value] = rows.coalesce(tasks)
-        return partitions
-
     def _fold_edits(self, name: str) -> None:
         table = self._tables[name]
         row_bytes, edit_bytes = (

@@ -13,7 +13,7 @@ from skyledger.cdc.records import MESSAGE_KEY, OPERATIONS, rows_of
 from skyledger.model import Model
 from skyledger.operators.joins import lookup
 from skyledger.sources.partitions import KeyedTable, Partitioning
-from skyledger.sources.scratch import cached
+from skyledger.sources.scratch import Scratch, cached
 from skyledger.sources.store import DELETED, Store
 from skyledger.streaming import runner
 from skyledger.streaming.archive import RECEIVED_DATE, received_dates, unseen
@@ -27,7 +27,9 @@ _COUNTED_MESSAGES = "counted_messages"
 _RATE_TABLE = KeyedTable(
     CHANGE_RATES, ("source_table", "window_start"), Partitioning("md5(string(window_start))")
 )
-_TICKET_ARRIVALS = "ticket_arrivals"
+_BY_TICKET = Partitioning("md5(ticket_no)")
+_TICKET_ARRIVALS = KeyedTable("ticket_arrivals", ("ticket_no",), _BY_TICKET)
+_EARLY_TABLE = KeyedTable(EARLY_SEGMENTS, (*MESSAGE_KEY, "ticket_no"), _BY_TICKET)
 
 
 def start_topic_positions(
@@ -83,21 +85,26 @@ def match_early_segments(store: Store, batch: DataFrame) -> None:
 
     A ticket's first arrival can only move to an earlier time. So a segment that isn't early
     needn't be remembered, and a listed one is only looked at again when its ticket's time moves.
+    Both tables are partitioned by ticket, and a batch reads only the partitions of its own.
     """
     model = AIRLINE.only("hub_tickets", "hub_ticket_flights")
     columns = (*MESSAGE_KEY, "ticket_no", "flight_id", "received_at")
-    with cached(read_changes(batch, model)) as changes, store.refresh().transaction():
+    with (
+        Scratch(store.spark) as scratch,
+        cached(read_changes(batch, model)) as changes,
+        store.refresh().transaction(),
+    ):
         arrivals = rows_of(changes, model["tickets"]).selectExpr(
             "ticket_no", "received_at AS ticket_received_at"
         )
-        moved = keep_first(store, _TICKET_ARRIVALS, arrivals, ["ticket_no"], ["ticket_received_at"])
+        moved = keep_first(store, scratch, _TICKET_ARRIVALS, arrivals, ["ticket_received_at"])
         inserts = rows_of(changes, model["ticket_flights"]).where("operation = 'insert'")
-        tickets = store.matching(_TICKET_ARRIVALS, inserts, ["ticket_no"])
+        tickets = _TICKET_ARRIVALS.matching(store, inserts.select("ticket_no").distinct())
         is_timely = "(ticket_received_at <= received_at) IS TRUE"
         judged = lookup(inserts.select(*columns), tickets, ["ticket_no"], "left")
         edits = judged.where(f"NOT ({is_timely})")
         if EARLY_SEGMENTS in store:
-            listed = store[EARLY_SEGMENTS].select(*columns)
+            listed = _EARLY_TABLE.matching(store, moved.select("ticket_no")).select(*columns)
             edits = edits.union(lookup(listed, moved, ["ticket_no"]))
         edits = edits.selectExpr(*columns, "ticket_received_at", f"{is_timely} AS {DELETED}")
-        store.upsert(EARLY_SEGMENTS, edits.distinct(), MESSAGE_KEY)
+        _EARLY_TABLE.upsert(store, *scratch.keep_counted(edits.distinct()))

@@ -132,4 +132,5 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_early_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments that arrived before their ticket, and when the ticket came."""
-    return _streamed_store(spark, data_dir, monitors.start_early_segments)[monitors.EARLY_SEGMENTS]
+    store = _streamed_store(spark, data_dir, monitors.start_early_segments)
+    return unlabelled(store[monitors.EARLY_SEGMENTS])

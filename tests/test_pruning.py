@@ -8,18 +8,30 @@ from pathlib import Path
 import pytest
 
 from skyledger.airline import AIRLINE
+from skyledger.cdc import replica
 from skyledger.cdc.decode import read_changes
 from skyledger.operators import joins
 from skyledger.sources import partitions
 from skyledger.sources import store as store_module
 from skyledger.sources.store import Store
-from skyledger.sources.tables import FEED_SCHEMA
-from skyledger.streaming import totals
+from skyledger.sources.tables import FEED_SCHEMA, Export
+from skyledger.streaming import monitors, totals
 from skyledger.vault import load, log
 from skyledger.vault.erasure import erase_passengers
 from skyledger.vault.lookup import key_history
 from skyledger.vault.stored import OVERRULED, Vault
-from tests.support import at, delete, feed, feed_rows, final_plan, frame, md5, put, rows
+from tests.support import (
+    at,
+    delete,
+    feed,
+    feed_rows,
+    final_plan,
+    frame,
+    md5,
+    put,
+    rows,
+    write_export,
+)
 
 DAY = 86_400
 REFS = [f"B{number:05d}" for number in range(200)]
@@ -162,3 +174,42 @@ def test_the_streaming_totals_read_only_the_partitions_of_a_batch(spark, tmp_pat
             update(store, feed(spark, [delete("flights", 2, flight_id=7)], 1000))
         assert len(before) == 60
         assert rows(store[name]) == [r for r in before if str(r[0]) not in ("P7", "1970-01-08")]
+
+
+def test_the_replica_reads_only_the_partitions_of_a_slice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PREFIX", 50)
+    model, root = AIRLINE.only("bookings"), tmp_path / "replica"
+    export = Export(spark, write_export(tmp_path / "export"), model)
+    tables = replica.create_replica(export, str(root))
+    saves = [put("bookings", 20, book_ref=ref) for ref in REFS]
+    for first, last in ((0, 10), (10, 200)):
+        replica.apply_feed(tables, feed(spark, saves[first:last], first), model, at(0))
+
+    updated, outdated, deleted = REFS[1], REFS[2], REFS[50]
+    changes = [
+        put("bookings", 30, book_ref=updated),
+        delete("bookings", 10, book_ref=outdated),
+        delete("bookings", 30, book_ref=deleted),
+    ]
+    needed = {f"{bucket(ref)}@all" for ref in (updated, outdated, deleted)}
+    expected = [(ref, at(30 if ref == updated else 20)) for ref in REFS if ref != deleted]
+    for messages in (changes, [*changes, saves[50]]):
+        with only_readable(root, needed.__contains__):
+            replica.apply_feed(tables, feed(spark, messages, 1000), model, at(0))
+        assert rows(tables["bookings"], "book_ref", "changed_at") == expected
+
+
+def test_the_early_segments_read_only_the_partitions_of_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PREFIX", 20)
+    store = Store(spark, str(tmp_path))
+    segments = [put("ticket_flights", 1, ticket_no=f"T{n}") for n in range(60)]
+    tickets = [put("tickets", 1, ticket_no=f"T{n}") for n in range(60)]
+    monitors.match_early_segments(store, feed(spark, segments + tickets[:59], 100))
+
+    batch = feed_rows([tickets[7]]) + feed_rows([tickets[59], segments[8]], 1000)
+    needed = {f"key-{md5(ticket)[0]}@all" for ticket in ("T7", "T8", "T59")}
+    with only_readable(tmp_path, needed.__contains__):
+        monitors.match_early_segments(store, frame(spark, batch, FEED_SCHEMA))
+    assert rows(store[monitors.EARLY_SEGMENTS], "seq", "ticket_received_at") == [
+        (100 + n, at(1000 if n == 59 else 160 + n)) for n in range(60) if n != 7
+    ]

@@ -145,6 +145,6 @@ def test_many_keys_are_not_broadcast_but_their_bloom_filter_is(strict, tmp_path,
     write_table(strict.range(100), str(tmp_path), "t")
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     store = Store(strict, str(tmp_path))
-    few, many = (final_plan(store.matching("t", strict.range(n), ["id"])) for n in (10, 11))
+    few, many = (final_plan(store.read("t", joins.Keys(strict.range(n), n))) for n in (10, 11))
     assert re.findall(r"BroadcastHashJoin .*\[(\w+)#\d+L\], LeftSemi", few) == ["id"]
     assert re.findall(r"BroadcastHashJoin .*\[(\w+)#\d+L\], LeftSemi", many) == ["_word"]
