@@ -6,13 +6,13 @@ merges only for words that it doesn't hold, so the ids never depend on the lexic
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import tasks
@@ -33,6 +33,7 @@ class Codec:
 
     vocabulary: Broadcast
     lexicon_file: str
+    spaced_tokens: str = field(repr=False)
 
     def encode(self, text: Column) -> Column:
         """All token ids of a text. None are added, and a null or blank text has none.
@@ -52,35 +53,40 @@ class Codec:
 
         Null and unknown ids are skipped. A null list gives null.
         """
-        tokens = F.split(F.lit(" ".join(self.vocabulary.value.tokens)), " ")
+        tokens = F.split(F.lit(self.spaced_tokens), " ")
         return F.array_join(F.transform(ids, lambda number: F.get(tokens, number)), " ")
 
 
 def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100_000) -> Codec:
     """A codec for any text, fastest for the ``lexicon_words`` most frequent words of ``docs``."""
     spark = tasks.prepare(docs.sparkSession)
-    definition = Files(spark, tokenizer_file).read_text(tokenizer_file)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(definition))
+    vocabulary, spaced_tokens = _broadcast_vocabulary(spark, tokenizer_file)
 
     def count_words(texts):
         chunks, words = vocabulary.value.words(texts)
         uses = np.bincount(chunks.flatten(), minlength=len(words))
         return words.flatten(), np.repeat(uses, words.value_lengths())
 
-    def merge_words(words):
-        return pa.array(map(vocabulary.value.merge, words.to_pylist()), pa.list_(pa.int32()))
+    def compile_words(frequent):
+        words = frequent["item"].to_pylist()
+        lexicon = Lexicon.compile(zip(words, map(vocabulary.value.merge, words)))
+        return pa.table({"lexicon": [lexicon.to_bytes()]})
 
     texts = tasks.on_all_cores(docs.select(whole_text().alias("text")))
     with Workspace(spark) as work:
         counts = work.keep(sum_counts(texts, count_words, "string", _BATCH_BYTES))
         frequent = most_frequent(counts.where("octet_length(item) <= 64"), lexicon_words)
-        merged = frequent.select("item", tasks.per_text(merge_words, "array<int>")("item"))
-        words, ids = merged.toArrow().columns
-    lexicon = Lexicon.compile(zip(words.to_pylist(), ids.to_pylist()))
+        compiled = frequent.groupBy().applyInArrow(compile_words, "lexicon binary").collect()
+    content = compiled[0].lexicon if compiled else Lexicon.compile([]).to_bytes()
     name = f"lexicon-{uuid.uuid4().hex}.npy"
-    spark.sparkContext.addFile(tasks.share_file(spark, name, lexicon.to_bytes()))
+    spark.sparkContext.addFile(tasks.share_file(spark, name, content))
     tasks.release_memory()
-    return Codec(vocabulary, name)
+    return Codec(vocabulary, name, spaced_tokens)
+
+
+def _broadcast_vocabulary(spark: SparkSession, tokenizer_file: str) -> tuple[Broadcast, str]:
+    vocabulary = Vocabulary(Files(spark, tokenizer_file).read_text(tokenizer_file))
+    return spark.sparkContext.broadcast(vocabulary), " ".join(vocabulary.tokens)
 
 
 def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
