@@ -6,6 +6,7 @@ and rows that share only an id are different documents. A null text is an empty
 id comes after all others.
 """
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,10 @@ KEY = ["id", "variant"]
 LAST_ID = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# At most this share of the time goes to the garbage collections that free old broadcasts.
+_COLLECTION_SHARE = 0.05
+
+_next_collection = 0.0
 
 
 def whole_text() -> Column:
@@ -63,13 +68,26 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops a query's shuffle files as soon as the query has ended."""
+    """Within the block, Spark drops a query's shuffle files as soon as the query has ended.
+
+    What the queries broadcast is let go at the end of this block or of one soon after.
+    """
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    _release_broadcasts(spark)
+
+
+def _release_broadcasts(spark: SparkSession) -> None:
+    """Spark drops a broadcast table once its handle is collected, and a JVM would rather grow."""
+    global _next_collection
+    started = time.monotonic()
+    if started >= _next_collection:
+        spark.sparkContext._jvm.System.gc()
+        _next_collection = started + (time.monotonic() - started) / _COLLECTION_SHARE
 
 
 class Workspace(Scratch):
