@@ -6,7 +6,6 @@ and rows that share only an id are different documents. A null text is an empty
 id comes after all others.
 """
 
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import session
+from skyledger.llm.jvm_memory import release_when_due
 from skyledger.operators import joins
 from skyledger.sources.scratch import Scratch
 
@@ -21,10 +21,6 @@ KEY = ["id", "variant"]
 LAST_ID = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# At most this share of the time goes to the garbage collections that free old broadcasts.
-_COLLECTION_SHARE = 0.05
-
-_next_collection = 0.0
 
 
 def whole_text() -> Column:
@@ -78,16 +74,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    _release_broadcasts(spark)
-
-
-def _release_broadcasts(spark: SparkSession) -> None:
-    """Spark drops a broadcast table once its handle is collected, and a JVM would rather grow."""
-    global _next_collection
-    started = time.monotonic()
-    if started >= _next_collection:
-        spark.sparkContext._jvm.System.gc()
-        _next_collection = started + (time.monotonic() - started) / _COLLECTION_SHARE
+    release_when_due(spark)
 
 
 class Workspace(Scratch):
