@@ -186,3 +186,31 @@ def test_a_verbatim_passage_counts_however_long_its_item(spark):
     items = benchmark(spark, [" ".join(item)])
     result = flag_contaminated(corpus(spark, texts), items, Search(rank=16))
     assert rows(result.where("contaminated"), "doc_id") == [(n,) for n in range(20)]
+
+
+def test_the_latent_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    fitted = []
+
+    def counting_svd(texts, idf, rank):
+        fitted.append(latent.inverse_frequencies(texts)[1])
+        return latent.randomised_svd(texts, idf, rank)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", counting_svd)
+    chance, quote = random.Random(10), " ".join(VOCABULARY[:30])
+    texts = [quote, *(" ".join(chance.choices(VOCABULARY, k=4)) for _ in range(50_000))]
+    result = flag_contaminated(corpus(spark, texts), benchmark(spark, [quote]), Search(rank=8))
+    assert fitted == [len(texts) + 1]
+    assert rows(result.where("contaminated"), "doc_id") == [(0,)]
+
+
+def test_adding_to_terms_equals_the_dense_product(monkeypatch):
+    monkeypatch.setattr(latent, "_HALVES_PER_SORT", 7)
+    chance = random.Random(11)
+    texts = [" ".join(prose(chance, VOCABULARY, count)) for count in (300, 0, 1, 16, 17, 32, 33)]
+    passages = latent.Passages(pa.array(texts))
+    counts = np.array([np.bincount(terms, minlength=latent.TERMS) for terms in passages.terms])
+    counts[:, 0] = 0
+    matrix = np.random.default_rng(0).integers(-9, 9, (len(passages), 3)).astype(np.float32)
+    product = np.ones((latent.TERMS, 3), np.float32)
+    passages.add_to_terms(matrix, product)
+    assert np.array_equal(product, 1 + counts.T @ matrix)
