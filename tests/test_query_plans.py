@@ -108,10 +108,10 @@ def test_a_rebuild_shuffles_wide_rows_only_for_the_log_and_persists_nothing(
     load.load_feed(strict, feed_path(folder), str(tmp_path), AIRLINE.only("bookings"))
     plans = "".join(written)
     wide = [sum("record#" in columns for columns in shuffled_columns([plan])) for plan in written]
-    # The overruled are joined and made distinct. The log is counted, dated and put in partitions.
-    assert sorted(filter(None, wide)) == [2, 3]
+    # The overruled are joined and made distinct. For the log, rivals are counted and all are dated.
+    assert sorted(filter(None, wide)) == [2, 2]
     assert "InMemoryRelation" not in plans and plans.count("from_json(") == 1
-    assert re.search(r"hashpartitioning\(hash_key#\d+, source_table#\d+, slice#", plans)
+    assert re.search(r"rangepartitioning\(source_table#[^,]+, md5\([^,]+, slice#", plans)
 
 
 def test_the_daily_mart_finds_its_flights_once_and_narrows_before_any_shuffle(
