@@ -12,18 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, MESSAGE_KEY, rows_of
+from skyledger.cdc.records import CHANGE_ORDER, MESSAGE_KEY, TEXT_KEY, rows_of, with_hash_key
 from skyledger.functions import literals
 from skyledger.model import Entity, Model
 from skyledger.operators.frames import stack
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, sift_frequent
 from skyledger.operators.nearest import nearest_not_greater
-from skyledger.operators.ordered import first_per_key, with_neighbours, with_preceding
+from skyledger.operators.ordered import first_per_key, over, with_neighbours, with_preceding
 from skyledger.operators.temporal import HISTORY_SLICES, is_valid_at
 from skyledger.session import concurrently
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.store import Store
-from skyledger.vault.history import CHANGE_KEY, STARTS_VERSION
+from skyledger.vault.history import STARTS_VERSION
 
 BELIEF = (
     "source_table",
@@ -35,7 +35,11 @@ BELIEF = (
     "known_to",
 )
 
-_STARTER = (*ENTITY_KEY, "position")
+# Each change of a key with no more than this many is simply compared with all later ones.
+FEW_CHANGES = 16
+
+_CHANGE = (*TEXT_KEY, *CHANGE_ORDER)
+_STARTER = (*TEXT_KEY, "position")
 
 
 def belief_table(entity_name: str) -> str:
@@ -92,16 +96,44 @@ def beliefs(changes: DataFrame, scratch: Scratch, precision: str = "second") ->
 
     Changes received at one instant take effect together, and a repeated one counts from the first.
     """
-    distinct = first_per_key(changes, CHANGE_KEY, ["received_at"])
+    kept = scratch.keep(changes.select(*_CHANGE, "load_date", "received_at", "operation", "record"))
+    busy, quiet = sift_frequent(kept, TEXT_KEY, FEW_CHANGES)
+    held = stack([_of_quiet_keys(quiet), _of_busy_keys(busy, scratch, precision)])
+    lasting = held.where("NOT load_end_date <=> load_date")
+    return with_hash_key(lasting).select(*BELIEF, "hash_key", "record")
+
+
+def _of_quiet_keys(changes: DataFrame) -> DataFrame:
+    """An end holds from the first arrival of its date to the first of an earlier date."""
+    distinct = first_per_key(changes.repartition(*TEXT_KEY), _CHANGE, ["received_at"])
+    onward = over(TEXT_KEY, CHANGE_ORDER, "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
+    later = f"collect_list(struct(load_date, received_at)) {onward} AS later"
+    ends = "explode(array_append(array_distinct(later.load_date), NULL)) AS load_end_date"
+    first_arrival = "array_min(filter(later, other -> {}).received_at)".format
+    of_end = first_arrival("other.load_date = load_end_date")
+    of_earlier = first_arrival("other.load_date < load_end_date OR load_end_date IS NULL")
+    return (
+        distinct.selectExpr("*", later)
+        .where(STARTS_VERSION)
+        .selectExpr("*", ends)
+        .selectExpr("*", f"greatest(received_at, {of_end}) AS known_from")
+        .selectExpr("*", f"{of_earlier} AS known_to")
+        .where("(known_to <= known_from) IS NOT TRUE")
+        .select(*BELIEF, "record")
+    )
+
+
+def _of_busy_keys(changes: DataFrame, scratch: Scratch, precision: str) -> DataFrame:
+    distinct = first_per_key(changes, _CHANGE, ["received_at"])
     slices = HISTORY_SLICES[precision]
-    numbered = with_preceding(distinct, ENTITY_KEY, CHANGE_ORDER, None, "sum", "1")
+    numbered = with_preceding(distinct, TEXT_KEY, CHANGE_ORDER, None, "sum", "1")
     numbered = scratch.keep(numbered.withColumnRenamed("preceding", "position"))
     arrivals = numbered.selectExpr(
         *_STARTER, "overall AS size", "received_at AS value", "load_date AS payload"
     )
-    neighbours = nearest_not_greater(arrivals, ENTITY_KEY, scratch)
+    neighbours = nearest_not_greater(arrivals, TEXT_KEY, scratch)
     successions = neighbours.where("side > 0 OR found IS NOT NULL").selectExpr(
-        *ENTITY_KEY,
+        *TEXT_KEY,
         "IF(side > 0, position, found.position) AS position",
         "IF(side > 0, found.payload, payload) AS load_end_date",
         "value",
@@ -110,6 +142,4 @@ def beliefs(changes: DataFrame, scratch: Scratch, precision: str = "second") ->
     by_end = slices.replace("load_date", "load_end_date")
     following = {"known_to": "known_from"}
     spans = with_neighbours(ends, _STARTER, ["known_from"], by_end, following=following)
-    starters = numbered.where(STARTS_VERSION).drop("load_end_date")
-    held = lookup(spans, starters, _STARTER).where("NOT load_end_date <=> load_date")
-    return held.select(*BELIEF, "hash_key", "record")
+    return lookup(spans, numbered.where(STARTS_VERSION), _STARTER).select(*BELIEF, "record")

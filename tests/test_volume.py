@@ -92,3 +92,15 @@ def test_the_stored_timeline_equals_the_plain_one(unruly):
     stored, plain = history.stored_timeline(changes), history.timeline(changes)
     is_first = "load_date = min(load_date) OVER (PARTITION BY hash_key)"
     assert rows(stored, *plain.columns, "is_first") == rows(plain, "*", is_first)
+
+
+def test_quiet_keys_get_the_same_beliefs_from_far_fewer_shuffled_rows(
+    spark, unruly, job_group, monkeypatch
+):
+    changes = materialize(read_changes(unruly, BOOKINGS))
+    start = shuffled_rows(spark)
+    found = rows(bitemporal.beliefs(changes, Scratch(spark)))
+    middle = shuffled_rows(spark)
+    monkeypatch.setattr(bitemporal, "FEW_CHANGES", 0)
+    assert found == rows(bitemporal.beliefs(changes, Scratch(spark)))
+    assert 2 * (middle - start) < shuffled_rows(spark) - middle
