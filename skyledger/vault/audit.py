@@ -12,8 +12,8 @@ from skyledger.cdc.records import CHANGE_ORDER, as_changes, field
 from skyledger.cdc.snapshot import export_changes
 from skyledger.functions import keys, literals
 from skyledger.model import Entity, Link, Model
-from skyledger.operators.frames import stack, unnest
-from skyledger.operators.joins import lookup
+from skyledger.operators.frames import select_once, stack, unnest
+from skyledger.operators.joins import Keys, lookup, sift_frequent
 from skyledger.operators.ordered import with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 from skyledger.sources.scratch import materialize
@@ -44,20 +44,25 @@ def key_problems(vault: Vault) -> DataFrame:
     A row is a ``vault_table``, ``problem``, ``hash_key`` and ``load_date`` with its ``row_count``.
     """
     place = ("vault_table", "hash_key", "load_date")
-    stored = vault.rows(f"{_hub_references(vault.model)} AS needs")
-    counted = materialize(stored.groupBy(*place, "needs").agg(F.expr("count(*) AS row_count")))
-    hubs = counted.where(F.col("vault_table").isin([entity.hub for entity in vault.model]))
-    hubs = hubs.groupBy("vault_table", "hash_key").agg(
-        F.expr("min(load_date) AS load_date"), F.expr("sum(row_count) AS row_count")
+    stored = select_once(vault.rows(f"{_hub_references(vault.model)} AS needs"), *place, "needs")
+    is_hub = F.col("vault_table").isin([entity.hub for entity in vault.model])
+    keyed = stored.where("size(needs) < 2").withColumn("version", F.when(~is_hub, stored.load_date))
+    key = ("vault_table", "hash_key", "version")
+    rivals, _ = sift_frequent(keyed, key)
+    counted = rivals.groupBy(*key, "needs").agg(
+        F.expr("min(load_date) AS load_date"), F.expr("count(*) AS row_count")
     )
-    satellites = counted.where("size(needs) = 1").drop("needs")
-    repeated = stack([hubs, satellites]).where("row_count > 1")
-    references = counted.selectExpr(*place, "row_count", "inline(needs)")
-    known = hubs.selectExpr("vault_table AS hub", "hash_key AS hub_key")
-    broken = lookup(references, known, ["hub_key", "hub"], "left_anti").groupBy(*place, "problem")
+    repeated = counted.where("row_count > 1").select(*place, "row_count")
+    references = stored.selectExpr(*place, "inline(needs)")
+    known = stored.where(is_hub).selectExpr("vault_table AS hub", "hash_key AS hub_key")
+    needed = references.select("hub_key", "hub").distinct()
+    # As a struct, a null reference is equal to itself.
+    target = "struct(hub_key, hub) AS target"
+    missing = materialize(needed.join(known, needed.columns, "left_anti").selectExpr(target))
+    broken = Keys(missing, missing.count()).narrow(references.selectExpr("*", target))
     found = [
         repeated.selectExpr("*", "'duplicate_key' AS problem"),
-        broken.agg(F.expr("sum(row_count) AS row_count")),
+        broken.groupBy(*place, "problem").agg(F.expr("count(*) AS row_count")),
     ]
     return stack(found).select("vault_table", "problem", "hash_key", "load_date", "row_count")
 

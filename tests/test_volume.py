@@ -104,3 +104,11 @@ def test_quiet_keys_get_the_same_beliefs_from_far_fewer_shuffled_rows(
     monkeypatch.setattr(bitemporal, "FEW_CHANGES", 0)
     assert found == rows(bitemporal.beliefs(changes, Scratch(spark)))
     assert 2 * (middle - start) < shuffled_rows(spark) - middle
+
+
+def test_the_key_audit_makes_no_copy_of_the_vault(spark, tmp_path, written):
+    vault = Vault(spark, str(tmp_path), BOOKINGS)
+    load.merge_feed(vault, feed(spark, [put("bookings", 10, book_ref=ref) for ref in REFS]))
+    written.clear()
+    assert rows(audit.key_problems(vault)) == []
+    assert sum(spark.read.parquet(path).count() for path in written) == 0
