@@ -98,6 +98,9 @@ class Store:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def has_edits(self, name: str) -> bool:
+        return bool(self._table(name).edits)
+
     def read(self, name: str, among: Keys | None = None) -> DataFrame:
         """A table's rows, or those ``among`` some values, which are picked before any shuffle."""
         table = self._table(name)

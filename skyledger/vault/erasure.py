@@ -59,9 +59,13 @@ def erase_passengers(vault: Vault, requests: DataFrame) -> list[str]:
         with store.transaction():
             store.append(ERASED_IDS, new)
             partitioning = vault.partitioning
-            log = partitioning.clustered(without_erased(vault, store[CHANGE_LOG]))
-            store.replace(CHANGE_LOG, log, partitioning.column)
-            entries = store[CHANGE_LOG].where(partitioning.in_group("tickets"))
+            log, is_ticket = store[CHANGE_LOG], partitioning.in_group("tickets")
+            cleared = partitioning.clustered(without_erased(vault, log.where(is_ticket)))
+            others = log.where(f"NOT {is_ticket}")
+            # Only edits scatter a partition's rows on their way from the files.
+            others = partitioning.clustered(others) if store.has_edits(CHANGE_LOG) else others
+            store.replace(CHANGE_LOG, others.union(cleared), partitioning.column)
+            entries = store[CHANGE_LOG].where(is_ticket)
             rewrite = partial(replace_table, vault, partitioning.digits)
             jobs = [partial(rewrite, satellite, entries) for satellite in satellites]
             for name in cleaners.keys() & store.names:

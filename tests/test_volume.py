@@ -112,3 +112,14 @@ def test_the_key_audit_makes_no_copy_of_the_vault(spark, tmp_path, written):
     written.clear()
     assert rows(audit.key_problems(vault)) == []
     assert sum(spark.read.parquet(path).count() for path in written) == 0
+
+
+def test_an_erasure_shuffles_only_the_tickets_of_the_log(spark, tmp_path, job_group):
+    vault = Vault(spark, str(tmp_path), AIRLINE.only("hub_bookings", "tickets"))
+    saves = [put("tickets", 10, passenger_id="P7"), *(put("bookings", 5, book_ref=r) for r in REFS)]
+    load.merge_feed(vault, feed(spark, saves))
+    before = shuffled_rows(spark)
+    erase_passengers(vault, frame(spark, [("P7",)], "passenger_id string"))
+    assert shuffled_rows(spark) - before < len(REFS) / 2
+    assert rows(vault["sat_tickets_passenger_id"], "passenger_id") == [(None,)]
+    assert vault.timeline().count() == len(saves)
