@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from skyledger.cdc.decode import QUARANTINE
 from skyledger.cdc.mend import decode_mended
-from skyledger.cdc.records import ENTITY_KEY, LOAD_DATES, MESSAGE_KEY, as_changes
+from skyledger.cdc.records import (
+    ENTITY_KEY,
+    LOAD_DATES,
+    MESSAGE_KEY,
+    TEXT_KEY,
+    as_changes,
+    with_hash_key,
+)
 from skyledger.cdc.snapshot import export_changes, unloadable_keys
 from skyledger.functions import literals
 from skyledger.operators.joins import Keys
@@ -35,15 +42,16 @@ def repair_from_export(vault: Vault, export: Export, export_time: datetime) -> D
         raise ValueError(f"the export has faulty keys, such as {faulty}")
     stamp = f"{literals.epoch_millis(export_time)}L"
     load_date = LOAD_DATES[vault.precision].replace("ts_ms", stamp)
-    key = [*ENTITY_KEY, "key_text"]
+    key = list(TEXT_KEY)
     stored = vault.timeline().where(is_valid_at(load_date)).selectExpr(
         *key, f"IF({STARTS_VERSION}, record, NULL) AS stored", "load_date AS stored_at"
     )
     compared = exported.select(*key, "record").join(stored, key, "full")
     differing = compared.where(f"NOT record <=> stored AND NOT stored_at <=> {load_date}")
     repairs, count = Scratch(vault.spark).keep_counted(
-        differing.selectExpr(
-            *key,
+        with_hash_key(differing).selectExpr(
+            *ENTITY_KEY,
+            "key_text",
             f"'{REPAIR_TOPIC}' AS topic",
             "-1L AS seq",
             f"{literals.timestamp(export_time)} AS received_at",

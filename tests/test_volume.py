@@ -123,3 +123,13 @@ def test_an_erasure_shuffles_only_the_tickets_of_the_log(spark, tmp_path, job_gr
     assert shuffled_rows(spark) - before < len(REFS) / 2
     assert rows(vault["sat_tickets_passenger_id"], "passenger_id") == [(None,)]
     assert vault.timeline().count() == len(saves)
+
+
+def test_an_export_is_compared_without_shuffling_hash_keys(spark, tmp_path, written):
+    vault = Vault(spark, str(tmp_path / "vault"), BOOKINGS)
+    load.merge_feed(vault, feed(spark, [put("bookings", 10)]))
+    export = Export(spark, write_export(tmp_path, bookings=[{}]), BOOKINGS)
+    written.clear()
+    assert rows(repair.repair_from_export(vault, export, at(20))) == []
+    (plan,) = written.values()
+    assert shuffles_of("key_text", plan) and not shuffles_of("hash_key", plan)
