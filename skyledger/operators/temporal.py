@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup, lookup_where
-from skyledger.operators.ordered import over
+from skyledger.operators.joins import lookup, lookup_where, sift_frequent
+from skyledger.operators.ordered import MAX_WINDOW_ROWS, over
 
 # Slices of a key's history for the operators in ``ordered``. A key has at most one version per
 # load date, so a slice holds at most 2^16 or 2^19 rows however large the data is.
@@ -108,12 +108,15 @@ def _covered_cells() -> str:
 def merge_runs(versions: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Merge versions that follow each other without a gap and hold the same values.
 
-    Input and output have a ``version_count``, so merging again changes nothing. Runs are merged
-    within slices of time first; only each slice's first and last run are compared across slices.
+    Input and output have a ``version_count``, so merging again changes nothing. A busy key's runs
+    are merged within slices of time first; only each slice's first and last run are compared across
+    slices. ``versions`` must be cheap to read again.
     """
     slice_by = HISTORY_SLICES["second"]
-    runs = _merge_groups(versions.selectExpr("*", f"{slice_by} AS _group"), key, values)
-    edges_together = runs.withColumn("_group", F.expr("IF(_is_edge, NULL, _group)"))
+    busy, quiet = sift_frequent(versions, key, MAX_WINDOW_ROWS)
+    runs = _merge_groups(busy.selectExpr("*", f"{slice_by} AS _group"), key, values)
+    runs = runs.withColumn("_group", F.expr("IF(_is_edge, NULL, _group)")).drop("_is_edge")
+    edges_together = runs.union(quiet.selectExpr("*", "NULL AS _group").select(*runs.columns))
     return _merge_groups(edges_together, key, values).drop("_group", "_is_edge")
 
 

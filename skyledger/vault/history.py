@@ -87,6 +87,11 @@ def versions(changes: DataFrame, precision: str = "second") -> DataFrame:
     return timeline(changes, precision).where(STARTS_VERSION)
 
 
+def stored_versions(changes: DataFrame, precision: str = "second") -> DataFrame:
+    """The ``versions`` of changes that are cheap to read again, by way of ``stored_timeline``."""
+    return stored_timeline(changes, precision).where(STARTS_VERSION).drop("is_first")
+
+
 def transitions(changes: DataFrame, precision: str = "second") -> DataFrame:
     """The timeline with ``old_record``: that of the version which each change ends, if any."""
     old_record = {"old_record": f"IF({STARTS_VERSION}, record, NULL)"}

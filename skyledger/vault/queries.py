@@ -325,7 +325,8 @@ def journey_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all satellites with one row per run of an unchanged value, and list the runs."""
     scratch = Scratch(spark)
-    versions = scratch.keep(versions_in(spark, data_dir, *AIRLINE.names), "source_table")
+    changes = scratch.keep(changes_in(spark, data_dir, AIRLINE.only(*AIRLINE.names)))
+    versions = scratch.keep(history.stored_versions(changes), "source_table")
     compact = Store(spark, scratch.path("compact"))
     derived.store_compact_satellites(satellites_of(versions, AIRLINE), compact)
     owner = f"coalesce({', '.join(key_column(entity.hub) for entity in AIRLINE)}) AS hash_key"

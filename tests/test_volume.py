@@ -133,3 +133,15 @@ def test_an_export_is_compared_without_shuffling_hash_keys(spark, tmp_path, writ
     assert rows(repair.repair_from_export(vault, export, at(20))) == []
     (plan,) = written.values()
     assert shuffles_of("key_text", plan) and not shuffles_of("hash_key", plan)
+
+
+def test_runs_of_busy_and_quiet_keys_are_merged_alike(unruly, monkeypatch):
+    changes = materialize(read_changes(unruly, BOOKINGS))
+    columns = ("hash_key", "load_date", "load_end_date", "record", "1L AS version_count")
+    versions = materialize(history.stored_versions(changes).selectExpr(*columns))
+    assert rows(versions) == rows(history.versions(changes), *columns)
+    runs = rows(temporal.merge_runs(versions, ["hash_key"], ["record"]))
+    assert len(runs) < versions.count()
+    for limit in (0, 8):
+        monkeypatch.setattr(temporal, "MAX_WINDOW_ROWS", limit)
+        assert rows(temporal.merge_runs(versions, ["hash_key"], ["record"])) == runs
