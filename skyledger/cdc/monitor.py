@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.cdc import decode
 from skyledger.cdc.records import (
     CHANGE_ORDER,
-    ENTITY_KEY,
     LOAD_DATES,
     MESSAGE_KEY,
+    TEXT_KEY,
     as_changes,
     by_entity,
     kept_fields,
@@ -16,8 +16,14 @@ from skyledger.cdc.records import (
 from skyledger.functions import literals
 from skyledger.model import Model
 from skyledger.operators.frames import select_once
-from skyledger.operators.joins import lookup
-from skyledger.operators.ordered import first_per_key, with_neighbours, with_preceding
+from skyledger.operators.joins import lookup, sift_frequent
+from skyledger.operators.ordered import (
+    MAX_WINDOW_ROWS,
+    first_per_key,
+    over,
+    with_neighbours,
+    with_preceding,
+)
 from skyledger.sources.scratch import materialize
 
 
@@ -60,12 +66,13 @@ def chain_breaks(feed: DataFrame, model: Model) -> DataFrame:
     decoded = decode.with_typed_record(decoded, model, "old_image", "old_record")
     decoded = select_once(decoded, "* EXCEPT (old_image, old_record)", f"{claimed} AS claimed")
     changes = as_changes(decoded, model, "second", "claimed", f"{decode.DIGEST} AS digest")
-    chained = with_neighbours(
-        first_per_key(changes, ["digest"], CHANGE_ORDER),
-        ENTITY_KEY,
-        CHANGE_ORDER,
-        slice_by=None,
-        previous={"actual": "IF(operation = 'delete', NULL, record)"},
+    kept = materialize(changes.drop("hash_key", "received_at", "load_date"))
+    busy, quiet = sift_frequent(kept, TEXT_KEY, MAX_WINDOW_ROWS)
+    busy = first_per_key(busy, ["digest"], CHANGE_ORDER)
+    quiet = first_per_key(quiet.repartition(*TEXT_KEY), [*TEXT_KEY, "digest"], CHANGE_ORDER)
+    actual = "IF(operation = 'delete', NULL, record)"
+    chained = with_neighbours(busy, TEXT_KEY, CHANGE_ORDER, None, {"actual": actual}).union(
+        quiet.selectExpr("*", f"lag({actual}) {over(TEXT_KEY, CHANGE_ORDER)} AS actual")
     )
     problem = """CASE
         WHEN operation = 'insert' THEN IF(actual IS NULL, NULL, 'already_live')

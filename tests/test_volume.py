@@ -145,3 +145,11 @@ def test_runs_of_busy_and_quiet_keys_are_merged_alike(unruly, monkeypatch):
     for limit in (0, 8):
         monkeypatch.setattr(temporal, "MAX_WINDOW_ROWS", limit)
         assert rows(temporal.merge_runs(versions, ["hash_key"], ["record"])) == runs
+
+
+def test_chains_of_busy_and_quiet_keys_break_alike(unruly, monkeypatch):
+    breaks = rows(monitor.chain_breaks(unruly, BOOKINGS))
+    assert breaks
+    for limit in (0, 8):
+        monkeypatch.setattr(monitor, "MAX_WINDOW_ROWS", limit)
+        assert rows(monitor.chain_breaks(unruly, BOOKINGS)) == breaks
