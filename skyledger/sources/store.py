@@ -24,7 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import session
-from skyledger.operators.joins import Keys, sift_frequent
+from skyledger.operators.joins import Keys, frequent_hashes, sift_hashed
 from skyledger.operators.ordered import last_per_key, over
 from skyledger.sources.files import Files, write_folder
 
@@ -65,6 +65,10 @@ class _Table:
     def layers(self) -> set[str]:
         return {folder.partition("/")[0] for folder in (*self.rows, *self.edits)}
 
+    @property
+    def commits(self) -> tuple[list[int], list[int]]:
+        return list(map(_begun_at, self.rows)), list(map(_begun_at, self.edits))
+
 
 class Store:
     """The tables under ``root``, as of its opening, its last ``refresh`` or its own commit."""
@@ -123,12 +127,20 @@ class Store:
         return self._scan(name, folders).drop(_LAYER)
 
     def stacked(
-        self, names: Sequence[str], columns: Sequence[str], key: Sequence[str]
+        self,
+        names: Sequence[str],
+        columns: Sequence[str],
+        key: Sequence[str],
+        follows: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Expressions over the rows of several tables, with one scan for them all.
 
         The expressions can use ``table_name``, and any column: it is null in the tables that lack
         it. ``key`` names those of the expressions that together identify a row.
+
+        A table ``follows`` another that is given at least the same keys in every commit, apart from
+        the last part of ``key``, which must then be the table's name. Only the other is searched
+        for rows that were written again.
         """
         tables = {name: self._table(name) for name in names}
         types = {DELETED: "boolean"}
@@ -143,12 +155,21 @@ class Store:
             files = self.spark.read.schema(_ddl(types)).parquet(*paths, recursiveFileLookup=True)
             return files.selectExpr("*", *origin).selectExpr(*columns, *more)
 
-        rows = scan(self._path(name, f) for name, table in tables.items() for f in table.rows)
-        edited = [self._path(name, f) for name, table in tables.items() for f in table.edits]
-        if not edited:
-            return rows
-        unedited = rows.selectExpr("*", f"FALSE AS {DELETED}", f"'' AS {_LAYER}")
-        rivals, others = sift_frequent(unedited.union(scan(edited, DELETED, _LAYER)), key)
+        def unedited(names: Sequence[str]) -> DataFrame:
+            return scan(self._path(name, f) for name in names for f in tables[name].rows)
+
+        def layered(names: Sequence[str]) -> DataFrame:
+            rows = unedited(names).selectExpr("*", f"FALSE AS {DELETED}", f"'' AS {_LAYER}")
+            edits = (self._path(name, f) for name in names for f in tables[name].edits)
+            return rows.union(scan(edits, DELETED, _LAYER))
+
+        in_step = {n for n, m in (follows or {}).items() if tables[n].commits == tables[m].commits}
+        searched = [name for name in names if tables[name].edits and name not in in_step]
+        if not searched:
+            return unedited(names)
+        shared, per = (key[:-1], key[-1:]) if in_step else (key, ())
+        rewritten = frequent_hashes(layered(searched), shared, per=per)
+        rivals, others = sift_hashed(layered(names), shared, rewritten)
         ranked = rivals.selectExpr("*", f"rank() {over(key, [f'{_LAYER} DESC'])} AS _rank")
         latest = others.union(ranked.where("_rank = 1").drop("_rank"))
         return latest.where(f"NOT {DELETED}").drop(DELETED, _LAYER)

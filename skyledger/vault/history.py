@@ -15,6 +15,10 @@ CHANGE_KEY = (*VERSION_KEY, *CHANGE_ORDER)
 STARTS_VERSION = "operation <> 'delete'"
 ALONG_SLICE = over([*ENTITY_KEY, "slice"], ["load_date"])
 
+# A key's history is only cut into slices if its bucket of keys has more rows than this.
+MAX_UNSLICED_ROWS = 1 << 16
+_KEY_BUCKET = f"pmod(xxhash64({', '.join(TEXT_KEY)}), {1 << 16})"
+
 
 def counted_changes(changes: DataFrame) -> DataFrame:
     """The last change of each key and load date. Repeats and bursts collapse before the shuffle."""
@@ -56,15 +60,23 @@ def in_slices(rows: DataFrame, dates: DataFrame, precision: str) -> DataFrame:
     They can then be dated ``ALONG_SLICE`` and written in partitions where they are. For that, each
     slice gets an otherwise empty row at the start of the key's slice before it and of that after
     it. Those starts are taken from ``dates``, which has the rows' keys and load dates.
+
+    A key that is sure to have few rows is a single slice, and needs no such marks.
     """
+    sizes = dates.groupBy(F.expr(f"{_KEY_BUCKET} AS _crowded")).count()
+    crowded = F.broadcast(sizes.where(f"count > {MAX_UNSLICED_ROWS}").drop("count"))
+    is_crowded = F.expr(f"{_KEY_BUCKET} = _crowded")
+    busy = dates.join(crowded, is_crowded, "left_semi")
     own_slice = f"{HISTORY_SLICES[precision]} AS slice"
-    starts = dates.groupBy(*TEXT_KEY, F.expr(own_slice)).agg(F.expr("min(load_date) AS load_date"))
+    starts = busy.groupBy(*TEXT_KEY, F.expr(own_slice)).agg(F.expr("min(load_date) AS load_date"))
     along_key = over(TEXT_KEY, ["load_date"])
     around = f"array(lag(load_date) {along_key}, lead(load_date) {along_key}) AS around"
     marks = starts.selectExpr(*TEXT_KEY, own_slice, around).selectExpr(
         *TEXT_KEY, "slice", "explode(array_compact(around)) AS load_date"
     )
-    sliced = rows.drop("hash_key").selectExpr("*", own_slice)
+    sliced = rows.drop("hash_key").join(crowded, is_crowded, "left").selectExpr(
+        "* EXCEPT (_crowded)", f"nvl2(_crowded, {HISTORY_SLICES[precision]}, 0) AS slice"
+    )
     marked = sliced.unionByName(marks, allowMissingColumns=True)
     return with_hash_key(marked.repartitionByRange("source_table", F.md5("key_text"), "slice"))
 

@@ -17,7 +17,7 @@ from skyledger.operators.joins import Keys, lookup
 from skyledger.operators.temporal import is_valid_at, open_versions
 from skyledger.sources.partitions import Partitioning, unlabelled
 from skyledger.sources.store import Store
-from skyledger.vault.tables import key_column, parent_column
+from skyledger.vault.tables import key_column, parent_column, tables_of
 
 # Every change that counts, deletes included. Merges consult it to place late changes.
 CHANGE_LOG = "change_log"
@@ -213,7 +213,9 @@ class Vault(VaultTables):
             *extra,
         )
         identity = ("_owner", "_version", "vault_table")
-        stacked = self.store.stacked(self.model.table_names, columns, identity)
+        owned = (tables_of(entity) for entity in self.model if entity.attributes)
+        follows = {other.name: first.name for _, first, *others in owned for other in others}
+        stacked = self.store.stacked(self.model.table_names, columns, identity, follows)
         return stacked.drop("_owner", "_version").withColumnRenamed("own_key", "hash_key")
 
     def summary(self) -> DataFrame:

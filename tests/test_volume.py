@@ -15,7 +15,7 @@ from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.tables import Export
 from skyledger.vault import audit, bitemporal, history, load, repair
 from skyledger.vault.erasure import erase_passengers
-from skyledger.vault.stored import Vault
+from skyledger.vault.stored import CHANGE_LOG, Vault
 from tests.support import at, delete, feed, frame, put, rows, write_export
 
 BOOKINGS = AIRLINE.only("bookings")
@@ -75,6 +75,15 @@ def unruly(spark):
     return materialize(once.union(once.where("seq % 7 = 0")))
 
 
+@pytest.fixture
+def merged(spark, tmp_path):
+    """A vault of many bookings, of which a later batch has changed one."""
+    vault = Vault(spark, str(tmp_path / "merged"), BOOKINGS)
+    load.merge_feed(vault, feed(spark, [put("bookings", 10, book_ref=ref) for ref in REFS]))
+    load.merge_feed(vault, feed(spark, [put("bookings", 20, book_ref=REFS[0])], len(REFS)))
+    return vault
+
+
 def test_a_merge_shuffles_changes_without_a_rival_once_and_without_hashes(spark, tmp_path, written):
     vault = Vault(spark, str(tmp_path), BOOKINGS)
     load.merge_feed(vault, feed(spark, [put("bookings", 10)]))
@@ -153,3 +162,26 @@ def test_chains_of_busy_and_quiet_keys_break_alike(unruly, monkeypatch):
     for limit in (0, 8):
         monkeypatch.setattr(monitor, "MAX_WINDOW_ROWS", limit)
         assert rows(monitor.chain_breaks(unruly, BOOKINGS)) == breaks
+
+
+@pytest.mark.parametrize("limit", [0, 8])
+def test_sliced_and_whole_keys_are_loaded_and_merged_alike(
+    spark, tmp_path, unruly, monkeypatch, limit
+):
+    monkeypatch.setattr(history, "MAX_UNSLICED_ROWS", limit)
+    vault = Vault(spark, str(tmp_path), BOOKINGS)
+    for half in (0, 1):
+        load.merge_feed(vault, unruly.where(f"seq % 2 = {half}"))
+    plain = history.timeline(read_changes(unruly, BOOKINGS))
+    is_first = "load_date = min(load_date) OVER (PARTITION BY hash_key)"
+    assert rows(vault[CHANGE_LOG], *plain.columns, "is_first") == rows(plain, "*", is_first)
+
+
+def test_listing_a_merged_vault_searches_one_satellite_for_rewritten_rows(spark, merged, job_group):
+    before = shuffled_rows(spark)
+    listed = rows(merged.rows())
+    assert shuffled_rows(spark) - before < 2.5 * len(REFS)
+    assert len(listed) == 3 * len(REFS) + 2
+    with merged.store.transaction():
+        merged.store.compact("sat_bookings_book_date")
+    assert rows(merged.rows()) == listed
