@@ -56,7 +56,8 @@ def store_beliefs(
         store.replace(belief_table(entity.name), own)
 
     with Scratch(store.spark) as scratch, store.refresh().transaction():
-        found = scratch.keep(beliefs(changes, scratch, precision), "source_table")
+        held = beliefs(changes, scratch, precision).drop("hash_key")
+        found = with_hash_key(scratch.keep(held, "source_table"))
         concurrently(store.spark, [partial(write, entity) for entity in model])
 
 

@@ -12,6 +12,7 @@ from skyledger.cdc import monitor
 from skyledger.cdc.decode import read_changes
 from skyledger.operators import temporal
 from skyledger.sources.scratch import Scratch, materialize
+from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
 from skyledger.vault import audit, bitemporal, history, load, repair
 from skyledger.vault.erasure import erase_passengers
@@ -63,6 +64,19 @@ def written(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def columns(monkeypatch):
+    """The path and columns of everything that is written."""
+    names, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        names[path] = writer._df.columns
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return names
+
+
 @pytest.fixture
 def unruly(spark):
     """A feed out of order, with bursts, repeats, deletes, long pauses and one busy booking."""
@@ -185,3 +199,10 @@ def test_listing_a_merged_vault_searches_one_satellite_for_rewritten_rows(spark,
     with merged.store.transaction():
         merged.store.compact("sat_bookings_book_date")
     assert rows(merged.rows()) == listed
+
+
+def test_beliefs_get_their_hash_keys_only_in_the_stored_tables(spark, tmp_path, unruly, columns):
+    store = Store(spark, str(tmp_path))
+    bitemporal.store_beliefs(read_changes(unruly, BOOKINGS), BOOKINGS, store)
+    assert not any("hash_key" in own for path, own in columns.items() if "/scratch-" in path)
+    assert set(rows(store["beliefs_bookings"], "hash_key = md5(key_text)")) == {(True,)}
