@@ -51,6 +51,13 @@ def job_group(spark, request):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The path and plan of everything that is written."""
@@ -206,3 +213,19 @@ def test_beliefs_get_their_hash_keys_only_in_the_stored_tables(spark, tmp_path,
     bitemporal.store_beliefs(read_changes(unruly, BOOKINGS), BOOKINGS, store)
     assert not any("hash_key" in own for path, own in columns.items() if "/scratch-" in path)
     assert set(rows(store["beliefs_bookings"], "hash_key = md5(key_text)")) == {(True,)}
+
+
+def test_a_table_with_large_edits_is_read_without_shuffling_its_other_rows(
+    spark, merged, job_group, no_broadcasts, monkeypatch
+):
+    expected = rows(merged["sat_bookings_total_amount"])
+    monkeypatch.setattr("skyledger.sources.store.SMALL_EDIT_BYTES", 0)
+    before = shuffled_rows(spark)
+    assert rows(merged["sat_bookings_total_amount"]) == expected
+    assert shuffled_rows(spark) - before < len(REFS) / 10
+
+
+def test_packed_tables_join_into_the_same_versions(merged):
+    others = "* EXCEPT (hash_key)"
+    plain, packed = merged.version_spans(), merged.packed().version_spans()
+    assert rows(packed, "hash_key", others) == rows(plain, "unhex(hash_key)", others)
