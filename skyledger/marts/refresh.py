@@ -23,8 +23,8 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 def refresh_marts(vault: Vault, marts: Store, run_time: datetime) -> None:
     """Replace both marts in one commit, from one state of the vault."""
     builders = {
-        flyers.MART: lambda: flyers.frequent_flyers(flyers.current_segments(vault)),
-        pairs.MART: lambda: pairs.pair_traffic(vault),
+        flyers.MART: lambda: flyers.frequent_flyers(flyers.current_segments(vault.packed())),
+        pairs.MART: lambda: pairs.pair_traffic(vault.packed()),
     }
 
     def rebuild(name: str) -> None:
@@ -36,7 +36,7 @@ def refresh_marts(vault: Vault, marts: Store, run_time: datetime) -> None:
 
 def refresh_frequent_flyers(vault: Vault, mart_path: str, run_time: datetime) -> DataFrame:
     """Replace the frequent flyer mart, and read it back."""
-    rows = flyers.frequent_flyers(flyers.current_segments(vault))
+    rows = flyers.frequent_flyers(flyers.current_segments(vault.packed()))
     return write_table(stamped(rows, run_time), mart_path, flyers.MART)
 
 
@@ -44,7 +44,7 @@ def refresh_pair_traffic(
     vault: Vault, mart_path: str, run_time: datetime, by_day: bool = False
 ) -> DataFrame:
     """Replace the pair mart, and read it back. Stored ``by_day``, it is cheap to restate."""
-    rows = stamped(pairs.pair_traffic(vault), run_time)
+    rows = stamped(pairs.pair_traffic(vault.packed()), run_time)
     if by_day:
         rows = rows.repartition("flight_date")
     return write_table(rows, mart_path, pairs.MART, "flight_date" if by_day else None)

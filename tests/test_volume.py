@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from skyledger.airline import AIRLINE
 from skyledger.cdc import monitor
 from skyledger.cdc.decode import read_changes
+from skyledger.marts import refresh
 from skyledger.operators import temporal
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store
@@ -17,10 +18,15 @@ from skyledger.sources.tables import Export
 from skyledger.vault import audit, bitemporal, history, load, repair
 from skyledger.vault.erasure import erase_passengers
 from skyledger.vault.stored import CHANGE_LOG, Vault
-from tests.support import at, delete, feed, frame, put, rows, write_export
+from tests.support import SOME_TIME, at, delete, feed, frame, put, rows, write_export
 
 BOOKINGS = AIRLINE.only("bookings")
 REFS = [f"B{number:05d}" for number in range(200)]
+JOURNEY = [
+    *(put(name, 10) for name in AIRLINE.names if name != "flights"),
+    put("airports", 10, airport_code="BBB"),
+    put("flights", 10, actual_arrival=SOME_TIME),
+]
 
 
 def plan_of(result: DataFrame) -> str:
@@ -33,6 +39,11 @@ def shuffles_of(column: str, plan: str) -> list[str]:
     return [columns for columns in shuffled if re.search(rf"\b({column})#", columns)]
 
 
+def joins_packed_keys(written: dict[str, str]) -> bool:
+    plans = [plan for plan in written.values() if "hash_key" in plan]
+    return bool(plans) and all(re.search(r"unhex\(\w*hash_key", plan) for plan in plans)
+
+
 def shuffled_rows(spark) -> int:
     """How many rows all jobs of the session's job group have shuffled."""
     context = spark.sparkContext
@@ -96,6 +107,14 @@ def unruly(spark):
     return materialize(once.union(once.where("seq % 7 = 0")))
 
 
+@pytest.fixture(scope="module")
+def journey(spark, tmp_path_factory):
+    """A whole vault with one passenger on one flight."""
+    vault = Vault(spark, str(tmp_path_factory.mktemp("journey")))
+    load.merge_feed(vault, feed(spark, JOURNEY))
+    return vault
+
+
 @pytest.fixture
 def merged(spark, tmp_path):
     """A vault of many bookings, of which a later batch has changed one."""
@@ -229,3 +248,11 @@ def test_packed_tables_join_into_the_same_versions(merged):
     others = "* EXCEPT (hash_key)"
     plain, packed = merged.version_spans(), merged.packed().version_spans()
     assert rows(packed, "hash_key", others) == rows(plain, "unhex(hash_key)", others)
+
+
+def test_the_marts_are_joined_on_packed_keys(spark, tmp_path, journey, written):
+    marts = Store(spark, str(tmp_path))
+    refresh.refresh_marts(journey, marts, at(20))
+    assert joins_packed_keys(written)
+    assert rows(marts["frequent_flyers"], "passenger_id", "purchase_sum") == [("P1", 10)]
+    assert rows(marts["pair_traffic"], "airport_code", "passengers_out") == [("AAA", 1)]
