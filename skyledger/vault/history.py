@@ -11,6 +11,7 @@ from skyledger.operators.ordered import last_per_key, over, with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 
 VERSION_KEY = (*ENTITY_KEY, "load_date")
+_TEXT_VERSION_KEY = (*TEXT_KEY, "load_date")
 CHANGE_KEY = (*VERSION_KEY, *CHANGE_ORDER)
 STARTS_VERSION = "operation <> 'delete'"
 ALONG_SLICE = over([*ENTITY_KEY, "slice"], ["load_date"])
@@ -27,11 +28,12 @@ def counted_changes(changes: DataFrame) -> DataFrame:
 
 def overruled_changes(changes: DataFrame) -> DataFrame:
     """The distinct changes that ``counted_changes`` leaves out. ``changes`` is read repeatedly."""
-    order, (rivals, _) = F.struct(*CHANGE_ORDER), sift_frequent(changes, VERSION_KEY)
-    spans = rivals.groupBy(*VERSION_KEY).agg(F.min(order), F.max(order))
-    contested = spans.toDF(*VERSION_KEY, "first", "last").where("first < last").drop("first")
-    beaten = lookup(rivals, contested, VERSION_KEY).where(order < F.col("last"))
-    return last_per_key(beaten.drop("last"), CHANGE_KEY, ["received_at"])
+    order, (rivals, _) = F.struct(*CHANGE_ORDER), sift_frequent(changes, _TEXT_VERSION_KEY)
+    spans = rivals.groupBy(*_TEXT_VERSION_KEY).agg(F.min(order), F.max(order))
+    contested = spans.toDF(*_TEXT_VERSION_KEY, "first", "last").where("first < last").drop("first")
+    beaten = lookup(rivals, contested, _TEXT_VERSION_KEY).where(order < F.col("last"))
+    distinct = last_per_key(beaten, (*_TEXT_VERSION_KEY, *CHANGE_ORDER), ["received_at"])
+    return with_hash_key(distinct).select(*changes.columns)
 
 
 def end_date(
@@ -50,8 +52,8 @@ def timeline(changes: DataFrame, precision: str = "second") -> DataFrame:
 
 def stored_counted_changes(changes: DataFrame) -> DataFrame:
     """``counted_changes`` that are cheap to read again. Those without a rival aren't shuffled."""
-    rivals, others = sift_frequent(changes, VERSION_KEY)
-    return others.union(counted_changes(rivals))
+    rivals, others = sift_frequent(changes, _TEXT_VERSION_KEY)
+    return with_hash_key(others.union(last_per_key(rivals, _TEXT_VERSION_KEY, CHANGE_ORDER)))
 
 
 def in_slices(rows: DataFrame, dates: DataFrame, precision: str) -> DataFrame:

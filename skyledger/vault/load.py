@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.airline import AIRLINE
 from skyledger.cdc.decode import QUARANTINE, read_changes, split, stage_feed
-from skyledger.cdc.records import MESSAGE_KEY, field
+from skyledger.cdc.records import LOAD_DATES, MESSAGE_KEY, field, with_hash_key
 from skyledger.cdc.snapshot import export_changes, unloadable_keys
 from skyledger.functions import literals
 from skyledger.model import Model
@@ -43,14 +43,22 @@ def load_feed(
     vault = Vault(spark, vault_path, model, precision)
     staged = stage_feed(read_feed(spark, feed_path), model, precision)
     with Scratch(spark) as scratch:
-        rebuild(vault, *split(scratch.keep(staged)))
+        rebuild(vault, *split(keep_changes(scratch, staged, precision)))
     return vault
 
 
 def merge_feed(vault: Vault, feed: DataFrame) -> DataFrame:
     """``merge`` a slice of the raw feed. Bad messages are quarantined."""
+    staged = stage_feed(feed, vault.model, vault.precision)
     with Scratch(vault.spark) as scratch:
-        return merge(vault, *split(scratch.keep(stage_feed(feed, vault.model, vault.precision))))
+        return merge(vault, *split(keep_changes(scratch, staged, vault.precision)))
+
+
+def keep_changes(scratch: Scratch, changes: DataFrame, precision: str) -> DataFrame:
+    """Decode changes once. Hash keys and load dates follow from the rest, and aren't written."""
+    kept = scratch.keep(changes.drop("hash_key", "load_date"))
+    dated = kept.withColumn("load_date", F.expr(LOAD_DATES[precision]))
+    return with_hash_key(dated).select(*changes.columns)
 
 
 def load_export(

@@ -256,3 +256,10 @@ def test_the_marts_are_joined_on_packed_keys(spark, tmp_path, journey, written):
     assert joins_packed_keys(written)
     assert rows(marts["frequent_flyers"], "passenger_id", "purchase_sum") == [("P1", 10)]
     assert rows(marts["pair_traffic"], "airport_code", "passengers_out") == [("AAA", 1)]
+
+
+def test_a_load_neither_stages_nor_shuffles_hash_keys(spark, tmp_path, unruly, written, columns):
+    unruly.write.parquet(str(tmp_path / "feed"))
+    load.load_feed(spark, str(tmp_path / "feed"), str(tmp_path / "vault"), BOOKINGS)
+    assert not any("hash_key" in own for path, own in columns.items() if "/scratch-" in path)
+    assert not shuffles_of("hash_key", "".join(written.values()))
