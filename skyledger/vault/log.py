@@ -14,7 +14,7 @@ from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, TEXT_KEY, with_hash_
 from skyledger.functions import literals
 from skyledger.operators import joins
 from skyledger.operators.frames import stack, unnest
-from skyledger.operators.joins import Keys, broadcast_if_few, lookup
+from skyledger.operators.joins import LooseKeys, broadcast_if_few, lookup
 from skyledger.operators.temporal import HISTORY_SLICES
 from skyledger.sources.partitions import Touched
 from skyledger.vault.history import (
@@ -67,7 +67,7 @@ def logged_neighbours(vault: Vault, periods: DataFrame) -> Iterator[DataFrame]:
             buckets = literals.texts(bucket for bucket, _, _ in touched)
             own = periods.where(f"{partitioning.bucket} IN ({buckets})")
         keys = own.where(f"slice = {_ALL_SLICES}").select(*ENTITY_KEY)
-        logged = vault.read(CHANGE_LOG, Keys(keys, size, partitioning.within(touched)))
+        logged = vault.read(CHANGE_LOG, LooseKeys(keys, size, partitioning.within(touched)))
         placed = logged.selectExpr("*", f"{own_slice} AS slice")
         spans = broadcast_if_few(own.drop("hash_key"), size)
         met = lookup(placed, spans, [*TEXT_KEY, "slice"]).where(

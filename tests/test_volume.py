@@ -11,11 +11,11 @@ from skyledger.airline import AIRLINE
 from skyledger.cdc import monitor
 from skyledger.cdc.decode import read_changes
 from skyledger.marts import refresh
-from skyledger.operators import temporal
+from skyledger.operators import joins, temporal
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
-from skyledger.vault import audit, bitemporal, history, load, repair
+from skyledger.vault import audit, bitemporal, history, load, log, repair
 from skyledger.vault.erasure import erase_passengers
 from skyledger.vault.stored import CHANGE_LOG, Vault
 from tests.support import SOME_TIME, at, delete, feed, frame, put, rows, write_export
@@ -263,3 +263,14 @@ def test_a_load_neither_stages_nor_shuffles_hash_keys(spark, tmp_path, unruly, w
     load.load_feed(spark, str(tmp_path / "feed"), str(tmp_path / "vault"), BOOKINGS)
     assert not any("hash_key" in own for path, own in columns.items() if "/scratch-" in path)
     assert not shuffles_of("hash_key", "".join(written.values()))
+
+
+def test_a_large_batch_finds_its_logged_neighbours_without_shuffling_hash_keys(
+    spark, journey, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    saves = [put("bookings", 20, book_ref=ref) for ref in ("B1", *REFS)]
+    periods = log.touched_periods(read_changes(feed(spark, saves), AIRLINE), "second")
+    (logged,) = log.logged_neighbours(journey, periods)
+    assert not shuffles_of("hash_key", plan_of(logged))
+    assert rows(logged, "key_text", "load_date") == [("B1    ", at(10))]
