@@ -6,7 +6,7 @@ from skyledger.cdc.records import ENTITY_KEY
 from skyledger.functions import literals
 from skyledger.model import Column, Entity
 from skyledger.operators.frames import stack
-from skyledger.operators.joins import Keys, lookup
+from skyledger.operators.joins import LooseKeys, lookup
 from skyledger.sources.partitions import Touched
 from skyledger.sources.scratch import Scratch
 from skyledger.vault.stored import Vault
@@ -53,7 +53,7 @@ def _stored_rows(
 
     def rows_in(table: VaultTable) -> DataFrame:
         within = table.partitioning(digits).within(touched)
-        keys = Keys(own.selectExpr(f"hash_key AS {table.hub_key}"), size, within)
+        keys = LooseKeys(own.selectExpr(f"hash_key AS {table.hub_key}"), size, within)
         values = shown.get(table.name, {})
         return vault.read(table.name, keys).selectExpr(
             f"{table.hub_key} AS hash_key",

@@ -17,6 +17,7 @@ from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
 from skyledger.vault import audit, bitemporal, history, load, log, repair
 from skyledger.vault.erasure import erase_passengers
+from skyledger.vault.lookup import key_history
 from skyledger.vault.stored import CHANGE_LOG, Vault
 from tests.support import SOME_TIME, at, delete, feed, frame, put, rows, write_export
 
@@ -274,3 +275,15 @@ def test_a_large_batch_finds_its_logged_neighbours_without_shuffling_hash_keys(
     (logged,) = log.logged_neighbours(journey, periods)
     assert not shuffles_of("hash_key", plan_of(logged))
     assert rows(logged, "key_text", "load_date") == [("B1    ", at(10))]
+
+
+def test_a_lookup_of_many_keys_does_not_shuffle_them_for_each_table(
+    spark, journey, written, no_broadcasts, monkeypatch
+):
+    keys = [("bookings", ref) for ref in ("B1    ", *REFS)]
+    asked = frame(spark, keys, "source_table string, key_text string")
+    expected = rows(key_history(journey, asked))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    written.clear()
+    assert rows(key_history(journey, asked)) == expected
+    assert not shuffles_of(r"\w*hash_key", "".join(written.values()))
