@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, TEXT_KEY, with_hash_key
-from skyledger.operators.joins import lookup, sift_frequent
+from skyledger.operators.joins import frequent_hashes, lookup, sift_hashed
 from skyledger.operators.ordered import last_per_key, over, with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
 
@@ -26,9 +26,22 @@ def counted_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, VERSION_KEY, CHANGE_ORDER)
 
 
-def overruled_changes(changes: DataFrame) -> DataFrame:
+def clashes_of(changes: DataFrame) -> DataFrame:
+    """A hash of each key and load date with several changes, for the steps that take ``clashes``.
+
+    Without it, each of those steps counts the changes for itself.
+    """
+    return frequent_hashes(changes, _TEXT_VERSION_KEY)
+
+
+def _rivals(changes: DataFrame, clashes: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    clashes = clashes_of(changes) if clashes is None else clashes
+    return sift_hashed(changes, _TEXT_VERSION_KEY, clashes)
+
+
+def overruled_changes(changes: DataFrame, clashes: DataFrame | None = None) -> DataFrame:
     """The distinct changes that ``counted_changes`` leaves out. ``changes`` is read repeatedly."""
-    order, (rivals, _) = F.struct(*CHANGE_ORDER), sift_frequent(changes, _TEXT_VERSION_KEY)
+    order, (rivals, _) = F.struct(*CHANGE_ORDER), _rivals(changes, clashes)
     spans = rivals.groupBy(*_TEXT_VERSION_KEY).agg(F.min(order), F.max(order))
     contested = spans.toDF(*_TEXT_VERSION_KEY, "first", "last").where("first < last").drop("first")
     beaten = lookup(rivals, contested, _TEXT_VERSION_KEY).where(order < F.col("last"))
@@ -50,9 +63,9 @@ def timeline(changes: DataFrame, precision: str = "second") -> DataFrame:
     return end_date(counted_changes(changes), precision)
 
 
-def stored_counted_changes(changes: DataFrame) -> DataFrame:
+def stored_counted_changes(changes: DataFrame, clashes: DataFrame | None = None) -> DataFrame:
     """``counted_changes`` that are cheap to read again. Those without a rival aren't shuffled."""
-    rivals, others = sift_frequent(changes, _TEXT_VERSION_KEY)
+    rivals, others = _rivals(changes, clashes)
     return with_hash_key(others.union(last_per_key(rivals, _TEXT_VERSION_KEY, CHANGE_ORDER)))
 
 
@@ -83,12 +96,14 @@ def in_slices(rows: DataFrame, dates: DataFrame, precision: str) -> DataFrame:
     return with_hash_key(marked.repartitionByRange("source_table", F.md5("key_text"), "slice"))
 
 
-def stored_timeline(changes: DataFrame, precision: str = "second") -> DataFrame:
+def stored_timeline(
+    changes: DataFrame, precision: str = "second", clashes: DataFrame | None = None
+) -> DataFrame:
     """The ``timeline`` of changes that are cheap to read again, with ``is_first`` of its key.
 
     Its rows come in the ranges of ``in_slices``.
     """
-    dated = in_slices(stored_counted_changes(changes), changes, precision).selectExpr(
+    dated = in_slices(stored_counted_changes(changes, clashes), changes, precision).selectExpr(
         *changes.columns,
         f"lead(load_date) {ALONG_SLICE} AS load_end_date",
         f"lag(load_date) {ALONG_SLICE} IS NULL AS is_first",

@@ -25,7 +25,13 @@ from skyledger.sources.scratch import Scratch, cached, materialize
 from skyledger.sources.tables import Export, read_feed
 from skyledger.vault import log, write
 from skyledger.vault.erasure import without_erased, without_erased_texts
-from skyledger.vault.history import CHANGE_KEY, VERSION_KEY, overruled_changes, stored_timeline
+from skyledger.vault.history import (
+    CHANGE_KEY,
+    VERSION_KEY,
+    clashes_of,
+    overruled_changes,
+    stored_timeline,
+)
 from skyledger.vault.stored import CHANGE_LOG, ERASED_IDS, OVERRULED, SET_ASIDE, WITHDRAWN, Vault
 from skyledger.vault.tables import satellite_table
 
@@ -102,9 +108,11 @@ def rebuild(
     """
     vault.store.refresh()
     cleared = without_erased(vault, changes).select(*_LOGGED)
-    overruled = overruled_changes(cleared) if reversible else None
-    dated = stored_timeline(cleared, vault.precision)
-    return _replace(vault, changes, dated, overruled, rejected, in_key_ranges=True)
+    with Scratch(vault.spark) as scratch:
+        clashes = scratch.keep(clashes_of(cleared)) if reversible else None
+        overruled = overruled_changes(cleared, clashes) if reversible else None
+        dated = stored_timeline(cleared, vault.precision, clashes)
+        return _replace(vault, changes, dated, overruled, rejected, in_key_ranges=True)
 
 
 def merge(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
@@ -122,10 +130,11 @@ def merge(vault: Vault, changes: DataFrame, rejected: DataFrame | None = None) -
     with Scratch(vault.spark) as scratch:
         with cached(log.touched_periods(changes, vault.precision)) as periods:
             logged = stack(map(scratch.keep, log.logged_neighbours(vault, periods)))
-        entries = log.merged_entries(logged, cleared, vault.precision)
-        write_history = partial(write.edit_history, vault, entries, in_key_ranges=True)
         rivals = cleared.union(logged.select(*_LOGGED))
-        overruled = overruled_changes(rivals) if OVERRULED in vault.store else None
+        clashes = scratch.keep(clashes_of(rivals))
+        entries = log.merged_entries(logged, cleared, vault.precision, clashes)
+        write_history = partial(write.edit_history, vault, entries, in_key_ranges=True)
+        overruled = overruled_changes(rivals, clashes) if OVERRULED in vault.store else None
         with vault.store.transaction():
             return _write_all(vault, write_history, overruled, rejected)
 

@@ -96,9 +96,11 @@ def old_and_new(logged: DataFrame, changes: DataFrame, stays: str = "TRUE") -> D
     return _compared(_candidates(logged, changes, stays))
 
 
-def merged_entries(logged: DataFrame, changes: DataFrame, precision: str) -> DataFrame:
+def merged_entries(
+    logged: DataFrame, changes: DataFrame, precision: str, clashes: DataFrame | None = None
+) -> DataFrame:
     """The ``differing_entries`` of ``old_and_new``, by the one wide shuffle of ``in_slices``."""
-    candidates = _candidates(logged, stored_counted_changes(changes))
+    candidates = _candidates(logged, stored_counted_changes(changes, clashes))
     compared = _compared(in_slices(candidates, _candidates(logged, changes), precision), "slice")
     dated = compared.selectExpr(
         "*",

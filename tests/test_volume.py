@@ -287,3 +287,12 @@ def test_a_lookup_of_many_keys_does_not_shuffle_them_for_each_table(
     written.clear()
     assert rows(key_history(journey, asked)) == expected
     assert not shuffles_of(r"\w*hash_key", "".join(written.values()))
+
+
+def test_a_load_and_a_merge_each_count_their_changes_once(spark, tmp_path, written):
+    vault = Vault(spark, str(tmp_path), BOOKINGS)
+    for seq in (0, 2):
+        written.clear()
+        load.merge_feed(vault, feed(spark, [put("bookings", 10)] * 2, seq))
+        assert sum(bool(shuffles_of("_counted_hash", plan)) for plan in written.values()) == 1
+    assert rows(vault.changes(), "seq", "counts") == [(n, n == 3) for n in range(4)]
