@@ -54,7 +54,7 @@ def _candidates(name: str) -> str:
 
 
 def _judge(vault: Vault, target: Store, entity: Entity, time: datetime) -> DataFrame:
-    rows = vault.as_of(entity.name, time)
+    rows = vault.packed().as_of(entity.name, time)
     judged = rows.selectExpr("*", "FALSE AS _is_orphan", "array()::array<string> AS _blockers")
     for link in entity.links:
         parents = target[_candidates(link.parent)].select(*vault.model[link.parent].key, "outcome")

@@ -18,6 +18,7 @@ from skyledger.sources.tables import Export
 from skyledger.vault import audit, bitemporal, history, load, log, repair
 from skyledger.vault.erasure import erase_passengers
 from skyledger.vault.lookup import key_history
+from skyledger.vault.restore import restore
 from skyledger.vault.stored import CHANGE_LOG, Vault
 from tests.support import SOME_TIME, at, delete, feed, frame, put, rows, write_export
 
@@ -296,3 +297,9 @@ def test_a_load_and_a_merge_each_count_their_changes_once(spark, tmp_path, writt
         load.merge_feed(vault, feed(spark, [put("bookings", 10)] * 2, seq))
         assert sum(bool(shuffles_of("_counted_hash", plan)) for plan in written.values()) == 1
     assert rows(vault.changes(), "seq", "counts") == [(n, n == 3) for n in range(4)]
+
+
+def test_a_restore_joins_satellites_on_packed_keys(tmp_path, journey, written):
+    outcomes = restore(journey, str(tmp_path), at(20))
+    assert joins_packed_keys(written)
+    assert rows(outcomes, "outcome") == [("restored",)] * len(JOURNEY)
