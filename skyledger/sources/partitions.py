@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import literals
-from skyledger.operators.joins import Keys
+from skyledger.operators.joins import Keys, LooseKeys
 from skyledger.sources.store import Store
 
 # A table gets one more digit when it has more rows than this for each prefix.
@@ -138,11 +138,15 @@ class KeyedTable:
     key: tuple[str, ...]
     partitioning: Partitioning
 
-    def matching(self, store: Store, wanted: DataFrame) -> DataFrame:
-        """The rows with some values of key columns, which must be cheap to read again."""
+    def matching(self, store: Store, wanted: DataFrame, loosely: bool = False) -> DataFrame:
+        """The rows with some values of key columns, which must be cheap to read again.
+
+        Matching ``loosely`` spares a shuffle, and may yield a few other rows as well.
+        """
         partitioning = self.partitioning.as_stored(store, self.name)
         touched = partitioning.touched(wanted)
-        keys = Keys(wanted, sum(bucket.rows for bucket in touched), partitioning.within(touched))
+        size = sum(bucket.rows for bucket in touched)
+        keys = (LooseKeys if loosely else Keys)(wanted, size, partitioning.within(touched))
         return unlabelled(store.read(self.name, keys))
 
     def group(self, store: Store, name: str) -> DataFrame:

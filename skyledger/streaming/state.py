@@ -42,10 +42,12 @@ class Step:
             candidates = changes.selectExpr("*", "FALSE AS is_stored")
             if not self._is_first:
                 wanted = self._filed(changes, 1).select(*CURRENT_ROWS.key)
-                stored = CURRENT_ROWS.matching(store, wanted)
+                stored = CURRENT_ROWS.matching(store, wanted, loosely=True)
                 candidates = candidates.union(stored.selectExpr(*changes.columns, "TRUE"))
-            winners = last_per_key(candidates, ENTITY_KEY, [*CHANGE_ORDER, "is_stored"])
+            packed = candidates.withColumn("hash_key", F.unhex("hash_key"))
+            winners = last_per_key(packed, ENTITY_KEY, [*CHANGE_ORDER, "is_stored"])
             newer = winners.where("NOT is_stored").drop("is_stored")
+            newer = newer.withColumn("hash_key", F.lower(F.hex("hash_key")))
             self._newer, self._size = scratch.keep_counted(newer)
 
     def record(self) -> None:

@@ -15,6 +15,7 @@ from skyledger.operators import joins, temporal
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export
+from skyledger.streaming import totals
 from skyledger.vault import audit, bitemporal, history, load, log, repair
 from skyledger.vault.erasure import erase_passengers
 from skyledger.vault.lookup import key_history
@@ -303,3 +304,17 @@ def test_a_restore_joins_satellites_on_packed_keys(tmp_path, journey, written):
     outcomes = restore(journey, str(tmp_path), at(20))
     assert joins_packed_keys(written)
     assert rows(outcomes, "outcome") == [("restored",)] * len(JOURNEY)
+
+
+def test_a_large_batch_meets_its_stored_rows_without_shuffling_their_places(
+    spark, tmp_path, written, no_broadcasts, monkeypatch
+):
+    store = Store(spark, str(tmp_path))
+    totals.update_pair_traffic(store, feed(spark, JOURNEY))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    written.clear()
+    second = {"ticket_no": "T2", "boarding_no": 2}
+    batch = [put("ticket_flights", 20, ticket_no="T2"), put("boarding_passes", 20, **second)]
+    totals.update_pair_traffic(store, feed(spark, [*batch, delete("flights", 5)], 100))
+    assert not shuffles_of("anchor", next(iter(written.values())))
+    assert rows(store["pair_traffic"], "flights_out", "passengers_out") == [(1, 2)]
