@@ -28,8 +28,8 @@ def vault_in(spark: SparkSession, data_dir: str, *names: str) -> Vault:
     """Load the named entities or vault tables from the feed into a new vault."""
     vault = Vault(spark, Scratch(spark).path("vault"), AIRLINE.only(*names))
     with Scratch(spark) as scratch:
-        changes = scratch.keep(changes_in(spark, data_dir, vault.model))
-        load.rebuild(vault, changes, reversible=False)
+        changes = changes_in(spark, data_dir, vault.model)
+        load.rebuild(vault, load.keep_changes(scratch, changes, vault.precision), reversible=False)
     return vault
 
 

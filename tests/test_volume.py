@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from skyledger.airline import AIRLINE
 from skyledger.cdc import monitor
 from skyledger.cdc.decode import read_changes
+from skyledger.inputs import vault_in
 from skyledger.marts import refresh
 from skyledger.operators import joins, temporal
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store
-from skyledger.sources.tables import Export
+from skyledger.sources.tables import Export, feed_path
 from skyledger.streaming import totals
 from skyledger.vault import audit, bitemporal, history, load, log, repair
 from skyledger.vault.erasure import erase_passengers
@@ -318,3 +319,9 @@ def test_a_large_batch_meets_its_stored_rows_without_shuffling_their_places(
     totals.update_pair_traffic(store, feed(spark, [*batch, delete("flights", 5)], 100))
     assert not shuffles_of("anchor", next(iter(written.values())))
     assert rows(store["pair_traffic"], "flights_out", "passengers_out") == [(1, 2)]
+
+
+def test_a_vault_of_chosen_tables_stages_no_hash_keys(spark, tmp_path, unruly, columns):
+    unruly.write.parquet(feed_path(str(tmp_path)))
+    vault_in(spark, str(tmp_path), "bookings")
+    assert not any("hash_key" in own for path, own in columns.items() if "/vault/" not in path)
