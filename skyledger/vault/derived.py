@@ -48,6 +48,7 @@ def journey_bridge(vault: VaultTables) -> DataFrame:
         found = lookup(rows, targets.selectExpr("*", f"{key} AS found"), [key], "left")
         return found.drop(key).withColumnRenamed("found", key)
 
+    vault = vault.packed()
     bookings = vault.current_as("booking", "bookings", "book_date")
     tickets = follow(vault.current_as("ticket", "tickets", "booking"), "booking", bookings)
     flights = vault.current_as("flight", "flights", "departure", "arrival")
@@ -58,7 +59,7 @@ def journey_bridge(vault: VaultTables) -> DataFrame:
     segments = segments.join(passes, "segment_hash_key", "left")
     roles = ("segment", "ticket", "booking", "flight", "departure", "arrival", "boarding")
     bridge = follow(follow(segments, "ticket", tickets), "flight", flights)
-    return bridge.select(*(f"{role}_hash_key" for role in roles))
+    return bridge.selectExpr(*(f"lower(hex({r}_hash_key)) AS {r}_hash_key" for r in roles))
 
 
 def latest_before(versions: DataFrame, time: datetime) -> DataFrame:

@@ -17,12 +17,12 @@ from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export, feed_path
 from skyledger.streaming import totals
-from skyledger.vault import audit, bitemporal, history, load, log, repair
+from skyledger.vault import audit, bitemporal, derived, history, load, log, repair
 from skyledger.vault.erasure import erase_passengers
 from skyledger.vault.lookup import key_history
 from skyledger.vault.restore import restore
 from skyledger.vault.stored import CHANGE_LOG, Vault
-from tests.support import SOME_TIME, at, delete, feed, frame, put, rows, write_export
+from tests.support import SOME_TIME, at, delete, feed, frame, md5, put, rows, write_export
 
 BOOKINGS = AIRLINE.only("bookings")
 REFS = [f"B{number:05d}" for number in range(200)]
@@ -325,3 +325,11 @@ def test_a_vault_of_chosen_tables_stages_no_hash_keys(spark, tmp_path, unruly, c
     unruly.write.parquet(feed_path(str(tmp_path)))
     vault_in(spark, str(tmp_path), "bookings")
     assert not any("hash_key" in own for path, own in columns.items() if "/vault/" not in path)
+
+
+def test_the_bridge_is_joined_on_packed_keys_and_holds_them_as_text(journey):
+    bridge = derived.journey_bridge(journey)
+    assert joins_packed_keys({"bridge": plan_of(bridge)})
+    ticket = "T1".ljust(13)
+    keys = (f"{ticket},1", ticket, "B1    ", "1", "AAA", "BBB", f"{ticket},1")
+    assert rows(bridge) == [tuple(map(md5, keys))]
