@@ -157,3 +157,27 @@ def test_a_growing_limit_equals_brute_force(spark, monkeypatch, percent):
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)] + ODD_TEXTS
     result = line_dedup.dedup_lines(corpus(spark, texts), percent=percent)
     assert rows(result) == brute_force(texts, 2, 20, percent)
+
+
+def test_common_phrases_gather_no_groups(spark, monkeypatch):
+    sizes, verified = [], segment_join._verified
+
+    def note_groups(work, members):
+        groups = members.selectExpr("explode(groups)").groupBy("col").count()
+        sizes.extend(size for _, size in rows(groups))
+        return verified(work, members)
+
+    monkeypatch.setattr(segment_join, "_verified", note_groups)
+    chance = random.Random(8)
+    own = [" ".join(chance.randbytes(6).hex() for _ in range(20)) for _ in range(50)]
+    lines = [f"respectfully acknowledged construction instructions {rest}" for rest in own]
+    removed = line_dedup.repeated_lines(corpus(spark, lines + [f"{line}!" for line in lines]))
+    assert rows(removed, "id") == [(doc_id,) for doc_id in range(50, 100)]
+    assert set(sizes) == {2}
+
+
+def test_segments_of_both_kinds_meet_the_probes_in_one_join(spark):
+    lines = corpus(spark, ["a line of several short words", "x" * 30]).toDF("place", "line")
+    entries = segment_join._entries(lines, segment_join.EditLimit(2, 5, 20))
+    plan = segment_join._met_segments(entries)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 1
