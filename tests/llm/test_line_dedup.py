@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from skyledger.llm import line_dedup, queries, segment_join
+from skyledger.llm import edit_distance, line_dedup, queries, segment_join
 from skyledger.llm.edit_distance import bounded_edit_distance, within_edits
 from skyledger.operators import joins
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, words
@@ -181,3 +181,18 @@ def test_segments_of_both_kinds_meet_the_probes_in_one_join(spark):
     entries = segment_join._entries(lines, segment_join.EditLimit(2, 5, 20))
     plan = segment_join._met_segments(entries)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftSemi") == 1
+
+
+def test_scattered_edits_and_unrelated_lines_need_no_band(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_banded", lambda _: "bigint(raise_error(shorter))")
+    chance = random.Random(9)
+    line, other = (" ".join(words(chance, 300))[:1000] for _ in range(2))
+    pairs = [(line, "".join(edited(chance, line, 20, LETTERS)), True) for _ in range(20)]
+    pairs = frame(spark, [*pairs, (line, other, False)], "a string, b string, is_close boolean")
+    assert rows(pairs, f"{within_edits('a', 'b', '50')} = is_close AS agrees") == [(True,)] * 21
+
+
+def test_repeated_rows_lose_the_same_lines(spark):
+    docs = corpus(spark, ["a shared line", "its own line\na shared line"])
+    kept = line_dedup.drop_repeated_lines(docs.union(docs))
+    assert rows(kept) == [(0, "a shared line")] * 2 + [(1, "its own line")] * 2
