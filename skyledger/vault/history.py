@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, TEXT_KEY, with_hash_key
+from skyledger.cdc.records import CHANGE_ORDER, ENTITY_KEY, LOAD_DATES, TEXT_KEY, with_hash_key
 from skyledger.operators.joins import frequent_hashes, lookup, sift_hashed
 from skyledger.operators.ordered import last_per_key, over, with_neighbours
 from skyledger.operators.temporal import HISTORY_SLICES
@@ -69,14 +69,17 @@ def stored_counted_changes(changes: DataFrame, clashes: DataFrame | None = None)
     return with_hash_key(others.union(last_per_key(rivals, _TEXT_VERSION_KEY, CHANGE_ORDER)))
 
 
-def in_slices(rows: DataFrame, dates: DataFrame, precision: str) -> DataFrame:
+def in_slices(
+    rows: DataFrame, dates: DataFrame, precision: str, usual: Mapping[str, str] | None = None
+) -> DataFrame:
     """Shuffle rows once, into even ranges of source table, hash key and ``slice`` of time.
 
     They can then be dated ``ALONG_SLICE`` and written in partitions where they are. For that, each
     slice gets an otherwise empty row at the start of the key's slice before it and of that after
     it. Those starts are taken from ``dates``, which has the rows' keys and load dates.
 
-    A key that is sure to have few rows is a single slice, and needs no such marks.
+    A key that is sure to have few rows is a single slice, and needs no such marks. A column with
+    a ``usual`` value, which follows from the other columns, is only sent where it differs.
     """
     sizes = dates.groupBy(F.expr(f"{_KEY_BUCKET} AS _crowded")).count()
     crowded = F.broadcast(sizes.where(f"count > {MAX_UNSLICED_ROWS}").drop("count"))
@@ -93,7 +96,11 @@ def in_slices(rows: DataFrame, dates: DataFrame, precision: str) -> DataFrame:
         "* EXCEPT (_crowded)", f"nvl2(_crowded, {HISTORY_SLICES[precision]}, 0) AS slice"
     )
     marked = sliced.unionByName(marks, allowMissingColumns=True)
-    return with_hash_key(marked.repartitionByRange("source_table", F.md5("key_text"), "slice"))
+    implied = {name: F.expr(value) for name, value in (usual or {}).items()}
+    sent = marked.withColumns({name: F.nullif(name, value) for name, value in implied.items()})
+    ranged = sent.repartitionByRange("source_table", F.md5("key_text"), "slice")
+    whole = ranged.withColumns({name: F.coalesce(name, value) for name, value in implied.items()})
+    return with_hash_key(whole)
 
 
 def stored_timeline(
@@ -103,7 +110,8 @@ def stored_timeline(
 
     Its rows come in the ranges of ``in_slices``.
     """
-    dated = in_slices(stored_counted_changes(changes, clashes), changes, precision).selectExpr(
+    counted, usual = stored_counted_changes(changes, clashes), {"load_date": LOAD_DATES[precision]}
+    dated = in_slices(counted, changes, precision, usual).selectExpr(
         *changes.columns,
         f"lead(load_date) {ALONG_SLICE} AS load_end_date",
         f"lag(load_date) {ALONG_SLICE} IS NULL AS is_first",

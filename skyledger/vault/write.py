@@ -54,10 +54,14 @@ def replace_history(
 
 
 def replace_table(vault: Vault, digits: int, table: VaultTable, entries: DataFrame) -> None:
-    """Write a hub, link or satellite anew, from the logged entries that have a row in it."""
+    """Write a hub, link or satellite anew, from the logged entries that have a row in it.
+
+    The log keeps a key's versions apart by period. Side by side, they take less room.
+    """
     partitioning = table.partitioning(digits)
-    rows = entries.where(table.has_row).selectExpr(*table.projection)
-    vault.store.replace(table.name, partitioning.labelled(rows), partitioning.column)
+    rows = partitioning.labelled(entries.where(table.has_row).selectExpr(*table.projection))
+    order = filter(None, (partitioning.column, *table.key))
+    vault.store.replace(table.name, rows.sortWithinPartitions(*order), partitioning.column)
 
 
 def edit_history(vault: Vault, entries: DataFrame, in_key_ranges: bool = False) -> DataFrame:

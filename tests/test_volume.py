@@ -13,6 +13,7 @@ from skyledger.cdc.decode import read_changes
 from skyledger.inputs import vault_in
 from skyledger.marts import refresh
 from skyledger.operators import joins, temporal
+from skyledger.sources.files import write_folder
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Export, feed_path
@@ -333,3 +334,24 @@ def test_the_bridge_is_joined_on_packed_keys_and_holds_them_as_text(journey):
     ticket = "T1".ljust(13)
     keys = (f"{ticket},1", ticket, "B1    ", "1", "AAA", "BBB", f"{ticket},1")
     assert rows(bridge) == [tuple(map(md5, keys))]
+
+
+def test_a_lookup_shuffles_only_the_columns_of_its_two_sides(spark, no_broadcasts):
+    facts = frame(spark, [(1, "a"), (2, "b"), (3, None)], "fact int, key string")
+    table = frame(spark, [("a", 7), (None, 8)], "key string, value int")
+    joined = joins.lookup(facts, table, ["key"], "left")
+    assert [own.count("#") for own in shuffles_of("fact|value", plan_of(joined))] == [2, 2]
+    assert set(rows(joined)) == {("a", 1, 7), ("b", 2, None), (None, 3, None)}
+
+
+def test_sorted_hash_keys_take_less_room_than_their_digests(spark, tmp_path):
+    keys = spark.range(0, 100_000, 1, 1).selectExpr("md5(string(id)) AS hash_key")
+    write_folder(keys.sortWithinPartitions("hash_key"), str(tmp_path / "keys"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 16 * 100_000
+
+
+def test_a_satellite_holds_the_versions_of_a_key_side_by_side(spark, tmp_path, unruly):
+    load.merge_feed(Vault(spark, str(tmp_path), BOOKINGS), unruly)
+    (file,) = (tmp_path / "sat_bookings_total_amount").rglob("*.parquet")
+    keys = pq.ParquetFile(file).read().column(0).to_pylist()
+    assert len(keys) > len(set(keys)) and keys == sorted(keys)
