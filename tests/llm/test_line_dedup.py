@@ -196,3 +196,34 @@ def test_repeated_rows_lose_the_same_lines(spark):
     docs = corpus(spark, ["a shared line", "its own line\na shared line"])
     kept = line_dedup.drop_repeated_lines(docs.union(docs))
     assert rows(kept) == [(0, "a shared line")] * 2 + [(1, "its own line")] * 2
+
+
+def test_a_band_of_one_word_decides_pairs_on_both_sides_of_the_limit(spark, monkeypatch):
+    for costly in ("_banded", "_along_pieces"):
+        monkeypatch.setattr(edit_distance, costly, lambda *_: "bigint(raise_error(shorter))")
+    chance, pairs = random.Random(10), []
+    for limit in [0, 1, 7, 8, 9, 25, 53, 54] * 250:
+        letters = chance.choice([LETTERS, list("a "), list("abcdefghijklmnopqrstuvwxyz\n\ufeff")])
+        a = chance.choices(letters, k=chance.randrange(chance.choice([10, 130, 700])))
+        a = chance.choice([a, a, a[:5] * (len(a) // 5)])
+        b = edited(chance, a, chance.randrange(chance.choice([4, 2 * limit + 3])), letters)
+        moved = chance.choice([0, 0, limit // 2, -(limit // 2), limit // 2 + 1])
+        more = chance.choices(letters, k=chance.choice([0, 0, 0, limit]))
+        pairs.append(("".join(a), "".join(more + b[moved:] + b[:moved]), limit))
+    measured = frame(spark, pairs, "a string, b string, most int").selectExpr(
+        "*",
+        "levenshtein(a, b)",
+        f"{bounded_edit_distance('a', 'b', 'most')} AS distance",
+        f"{within_edits('b', 'a', 'most')} AS is_within",
+    )
+    for a, b, limit, expected, distance, is_within in measured.collect():
+        assert (distance, is_within) == (min(expected, limit + 1), expected <= limit), (a, b)
+
+
+def test_scattered_edits_and_unrelated_lines_need_no_band_of_several_words(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_banded", lambda _: "bigint(raise_error(shorter))")
+    chance = random.Random(9)
+    line, other = (" ".join(words(chance, 600))[:2000] for _ in range(2))
+    pairs = [(line, "".join(edited(chance, line, 40, LETTERS)), True) for _ in range(20)]
+    pairs = frame(spark, [*pairs, (line, other, False)], "a string, b string, is_close boolean")
+    assert rows(pairs, f"{within_edits('a', 'b', '100')} = is_close AS agrees") == [(True,)] * 21
